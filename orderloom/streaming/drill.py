@@ -1,0 +1,35 @@
+"""A recovery drill: stop a streaming job at its most delicate moment and start it again."""
+
+from collections.abc import Callable
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
+
+from orderloom.streaming.runner import Progress
+
+
+class PlannedStop(Exception):
+    """Ends a stream on purpose."""
+
+
+def run_with_restart(
+    job: Callable[[Progress], DataFrame], checkpoint: str, stop_after_batch: int
+) -> DataFrame:
+    """Run ``job``, stop it between writing a batch and recording it, and run it to the end.
+
+    The second run gets that batch again. Its result must be that of an undisturbed run.
+    """
+    stopped = False
+
+    def stop(number: int) -> None:
+        nonlocal stopped
+        if number == stop_after_batch:
+            stopped = True
+            raise PlannedStop(f"Stopping on purpose after batch {number}.")
+
+    try:
+        job(Progress(checkpoint, after_batch=stop))
+    except StreamingQueryException:
+        if not stopped:
+            raise
+    return job(Progress(checkpoint))
