@@ -18,6 +18,7 @@ EPOCH = datetime(1970, 1, 1)
 HOUR = timedelta(hours=1)
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
+MICROS = 1_000_000
 
 # Order times are written yyyy-MM-dd-HH-mm-ss. Whether the date exists is left to a cast.
 _ORDER_TIME = r"^(?!0000)\d\d\d\d-\d\d-\d\d-(?:[01]\d|2[0-3])-[0-5]\d-[0-5]\d\z"
@@ -37,28 +38,28 @@ def is_unreadable(text: Column) -> Column:
 
 def order_date(text: Column) -> Column:
     """The date of a text that passed :func:`is_order_time`."""
-    return text.substr(1, 10).try_cast("date")
+    return _part(text, 1, 10).try_cast("date")
 
 
 def order_hour(text: Column) -> Column:
     """The hour of day of a text that passed :func:`is_order_time`."""
-    return text.substr(12, 2).try_cast("int")
+    return _part(text, 12, 2).try_cast("int")
 
 
 def order_second_of_day(text: Column) -> Column:
     """The seconds since midnight of a text that passed :func:`is_order_time`."""
-    minute, second = text.substr(15, 2).try_cast("int"), text.substr(18, 2).try_cast("int")
+    minute, second = _part(text, 15, 2).try_cast("int"), _part(text, 18, 2).try_cast("int")
     return order_hour(text) * SECONDS_PER_HOUR + minute * 60 + second
 
 
 def order_epoch(text: Column) -> Column:
     """The seconds since 1970, on the shop's clock, of a text that passed :func:`is_order_time`."""
-    return F.unix_date(order_date(text)).cast("long") * SECONDS_PER_DAY + order_second_of_day(text)
+    return midnight_epoch(order_date(text)) + order_second_of_day(text)
 
 
 def parse_order_time(text: Column) -> Column:
     """``text`` as a typed time, or null if it is not an order time."""
-    return F.when(is_order_time(text), time_on(order_date(text), order_second_of_day(text)))
+    return F.when(is_order_time(text), from_epoch(order_epoch(text)))
 
 
 def format_order_time(time: Column) -> Column:
@@ -85,16 +86,30 @@ def order_time_between(text: Column, start: datetime, end: datetime) -> Column:
     return (text >= low) & (text < high)
 
 
-def time_on(day: Column, second_of_day: Column) -> Column:
-    """The time so many seconds after the midnight that starts ``day``."""
-    return day.cast("timestamp_ntz") + second_of_day.cast("interval second")
+def hour_on(day: Column, hour_of_day: Column) -> Column:
+    """The time at which an hour of ``day`` starts."""
+    return from_epoch(midnight_epoch(day) + hour_of_day * SECONDS_PER_HOUR)
+
+
+def slot_start(seconds: Column, slot_seconds: int) -> Column:
+    """Seconds since 1970, rounded down to a multiple of ``slot_seconds``."""
+    return F.floor(seconds / slot_seconds) * slot_seconds
+
+
+def midnight_epoch(day: Column) -> Column:
+    """The seconds from 1970 to the start of ``day``."""
+    return F.unix_date(day).cast("long") * SECONDS_PER_DAY
 
 
 def epoch_seconds(time: Column) -> Column:
     """Whole seconds from 1970 to ``time`` on its own clock, rounded down."""
-    days = F.unix_date(time.cast("date")).cast("long")
     seconds = F.hour(time) * SECONDS_PER_HOUR + F.minute(time) * 60 + F.second(time)
-    return days * SECONDS_PER_DAY + seconds
+    return midnight_epoch(time.cast("date")) + seconds
+
+
+def epoch_micros(time: Column) -> Column:
+    """Microseconds from 1970 to ``time`` on its own clock."""
+    return ((time - time_literal(EPOCH)).cast("decimal(18,6)") * MICROS).cast("long")
 
 
 def from_epoch(seconds: Column) -> Column:
@@ -136,3 +151,8 @@ def wall_clock(run_at: datetime | None = None, zone: str = SHOP_ZONE) -> datetim
 def start_of_hour(time: datetime) -> datetime:
     """``time`` cut to the full hour."""
     return time.replace(minute=0, second=0, microsecond=0)
+
+
+def _part(text: Column, start: int, length: int) -> Column:
+    """Part of an ASCII text. Cutting bytes spares Spark from counting characters for every part."""
+    return text.cast("binary").substr(start, length).cast("string")

@@ -1,13 +1,18 @@
-"""Control over how often Spark evaluates an expensive expression."""
+"""Control over how often Spark evaluates an expensive expression.
+
+Spark copies a projected expression into every filter that uses it, which would parse a message
+again for each field that is checked. Filters on the output of a generator stay above it.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def once(expression: Column) -> Column:
-    """``expression`` as a column that is computed once per row.
-
-    Spark copies a projected expression into every filter that uses it, which would parse a message
-    again for each field that is checked. Filters on the output of a generator stay above it.
-    """
+    """``expression`` as a column that is computed once per row."""
     return F.explode(F.array(expression))
+
+
+def fields_once(struct: Column) -> Column:
+    """The fields of ``struct`` as columns that are computed once per row; nulls if it is null."""
+    return F.inline(F.array(struct))

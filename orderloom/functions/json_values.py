@@ -1,4 +1,9 @@
-"""Reading and writing the JSON objects that order messages carry."""
+"""Reading and writing the JSON objects that order messages carry.
+
+Most messages are in the *usual form*, the exact layout that :func:`order_json` writes. Their fields
+can be cut out by position, which is several times cheaper than starting a JSON parser. All others
+are parsed in full, with the same result.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,13 +11,53 @@ from pyspark.sql import functions as F
 from orderloom.functions.amounts import is_finite
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
+
+_USUAL_FORM = (
+    r'^\{"product_id": [1-9]\d*+, "quantity": [1-9]\d*+, '
+    r'"price_per_unit": (?:0|[1-9]\d{0,9}+)\.\d++, "timestamp": "[\d-]{19}"\}\z'
+)
+_USUAL_OUTLINE = '{"product_id":1,"quantity":1,"price_per_unit":1,"timestamp":""}'
 _BARE_NON_FINITE_PRICE = r'"price_per_unit"\s*:\s*(?:NaN|-?Infinity)'
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
-_NAME_OR_STRING = rf'("{_STRING_BODY}"\s*:)|("){_STRING_BODY}(")'
+_NAME_STRING_OR_DIGITS = rf'("{_STRING_BODY}"\s*:)|("){_STRING_BODY}(")|([1-9])\d++'
+
+
+def order_json(product_id: Column, quantity: Column, price: Column, time_text: Column) -> Column:
+    """An order message as senders write it. ``price`` has two decimals, less a trailing zero."""
+    return F.concat(
+        F.lit('{"product_id": '),
+        product_id.cast("string"),
+        F.lit(', "quantity": '),
+        quantity.cast("string"),
+        F.lit(', "price_per_unit": '),
+        F.regexp_replace(price.cast("string"), "0$", ""),
+        F.lit(', "timestamp": "'),
+        time_text,
+        F.lit('"}'),
+    )
+
+
+def has_usual_form(value: Column) -> Column:
+    """Whether message bytes are in the usual form. Never null."""
+    return value.isNotNull() & value.cast("string").rlike(_USUAL_FORM)
+
+
+def usual_order(value: Column) -> Column:
+    """The order item in message bytes of the usual form, as a struct."""
+
+    def number(place: int) -> Column:
+        return F.substring_index(F.substring_index(value.cast("string"), ",", place), " ", -1)
+
+    return F.struct(
+        number(1).try_cast("bigint").alias("product_id"),
+        number(2).try_cast("int").alias("quantity"),
+        number(3).try_cast("float").alias("price_per_unit"),
+        value.substr(-21, 19).cast("string").alias("timestamp"),
+    )
 
 
 def parse_framed(value: Column, object_type: str) -> Column:
-    """Parse message bytes into an array that :func:`framed_object` takes apart.
+    """Parse any message into an array that :func:`framed_object` takes apart.
 
     ``from_json`` stops reading after the first value and so overlooks whatever follows it. Parsing
     ``[<value>,null]`` instead makes it read to the end of the message.
@@ -27,23 +72,30 @@ def framed_object(framed: Column) -> Column:
     return F.when((F.size(framed) == 2) & F.get(framed, 1).isNull(), F.get(framed, 0))
 
 
-def checked_price(price: Column, value: Column) -> Column:
-    """A parsed price, or null if it is non-finite without the message plainly saying so.
+def with_checked_price(order: Column, value: Column) -> Column:
+    """A parsed order whose price is null if it is non-finite without ``value`` plainly saying so.
 
     Spark reads a quoted ``"NaN"`` and a number too large for a float as non-finite too, but those
     are an ill-typed and an out-of-range field.
     """
-    return F.when(is_finite(price) | value.cast("string").rlike(_BARE_NON_FINITE_PRICE), price)
+    price = order["price_per_unit"]
+    is_meant = is_finite(price) | value.cast("string").rlike(_BARE_NON_FINITE_PRICE)
+    return order.withField("price_per_unit", F.when(is_meant, price))
 
 
-def blank_strings(value: Column) -> Column:
-    """The text of a message with every string value emptied; field names stay."""
+def outline(value: Column) -> Column:
+    """A message with its string values emptied and its numbers shortened.
+
+    It has the same field names and types, and is valid JSON exactly if the message is. Many
+    messages share one outline.
+    """
     text = F.try_validate_utf8(value.cast("string"))
-    return F.regexp_replace(text, _NAME_OR_STRING, "$1$2$3")
+    shortened = F.regexp_replace(text, _NAME_STRING_OR_DIGITS, "$1$2$3$4")
+    return F.when(has_usual_form(value), _USUAL_OUTLINE).otherwise(shortened)
 
 
 def json_type(field_text: Column) -> Column:
-    """The JSON type of a field that was read as text after :func:`blank_strings`."""
+    """The JSON type of a field of an :func:`outline` that was read as text."""
     return (
         F.when(field_text.isNull(), "null")
         .when(field_text == "", "string")
@@ -52,18 +104,3 @@ def json_type(field_text: Column) -> Column:
         .when(field_text.startswith("["), "array")
         .otherwise("number")
     )
-
-
-def order_json(product_id: Column, quantity: Column, price: Column, time_text: Column) -> Column:
-    """An order message as senders write it. ``price`` has two decimals, less a trailing zero."""
-    return F.concat(
-        F.lit('{"product_id": '),
-        product_id.cast("string"),
-        F.lit(', "quantity": '),
-        quantity.cast("string"),
-        F.lit(', "price_per_unit": '),
-        F.regexp_replace(price.cast("string"), "0$", ""),
-        F.lit(', "timestamp": "'),
-        time_text,
-        F.lit('"}'),
-    )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import clock
+from orderloom.functions.evaluation import once
 from orderloom.operators.joins import lookup, lookup_for_sums
 from orderloom.operators.sales import sales, summed
 from orderloom.workspace import materialize
@@ -35,36 +36,40 @@ def load_periods(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("loaded_at").distinct().withColumn("replaced_at", replaced_at)
 
 
-def with_load_in_force(rows: DataFrame, snapshots: DataFrame, utc_time: Column) -> DataFrame:
-    """Add ``loaded_at``: the latest load at or before each row's ``utc_time``, null if none.
+def with_load_in_force(rows: DataFrame, snapshots: DataFrame, utc_micros: Column) -> DataFrame:
+    """Add ``loaded_at``: the latest load at or before a row's time, null if there is none.
 
-    The calendar is cut into stretches that lie within one day and one load, so that rows find
-    theirs by an equality join on the day. Rows after the last load share its day.
+    ``utc_micros`` is that time in microseconds since 1970. The calendar is cut into stretches that
+    lie within one day and one load, so that rows find theirs by an equality join on the day. All
+    rows after the last load share its day.
     """
-    periods = materialize(load_periods(snapshots))
-    last_day = periods.agg(F.max(F.col("loaded_at").cast("date")).cast("string")).first()[0]
-    start, end = F.col("loaded_at"), F.col("replaced_at")
-    before_first = periods.agg(F.min(start).alias("replaced_at")).where(end.isNotNull())
-    days = F.sequence(
-        F.unix_date(F.coalesce(start, end).cast("date")),
-        F.unix_date(F.coalesce(end, start).cast("date")),
-    )
-    stretches = periods.unionByName(before_first, allowMissingColumns=True).withColumn(
-        "_day", F.explode(days)
+    periods = materialize(
+        load_periods(snapshots).select(
+            "loaded_at",
+            clock.epoch_micros(F.col("loaded_at")).alias("_start"),
+            clock.epoch_micros(F.col("replaced_at")).alias("_end"),
+        )
     )
+    first, last = periods.agg(F.min("_start"), F.max("_start")).first()
+    start, end, time = F.col("_start"), F.col("_end"), F.col("_time")
+
+    def day_of(micros: Column) -> Column:
+        return F.call_function("div", micros, F.lit(clock.SECONDS_PER_DAY * clock.MICROS))
 
-    time = F.col("_time")
-    day = F.unix_date(F.least(time.cast("date"), F.lit(last_day).cast("date")))
-    timed = rows.withColumn("_time", utc_time).withColumn("_day", day)
-    in_stretch = (start.isNull() | (start <= time)) & (end.isNull() | (time < end))
-    matched = lookup(timed, stretches, ["_day"], "left").where(in_stretch)
-    return matched.select(*rows.columns, "loaded_at")
+    days = F.sequence(day_of(start), day_of(F.coalesce(end, start)))
+    stretches = periods.withColumn("_day", F.explode(days))
+    clamped = F.greatest(F.least(time, F.lit(last)), F.lit(first))
+    timed = rows.withColumn("_time", once(utc_micros)).withColumn("_day", day_of(clamped))
+    outside = (clamped < start) | (clamped >= end)
+    matched = lookup(timed, stretches, ["_day"], "left").where(~outside.eqNullSafe(True))
+    return matched.select(*rows.columns, F.when(start <= time, F.col("loaded_at")).alias("loaded_at"))
 
 
 def with_entry_in_force(rows: DataFrame, snapshots: DataFrame, utc_time: Column) -> DataFrame:
     """Add the load in force and the product's ``category`` and ``list_price`` in that load."""
     entries = load_entries(snapshots).withColumnRenamed("price", "list_price")
-    return lookup(with_load_in_force(rows, snapshots, utc_time), entries, _ENTRY_KEY, "left")
+    dated = with_load_in_force(rows, snapshots, clock.epoch_micros(utc_time))
+    return lookup(dated, entries, _ENTRY_KEY, "left")
 
 
 def loads_since(snapshots: DataFrame, utc_time: datetime) -> DataFrame:
@@ -135,8 +140,7 @@ def version_history(snapshots: DataFrame) -> DataFrame:
 def revenue_as_sold(items: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Daily revenue by the category that each product had at the moment of its sale."""
     measures = ("sale_count", "revenue")
-    sold = sales(items).select("product_id", "sale_date", "sold_at", *measures)
-    sold = with_load_in_force(sold, snapshots, clock.to_utc(F.col("sold_at")))
+    sold = _sales_with_load(items, snapshots)
     entries = load_entries(snapshots).select(*_ENTRY_KEY, "category", F.lit(True).alias("listed"))
     matched = lookup_for_sums(sold, entries, _ENTRY_KEY, "left", ["sale_date"], measures)
     listed = F.coalesce("listed", F.lit(False)).alias("listed")
@@ -144,10 +148,27 @@ def revenue_as_sold(items: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def mispriced_sales(items: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The sales charged ``over`` or ``under`` the list price in force at their time."""
-    sold = sales(items).select("product_id", "sold_at", "quantity", "price_per_unit")
-    priced = with_entry_in_force(sold, snapshots, clock.to_utc(F.col("sold_at")))
+    """The sales charged ``over`` or ``under`` the list price in force at their time.
+
+    Each distinct charge is checked once. A second pass fetches the sales behind the wrong ones,
+    which costs far less than shuffling all sales to their catalogue entries.
+    """
+    sold = _sales_with_load(items, snapshots)
+    charge = [*_ENTRY_KEY, "price_per_unit"]
+    list_prices = snapshots.groupBy(*_ENTRY_KEY).agg(F.max("price").alias("list_price"))
     surcharge = F.col("price_per_unit").cast("double") - F.col("list_price").cast("double")
-    direction = F.when(surcharge > 0, "over").otherwise("under")
-    mispriced = priced.where(F.abs(surcharge) > PRICE_TOLERANCE)
-    return mispriced.select(*sold.columns, "list_price", direction.alias("direction"))
+    charges = sold.select(charge).distinct().join(list_prices, list(_ENTRY_KEY))
+    wrong = charges.where(F.abs(surcharge) > PRICE_TOLERANCE)
+    return lookup(sold, wrong, charge, "inner").select(
+        "product_id",
+        clock.from_epoch(F.col("sold_second")).alias("sold_at"),
+        "quantity",
+        "price_per_unit",
+        "list_price",
+        F.when(surcharge > 0, "over").otherwise("under").alias("direction"),
+    )
+
+
+def _sales_with_load(items: DataFrame, snapshots: DataFrame) -> DataFrame:
+    utc_second = F.col("sold_second") - int(clock.SHOP_UTC_OFFSET.total_seconds())
+    return with_load_in_force(sales(items), snapshots, utc_second * clock.MICROS)

@@ -7,8 +7,13 @@ per day or hour, so their size is set by the calendar and not by the number of o
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions import clock
-from orderloom.operators.sales import category_listings, sales, summed, totals_by_category
+from orderloom.operators.sales import (
+    category_listings,
+    hour_start,
+    sales,
+    summed,
+    totals_by_category,
+)
 from orderloom.workspace import materialize
 
 # Below this spread of log prices a category has had no price change to learn from.
@@ -123,7 +128,6 @@ def unusual_hours(
     peers = Window.partitionBy("category", "hour_of_day")
     distance = F.abs(F.col("revenue") - F.col("median_revenue"))
     deviation = F.col("deviation")
-    hour_start = clock.time_on(F.col("sale_date"), F.col("hour_of_day") * clock.SECONDS_PER_HOUR)
     return (
         totals_by_category(sales(items), products, ["sale_date", "hour_of_day"])
         .withColumns(
@@ -132,7 +136,7 @@ def unusual_hours(
         .where(F.col("peers") >= least_peers)
         .withColumn("deviation", F.median(distance).over(peers))
         .where((deviation > 0) & (distance > deviations * deviation))
-        .select("category", hour_start.alias("hour_start"), "revenue", "median_revenue", deviation)
+        .select("category", hour_start(), "revenue", "median_revenue", deviation)
     )
 
 

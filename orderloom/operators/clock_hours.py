@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import clock
 from orderloom.operators.hour_of_day import reporting_runs
-from orderloom.operators.sales import sales, summed, totals_by_category
+from orderloom.operators.sales import hour_start, sales, summed, totals_by_category
 from orderloom.schemas import REPORT_CATEGORIES
 
 
@@ -21,8 +21,9 @@ def sales_between(items: DataFrame, start: datetime, end: datetime) -> DataFrame
 
 def hourly_revenue(sold: DataFrame, products: DataFrame) -> DataFrame:
     """The number of sales and their revenue per clock hour and category."""
-    totals = totals_by_category(sold, products, ["hour_start"], ["sale_count", "revenue"])
-    return totals.select("hour_start", "category", "sale_count", "revenue")
+    measures = ["sale_count", "revenue"]
+    totals = totals_by_category(sold, products, ["sale_date", "hour_of_day"], measures)
+    return totals.select(hour_start(), "category", *measures)
 
 
 def add_hourly_revenue(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -85,14 +86,14 @@ def column_name_for(category: str | None) -> str:
 
 def hours_between(spark: SparkSession, first_hour: datetime, last_hour: datetime) -> DataFrame:
     """Every ``hour_start`` from ``first_hour`` through ``last_hour``."""
-    hour_start = clock.time_literal(first_hour) + F.col("id") * clock.interval(clock.HOUR)
+    start = clock.time_literal(first_hour) + F.col("id") * clock.interval(clock.HOUR)
     count = (last_hour - first_hour) // clock.HOUR + 1
-    return spark.range(count).select(hour_start.alias("hour_start"))
+    return spark.range(count).select(start.alias("hour_start"))
 
 
 def missed_hours(runs: DataFrame, first_hour: datetime, last_hour: datetime) -> DataFrame:
     """The hours from ``first_hour`` through ``last_hour`` that no logged run reported."""
-    hour_start = clock.time_on(F.col("run_date"), F.col("hour_of_day") * clock.SECONDS_PER_HOUR)
-    reported = reporting_runs(runs).select(hour_start.alias("hour_start"))
+    start = clock.hour_on(F.col("run_date"), F.col("hour_of_day"))
+    reported = reporting_runs(runs).select(start.alias("hour_start"))
     due = hours_between(runs.sparkSession, first_hour, last_hour)
     return due.join(reported, "hour_start", "left_anti")

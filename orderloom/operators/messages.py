@@ -6,26 +6,27 @@ from pyspark.sql import functions as F
 from orderloom import schemas
 from orderloom.functions import clock, json_values
 from orderloom.functions.amounts import is_finite
-from orderloom.functions.evaluation import once
+from orderloom.functions.evaluation import fields_once
 from orderloom.operators.sales import sales
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add the four order item columns and ``is_object`` to every message.
+    """Add ``is_object`` and the four order item columns to every message.
 
     A field that is missing, quoted, ill-typed or out of range becomes null by itself. A value that
     is not one complete UTF-8 JSON object gives four nulls. The timestamp stays unchecked text.
     """
-    value = F.col("value")
+    value, is_usual = F.col("value"), F.col("_is_usual")
     framed = json_values.parse_framed(value, f"STRUCT<{schemas.ORDER_ITEMS}>")
-    order = json_values.framed_object(F.col("_framed"))
-    return messages.withColumn("_framed", once(framed)).select(
-        *messages.columns,
-        order["product_id"].alias("product_id"),
-        order["quantity"].alias("quantity"),
-        json_values.checked_price(order["price_per_unit"], value).alias("price_per_unit"),
-        order["timestamp"].alias("timestamp"),
-        order.isNotNull().alias("is_object"),
+    parsed = json_values.framed_object(F.col("_framed"))
+    order = F.when(is_usual, json_values.usual_order(value)).otherwise(
+        json_values.with_checked_price(parsed, value)
+    )
+    return (
+        messages.withColumn("_is_usual", json_values.has_usual_form(value))
+        .withColumn("_framed", F.when(~is_usual, framed))
+        .withColumn("is_object", is_usual | parsed.isNotNull())
+        .select(*messages.columns, "is_object", fields_once(order))
     )
 
 

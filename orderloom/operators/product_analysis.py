@@ -65,7 +65,8 @@ def idle_products(
     A return is not a sale here. Both figures are null for a product that never sold.
     """
     earlier = items.where((F.col("quantity") > 0) & (F.col("timestamp") < report_date.isoformat()))
-    last_sales = sales(earlier).groupBy("product_id").agg(F.max("sold_at").alias("last_sold_at"))
+    last_sold_at = clock.from_epoch(F.max("sold_second")).alias("last_sold_at")
+    last_sales = sales(earlier).groupBy("product_id").agg(last_sold_at)
     return (
         catalog_ids(products)
         .join(last_sales, "product_id", "left")
@@ -81,27 +82,28 @@ def peak_demand(items: DataFrame) -> DataFrame:
     day starts with all that will leave during it, and the rest is a running sum. A window holds
     one product's day, two rows per second at most, and no frame is ever summed anew.
     """
-    per_second = sales(items).groupBy("product_id", "sale_date", "second_of_day").agg(
-        *summed("units")
-    )
-    enters = F.col("days_later") == 0
-    moves = per_second.withColumn("days_later", F.explode(F.lit([0, 1]))).withColumn(
-        "day", F.date_add("sale_date", "days_later")
-    )
-    whole_day = Window.partitionBy("product_id", "day").orderBy("second_of_day")
-    at_midnight = F.sum(F.when(enters, 0).otherwise(F.col("units"))).over(
-        whole_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    enters, units, at = F.col("enters"), F.col("units"), F.col("at")
+    moves = (
+        sales(items)
+        .groupBy("product_id", "sold_second")
+        .agg(*summed("units"))
+        .withColumn("enters", F.explode(F.lit([True, False])))
+        .withColumn("at", F.col("sold_second") + F.when(enters, 0).otherwise(clock.SECONDS_PER_DAY))
+        .withColumn("day", clock.slot_start(at, clock.SECONDS_PER_DAY))
     )
-    since_midnight = F.sum(F.when(enters, F.col("units")).otherwise(-F.col("units"))).over(whole_day)
-    end = F.unix_date("day").cast("long") * clock.SECONDS_PER_DAY + F.col("second_of_day")
+    day = Window.partitionBy("product_id", "day").orderBy(at, enters)
+    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_midnight = F.sum(F.when(enters, 0).otherwise(units)).over(whole_day)
+    since_midnight = F.sum(F.when(enters, units).otherwise(-units)).over(so_far)
     return (
         moves.withColumn("rolling", at_midnight + since_midnight)
         .where(enters)
         .groupBy("product_id")
         .agg(
             F.max("rolling").alias("peak_units"),
-            clock.from_epoch(F.max_by(end, F.struct("rolling", -end))).alias("peak_end"),
-            F.sum("units").alias("total_units"),
+            clock.from_epoch(F.max_by(at, F.struct("rolling", -at))).alias("peak_end"),
+            F.sum(units).alias("total_units"),
         )
     )
 

@@ -24,18 +24,17 @@ def sales(items: DataFrame) -> DataFrame:
     """The sales among ``items``, repeats and negative amounts included.
 
     Each gains the parts of its time and the measures ``sale_count``, ``units`` and ``revenue``.
-    Spark computes only those of them that a query goes on to use.
+    Spark computes only those of them that a query goes on to use. ``sold_second`` counts from 1970
+    and is much cheaper to make than ``sold_at``, so aggregates use it and convert afterwards.
     """
     text = F.col("timestamp")
-    day, hour = clock.order_date(text), clock.order_hour(text)
-    second = clock.order_second_of_day(text)
+    day, second = clock.order_date(text), clock.order_epoch(text)
     return items.where(is_sale()).withColumns(
         {
             "sale_date": day,
-            "hour_of_day": hour,
-            "second_of_day": second,
-            "sold_at": clock.time_on(day, second),
-            "hour_start": clock.time_on(day, hour * clock.SECONDS_PER_HOUR),
+            "hour_of_day": clock.order_hour(text),
+            "sold_second": second,
+            "sold_at": clock.from_epoch(second),
             "week_start": F.trunc(day, "week"),
             "month_start": F.trunc(day, "month"),
             "sale_count": F.lit(1).cast("long"),
@@ -45,6 +44,19 @@ def sales(items: DataFrame) -> DataFrame:
     )
 
 
+def hour_start() -> Column:
+    """The clock hour of a row that has ``sale_date`` and ``hour_of_day``."""
+    return clock.hour_on(F.col("sale_date"), F.col("hour_of_day")).alias("hour_start")
+
+
+def first_and_last_sale() -> list[Column]:
+    """The aggregates ``first_sold_at`` and ``last_sold_at``."""
+    return [
+        clock.from_epoch(F.min("sold_second")).alias("first_sold_at"),
+        clock.from_epoch(F.max("sold_second")).alias("last_sold_at"),
+    ]
+
+
 def summed(*names: str) -> list[Column]:
     """The sum of each column, under its own name."""
     return [F.sum(name).alias(name) for name in names]

@@ -3,7 +3,7 @@
 A message that was delivered more than once counts once in all of them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import clock, json_values
@@ -11,7 +11,7 @@ from orderloom.functions.evaluation import once
 from orderloom.operators.joins import lookup
 from orderloom.operators.messages import decode_messages, message_sales
 from orderloom.operators.ordering import neighbours, with_running_totals
-from orderloom.operators.sales import is_sale, summed
+from orderloom.operators.sales import sales
 from orderloom.schemas import ARRIVAL_ORDER, ORDER_ITEM_COLUMNS, POSITION
 from orderloom.workspace import materialize
 
@@ -20,29 +20,26 @@ _OFFSET_BLOCK_BITS = 16
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
-    """How many messages of each day carry each top-level field with each JSON type."""
-    framed = json_values.parse_framed(F.col("blanked"), "MAP<STRING, STRING>")
-    fields = F.map_entries(json_values.framed_object(F.col("framed")))
-    layout = F.transform(
-        fields,
-        lambda field: F.struct(
-            field["key"].alias("field_name"),
-            json_values.json_type(field["value"]).alias("json_type"),
-        ),
-    )
-    layouts = (
-        messages.withColumn("blanked", json_values.blank_strings(F.col("value")))
-        .withColumn("framed", once(framed))
-        .select(*POSITION, _arrival_date(), layout.alias("layout"))
+    """How many messages of each day carry each top-level field with each JSON type.
+
+    Messages are counted by outline first, so the JSON parser sees each outline once a day. Of a
+    name that a message repeats, the last counts.
+    """
+    outlines = (
+        messages.select(*POSITION, _arrival_date(), json_values.outline(F.col("value")).alias("text"))
         .distinct()
-        .groupBy("arrival_date", "layout")
+        .groupBy("arrival_date", "text")
         .count()
     )
-    later_names = F.slice("layout.field_name", F.col("index") + 2, F.size("layout"))
+    framed = json_values.parse_framed(F.col("text"), "MAP<STRING, STRING>")
+    members = json_values.framed_object(F.col("framed"))
+    later_names = F.slice(F.map_keys(members), F.col("index") + 2, F.size(members))
     return (
-        layouts.select("*", F.posexplode("layout").alias("index", "field"))
-        .where(~F.array_contains(later_names, F.col("field.field_name")))
-        .groupBy("arrival_date", "field.field_name", "field.json_type")
+        outlines.withColumn("framed", once(framed))
+        .select("*", F.posexplode(members).alias("index", "field_name", "field"))
+        .where(~F.array_contains(later_names, F.col("field_name")))
+        .withColumn("json_type", json_values.json_type(F.col("field")))
+        .groupBy("arrival_date", "field_name", "json_type")
         .agg(F.sum("count").alias("message_count"))
         .withColumn("declared", F.col("field_name").isin(*ORDER_ITEM_COLUMNS))
     )
@@ -92,52 +89,68 @@ def reconcile(messages: DataFrame, items: DataFrame) -> DataFrame:
 
     Order items have no id, so sales are matched by their four values.
     """
-    sent = _distinct_sales(messages).select(*ORDER_ITEM_COLUMNS, F.lit(True).alias("on_topic"))
-    stored = items.where(is_sale()).select(*ORDER_ITEM_COLUMNS, F.lit(False).alias("on_topic"))
-    in_topic, in_table = F.count_if("on_topic"), F.count_if(~F.col("on_topic"))
+    in_topic, in_table = F.col("in_topic"), F.col("in_table")
     matched = F.least(in_topic, in_table)
     return (
-        sent.union(stored)
-        .groupBy(*ORDER_ITEM_COLUMNS)
+        _count_copies(materialize(_distinct_sales(messages)), items)
+        .groupBy("sale_date")
         .agg(
-            matched.alias("matched"),
-            (in_topic - matched).alias("only_in_topic"),
-            (in_table - matched).alias("only_in_table"),
+            F.sum(matched).alias("matched"),
+            F.sum(in_topic - matched).alias("only_in_topic"),
+            F.sum(in_table - matched).alias("only_in_table"),
         )
-        .groupBy(clock.order_date(F.col("timestamp")).alias("sale_date"))
-        .agg(*summed("matched", "only_in_topic", "only_in_table"))
     )
 
 
 def lost_order_items(messages: DataFrame, items: DataFrame) -> DataFrame:
     """The sales on the topic that ``items`` lacks, with their positions.
 
-    Where several messages carry the same values, the stored rows stand for the earliest of them.
-    Each group starts in debt by its stored rows; a message is lost once that debt is paid off.
+    Most sales have a single message, which counting settles. Where several carry the same values,
+    the stored rows stand for the earliest, so only those messages have to be put in order.
     """
     sent = materialize(_distinct_sales(messages))
-    day = F.col("timestamp").substr(1, 10).alias("day")
-    on_retained_days = lookup(
-        items.select(*ORDER_ITEM_COLUMNS, day), sent.select(day).distinct(), ["day"], "left_semi"
-    )
-    stored = (
-        on_retained_days.dropna().groupBy(*ORDER_ITEM_COLUMNS).agg((-F.count("*")).alias("change"))
-    )
-    entries = sent.withColumn("change", F.lit(1)).unionByName(stored, allowMissingColumns=True)
-    arrival_minute = F.floor(clock.epoch_seconds(F.col("arrived_at")) / 60)
-    balanced = with_running_totals(
-        entries,
+    in_topic, in_table = F.col("in_topic"), F.col("in_table")
+    short = materialize(_count_copies(sent, items).where(in_topic > in_table))
+
+    shared = short.where(in_topic > 1).select(*ORDER_ITEM_COLUMNS, in_table)
+    numbered = with_running_totals(
+        lookup(sent, shared, ORDER_ITEM_COLUMNS, "inner"),
         keys=ORDER_ITEM_COLUMNS,
         order=ARRIVAL_ORDER,
-        piece=F.coalesce(arrival_minute, F.lit(-(2**62))),
-        amounts={"balance": F.col("change")},
+        piece=clock.slot_start(clock.epoch_seconds(F.col("arrived_at")), 60),
+        amounts={"copy_no": F.lit(1)},
+    )
+    columns = [*POSITION, *ORDER_ITEM_COLUMNS]
+    beyond_stored = numbered.where(F.col("copy_no") > in_table)
+    return short.where(in_topic == 1).select(columns).union(beyond_stored.select(columns))
+
+
+def _count_copies(sent: DataFrame, items: DataFrame) -> DataFrame:
+    """Per date and sale, its copies ``in_topic`` and ``in_table``, and a lone message's position.
+
+    The table reaches much further back than the topic. Its sales of dates that the topic lacks
+    cannot match, so their values are blanked and they are shuffled as one count per date.
+    """
+    sent = sent.withColumn("sale_date", clock.order_date(F.col("timestamp")))
+    topic_dates = sent.select("sale_date", F.lit(True).alias("can_match")).distinct()
+    stored = lookup(sales(items), topic_dates, ["sale_date"], "left").select(
+        "sale_date",
+        *(F.when(F.col("can_match"), F.col(name)).alias(name) for name in ORDER_ITEM_COLUMNS),
+    )
+    return (
+        sent.unionByName(stored, allowMissingColumns=True)
+        .groupBy("sale_date", *ORDER_ITEM_COLUMNS)
+        .agg(
+            F.count("msg_offset").alias("in_topic"),
+            F.count_if(F.col("msg_offset").isNull()).alias("in_table"),
+            *(F.min(name).alias(name) for name in POSITION),
+        )
     )
-    return balanced.where(F.col("balance") > 0).select(*POSITION, *ORDER_ITEM_COLUMNS)
 
 
 def _distinct_sales(messages: DataFrame) -> DataFrame:
     return message_sales(messages).select(*ARRIVAL_ORDER, *ORDER_ITEM_COLUMNS).distinct()
 
 
-def _arrival_date():
+def _arrival_date() -> Column:
     return F.col("arrived_at").cast("date").alias("arrival_date")

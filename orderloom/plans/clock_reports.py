@@ -10,12 +10,10 @@ from orderloom import schemas
 from orderloom.errors import BadDataError
 from orderloom.functions import clock
 from orderloom.operators import clock_hours
-from orderloom.operators.joins import lookup
 from orderloom.operators.messages import message_sales
 from orderloom.operators.sales import sales
 from orderloom.sources.report_tables import hourly_revenue_table, wide_hours_table
 from orderloom.sources.tables import PartitionedTable, Table, by_date
-from orderloom.workspace import materialize
 
 # Beyond this many categories a wide table stops being usable; hourly revenue has no such limit.
 MAX_WIDE_COLUMNS = 2000
@@ -77,10 +75,9 @@ def catch_up(
 
     An hour without sales gets a row of zeros, so that it doesn't stay missing.
     """
-    missed = materialize(clock_hours.missed_hours(runs, first_hour, last_hour))
+    missed = clock_hours.missed_hours(runs, first_hour, last_hour)
     sold = clock_hours.sales_between(items, first_hour, last_hour + clock.HOUR)
-    in_missed_hours = lookup(sold, missed, ["hour_start"], "left_semi")
-    wide = clock_hours.wide_hours(clock_hours.hourly_revenue(in_missed_hours, products), categories)
+    wide = clock_hours.wide_hours(clock_hours.hourly_revenue(sold, products), categories)
     table = wide_hours_table(items.sparkSession, path, categories)
     table.append_new(missed.join(wide, "hour_start", "left").fillna(0.0), ["hour_start"])
     return table.read()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom import schemas
 from orderloom.functions import clock
+from orderloom.operators.quality import timestamp_repairs
 from orderloom.operators.topic_audit import lost_order_items
 from orderloom.sources.tables import PartitionedTable, Table, by_date
 from orderloom.workspace import materialize
@@ -15,16 +16,20 @@ from orderloom.workspace import materialize
 log = logging.getLogger(__name__)
 
 
-def repair_timestamps(items: DataFrame, repaired_path: str, unrepairable_path: str) -> None:
+def repair_timestamps(items: DataFrame, repaired_path: str, unrepairable_path: str) -> DataFrame:
     """Write a copy of the items in which every timestamp is readable, and set the rest aside.
 
-    Each item lands in exactly one of the two tables; one without a timestamp is set aside.
+    Each item lands in exactly one of the two tables; one without a timestamp is set aside. Returns
+    each unreadable text with its number of rows and its repair.
     """
     spark, text = items.sparkSession, F.col("timestamp")
-    readable = F.when(clock.is_order_time(text), text).otherwise(clock.repair_order_time(text))
-    repaired = items.where(readable.isNotNull()).withColumn("timestamp", readable)
-    Table(spark, repaired_path, schemas.ORDER_ITEMS).replace(repaired)
-    Table(spark, unrepairable_path, schemas.ORDER_ITEMS).replace(items.where(readable.isNull()))
+    repair = clock.repair_order_time(text)
+    faulty = materialize(items.where(~clock.is_order_time(text)))
+    mended = faulty.withColumn("timestamp", repair).where(text.isNotNull())
+    sound = items.where(clock.is_order_time(text))
+    Table(spark, repaired_path, schemas.ORDER_ITEMS).replace(sound.union(mended))
+    Table(spark, unrepairable_path, schemas.ORDER_ITEMS).replace(faulty.where(repair.isNull()))
+    return timestamp_repairs(faulty)
 
 
 def extract_new(
@@ -65,7 +70,7 @@ def archive(items: DataFrame, archive_path: str, quarantine_path: str) -> DataFr
     spark, text = items.sparkSession, F.col("timestamp")
     schema = f"{schemas.ORDER_ITEMS}, sold_at TIMESTAMP_NTZ"
     dated = PartitionedTable(spark, archive_path, schema, by_date("sold_at", "sale_date"))
-    sold_at = clock.time_on(clock.order_date(text), clock.order_second_of_day(text))
+    sold_at = clock.from_epoch(clock.order_epoch(text))
     dated.replace_partitions(items.where(clock.is_order_time(text)).withColumn("sold_at", sold_at))
     quarantine = Table(spark, quarantine_path, schemas.ORDER_ITEMS)
     quarantine.replace(items.where(~clock.is_order_time(text)))

@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import schemas
-from orderloom.operators import quality
 from orderloom.plans import order_items
 from orderloom.sources.shop import Shop
 from orderloom.sources.tables import Table
@@ -16,8 +15,7 @@ from orderloom.workspace import new_folder
 def normalize_order_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the items with repaired timestamps, and list each unreadable text's fate."""
     items, folder = Shop(spark, data_dir).order_items(), new_folder(spark, "repair")
-    order_items.repair_timestamps(items, f"{folder}/order_items", f"{folder}/unrepairable")
-    return quality.timestamp_repairs(items)
+    return order_items.repair_timestamps(items, f"{folder}/order_items", f"{folder}/unrepairable")
 
 
 def extract_new_order_items(

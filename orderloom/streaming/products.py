@@ -9,7 +9,7 @@ from orderloom.functions import clock
 from orderloom.operators.joins import lookup
 from orderloom.operators.messages import message_sales
 from orderloom.operators.ordering import top_places
-from orderloom.operators.sales import summed
+from orderloom.operators.sales import first_and_last_sale, summed
 from orderloom.sources.tables import PartitionedTable, by_date, by_hash, by_month
 from orderloom.streaming.runner import Progress, run_batches
 from orderloom.workspace import materialize
@@ -39,13 +39,13 @@ def keep_product_totals(
     table = PartitionedTable(
         messages.sparkSession, path, PRODUCT_TOTALS, by_hash("product_id", buckets)
     )
-    latest = F.max(F.struct("sold_at", "price_per_unit"))
+    latest = F.max(F.struct("sold_second", "price_per_unit"))
     totals = (
         message_sales(messages)
         .groupBy("product_id")
         .agg(
             *summed("sale_count", "units", "revenue"),
-            latest["sold_at"].alias("last_sold_at"),
+            clock.from_epoch(latest["sold_second"]).alias("last_sold_at"),
             latest["price_per_unit"].alias("last_price"),
         )
     )
@@ -77,8 +77,8 @@ def keep_trending_products(
     def units_per_quarter(rows: DataFrame) -> DataFrame:
         return rows.groupBy("quarter_start", "product_id").agg(*summed("units"))
 
-    def write(sold: DataFrame, name: str) -> None:
-        arrived = materialize(units_per_quarter(sold))
+    def write(batch: DataFrame, name: str) -> None:
+        arrived = materialize(units_per_quarter(batch))
         quarters.merge(arrived, lambda stored, new: units_per_quarter(stored.union(new)), name)
 
         touched = materialize(arrived.select(window_starts).distinct())
@@ -93,9 +93,9 @@ def keep_trending_products(
         best = top_places(units, ["window_start"], [F.desc("units"), "product_id"], places)
         ranking.upsert(best, ["window_start", "place"], name)
 
-    quarter = F.col("second_of_day") - F.col("second_of_day") % _QUARTER_SECONDS
-    quarter_start = clock.time_on(F.col("sale_date"), quarter).alias("quarter_start")
-    run_batches(message_sales(messages).select(quarter_start, "product_id", "units"), write, progress)
+    quarter_start = clock.from_epoch(clock.slot_start(F.col("sold_second"), _QUARTER_SECONDS))
+    sold = message_sales(messages).withColumn("quarter_start", quarter_start)
+    run_batches(sold.select(quarters.schema.names), write, progress)
     return ranking.read().where(F.col("units") > 0)
 
 
@@ -115,20 +115,18 @@ def keep_selling_bursts(
     table = PartitionedTable(
         messages.sparkSession, path, SELLING_RUNS, by_date("first_sold_at", "sale_date")
     )
-    slot = F.floor(F.col("second_of_day") / longest_pause.total_seconds()).alias("slot")
+    slot = clock.slot_start(F.col("sold_second"), int(longest_pause.total_seconds()))
 
     def extend(stored: DataFrame, slots: DataFrame) -> DataFrame:
         return _join_runs(stored.union(slots), longest_pause, scope=table.partitioning.value)
 
     def write(sold: DataFrame, name: str) -> None:
-        slots = sold.groupBy("product_id", "sale_date", "slot").agg(
-            F.min("sold_at").alias("first_sold_at"),
-            F.max("sold_at").alias("last_sold_at"),
-            *summed("sale_count", "units"),
+        slots = sold.groupBy("product_id", "sale_date", slot).agg(
+            *first_and_last_sale(), *summed("sale_count", "units")
         )
         table.merge(slots, extend, name)
 
-    columns = ["product_id", "sale_date", slot, "sold_at", "sale_count", "units"]
+    columns = ["product_id", "sale_date", "sold_second", "sale_count", "units"]
     run_batches(message_sales(messages).select(columns), write, progress)
     whole_runs = _join_runs(table.read(), longest_pause, scope=F.lit("all dates"))
     return whole_runs.where(F.col("sale_count") >= least_sales)

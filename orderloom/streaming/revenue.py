@@ -14,12 +14,15 @@ from orderloom import schemas
 from orderloom.functions import clock
 from orderloom.operators.clock_hours import add_hourly_revenue, hourly_revenue, wide_hours
 from orderloom.operators.messages import message_sales
+from orderloom.operators.sales import hour_start
 from orderloom.sources.report_tables import hourly_revenue_table, wide_hours_table
 from orderloom.sources.tables import Table
 from orderloom.streaming.ingest import POSITIONED_ITEMS
 from orderloom.streaming.runner import Progress, run_batches
 from orderloom.workspace import materialize
 
+_SUMMED_BY_HOUR = ("sale_date", "hour_of_day", "sale_count", "revenue")
+
 
 def keep_hourly_revenue(
     messages: DataFrame, read_products: Callable[[], DataFrame], path: str, progress: Progress
@@ -33,8 +36,7 @@ def keep_hourly_revenue(
     def write(sold: DataFrame, name: str) -> None:
         table.merge(hourly_revenue(sold, read_products()), add_hourly_revenue, name)
 
-    columns = ["product_id", "hour_start", "sale_count", "revenue"]
-    run_batches(message_sales(messages).select(columns), write, progress)
+    run_batches(message_sales(messages).select("product_id", *_SUMMED_BY_HOUR), write, progress)
     return table.read()
 
 
@@ -66,7 +68,7 @@ def report_closed_hours(
         if (last_reported := report.read().agg(F.max("hour_start")).first()[0]) is not None:
             is_late |= F.col("hour_start") <= clock.time_literal(last_reported)
 
-        columns = [*late_sales.schema.names, "hour_start", "sale_count", "revenue"]
+        columns = [*late_sales.schema.names, *_SUMMED_BY_HOUR, hour_start()]
         sold = materialize(message_sales(batch).select(columns))
         # The report comes last, so a repeated batch tells late sales apart as it did at first.
         late_sales.append_once(sold.where(is_late), name)
