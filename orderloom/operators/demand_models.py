@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import clock
-from orderloom.operators.clock_hours import hours_between, sales_between
+from orderloom.operators.clock_hours import hourly_revenue, hours_between, sales_between
 from orderloom.operators.sales import sales, summed, totals_by_category
 from orderloom.schemas import REPORT_CATEGORIES
 
@@ -85,7 +85,7 @@ def week_forecast(
     first_hour = week_start - timedelta(weeks=history_weeks)
     week_end = week_start + timedelta(weeks=1)
     reported = products.where(F.col("category").isin(*categories))
-    sold = totals_by_category(sales_between(items, first_hour, week_end), reported, ["hour_start"])
+    sold = hourly_revenue(sales_between(items, first_hour, week_end), reported).drop("sale_count")
     zeros = hours_between(items.sparkSession, first_hour, week_end - clock.HOUR).select(
         F.explode(F.lit(list(categories))).alias("category"),
         "hour_start",
