@@ -1,9 +1,4 @@
-"""Reading and writing the JSON objects that order messages carry.
-
-Most messages are in the *usual form*, the exact layout that :func:`order_json` writes. Their fields
-can be cut out by position, which is several times cheaper than starting a JSON parser. All others
-are parsed in full, with the same result.
-"""
+"""Reading and writing the JSON objects that order messages carry."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,11 +7,6 @@ from orderloom.functions.amounts import is_finite
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 
-_USUAL_FORM = (
-    r'^\{"product_id": [1-9]\d*+, "quantity": [1-9]\d*+, '
-    r'"price_per_unit": (?:0|[1-9]\d{0,9}+)\.\d++, "timestamp": "[\d-]{19}"\}\z'
-)
-_USUAL_OUTLINE = '{"product_id":1,"quantity":1,"price_per_unit":1,"timestamp":""}'
 _BARE_NON_FINITE_PRICE = r'"price_per_unit"\s*:\s*(?:NaN|-?Infinity)'
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _NAME_STRING_OR_DIGITS = rf'("{_STRING_BODY}"\s*:)|("){_STRING_BODY}(")|([1-9])\d++'
@@ -37,25 +27,6 @@ def order_json(product_id: Column, quantity: Column, price: Column, time_text: C
     )
 
 
-def has_usual_form(value: Column) -> Column:
-    """Whether message bytes are in the usual form. Never null."""
-    return value.isNotNull() & value.cast("string").rlike(_USUAL_FORM)
-
-
-def usual_order(value: Column) -> Column:
-    """The order item in message bytes of the usual form, as a struct."""
-
-    def number(place: int) -> Column:
-        return F.substring_index(F.substring_index(value.cast("string"), ",", place), " ", -1)
-
-    return F.struct(
-        number(1).try_cast("bigint").alias("product_id"),
-        number(2).try_cast("int").alias("quantity"),
-        number(3).try_cast("float").alias("price_per_unit"),
-        value.substr(-21, 19).cast("string").alias("timestamp"),
-    )
-
-
 def parse_framed(value: Column, object_type: str) -> Column:
     """Parse any message into an array that :func:`framed_object` takes apart.
 
@@ -90,8 +61,7 @@ def outline(value: Column) -> Column:
     messages share one outline.
     """
     text = F.try_validate_utf8(value.cast("string"))
-    shortened = F.regexp_replace(text, _NAME_STRING_OR_DIGITS, "$1$2$3$4")
-    return F.when(has_usual_form(value), _USUAL_OUTLINE).otherwise(shortened)
+    return F.regexp_replace(text, _NAME_STRING_OR_DIGITS, "$1$2$3$4")
 
 
 def json_type(field_text: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import clock
+from orderloom.functions.amounts import is_finite
 from orderloom.functions.evaluation import once
 from orderloom.operators.joins import lookup, lookup_for_sums
 from orderloom.operators.sales import sales, summed
@@ -62,7 +63,8 @@ def with_load_in_force(rows: DataFrame, snapshots: DataFrame, utc_micros: Column
     timed = rows.withColumn("_time", once(utc_micros)).withColumn("_day", day_of(clamped))
     outside = (clamped < start) | (clamped >= end)
     matched = lookup(timed, stretches, ["_day"], "left").where(~outside.eqNullSafe(True))
-    return matched.select(*rows.columns, F.when(start <= time, F.col("loaded_at")).alias("loaded_at"))
+    in_force = F.when(start <= time, F.col("loaded_at"))
+    return matched.select(*rows.columns, in_force.alias("loaded_at"))
 
 
 def with_entry_in_force(rows: DataFrame, snapshots: DataFrame, utc_time: Column) -> DataFrame:
@@ -169,6 +171,23 @@ def mispriced_sales(items: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def unpriced_items(items: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The items that would be sales but for a null or non-finite price.
+
+    ``list_price`` is the one in force at the item's time, and ``estimated_revenue`` what the
+    reports lose at that price. Both are null where that load has no price for the product.
+    """
+    text, price = F.col("timestamp"), F.col("price_per_unit")
+    unpriced = (
+        items.dropna(subset=["product_id", "quantity"])
+        .where((price.isNull() | ~is_finite(price)) & clock.is_order_time(text))
+        .select("product_id", clock.parse_order_time(text).alias("sold_at"), "quantity")
+    )
+    valued = with_entry_in_force(materialize(unpriced), snapshots, clock.to_utc(F.col("sold_at")))
+    estimate = F.col("quantity") * F.col("list_price").cast("double")
+    return valued.select(*unpriced.columns, "list_price", estimate.alias("estimated_revenue"))
+
+
 def _sales_with_load(items: DataFrame, snapshots: DataFrame) -> DataFrame:
     utc_second = F.col("sold_second") - int(clock.SHOP_UTC_OFFSET.total_seconds())
     return with_load_in_force(sales(items), snapshots, utc_second * clock.MICROS)

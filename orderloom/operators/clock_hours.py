@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions import clock
-from orderloom.operators.hour_of_day import reporting_runs
+from orderloom.operators.hour_of_day import reporting_runs, scheduled_reports
 from orderloom.operators.sales import hour_start, sales, summed, totals_by_category
-from orderloom.schemas import REPORT_CATEGORIES
+from orderloom.schemas import REPORT_CATEGORIES, quoted
 
 
 def sales_between(items: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -93,7 +93,42 @@ def hours_between(spark: SparkSession, first_hour: datetime, last_hour: datetime
 
 def missed_hours(runs: DataFrame, first_hour: datetime, last_hour: datetime) -> DataFrame:
     """The hours from ``first_hour`` through ``last_hour`` that no logged run reported."""
-    start = clock.hour_on(F.col("run_date"), F.col("hour_of_day"))
-    reported = reporting_runs(runs).select(start.alias("hour_start"))
     due = hours_between(runs.sparkSession, first_hour, last_hour)
-    return due.join(reported, "hour_start", "left_anti")
+    return due.join(_reported_hours(runs), "hour_start", "left_anti")
+
+
+def report_errors(
+    runs: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    categories: Sequence[str] = REPORT_CATEGORIES,
+) -> DataFrame:
+    """Each figure of the hour-of-day report beside the revenue of the clock hour it stands for.
+
+    That report shows a best day instead of the last hour. ``overstatement``, the ratio of the two
+    figures, says how far a reader who takes one for the other is misled; it is null without sales.
+    """
+    figures = (
+        F.struct(F.lit(name).alias("category"), F.col(quoted(name.lower())).alias("reported"))
+        for name in categories
+    )
+    reported = scheduled_reports(runs, items, products, categories).select(
+        "run_id", F.inline(F.array(*figures))
+    )
+    return (
+        reported.join(_reported_hours(runs), "run_id")
+        .join(hourly_revenue(sales(items), products), ["hour_start", "category"], "left")
+        .select(
+            "run_id",
+            "hour_start",
+            "category",
+            F.col("reported").alias("reported_revenue"),
+            F.coalesce("revenue", F.lit(0.0)).alias("actual_revenue"),
+            F.try_divide("reported", "revenue").cast("float").alias("overstatement"),
+        )
+    )
+
+
+def _reported_hours(runs: DataFrame) -> DataFrame:
+    start = clock.hour_on(F.col("run_date"), F.col("hour_of_day"))
+    return reporting_runs(runs).select("run_id", start.alias("hour_start"))

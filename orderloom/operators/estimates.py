@@ -10,8 +10,9 @@ from orderloom.operators.sales import category_listings, sales, summed
 
 # 2^14 registers give distinct counts a standard error of 0.8 percent.
 _HLL_REGISTER_BITS = 14
-# A percentile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 2000
+# A sketch's ranks are off by at most 0.02 percent, and reading it at 500 marks adds 0.1 percent.
+_RANK_ACCURACY = 5000
+_RANK_MARKS = 500
 # With this many products tracked, a count is off by less than 0.04 percent of the week's sales.
 _TRACKED_PRODUCTS = 10_000
 
@@ -50,18 +51,32 @@ def distinct_products(items: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def value_percentiles(items: DataFrame, products: DataFrame) -> DataFrame:
-    """The median and upper percentiles of a sale's value per category and hour of day."""
+    """The median and upper percentiles of a sale's value per category and hour of day.
+
+    A sale counts once per listing of its product, but a sketch takes no weights. Instead of copying
+    sales, there is one sketch per number of listings. Each is read at evenly spaced ranks, and the
+    percentiles are taken among those values, weighted by the sales that they stand for.
+    """
+    group = ["category", "hour_of_day"]
+    ranks = ", ".join(f"{(mark + 0.5) / _RANK_MARKS}D" for mark in range(_RANK_MARKS))
+    marks = F.percentile_approx("revenue", F.expr(f"array({ranks})"), _RANK_ACCURACY)
     sold = sales(items).select("product_id", "hour_of_day", "revenue")
-    listed = products.select("product_id", "category").dropna(subset="product_id")
-    percentiles = F.percentile_approx("revenue", list(_PERCENTILES.values()), _RANK_ACCURACY)
-    return (
-        lookup(sold, listed, ["product_id"], "inner")
-        .groupBy("category", "hour_of_day")
-        .agg(
-            F.count("*").alias("sale_count"),
-            *(percentiles[index].alias(name) for index, name in enumerate(_PERCENTILES)),
-        )
+    weighted = (
+        lookup(sold, category_listings(products), ["product_id"], "inner")
+        .groupBy(*group, "listings")
+        .agg(F.sum("listings").alias("weight"), marks.alias("marks"))
+        .withColumn("value", F.explode("marks"))
+        .groupBy(*group, "value")
+        .agg(*summed("weight"))
+    )
+    peers = Window.partitionBy(*group)
+    reached = F.sum("weight").over(peers.orderBy("value")) / F.sum("weight").over(peers)
+    percentiles = (
+        F.min(F.when(F.col("reached") >= rank, F.col("value"))).alias(name)
+        for name, rank in _PERCENTILES.items()
     )
+    sale_count = F.call_function("div", F.sum("weight"), F.lit(_RANK_MARKS)).alias("sale_count")
+    return weighted.withColumn("reached", reached).groupBy(*group).agg(sale_count, *percentiles)
 
 
 def best_sellers(items: DataFrame, share: float = 0.005, margin: float = 0.001) -> DataFrame:

@@ -1,13 +1,13 @@
 """From the raw messages of the order topic to typed order items. Works on batches and streams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import schemas
-from orderloom.functions import clock, json_values
+from orderloom.functions import clock, csv_fields, json_values
 from orderloom.functions.amounts import is_finite
-from orderloom.functions.evaluation import fields_once
-from orderloom.operators.sales import sales
+from orderloom.functions.evaluation import fields_once, once
+from orderloom.operators.sales import is_sale, sales
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -16,17 +16,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     A field that is missing, quoted, ill-typed or out of range becomes null by itself. A value that
     is not one complete UTF-8 JSON object gives four nulls. The timestamp stays unchecked text.
     """
-    value, is_usual = F.col("value"), F.col("_is_usual")
+    value = F.col("value")
     framed = json_values.parse_framed(value, f"STRUCT<{schemas.ORDER_ITEMS}>")
-    parsed = json_values.framed_object(F.col("_framed"))
-    order = F.when(is_usual, json_values.usual_order(value)).otherwise(
-        json_values.with_checked_price(parsed, value)
-    )
+    order = json_values.framed_object(F.col("_framed"))
     return (
-        messages.withColumn("_is_usual", json_values.has_usual_form(value))
-        .withColumn("_framed", F.when(~is_usual, framed))
-        .withColumn("is_object", is_usual | parsed.isNotNull())
-        .select(*messages.columns, "is_object", fields_once(order))
+        messages.withColumn("_framed", framed)
+        .withColumn("is_object", order.isNotNull())
+        .select("*", fields_once(json_values.with_checked_price(order, value)))
+        .drop("_framed")
     )
 
 
@@ -51,3 +48,30 @@ def judge_messages(messages: DataFrame) -> DataFrame:
         .when(~clock.is_order_time(F.col("timestamp")), "bad_timestamp")
     )
     return decode_messages(messages).withColumn("reason", reason)
+
+
+def rescued_sales(quarantined: DataFrame) -> DataFrame:
+    """The quarantined messages that are sales once their plain slips are mended.
+
+    A number in quotes is read as that number, and a time with other separators or in shorter form
+    is rewritten. Nothing is guessed: a message with any other fault stays out.
+    """
+    numbers = "STRUCT<product_id STRING, quantity STRING, price_per_unit STRING>"
+    texts = json_values.framed_object(F.col("_texts"))
+
+    def unquoted(name: str, pattern: str, data_type: str) -> Column:
+        return F.coalesce(name, F.when(texts[name].rlike(pattern), texts[name].try_cast(data_type)))
+
+    mended = {
+        "product_id": unquoted("product_id", csv_fields.INTEGER, "bigint"),
+        "quantity": unquoted("quantity", csv_fields.INTEGER, "int"),
+        "price_per_unit": unquoted("price_per_unit", csv_fields.PLAIN_DECIMAL, "float"),
+        "timestamp": clock.repair_order_time(F.col("timestamp")),
+    }
+    return (
+        decode_messages(quarantined)
+        .withColumn("_texts", once(json_values.parse_framed(F.col("value"), numbers)))
+        .withColumns(mended)
+        .where(is_sale())
+        .select(*quarantined.columns, *mended)
+    )

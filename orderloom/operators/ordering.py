@@ -1,8 +1,12 @@
 """Ordered calculations over groups that are too large for one task.
 
-A plain window sends a whole group to one task. These operators cut each group into pieces, work
-inside the pieces side by side, and pass only the pieces' ends or totals through a window over the
-group. ``piece`` must never decrease along ``order``, as an hour does along a time.
+A plain window sends a whole group to one task. These operators take rows that are cut into pieces,
+work inside the pieces side by side, and pass only the pieces' ends or totals through a window over
+the group.
+
+The column ``piece`` must never decrease along the order of a group. :func:`cut_evenly` finds such
+pieces for any data. A caller that knows a bounded piece, such as a block of offsets, names it
+instead and saves a shuffle.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,52 +17,63 @@ from pyspark.sql import functions as F
 from orderloom.workspace import materialize
 
 
+def cut_evenly(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Add ``piece``, which numbers ranges of about equal size along the keys and their order.
+
+    Each piece gets a task of its own, however the rows are spread over keys or time.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(*order).withColumn("piece", F.spark_partition_id())
+    return ranged.repartitionById(tasks, "piece")
+
+
 def neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece: Column, where: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], where: Column
 ) -> DataFrame:
     """The rows that meet ``where``, each with the row before it in its group as ``previous``.
 
     ``where`` may use ``previous``, which is null for the first row of a group. ``order`` must be
-    unique within a group.
+    unique within a group, and a piece must be an unbroken run of the rows sorted by keys and order.
     """
-    row = F.struct(*(name for name in rows.columns if name not in keys))
-    in_piece = Window.partitionBy(*keys, "_piece").orderBy(*order)
-    is_last = F.lead(F.lit(True)).over(in_piece).isNull()
-    candidates = (
-        rows.withColumn("_piece", piece)
-        .withColumns({"previous": F.lag(row).over(in_piece), "_is_last": is_last})
-        .withColumn("_is_end", F.col("previous").isNull() | F.col("_is_last"))
-        .where(F.col("_is_end") | where)
-    )
+    columns = [name for name in rows.columns if name != "piece"]
+    row = F.struct(*(name for name in columns if name not in keys))
+    group = F.struct(*keys)
+    in_piece = Window.partitionBy("piece").orderBy(*keys, *order)
+    group_before, group_after = F.lag(group).over(in_piece), F.lead(group).over(in_piece)
+    candidates = rows.withColumns(
+        {
+            "previous": F.when(group_before == group, F.lag(row).over(in_piece)),
+            "_is_end": group_before.isNull() | group_after.isNull(),
+        }
+    ).where(F.col("_is_end") | where)
+
     # The ends of all pieces meet in one window. The other rows are settled and stay apart.
-    among_ends = Window.partitionBy(*keys, F.when(~F.col("_is_end"), F.col("_piece")))
+    among_ends = Window.partitionBy(*keys, F.when(~F.col("_is_end"), F.col("piece")))
     previous = F.coalesce("previous", F.lag(row).over(among_ends.orderBy(*order)))
-    return candidates.select(*rows.columns, previous.alias("previous")).where(where)
+    return candidates.select(*columns, previous.alias("previous")).where(where)
 
 
 def with_running_totals(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
-    piece: Column,
     amounts: Mapping[str, Column],
 ) -> DataFrame:
     """Add, under each name in ``amounts``, its sum over the row and all before it in its group.
 
     Keys and pieces must not be null.
     """
-    rows = materialize(rows.withColumn("_piece", piece))
-
+    rows = materialize(rows)
     earlier_pieces = (
-        Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*keys).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        rows.groupBy(*keys, "_piece")
+        rows.groupBy(*keys, "piece")
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .withColumns({name: F.sum(name).over(earlier_pieces) for name in amounts})
     )
     so_far = (
-        Window.partitionBy(*keys, "_piece")
+        Window.partitionBy(*keys, "piece")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -66,7 +81,7 @@ def with_running_totals(
         name: F.coalesce(name, F.lit(0)) + F.sum(amount).over(so_far)
         for name, amount in amounts.items()
     }
-    return rows.join(carried, [*keys, "_piece"]).withColumns(totals).drop("_piece")
+    return rows.join(carried, [*keys, "piece"]).withColumns(totals)
 
 
 def top_places(

@@ -1,21 +1,15 @@
-"""Which products earn the revenue, which lie idle, and what each one's demand and price are."""
+"""Which products earn the revenue, which lie idle, and how high each one's demand goes."""
 
-import math
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import clock
-from orderloom.operators.joins import lookup
-from orderloom.operators.ordering import top_places, with_running_totals
+from orderloom.operators.ordering import cut_evenly, top_places, with_running_totals
 from orderloom.operators.sales import catalog_ids, category_listings, sales, summed
 from orderloom.workspace import materialize
 
-# Half a cent, so that a product with one steady price doesn't lose it to float noise.
-_PRICE_SLACK = 0.005
-
 
 def weekly_top_products(items: DataFrame, products: DataFrame, places: int = 5) -> DataFrame:
     """The products with the most revenue in each week and category; ties go to the smaller id."""
@@ -39,13 +33,8 @@ def abc_classes(items: DataFrame, a_share: float = 0.80, b_share: float = 0.95)
     )
     total = earners.agg(F.sum("revenue")).first()[0]
     order = [F.desc("revenue"), F.asc("product_id")]
-    ranked = with_running_totals(
-        earners.repartitionByRange(*order),
-        keys=[],
-        order=order,
-        piece=F.spark_partition_id(),
-        amounts={"place": F.lit(1), "earned": F.col("revenue")},
-    )
+    amounts = {"place": F.lit(1), "earned": F.col("revenue")}
+    ranked = with_running_totals(cut_evenly(earners, *order), [], order, amounts)
     share_before = (F.col("earned") - F.col("revenue")) / total
     abc_class = F.when(share_before < a_share, "A").when(share_before < b_share, "B").otherwise("C")
     return ranked.select(
@@ -106,55 +95,3 @@ def peak_demand(items: DataFrame) -> DataFrame:
             F.sum(units).alias("total_units"),
         )
     )
-
-
-def usual_prices(items: DataFrame, deviations: float = 3, max_passes: int = 10) -> DataFrame:
-    """Each product's mean price after repeatedly discarding prices far from the mean.
-
-    Sales are reduced to a count per product and price once. What remains of a product is always a
-    range of prices, so a pass only narrows that range, and only for products that still change.
-    """
-    price, count = F.col("price"), F.col("count")
-    prices = materialize(
-        sales(items)
-        .groupBy("product_id", F.col("price_per_unit").cast("double").alias("price"))
-        .count()
-    )
-    unsettled = prices.groupBy("product_id").agg(
-        F.sum(count).alias("all_sales"),
-        (F.sum(price * count) / F.sum(count)).alias("usual_price"),
-        F.lit(-math.inf).alias("low"),
-        F.lit(math.inf).alias("high"),
-    )
-    ranges = unsettled.columns
-    results = []
-    for passes_done in range(max_passes + 1):
-        remaining = lookup(prices, unsettled.select(ranges), ["product_id"], "inner").where(
-            price.between(F.col("low"), F.col("high"))
-        )
-        measured = materialize(_narrow_ranges(remaining, deviations))
-        goes_on = F.col("has_outliers") & F.lit(passes_done < max_passes)
-        results.append(measured.where(~goes_on))
-        unsettled = measured.where(goes_on)
-        if unsettled.isEmpty():
-            break
-    dropped = (F.col("all_sales") - F.col("kept_sales")).alias("dropped_sales")
-    return reduce(DataFrame.union, results).select("product_id", "kept_sales", dropped, "usual_price")
-
-
-def _narrow_ranges(remaining: DataFrame, deviations: float) -> DataFrame:
-    """Measure each product's remaining prices and find the range that the next pass keeps."""
-    price, count = F.col("price"), F.col("count")
-    kept = F.sum(count)
-    mean = F.sum(price * count) / kept
-    # Squares are taken around the last mean, where they don't swamp a small spread.
-    offset = price - F.col("usual_price")
-    variance = F.sum(offset * offset * count) / kept - (F.sum(offset * count) / kept) ** 2
-    reach = deviations * F.sqrt(F.greatest(variance, F.lit(0.0))) + _PRICE_SLACK
-    return remaining.groupBy("product_id", "all_sales").agg(
-        kept.alias("kept_sales"),
-        mean.alias("usual_price"),
-        F.greatest(F.min(price), mean - reach).alias("low"),
-        F.least(F.max(price), mean + reach).alias("high"),
-        ((F.min(price) < mean - reach) | (F.max(price) > mean + reach)).alias("has_outliers"),
-    )

@@ -3,6 +3,8 @@
 A message that was delivered more than once counts once in all of them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from orderloom.functions import clock, json_values
 from orderloom.functions.evaluation import once
 from orderloom.operators.joins import lookup
 from orderloom.operators.messages import decode_messages, message_sales
-from orderloom.operators.ordering import neighbours, with_running_totals
+from orderloom.operators.ordering import cut_evenly, neighbours, with_running_totals
 from orderloom.operators.sales import sales
 from orderloom.schemas import ARRIVAL_ORDER, ORDER_ITEM_COLUMNS, POSITION
 from orderloom.workspace import materialize
@@ -25,8 +27,9 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     Messages are counted by outline first, so the JSON parser sees each outline once a day. Of a
     name that a message repeats, the last counts.
     """
+    outline = json_values.outline(F.col("value"))
     outlines = (
-        messages.select(*POSITION, _arrival_date(), json_values.outline(F.col("value")).alias("text"))
+        messages.select(*POSITION, _arrival_date(), outline.alias("text"))
         .distinct()
         .groupBy("arrival_date", "text")
         .count()
@@ -48,13 +51,9 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets missing between two delivered messages of a partition."""
     offset, offset_before = F.col("msg_offset"), F.col("previous.msg_offset")
-    gaps = neighbours(
-        messages.select(*ARRIVAL_ORDER).distinct(),
-        keys=["partition_id"],
-        order=["msg_offset"],
-        piece=F.shiftright(offset, _OFFSET_BLOCK_BITS),
-        where=offset > offset_before + 1,
-    )
+    block = F.struct("partition_id", F.shiftright(offset, _OFFSET_BLOCK_BITS))
+    delivered = messages.select(*ARRIVAL_ORDER).distinct().withColumn("piece", block)
+    gaps = neighbours(delivered, ["partition_id"], ["msg_offset"], offset > offset_before + 1)
     return gaps.select(
         "partition_id",
         (offset_before + 1).alias("first_missing"),
@@ -84,6 +83,30 @@ def arrival_delays(messages: DataFrame) -> DataFrame:
     )
 
 
+def lateness_costs(messages: DataFrame, allowances_in_minutes: Sequence[int]) -> DataFrame:
+    """For each allowance, the sales that arrive that long or longer after their clock hour ends.
+
+    A report that closes its hours after the allowance misses those sales, so this shows what each
+    choice of allowed lateness costs. All allowances are counted in one pass.
+    """
+    hour = clock.SECONDS_PER_HOUR
+    hour_end = clock.slot_start(F.col("sold_second"), hour) + hour
+    arrived = clock.epoch_seconds(clock.to_shop_time(F.col("arrived_at")))
+    sold = message_sales(messages).select(*POSITION, "revenue", (arrived - hour_end).alias("wait"))
+
+    def cost_of(minutes: int) -> Column:
+        is_late = F.col("wait") >= minutes * 60
+        return F.struct(
+            F.lit(minutes).alias("allowed_minutes"),
+            F.count_if(is_late).alias("late_sales"),
+            F.try_divide(F.count_if(is_late), F.count("*")).alias("late_share"),
+            F.coalesce(F.sum(F.when(is_late, F.col("revenue"))), F.lit(0.0)).alias("late_revenue"),
+        )
+
+    costs = F.array(*map(cost_of, allowances_in_minutes))
+    return sold.distinct().agg(costs.alias("costs")).select(F.inline("costs"))
+
+
 def reconcile(messages: DataFrame, items: DataFrame) -> DataFrame:
     """Per day, how many sales are on both sides, only on the topic and only in the table.
 
@@ -113,11 +136,11 @@ def lost_order_items(messages: DataFrame, items: DataFrame) -> DataFrame:
     short = materialize(_count_copies(sent, items).where(in_topic > in_table))
 
     shared = short.where(in_topic > 1).select(*ORDER_ITEM_COLUMNS, in_table)
+    copies = materialize(lookup(sent, shared, ORDER_ITEM_COLUMNS, "inner"))
     numbered = with_running_totals(
-        lookup(sent, shared, ORDER_ITEM_COLUMNS, "inner"),
+        cut_evenly(copies, *ORDER_ITEM_COLUMNS, *ARRIVAL_ORDER),
         keys=ORDER_ITEM_COLUMNS,
         order=ARRIVAL_ORDER,
-        piece=clock.slot_start(clock.epoch_seconds(F.col("arrived_at")), 60),
         amounts={"copy_no": F.lit(1)},
     )
     columns = [*POSITION, *ORDER_ITEM_COLUMNS]

@@ -1,35 +1,33 @@
 """Jobs that keep the product catalogue's tables."""
 
-import logging
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.errors import BadDataError
+from orderloom import schemas
+from orderloom.functions import clock
 from orderloom.operators import catalog_csv, catalog_history
-from orderloom.schemas import PRODUCT_COLUMNS
+from orderloom.plans.findings import set_aside
+from orderloom.sources.csv_files import write_csv
 from orderloom.sources.tables import PartitionedTable, Table, by_hash
 from orderloom.workspace import materialize
 
-log = logging.getLogger(__name__)
-
-# The products table spells its columns as the catalogue's CSV header does.
-STORED_PRODUCTS = (
-    "ProductID BIGINT, Name STRING, Description STRING, Price DECIMAL(10,2), Category STRING"
-)
-
 
 @dataclass(frozen=True)
 class CatalogLoad:
-    """The products table after a load, and the files that the load refused."""
+    """The products that a load stored and the files that it refused.
+
+    Both are the load's own copies, which a later or overlapping load leaves as they are.
+    """
 
     products: DataFrame
     refused_files: DataFrame
 
 
-def read_products(spark: SparkSession, path: str) -> DataFrame:
-    """The stored products table under the column names that operators expect."""
-    return Table(spark, path, STORED_PRODUCTS).read().toDF(*PRODUCT_COLUMNS)
+def products_table(spark: SparkSession, path: str) -> Table:
+    """The stored products table."""
+    return Table(spark, path, schemas.STORED_PRODUCTS)
 
 
 def load_catalog(
@@ -40,22 +38,30 @@ def load_catalog(
     The other files are listed at ``refused_path``. With ``strict`` any such file fails the load,
     and the products table stays as it was.
     """
-    spark = records.sparkSession
     parsed = materialize(catalog_csv.parse_records(records))
-    refused = catalog_csv.refused_files(parsed)
-    refusals = Table(spark, refused_path, refused.schema.toDDL())
-    refusals.replace(refused)
-    refused = refusals.read()
-
-    if refused_count := refused.count():
-        finding = f"{refused_count} catalogue files hold bad records; see {refused_path}"
-        if strict:
-            raise BadDataError(finding)
-        log.warning(finding)
-
-    table = Table(spark, products_path, STORED_PRODUCTS)
-    table.replace(table.by_position(catalog_csv.loadable_products(parsed, refused)))
-    return CatalogLoad(read_products(spark, products_path), refused)
+    refused = materialize(catalog_csv.refused_files(parsed))
+    set_aside(refused, refused_path, "catalogue files with bad records", strict)
+    products = catalog_csv.loadable_products(parsed, refused)
+    table = products_table(records.sparkSession, products_path)
+    table.replace(table.by_position(products))
+    return CatalogLoad(products, refused)
+
+
+def keep_load(products: DataFrame, snapshots_path: str, loaded_at: datetime | None = None) -> None:
+    """Add ``products`` to the kept loads as of ``loaded_at``: by default now, in UTC unless zoned.
+
+    The history of prices and categories is made from these loads. Each time is kept only once.
+    """
+    loaded_at = clock.wall_clock(loaded_at, "UTC")
+    load = products.withColumn("loaded_at", clock.time_literal(loaded_at))
+    snapshots = Table(products.sparkSession, snapshots_path, schemas.PRODUCT_SNAPSHOTS)
+    snapshots.append_once(load, f"{loaded_at:%Y%m%dT%H%M%S%f}")
+
+
+def export_catalog(products: DataFrame, path: str) -> None:
+    """Write the catalogue into the new folder ``path`` as CSV files that load back unchanged."""
+    table = products_table(products.sparkSession, path)
+    write_csv(table.by_position(products.select(*schemas.PRODUCT_COLUMNS)), path)
 
 
 def quarantine_bad_records(records: DataFrame, path: str) -> DataFrame:

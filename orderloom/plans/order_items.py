@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom import schemas
 from orderloom.functions import clock
+from orderloom.operators.messages import rescued_sales
 from orderloom.operators.quality import timestamp_repairs
 from orderloom.operators.topic_audit import lost_order_items
 from orderloom.sources.tables import PartitionedTable, Table, by_date
@@ -90,3 +91,15 @@ def recover_lost(messages: DataFrame, path: str) -> DataFrame:
     lost = materialize(lost_order_items(messages, table.read()))
     table.append(lost)
     return lost
+
+
+def rescue_quarantined(quarantine: DataFrame, path: str) -> DataFrame:
+    """Add the quarantined messages that can be mended to the table at ``path``, and return it.
+
+    Each position is stored once, with the ``reason`` for which it was quarantined, so the job can
+    run again whenever the quarantine has grown.
+    """
+    table = Table(quarantine.sparkSession, path, f"{schemas.POSITIONED_ITEMS}, reason STRING")
+    rescued = rescued_sales(quarantine).select(table.schema.names).distinct()
+    table.append(rescued.join(table.read(), list(schemas.POSITION), "left_anti"))
+    return table.read()

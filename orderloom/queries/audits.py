@@ -1,5 +1,7 @@
 """Queries that check the topic, the stored order items and the catalogue."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import quality, topic_audit
@@ -21,6 +23,15 @@ def message_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audit.arrival_delays(Shop(spark, data_dir).order_messages())
 
 
+def allowed_lateness_costs(
+    spark: SparkSession,
+    data_dir: str,
+    allowances_in_minutes: Sequence[int] = (0, 15, 60, 360, 1440, 4320),
+) -> DataFrame:
+    """The sales and revenue that a closed-hour report would miss at each allowed lateness."""
+    return topic_audit.lateness_costs(Shop(spark, data_dir).order_messages(), allowances_in_minutes)
+
+
 def reconcile_topic_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic against the stored items day by day, to measure lost and doubled ingestion."""
     shop = Shop(spark, data_dir)

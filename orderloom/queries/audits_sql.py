@@ -39,6 +39,17 @@ SELECT arrived_at::DATE AS arrival_date, floor(delay / 3600 + 0.5)::BIGINT AS de
     count(*) AS message_count, min(delay) AS min_delay_seconds, max(delay) AS max_delay_seconds
 FROM delays GROUP BY ALL"""
 
+LATENESS_COSTS = f"""
+WITH {MESSAGES_CTE},
+allowances AS (SELECT unnest([0, 15, 60, 360, 1440, 4320]) AS allowed_minutes),
+sold AS (SELECT DISTINCT * FROM sent)
+SELECT allowed_minutes, count(sold_at) AS late_sales,
+    count(sold_at) / nullif((SELECT count(*) FROM sold), 0) AS late_share,
+    coalesce(sum(revenue), 0) AS late_revenue
+FROM allowances LEFT JOIN sold
+    ON arrived_at + INTERVAL 8 HOUR >= date_trunc('hour', sold_at) + to_minutes(60 + allowed_minutes)
+GROUP BY allowed_minutes"""
+
 DAILY_RECONCILIATION = f"""
 WITH {SALES_CTE}, {MESSAGES_CTE},
 topic AS (

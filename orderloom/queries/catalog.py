@@ -12,7 +12,17 @@ from orderloom.workspace import new_folder
 def load_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products table as loaded from the CSV files that hold no bad record."""
     records, folder = Shop(spark, data_dir).product_csv(), new_folder(spark, "catalog")
-    return catalog.load_catalog(records, f"{folder}/products", f"{folder}/refused_files").products
+    catalog.load_catalog(records, f"{folder}/products", f"{folder}/refused_files")
+    return Shop(spark, folder).products()
+
+
+def export_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the products as CSV files, and return what a strict load of those files stores."""
+    copy = Shop(spark, new_folder(spark, "catalog-export"))
+    catalog.export_catalog(Shop(spark, data_dir).products(), copy.path("product_csv"))
+    records = copy.product_csv()
+    catalog.load_catalog(records, copy.path("products"), copy.path("refused_files"), strict=True)
+    return copy.products()
 
 
 def infer_product_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +66,9 @@ def audit_charged_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales charged at another price than the catalogue gave at that time."""
     shop = Shop(spark, data_dir)
     return catalog_history.mispriced_sales(shop.order_items(), shop.product_snapshots())
+
+
+def fill_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that lack only a usable price, valued at the list price in force at their time."""
+    shop = Shop(spark, data_dir)
+    return catalog_history.unpriced_items(shop.order_items(), shop.product_snapshots())

@@ -4,6 +4,8 @@ from orderloom.queries.shared_sql import CSV_CTE, LOADS_CTE, SALES_CTE
 
 LOADED_PRODUCTS = f"WITH {CSV_CTE} SELECT * FROM loaded"
 
+UNCHANGED_PRODUCTS = "SELECT product_id, name, description, price, category FROM products"
+
 INFERRED_COLUMN_TYPES = f"""
 WITH {CSV_CTE},
 numbered AS (SELECT *, unnest([1, 2, 3, 4, 5]) AS field_no FROM split),
@@ -78,3 +80,16 @@ WITH {_AS_SOLD_CTE}
 SELECT product_id, sold_at, quantity, price_per_unit, list_price,
     CASE WHEN price_per_unit::DOUBLE > list_price::DOUBLE THEN 'over' ELSE 'under' END AS direction
 FROM as_sold WHERE abs(price_per_unit::DOUBLE - list_price::DOUBLE) > 0.005::DOUBLE"""
+
+VALUED_UNPRICED_ITEMS = f"""
+WITH {SALES_CTE}, {LOADS_CTE},
+unpriced AS (
+    SELECT * FROM items
+    WHERE product_id IS NOT NULL AND quantity IS NOT NULL AND sold_at IS NOT NULL
+        AND (price_per_unit IS NULL OR NOT isfinite(price_per_unit)))
+SELECT unpriced.product_id, sold_at, quantity, price AS list_price,
+    quantity * price::DOUBLE AS estimated_revenue
+FROM unpriced
+ASOF LEFT JOIN loads ON sold_at >= loads.loaded_at + INTERVAL 8 HOUR
+LEFT JOIN entries
+    ON entries.product_id = unpriced.product_id AND entries.loaded_at = loads.loaded_at"""

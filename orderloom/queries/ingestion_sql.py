@@ -1,6 +1,6 @@
 """The results of :mod:`orderloom.queries.ingestion` in DuckDB SQL."""
 
-from orderloom.queries.shared_sql import CSV_CTE, LOADS_CTE, MESSAGES_CTE
+from orderloom.queries.shared_sql import CSV_CTE, LOADS_CTE, MESSAGES_CTE, repaired_time
 
 DECODED_ORDER_ITEMS = f"""
 WITH {MESSAGES_CTE}
@@ -29,6 +29,26 @@ SELECT partition_id, msg_offset,
     octet_length(value)::INT AS value_bytes
 FROM decoded WHERE reason IS NOT NULL"""
 
+RESCUED_SALES = f"""
+WITH {MESSAGES_CTE},
+bad AS (
+    SELECT DISTINCT decoded.*, reason, "timestamp" AS time_text,
+        body ->> '$.product_id' AS id_text, body ->> '$.quantity' AS quantity_text,
+        body ->> '$.price_per_unit' AS price_text
+    FROM decoded JOIN ({BAD_MESSAGES}) USING (partition_id, msg_offset)),
+mended AS (
+    SELECT partition_id, msg_offset, arrived_at,
+        coalesce(product_id, TRY_CAST(regexp_extract(id_text, '^[+-]?[0-9]+$') AS BIGINT))
+            AS product_id,
+        coalesce(quantity, TRY_CAST(regexp_extract(quantity_text, '^[+-]?[0-9]+$') AS INT))
+            AS quantity,
+        coalesce(price_per_unit,
+            TRY_CAST(regexp_extract(price_text, '^[+-]?[0-9]+([.][0-9]+)?$') AS FLOAT))
+            AS price_per_unit,
+        {repaired_time("time_text")} AS "timestamp", reason
+    FROM bad)
+SELECT * FROM mended WHERE COLUMNS(*) IS NOT NULL AND isfinite(price_per_unit)"""
+
 ENRICHED_SALES = f"""
 WITH {MESSAGES_CTE}, {LOADS_CTE}
 SELECT partition_id, msg_offset, sent.product_id, quantity, price_per_unit, sold_at,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources.shop import Shop
-from orderloom.streaming import alerts, products, revenue
+from orderloom.streaming import alerts, health, products, revenue
 from orderloom.streaming.runner import Progress
 from orderloom.workspace import new_folder
 
@@ -57,6 +57,13 @@ def stream_flag_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame
     return alerts.flag_resends(messages, folder, Progress(f"{folder}/progress"))
 
 
+def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic partition's messages, bytes and bad messages per hour of arrival."""
+    shop, folder = Shop(spark, data_dir), new_folder(spark, "topic-health")
+    messages = _in_arrival_order(shop, folder)
+    return health.keep_topic_health(messages, f"{folder}/health", Progress(f"{folder}/progress"))
+
+
 def _in_arrival_order(shop: Shop, folder: str) -> DataFrame:
     replay = shop.topic().replay_by_arrival(shop.spark, f"{folder}/topic", batches=2)
     return replay.stream(shop.spark)

@@ -64,3 +64,12 @@ SELECT partition_id, msg_offset, arrived_at,
 FROM (SELECT DISTINCT * FROM order_messages WHERE octet_length(value) > 0)
 WINDOW copies AS (PARTITION BY value ORDER BY arrived_at, partition_id, msg_offset)
 QUALIFY arrived_at <= lag(arrived_at) OVER copies + INTERVAL 60 SECOND"""
+
+PARTITION_HEALTH = f"""
+WITH {MESSAGES_CTE}
+SELECT date_trunc('hour', arrived_at) AS arrival_hour, partition_id, count(*) AS message_count,
+    count(*) FILTER ((partition_id, msg_offset) NOT IN (SELECT (partition_id, msg_offset) FROM sent))
+        AS bad_messages,
+    coalesce(sum(octet_length(value)), 0)::BIGINT AS value_bytes,
+    min(msg_offset) AS first_offset, max(msg_offset) AS last_offset
+FROM order_messages GROUP BY ALL"""

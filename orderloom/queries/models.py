@@ -8,7 +8,7 @@ from orderloom.operators import (
     categorizer,
     category_analysis,
     demand_models,
-    product_analysis,
+    price_outliers,
     segments,
 )
 from orderloom.sources.shop import Shop
@@ -36,7 +36,7 @@ def forecast_hourly_revenue(
 
 def clip_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's usual selling price, found by repeatedly discarding outlying prices."""
-    return product_analysis.usual_prices(Shop(spark, data_dir).order_items())
+    return price_outliers.usual_prices(Shop(spark, data_dir).order_items())
 
 
 def category_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:

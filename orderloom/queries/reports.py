@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from orderloom import schemas
 from orderloom.functions.clock import SHOP_ZONE, time_literal
 from orderloom.operators import clock_hours, hour_of_day, sales
-from orderloom.plans import clock_reports, hourly_report
-from orderloom.plans.catalog import STORED_PRODUCTS
-from orderloom.sources.database import DatabaseTable, embedded_database
+from orderloom.plans import clock_reports, database_report, hourly_report
+from orderloom.sources.database import embedded_database
 from orderloom.sources.report_tables import wide_hours_table
 from orderloom.sources.shop import Shop
 from orderloom.workspace import materialize, new_folder
@@ -25,8 +24,8 @@ def hourly_sales_report(
 ) -> DataFrame:
     """The whole hourly job: reload the catalogue from CSV and report the previous hour of day."""
     shop, warehouse = Shop(spark, data_dir), new_folder(spark, "hourly-report")
-    report = hourly_report.run_hourly_job(shop.order_items(), shop.product_csv(), warehouse, run_at)
-    return _lower_case_columns(report)
+    run = hourly_report.run_hourly_job(shop.order_items(), shop.product_csv(), warehouse, run_at)
+    return _lower_case_columns(run.report)
 
 
 def topic_to_hourly_report(
@@ -34,7 +33,18 @@ def topic_to_hourly_report(
 ) -> DataFrame:
     """The whole chain: ingest the topic into a table, then make the hourly report from it."""
     shop, warehouse = Shop(spark, data_dir), new_folder(spark, "topic-report")
-    report = hourly_report.ingest_and_report(
+    run = hourly_report.ingest_and_report(
+        shop.message_stream(), shop.products(), warehouse, f"{warehouse}/progress", run_at
+    )
+    return _lower_case_columns(run.report)
+
+
+def hourly_report_from_totals(
+    spark: SparkSession, data_dir: str, run_at: datetime = datetime(2024, 8, 12, 21, 5)
+) -> DataFrame:
+    """The hourly report from running totals that the topic feeds, without rereading any order."""
+    shop, warehouse = Shop(spark, data_dir), new_folder(spark, "totals-report")
+    report = hourly_report.total_and_report(
         shop.message_stream(), shop.products(), warehouse, f"{warehouse}/progress", run_at
     )
     return _lower_case_columns(report)
@@ -44,15 +54,12 @@ def hourly_report_in_database(
     spark: SparkSession, data_dir: str, run_at: datetime = datetime(2024, 7, 15, 21, 5)
 ) -> DataFrame:
     """The hourly report with its two inputs and its report table in an embedded database."""
-    shop, names = Shop(spark, data_dir), hourly_report.DatabaseTables()
-    report_schema = hourly_report.ReportSettings().table_schema
+    shop, tables = Shop(spark, data_dir), database_report.DatabaseTables()
     with embedded_database(spark) as database:
-        items = DatabaseTable(spark, database, names.order_items, schemas.ORDER_ITEMS)
-        items.replace(shop.order_items())
-        products = DatabaseTable(spark, database, names.products, STORED_PRODUCTS)
-        products.replace(shop.products().toDF(*products.schema.names))
-        DatabaseTable(spark, database, names.report, report_schema).create_if_missing()
-        report = hourly_report.report_in_database(spark, database, run_at, names)
+        database_report.store_order_items(shop.order_items(), database, tables.order_items)
+        database_report.store_products(shop.products(), database, tables.products)
+        database_report.create_report_table(spark, database, tables.report)
+        report = database_report.report_in_database(spark, database, run_at, tables)
         return materialize(_lower_case_columns(report))
 
 
@@ -65,6 +72,12 @@ def hourly_report_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFram
     return _lower_case_columns(report)
 
 
+def hourly_report_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each logged run reported per category, beside what that clock hour really earned."""
+    shop = Shop(spark, data_dir)
+    return clock_hours.report_errors(shop.report_runs(), shop.order_items(), shop.products())
+
+
 def latest_order_items(
     spark: SparkSession,
     data_dir: str,
@@ -115,8 +128,8 @@ def previous_hour_report(
 
 def backfill_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide report for every clock hour of the stored history, written by sale date."""
-    shop = Shop(spark, data_dir)
-    return clock_reports.backfill(shop.order_items(), shop.products(), new_folder(spark, "backfill"))
+    shop, path = Shop(spark, data_dir), new_folder(spark, "backfill")
+    return clock_reports.backfill(shop.order_items(), shop.products(), path)
 
 
 def catch_up_missed_hours(

@@ -1,6 +1,7 @@
 """The results of :mod:`orderloom.queries.reports` in DuckDB SQL."""
 
 from orderloom.queries.shared_sql import (
+    CATEGORY_LIST,
     CSV_CTE,
     MESSAGES_CTE,
     REVENUE_COLUMNS,
@@ -30,6 +31,22 @@ WITH {SALES_CTE}, {_RUNS_CTE},
 kept AS (SELECT * FROM runs JOIN items ON hour(sold_at) = hour(run_at) - 1 AND sold_at < run_at)
 {best_day_report("kept", keys="run_id, hour_of_day")}"""
 
+REPORTED_AGAINST_ACTUAL = f"""
+WITH {SALES_CTE}, {_RUNS_CTE},
+figures AS (
+    FROM ({REPORT_PER_RUN})
+    UNPIVOT INCLUDE NULLS (figure FOR heading IN (COLUMNS(* EXCLUDE (run_id, hour_of_day))))),
+reported AS (
+    SELECT run_id, date_trunc('hour', run_at) - INTERVAL 1 HOUR AS hour_start, category, figure
+    FROM figures JOIN runs USING (run_id)
+    JOIN unnest([{CATEGORY_LIST}]) names(category) ON lower(category) = heading),
+actual AS (
+    SELECT date_trunc('hour', sold_at) AS hour_start, category, sum(revenue) AS earned
+    FROM listed GROUP BY ALL)
+SELECT run_id, hour_start, category, figure AS reported_revenue,
+    coalesce(earned, 0) AS actual_revenue, (figure / nullif(earned, 0))::FLOAT AS overstatement
+FROM reported LEFT JOIN actual USING (hour_start, category)"""
+
 ITEMS_OF_PREVIOUS_HOUR = f"""
 WITH {SALES_CTE}
 SELECT product_id, quantity, price_per_unit,

@@ -18,6 +18,16 @@ def real_time(text: str) -> str:
         THEN try_strptime({text}, '%Y-%m-%d-%H-%M-%S') END"""
 
 
+def repaired_time(text: str) -> str:
+    """SQL for ``text`` rewritten as an order time, null unless that gives a real one."""
+    parts = f"list_resize(regexp_extract_all({text}, '[0-9]+')::INT[], 6, 0)"
+    numbers = ", ".join(f"{parts}[{place}]" for place in range(1, 7))
+    rewritten = f"printf('%04d-%02d-%02d-%02d-%02d-%02d', {numbers})"
+    return f"""CASE
+        WHEN regexp_full_match({text}, ' *[0-9]{{4}}([-/:. T][0-9]{{1,2}}){{2,5}} *')
+        THEN CASE WHEN {real_time(rewritten)} IS NOT NULL THEN {rewritten} END END"""
+
+
 def best_day_report(source: str, catalog: str = "products", keys: str = "hour_of_day") -> str:
     """SQL for the hour-of-day report over ``source``, which has ``sold_at`` and ``revenue``."""
     columns = ", ".join(
@@ -59,8 +69,8 @@ listed AS (SELECT sales.*, category FROM sales JOIN products USING (product_id))
 MESSAGES_CTE = f"""
 texts AS (SELECT *, try(decode(value)) AS text FROM order_messages),
 objects AS (
-    SELECT *, CASE WHEN json_valid(text) THEN CASE WHEN json_type(text) = 'OBJECT' THEN text END END
-        AS body
+    SELECT *, CASE WHEN json_valid(text) THEN
+        CASE WHEN json_type(text) = 'OBJECT' THEN text END END AS body
     FROM texts),
 fields AS (
     SELECT partition_id, msg_offset, arrived_at, value, body,

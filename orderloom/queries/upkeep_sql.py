@@ -1,21 +1,13 @@
 """The results of :mod:`orderloom.queries.upkeep` in DuckDB SQL."""
 
-from orderloom.queries.shared_sql import MESSAGES_CTE, SALES_CTE, real_time
+from orderloom.queries.shared_sql import MESSAGES_CTE, SALES_CTE, repaired_time
 
 TIMESTAMP_REPAIRS = f"""
 WITH {SALES_CTE},
 unreadable AS (
-    SELECT "timestamp" AS raw_text, count(*) AS item_rows,
-        CASE WHEN regexp_full_match(raw_text, ' *[0-9]{{4}}([-/:. T][0-9]{{1,2}}){{2,5}} *')
-            THEN list_resize(regexp_extract_all(raw_text, '[0-9]+')::INT[], 6, 0) END AS parts
-    FROM items WHERE "timestamp" IS NOT NULL AND sold_at IS NULL GROUP BY "timestamp"),
-rewritten AS (
-    SELECT *, printf('%04d-%02d-%02d-%02d-%02d-%02d',
-        parts[1], parts[2], parts[3], parts[4], parts[5], parts[6]) AS candidate
-    FROM unreadable)
-SELECT raw_text, item_rows,
-    CASE WHEN {real_time("candidate")} IS NOT NULL THEN candidate END AS repaired
-FROM rewritten"""
+    SELECT "timestamp" AS raw_text, count(*) AS item_rows
+    FROM items WHERE "timestamp" IS NOT NULL AND sold_at IS NULL GROUP BY "timestamp")
+SELECT raw_text, item_rows, {repaired_time("raw_text")} AS repaired FROM unreadable"""
 
 EXTRACTED_ITEMS = f"""
 WITH {SALES_CTE}

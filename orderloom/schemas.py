@@ -3,13 +3,17 @@
 from collections.abc import Sequence
 
 ORDER_ITEMS = "product_id BIGINT, quantity INT, price_per_unit FLOAT, timestamp STRING"
-ORDER_MESSAGES = (
-    "partition_id BIGINT, msg_offset BIGINT, arrived_at TIMESTAMP_NTZ, key BINARY, value BINARY"
-)
+ARRIVAL = "partition_id BIGINT, msg_offset BIGINT, arrived_at TIMESTAMP_NTZ"
+ORDER_MESSAGES = f"{ARRIVAL}, key BINARY, value BINARY"
+POSITIONED_ITEMS = f"{ARRIVAL}, {ORDER_ITEMS}"
 ORDER_DRAFTS = "draft_id BIGINT, product_id BIGINT, quantity INT, created_at TIMESTAMP_NTZ"
 PRODUCTS = (
     "product_id BIGINT, name STRING, description STRING, price DECIMAL(10,2), category STRING"
 )
+# The stored products table spells its columns as the catalogue's CSV header does.
+STORED_PRODUCTS = (
+    "ProductID BIGINT, Name STRING, Description STRING, Price DECIMAL(10,2), Category STRING"
+)
 PRODUCT_CSV = "file_id BIGINT, record_no BIGINT, record_text STRING"
 PRODUCT_SNAPSHOTS = (
     "product_id BIGINT, price DECIMAL(10,2), category STRING, loaded_at TIMESTAMP_NTZ"

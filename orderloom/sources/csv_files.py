@@ -1,4 +1,4 @@
-"""Reading CSV files into one row per raw record."""
+"""CSV files with a header, commas between fields, and double quotes that are doubled inside."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ def read_csv_records(spark: SparkSession, path: str, part_lines: int = 10_000) -
     """
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place_in_block"),
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("place_in_piece"),
         F.col("value").alias("text"),
         F.regexp_count("value", F.lit('"')).alias("quotes"),
     )
@@ -35,8 +35,20 @@ def read_csv_records(spark: SparkSession, path: str, part_lines: int = 10_000) -
     return records.select("file_id", "record_no", record_text.alias("record_text"))
 
 
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` into the new folder ``path``, keeping spaces, and null apart from ``""``."""
+    rows.write.csv(
+        path,
+        header=True,
+        escape='"',
+        lineSep="\n",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+
+
 def _counted(lines: DataFrame, **amounts: Column) -> DataFrame:
-    return with_running_totals(lines, ["file_id"], ["place_in_block"], F.col("block"), amounts)
+    return with_running_totals(lines, ["file_id"], ["place_in_piece"], amounts)
 
 
 def _joined(lines: DataFrame, part: Column) -> DataFrame:

@@ -14,12 +14,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``; none if it is missing."""
+def data_names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside ``folder`` that Spark's readers don't hide; none if it's missing."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return [name for name in names if not name.startswith(("_", "."))]
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:

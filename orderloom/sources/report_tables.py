@@ -1,11 +1,11 @@
-"""The stored clock-hour reports, which batch and streaming jobs share."""
+"""The stored reports and totals that batch and streaming jobs share."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from orderloom import schemas
-from orderloom.sources.tables import PartitionedTable, by_month
+from orderloom.sources.tables import PartitionedTable, by_month, by_number
 
 
 def wide_hours_table(
@@ -19,3 +19,9 @@ def wide_hours_table(
 def hourly_revenue_table(spark: SparkSession, path: str) -> PartitionedTable:
     """One row per ``hour_start`` and category."""
     return PartitionedTable(spark, path, schemas.HOURLY_REVENUE, by_month("hour_start"))
+
+
+def product_hours_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """Revenue per product, day of month and hour of day, with a folder for each hour of day."""
+    schema = "product_id BIGINT, day_of_month INT, hour_of_day INT, revenue DOUBLE"
+    return PartitionedTable(spark, path, schema, by_number("hour_of_day"))

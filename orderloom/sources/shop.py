@@ -1,16 +1,25 @@
-"""The shop's input tables in one folder, each stored as ``<name>.parquet``."""
+"""The shop's input tables in one folder."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import schemas
+from orderloom.sources import filesystem
+from orderloom.sources.csv_files import read_csv_records
 from orderloom.sources.topic import FolderTopic
 
+_DELIVERED = ".parquet"
+
 
 @dataclass(frozen=True)
 class Shop:
-    """Reads the input tables with their declared schemas. Each may be a file or a folder."""
+    """Reads the input tables with their declared schemas.
+
+    A table is either delivered as ``<name>.parquet``, a file or a folder, or is the folder
+    ``<name>`` as the jobs of this library read and write it. So every query also runs on a
+    warehouse that those jobs have filled.
+    """
 
     spark: SparkSession
     folder: str
@@ -29,11 +38,15 @@ class Shop:
 
     def products(self) -> DataFrame:
         """The current catalogue, which may list an id more than once."""
-        return self._read("products", schemas.PRODUCTS)
+        if self._is_delivered("products"):
+            return self._read("products", schemas.PRODUCTS)
+        return self._read("products", schemas.STORED_PRODUCTS).toDF(*schemas.PRODUCT_COLUMNS)
 
     def product_csv(self) -> DataFrame:
-        """A CSV export of the catalogue, one row per raw record."""
-        return self._read("product_csv", schemas.PRODUCT_CSV)
+        """An export of the catalogue, one row per raw record. Its plain folder holds CSV files."""
+        if self._is_delivered("product_csv"):
+            return self._read("product_csv", schemas.PRODUCT_CSV)
+        return read_csv_records(self.spark, self.path("product_csv"))
 
     def product_snapshots(self) -> DataFrame:
         """The kept loads of the whole catalogue."""
@@ -45,14 +58,21 @@ class Shop:
 
     def topic(self) -> FolderTopic:
         """The retained messages as a topic."""
-        return FolderTopic(self._path("order_messages"))
+        return FolderTopic(self.path("order_messages"))
 
     def message_stream(self) -> DataFrame:
         """The retained messages as a stream."""
         return self.topic().stream(self.spark)
 
-    def _path(self, name: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{name}.parquet"
+    def path(self, name: str) -> str:
+        """Where the table ``name`` lies, or will lie once a job has written it."""
+        return self._plain_path(name) + (_DELIVERED if self._is_delivered(name) else "")
+
+    def _plain_path(self, name: str) -> str:
+        return f"{str(self.folder).rstrip('/')}/{name}"
+
+    def _is_delivered(self, name: str) -> bool:
+        return filesystem.exists(self.spark, self._plain_path(name) + _DELIVERED)
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(name))
+        return self.spark.read.schema(schema).parquet(self.path(name), recursiveFileLookup=True)

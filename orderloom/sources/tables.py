@@ -1,6 +1,7 @@
 """Parquet tables with a declared schema, and the ways in which jobs change them.
 
-A table is a plain folder that any Parquet reader can open. Each table has one writer at a time.
+A table is a plain folder that any Parquet reader can open. Each table has one writer at a time, and
+is only ever changed through Spark's own append and overwrite modes.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -54,7 +55,13 @@ class Table:
         conform(rows, self.schema).write.mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
+        """Make ``rows`` the whole content of the table.
+
+        A path that holds anything but this very table is refused, so a slip in a setting cannot
+        destroy other data.
+        """
+        if not self._is_empty_or_this_table():
+            raise TableStateError(f"{self.path} holds other data and will not be replaced.")
         conform(rows, self.schema).write.mode("overwrite").parquet(self.path)
 
     def by_position(self, rows: DataFrame) -> DataFrame:
@@ -72,36 +79,50 @@ class Table:
         if not filesystem.exists(self.spark, f"{self.path}/batch={name}/_SUCCESS"):
             self.put_batch(rows, name)
 
+    def _is_empty_or_this_table(self) -> bool:
+        names = filesystem.data_names_in(self.spark, self.path)
+        if not all(name.startswith("part-") and name.endswith(".parquet") for name in names):
+            return False
+        return not names or self.spark.read.parquet(self.path).columns == self.schema.names
+
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How a table is divided into folders: a column, its type and how a row's value is found."""
+    """How a table is divided into folders: their column, and how it follows from ``source``."""
 
     column: str
     data_type: DataType
+    source: str
     value: Column
 
 
 def by_date(time_column: str, name: str) -> Partitioning:
     """One folder per date."""
-    return Partitioning(name, DateType(), F.col(time_column).cast("date"))
+    return Partitioning(name, DateType(), time_column, F.col(time_column).cast("date"))
 
 
 def by_month(time_column: str) -> Partitioning:
     """One folder per month, for tables that hold few rows per day."""
-    return Partitioning("month", DateType(), F.trunc(F.col(time_column).cast("date"), "month"))
+    month = F.trunc(F.col(time_column).cast("date"), "month")
+    return Partitioning("month", DateType(), time_column, month)
+
+
+def by_number(column: str) -> Partitioning:
+    """One folder per value of an integer column that has few of them."""
+    return Partitioning(column, IntegerType(), column, F.col(column))
 
 
 def by_hash(key_column: str, buckets: int) -> Partitioning:
     """A fixed number of folders over which the keys are spread."""
     bucket = F.pmod(F.xxhash64(key_column), F.lit(buckets)).cast("int")
-    return Partitioning(f"bucket_of_{buckets}", IntegerType(), bucket)
+    return Partitioning(f"bucket_of_{buckets}", IntegerType(), key_column, bucket)
 
 
 class PartitionedTable:
     """A table divided into folders, so that a change reads and rewrites only those it touches.
 
-    Rows with equal keys must fall into the same partition.
+    A partition is named by its value as text. Rows with equal keys must agree in the column from
+    which the partition follows.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning):
@@ -109,38 +130,40 @@ class PartitionedTable:
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.partitioning = partitioning
+        self._saved_path = f"{path}/_merges/before"
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows stored at this moment, in all partitions or in the given ones."""
-        if self._is_new():
+        stored = self._stored_partitions()
+        wanted = stored if partitions is None else stored & set(partitions)
+        if not wanted:
             return no_rows(self.spark, self.schema)
-        column = self.partitioning.column
-        fields = [field for field in self.schema if field.name != column]
-        stored = StructType([*fields, StructField(column, self.partitioning.data_type)])
-        rows = self.spark.read.schema(stored).parquet(self.path)
-        if partitions is not None:
-            wanted = [F.lit(str(value)).cast(self.partitioning.data_type) for value in partitions]
-            rows = rows.where(F.col(column).isin(wanted))
-        return rows.select(*map(quoted, self.schema.names))
-
-    def partitions_of(self, rows: DataFrame) -> set:
+        column = StructField(self.partitioning.column, self.partitioning.data_type)
+        fields = [field for field in self.schema if field.name != column.name]
+        reader = self.spark.read.schema(StructType([*fields, column])).option("basePath", self.path)
+        folders = [self.path] if wanted == stored else map(self._folder, sorted(wanted))
+        return reader.parquet(*folders).select(*map(quoted, self.schema.names))
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions into which ``rows`` fall: one value per folder."""
-        return {row[0] for row in rows.select(self.partitioning.value).distinct().collect()}
+        values = rows.select(self.partitioning.value.alias("value")).distinct()
+        return {row[0] for row in values.select(F.col("value").cast("string")).collect()}
 
-    def replace_partitions(self, rows: DataFrame, covering: Collection = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, covering: Collection[str] = ()) -> None:
         """Replace the partitions into which ``rows`` fall; empty any other in ``covering``."""
-        if covering:
+        outdated = self._stored_partitions() & set(covering)
+        if outdated:
             rows = materialize(rows)
-            for value in set(covering) - self.partitions_of(rows):
-                self._empty_partition(value)
+            nothing = no_rows(self.spark, self.schema).drop(self.partitioning.column)
+            for partition in outdated - self.partitions_of(rows):
+                nothing.write.mode("overwrite").parquet(self._folder(partition))
         self._write(rows, "overwrite")
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys are not stored yet. Repeating it adds nothing."""
-        if not self._is_new():
+        if self._stored_partitions():
             rows = materialize(rows)
-            stored = self.read(self.partitions_of(rows))
-            rows = rows.join(stored.select(*keys), list(keys), "left_anti")
+            rows = rows.join(self._stored_within(rows).select(*keys), list(keys), "left_anti")
         self._write(rows, "append")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], name: str | None = None) -> None:
@@ -171,27 +194,32 @@ class PartitionedTable:
 
         changes = conform(changes, self.schema)
         if unfinished is not None:
-            stored = self._saved_rows().read()
-        elif self._is_new():
-            stored = self._save(self.read(), name)
-        else:
+            stored = self._saved_rows()
+        elif self._stored_partitions():
             changes = materialize(changes)
             stored = self._save(self.read(self.partitions_of(changes)), name)
+        else:
+            stored = self._save(self.read(), name)
         self._write(combine(stored, changes), "overwrite")
         if name is not None:
             filesystem.touch(self.spark, f"{self.path}/_merges/done/{name}")
 
-    def _is_new(self) -> bool:
-        columns = {
-            name.partition("=")[0]
-            for name in filesystem.names_in(self.spark, self.path)
-            if "=" in name
-        }
-        if columns - {self.partitioning.column}:
-            raise TableStateError(
-                f"{self.path} is divided by {sorted(columns)}, not by {self.partitioning.column}."
-            )
-        return not columns
+    def _folder(self, partition: str) -> str:
+        return f"{self.path}/{self.partitioning.column}={partition}"
+
+    def _stored_partitions(self) -> set[str]:
+        prefix = f"{self.partitioning.column}="
+        names = filesystem.data_names_in(self.spark, self.path)
+        if not all(name.startswith(prefix) for name in names):
+            raise TableStateError(f"{self.path} is not divided by {self.partitioning.column}.")
+        return {name.removeprefix(prefix) for name in names}
+
+    def _stored_within(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the span of ``rows``. The scan skips the files outside of it."""
+        source = F.col(self.partitioning.source)
+        span = rows.agg(F.min(source).cast("string"), F.max(source).cast("string")).first()
+        low, high = (F.lit(end).cast(self.schema[self.partitioning.source].dataType) for end in span)
+        return self.read(self.partitions_of(rows)).where(source.between(low, high))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
@@ -200,26 +228,19 @@ class PartitionedTable:
         writer = placed.hint("rebalance", column).write.partitionBy(column).mode(mode)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def _empty_partition(self, value) -> None:
-        folder = f"{self.path}/{self.partitioning.column}={value}"
-        if filesystem.exists(self.spark, folder):
-            nothing = no_rows(self.spark, self.schema).drop(self.partitioning.column)
-            nothing.write.mode("overwrite").parquet(folder)
-
-    def _saved_rows(self) -> Table:
-        return Table(self.spark, f"{self.path}/_merges/before", self.schema.toDDL())
-
     def _save(self, stored: DataFrame, name: str | None) -> DataFrame:
         if name is None:
             return materialize(stored)
-        saved = self._saved_rows()
-        saved.replace(stored)
-        filesystem.touch(self.spark, f"{saved.path}/_for/{name}")
-        return saved.read()
+        stored.write.mode("overwrite").parquet(self._saved_path)
+        filesystem.touch(self.spark, f"{self._saved_path}/_for/{name}")
+        return self._saved_rows()
+
+    def _saved_rows(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._saved_path)
 
     def _has_merged(self, name: str) -> bool:
         return filesystem.exists(self.spark, f"{self.path}/_merges/done/{name}")
 
     def _unfinished_merge(self) -> str | None:
-        started = filesystem.names_in(self.spark, f"{self._saved_rows().path}/_for")
+        started = filesystem.data_names_in(self.spark, f"{self._saved_path}/_for")
         return next((name for name in started if not self._has_merged(name)), None)

@@ -5,7 +5,7 @@ Both kinds deliver messages in the shape of ``schemas.ORDER_MESSAGES``, so jobs
 
 import math
 import time
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from orderloom.sources.tables import Table
 EARLIEST = "earliest"
 LATEST = "latest"
 
+_LOGIN_MODULES = "org.apache.kafka.common.security"
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 _REPLAY_FILE_BYTES = 64 * 1024 * 1024
 
@@ -55,7 +56,7 @@ class BrokerTopic:
         return options | {
             "kafka.security.protocol": self.security_protocol,
             "kafka.sasl.mechanism": self.sasl_mechanism,
-            "kafka.sasl.jaas.config": f"org.apache.kafka.common.security.{module} required {login};",
+            "kafka.sasl.jaas.config": f"{_LOGIN_MODULES}.{module} required {login};",
         }
 
     def read_options(self) -> dict[str, str]:
@@ -74,6 +75,11 @@ class BrokerTopic:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
         return options
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that the broker retains at this moment."""
+        options = replace(self, start=EARLIEST, messages_per_batch=None).read_options()
+        return messages_from_broker(spark.read.format("kafka").options(**options).load())
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic's messages as a stream."""
         records = spark.readStream.format("kafka").options(**self.read_options()).load()
@@ -107,6 +113,8 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic's messages as a stream."""
+        if not filesystem.exists(spark, self.path):
+            raise SettingsError(f"There is no topic at {self.path}.")
         reader = spark.readStream.schema(schemas.ORDER_MESSAGES)
         if self.files_per_batch is None:
             batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
@@ -130,10 +138,12 @@ class FolderTopic:
         cores = spark.sparkContext.defaultParallelism
         size = filesystem.total_bytes(spark, self.path)
         file_count = max(batches * cores, math.ceil(size / _REPLAY_FILE_BYTES))
-        ordered = self.read(spark).repartitionByRange(file_count, *schemas.ARRIVAL_ORDER)
-        ordered.write.parquet(folder)
+        # The row's own number lets even the copies of one message spread over several files.
+        numbered = self.read(spark).withColumn("row_no", F.monotonically_increasing_id())
+        ordered = numbered.repartitionByRange(file_count, *schemas.ARRIVAL_ORDER, "row_no")
+        ordered.drop("row_no").write.parquet(folder)
 
-        names = [name for name in filesystem.names_in(spark, folder) if name.startswith("part-")]
+        names = filesystem.data_names_in(spark, folder)
         first_second = int(time.time()) - file_count
         for name in names:
             range_number = int(name.split("-")[1])

@@ -14,20 +14,17 @@ from pyspark.sql import functions as F
 from orderloom.functions import clock
 from orderloom.operators.joins import lookup
 from orderloom.operators.messages import message_sales
-from orderloom.operators.ordering import neighbours
-from orderloom.schemas import ARRIVAL_ORDER, POSITION
+from orderloom.operators.ordering import cut_evenly, neighbours
+from orderloom.schemas import ARRIVAL, ARRIVAL_ORDER, POSITION
 from orderloom.sources.tables import PartitionedTable, Table, by_date, by_hash
 from orderloom.streaming.runner import Progress, run_batches
 from orderloom.workspace import materialize
 
-_ARRIVAL = "partition_id BIGINT, msg_offset BIGINT, arrived_at TIMESTAMP_NTZ"
 PRICE_CHANGES = (
     "partition_id BIGINT, msg_offset BIGINT, product_id BIGINT, arrived_at TIMESTAMP_NTZ, "
     "old_price FLOAT, new_price FLOAT"
 )
-RESENDS = f"{_ARRIVAL}, previous_partition_id BIGINT, previous_offset BIGINT"
-
-_PIECE_SECONDS = 600
+RESENDS = f"{ARRIVAL}, previous_partition_id BIGINT, previous_offset BIGINT"
 
 
 def alert_price_changes(
@@ -43,7 +40,7 @@ def alert_price_changes(
     last_sales = PartitionedTable(
         spark,
         f"{folder}/last_sales",
-        f"product_id BIGINT, {_ARRIVAL}, price_per_unit FLOAT",
+        f"product_id BIGINT, {ARRIVAL}, price_per_unit FLOAT",
         by_hash("product_id", buckets),
     )
     arrival, price = F.struct(*ARRIVAL_ORDER), F.col("price_per_unit")
@@ -56,7 +53,7 @@ def alert_price_changes(
         )
         sold = materialize(batch.distinct())
         unseen = lookup(sold, remembered, ["product_id"], "left").where(arrival > last_arrival)
-        changes = neighbours(unseen, ["product_id"], ARRIVAL_ORDER, _piece(), price != old_price)
+        changes = _after_previous(unseen, "product_id", where=price != old_price)
         alerts.append_once(changes.withColumns({"old_price": old_price, "new_price": price}), name)
         _remember_last(last_sales, sold, ["product_id"], name)
 
@@ -77,14 +74,14 @@ def flag_resends(
         spark, f"{folder}/resends", RESENDS, by_date("arrived_at", "arrival_date")
     )
     recent = PartitionedTable(
-        spark, f"{folder}/recent", f"digest BINARY, {_ARRIVAL}", by_hash("digest", 1)
+        spark, f"{folder}/recent", f"digest BINARY, {ARRIVAL}", by_hash("digest", 1)
     )
     arrived_at, reach = F.col("arrived_at"), clock.interval(within)
 
     def write(batch: DataFrame, name: str) -> None:
         seen = materialize(batch.union(recent.read()).distinct())
         is_resend = arrived_at <= F.col("previous.arrived_at") + reach
-        flagged = neighbours(seen, ["digest"], ARRIVAL_ORDER, _piece(), is_resend).withColumns(
+        flagged = _after_previous(seen, "digest", where=is_resend).withColumns(
             {
                 "previous_partition_id": F.col("previous.partition_id"),
                 "previous_offset": F.col("previous.msg_offset"),
@@ -102,8 +99,9 @@ def flag_resends(
     return resends.read()
 
 
-def _piece() -> Column:
-    return F.floor(clock.epoch_seconds(F.col("arrived_at")) / _PIECE_SECONDS)
+def _after_previous(rows: DataFrame, key: str, where: Column) -> DataFrame:
+    """The rows that meet ``where``, given the row of their key that arrived just before."""
+    return neighbours(cut_evenly(rows, key, *ARRIVAL_ORDER), [key], ARRIVAL_ORDER, where)
 
 
 def _last_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

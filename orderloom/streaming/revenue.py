@@ -1,4 +1,4 @@
-"""Revenue per clock hour, straight from the stream of order messages.
+"""Hourly revenue, straight from the stream of order messages.
 
 Running totals live in a stored table instead of executor state. No watermark is needed to bound
 them, so no late sale is dropped unseen, and the join with the catalogue can sum before it shuffles.
@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 
 from orderloom import schemas
 from orderloom.functions import clock
+from orderloom.functions.amounts import line_revenue
 from orderloom.operators.clock_hours import add_hourly_revenue, hourly_revenue, wide_hours
-from orderloom.operators.messages import message_sales
+from orderloom.operators.hour_of_day import product_totals, with_day_and_hour
+from orderloom.operators.messages import decode_order_items, message_sales
 from orderloom.operators.sales import hour_start
-from orderloom.sources.report_tables import hourly_revenue_table, wide_hours_table
+from orderloom.sources.report_tables import (
+    hourly_revenue_table,
+    product_hours_table,
+    wide_hours_table,
+)
 from orderloom.sources.tables import Table
-from orderloom.streaming.ingest import POSITIONED_ITEMS
 from orderloom.streaming.runner import Progress, run_batches
 from orderloom.workspace import materialize
 
@@ -40,6 +45,21 @@ def keep_hourly_revenue(
     return table.read()
 
 
+def keep_product_hours(messages: DataFrame, path: str, progress: Progress) -> DataFrame:
+    """Keep the totals behind the hour-of-day report up to date, and return the table.
+
+    They are kept per product, so that a report can still go by the catalogue of its own moment.
+    """
+    table = product_hours_table(messages.sparkSession, path)
+
+    def write(dated: DataFrame, name: str) -> None:
+        arrived = product_totals(dated.withColumn("revenue", line_revenue()))
+        table.merge(arrived, lambda stored, new: product_totals(stored.union(new)), name)
+
+    run_batches(with_day_and_hour(decode_order_items(messages)), write, progress)
+    return table.read()
+
+
 def report_closed_hours(
     messages: DataFrame,
     read_products: Callable[[], DataFrame],
@@ -57,7 +77,7 @@ def report_closed_hours(
     spark = messages.sparkSession
     report = wide_hours_table(spark, f"{folder}/report", categories)
     running = hourly_revenue_table(spark, f"{folder}/running_totals")
-    late_sales = Table(spark, f"{folder}/late_sales", POSITIONED_ITEMS)
+    late_sales = Table(spark, f"{folder}/late_sales", schemas.POSITIONED_ITEMS)
     closes_at = clock.to_utc(F.col("hour_start") + clock.interval(clock.HOUR + lateness))
 
     def write(batch: DataFrame, name: str) -> None:

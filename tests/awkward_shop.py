@@ -68,14 +68,17 @@ ODD_TIMES = [
     *("2024-02-30-09-00-00", "2023-02-29-09-00-00", "2024-07-15-24-00-00", "2024-07-15-09-60-00"),
     *("2024-07-15-09-00-60", "0000-01-01-09-00-00", "2024-07-15-09-30-0٠", "2024-07"),
     *("2024-02-29-09-00-00", "1970-01-01-08-00-11", "1969-12-31-20-59-59", "1582-10-10-09-00-00"),
-    *("0001-01-08-09-00-00", "9999-11-30-20-00-00", "2024-03-10-02-30-00", "2024-11-03-01-30-00"),
+    *("0001-01-08-09-00-00", "9999-12-31-23-59-59", "2024-03-10-02-30-00", "2024-11-03-01-30-00"),
     *("2024-07-14-23-00-00", "2024-07-15-10-00-00", "2024-06-10-18-00-00", "2024-07-29-00-00-00"),
+    "9999-11-30-20-00-00",
 ]
 ODD_VALUES = [
     *(None, b"", b" ", b"null", b"42", b"ping", b"{}", b"[]", b'"text"', b"\x1f\x8b\xff"),
     b'[{"product_id": 1, "quantity": 1, "price_per_unit": 2, "timestamp": "2024-08-05-20-00-00"}]',
     b'{"product_id": 1, "quantity": 1, "price_per_unit": 2, "timestamp": "2024-08-05-20-0',
     b'{"product_id": 1, "quantity": 1, "price_per_unit": 2, "timestamp": "2024-08-05-20-00-00"} x',
+    b'{"product_id": 1, "quantity": 1, "price_per_unit": 2, "timestamp": "9999-12-31-23-59-59"}',
+    b'{"product_id": "2", "quantity": "-1", "price_per_unit": "2.5", "timestamp": "2024/8/5 20:1"}',
     b'{"product_id": 1}{"product_id": 2}',
     b'{"product_id": 1},{"product_id": 2}',
     b"{'product_id': 1}",

@@ -27,13 +27,16 @@ SQL = {
     ingestion.stream_ingest_exactly_once: ingestion_sql.ITEMS_PER_POSITION,
     ingestion.stream_ingest_to_database: ingestion_sql.CONTROL_TOTALS,
     ingestion.quarantine_bad_messages: ingestion_sql.BAD_MESSAGES,
+    ingestion.rescue_quarantined_messages: ingestion_sql.RESCUED_SALES,
     ingestion.stream_enrich_orders: ingestion_sql.ENRICHED_SALES,
     ingestion.publish_order_messages: ingestion_sql.PUBLISHED_MESSAGES,
     ingestion.unpriced_order_drafts: ingestion_sql.HELD_BACK_DRAFTS,
     reports.hourly_sales_report: reports_sql.MORNING_REPORT_FROM_CSV,
     reports.topic_to_hourly_report: reports_sql.EVENING_REPORT_FROM_TOPIC,
+    reports.hourly_report_from_totals: reports_sql.EVENING_REPORT_FROM_TOPIC,
     reports.hourly_report_in_database: reports_sql.EVENING_REPORT,
     reports.hourly_report_scheduled_runs: reports_sql.REPORT_PER_RUN,
+    reports.hourly_report_errors: reports_sql.REPORTED_AGAINST_ACTUAL,
     reports.latest_order_items: reports_sql.ITEMS_OF_PREVIOUS_HOUR,
     reports.category_revenue: reports_sql.CATEGORY_REVENUE,
     reports.hourly_sales_pivot: reports_sql.REPORT_FOR_EVERY_HOUR,
@@ -47,6 +50,7 @@ SQL = {
     upkeep.archive_order_items_by_date: upkeep_sql.ARCHIVE_SUMMARY,
     upkeep.recover_lost_order_items: upkeep_sql.LOST_ITEMS,
     catalog.load_product_catalog: catalog_sql.LOADED_PRODUCTS,
+    catalog.export_product_catalog: catalog_sql.UNCHANGED_PRODUCTS,
     catalog.infer_product_csv_types: catalog_sql.INFERRED_COLUMN_TYPES,
     catalog.product_csv_rejects: catalog_sql.REJECTED_RECORDS,
     catalog.catalog_refresh_diff: catalog_sql.REFRESH_DIFFERENCES,
@@ -54,9 +58,11 @@ SQL = {
     catalog.product_version_history: catalog_sql.PRODUCT_VERSIONS,
     catalog.category_revenue_as_sold: catalog_sql.REVENUE_AS_SOLD,
     catalog.audit_charged_prices: catalog_sql.MISPRICED_SALES,
+    catalog.fill_missing_prices: catalog_sql.VALUED_UNPRICED_ITEMS,
     audits.message_schema_drift: audits_sql.FIELDS_PER_DAY,
     audits.topic_offset_gaps: audits_sql.OFFSET_GAPS,
     audits.message_arrival_delays: audits_sql.ARRIVAL_DELAYS,
+    audits.allowed_lateness_costs: audits_sql.LATENESS_COSTS,
     audits.reconcile_topic_with_table: audits_sql.DAILY_RECONCILIATION,
     audits.order_items_quality_checks: audits_sql.FAILED_CHECKS,
     audits.repeated_order_items: audits_sql.REPEATED_SALES,
@@ -81,6 +87,7 @@ SQL = {
     live.stream_selling_bursts: live_sql.SELLING_BURSTS,
     live.stream_price_changes: live_sql.PRICE_CHANGES,
     live.stream_flag_resent_messages: live_sql.RESENT_MESSAGES,
+    live.stream_topic_health: live_sql.PARTITION_HEALTH,
     models.smooth_category_revenue: models_sql.SMOOTHED_REVENUE,
     models.fit_hourly_demand_baseline: models_sql.DEMAND_BASELINE,
     models.clip_price_outliers: models_sql.USUAL_PRICES,
