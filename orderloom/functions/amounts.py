@@ -13,4 +13,4 @@ def is_finite(number: Column) -> Column:
 
 def line_revenue() -> Column:
     """An order item's quantity times its price, in double precision whatever the ANSI mode."""
-    return F.col("quantity").cast("double") * F.col("price_per_unit").cast("double")
+    return F.expr("double(quantity) * double(price_per_unit)")

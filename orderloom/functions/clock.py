@@ -1,7 +1,7 @@
-"""Order times and the shop's clock.
+"""Typed times and the shop's clock.
 
-An order carries its time as fixed-width text on the shop's wall clock. All typed times are
-``timestamp_ntz``, and nothing here depends on the time zone of the session or of the machine.
+All typed times are ``timestamp_ntz``, and nothing here depends on the time zone of the session or
+of the machine.
 """
 
 from datetime import datetime, timedelta
@@ -20,71 +20,6 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 MICROS = 1_000_000
 
-# Order times are written yyyy-MM-dd-HH-mm-ss. Whether the date exists is left to a cast.
-_ORDER_TIME = r"^(?!0000)\d\d\d\d-\d\d-\d\d-(?:[01]\d|2[0-3])-[0-5]\d-[0-5]\d\z"
-_LOOSE_SEPARATOR = "[-/:. T]"
-_LOOSE_ORDER_TIME = rf"^\d{{4}}(?:{_LOOSE_SEPARATOR}\d\d?){{2,5}}\z"
-
-
-def is_order_time(text: Column) -> Column:
-    """Whether ``text`` is exactly a real ``yyyy-MM-dd-HH-mm-ss`` time. Never null."""
-    return text.rlike(_ORDER_TIME) & order_date(text).isNotNull()
-
-
-def is_unreadable(text: Column) -> Column:
-    """Whether ``text`` is present but not an order time."""
-    return text.isNotNull() & ~is_order_time(text)
-
-
-def order_date(text: Column) -> Column:
-    """The date of a text that passed :func:`is_order_time`."""
-    return _part(text, 1, 10).try_cast("date")
-
-
-def order_hour(text: Column) -> Column:
-    """The hour of day of a text that passed :func:`is_order_time`."""
-    return _part(text, 12, 2).try_cast("int")
-
-
-def order_second_of_day(text: Column) -> Column:
-    """The seconds since midnight of a text that passed :func:`is_order_time`."""
-    minute, second = _part(text, 15, 2).try_cast("int"), _part(text, 18, 2).try_cast("int")
-    return order_hour(text) * SECONDS_PER_HOUR + minute * 60 + second
-
-
-def order_epoch(text: Column) -> Column:
-    """The seconds since 1970, on the shop's clock, of a text that passed :func:`is_order_time`."""
-    return midnight_epoch(order_date(text)) + order_second_of_day(text)
-
-
-def parse_order_time(text: Column) -> Column:
-    """``text`` as a typed time, or null if it is not an order time."""
-    return F.when(is_order_time(text), from_epoch(order_epoch(text)))
-
-
-def format_order_time(time: Column) -> Column:
-    """A typed time as order text, with fractions of a second cut off."""
-    return F.translate(F.substring_index(time.cast("string"), ".", 1), " :", "--")
-
-
-def repair_order_time(text: Column) -> Column:
-    """Order text for a time written with other separators, unpadded or cut short; else null."""
-    trimmed = F.trim(text)
-    dashed = F.regexp_replace(trimmed, _LOOSE_SEPARATOR, "-")
-    padded = F.regexp_replace(dashed, r"-(\d)(?!\d)", "-0$1")
-    complete = F.rpad(padded, 19, "-00")
-    return F.when(trimmed.rlike(_LOOSE_ORDER_TIME) & is_order_time(complete), complete)
-
-
-def order_time_between(text: Column, start: datetime, end: datetime) -> Column:
-    """Whether order text lies in ``[start, end)``.
-
-    Order text sorts like the time it stands for, and comparing the raw text lets Parquet and
-    databases skip what lies outside the range.
-    """
-    low, high = (f"{time.year:04d}-{time:%m-%d-%H-%M-%S}" for time in (start, end))
-    return (text >= low) & (text < high)
-
 
 def hour_on(day: Column, hour_of_day: Column) -> Column:
     """The time at which an hour of ``day`` starts."""
@@ -119,12 +54,12 @@ def from_epoch(seconds: Column) -> Column:
 
 def interval(length: timedelta) -> Column:
     """``length`` as an interval of whole seconds."""
-    return F.lit(int(length.total_seconds())).cast("interval second")
+    return F.expr(f"INTERVAL '{int(length.total_seconds())}' SECOND")
 
 
 def time_literal(time: datetime) -> Column:
     """A naive Python time as a constant column, without any shift of zone."""
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{time.isoformat()}'")
 
 
 def to_shop_time(utc_time: Column) -> Column:
@@ -151,8 +86,3 @@ def wall_clock(run_at: datetime | None = None, zone: str = SHOP_ZONE) -> datetim
 def start_of_hour(time: datetime) -> datetime:
     """``time`` cut to the full hour."""
     return time.replace(minute=0, second=0, microsecond=0)
-
-
-def _part(text: Column, start: int, length: int) -> Column:
-    """Part of an ASCII text. Cutting bytes spares Spark from counting characters for every part."""
-    return text.cast("binary").substr(start, length).cast("string")

@@ -1,4 +1,9 @@
-"""Reading and writing the JSON objects that order messages carry."""
+"""Reading and writing the JSON objects that order messages carry.
+
+Most messages are in the *usual form*, the exact layout that :func:`order_json` writes. Their fields
+can be cut out by position, which is much cheaper than starting a JSON parser. All others are parsed
+in full, with the same result.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +12,11 @@ from orderloom.functions.amounts import is_finite
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 
+_USUAL_FORM = (
+    r'^\{"product_id": [1-9]\d*+, "quantity": [1-9]\d*+, '
+    r'"price_per_unit": (?:0|[1-9]\d{0,9}+)\.\d++, "timestamp": "[\d-]{19}"\}\z'
+)
+_USUAL_OUTLINE = '{"product_id":1,"quantity":1,"price_per_unit":1,"timestamp":""}'
 _BARE_NON_FINITE_PRICE = r'"price_per_unit"\s*:\s*(?:NaN|-?Infinity)'
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _NAME_STRING_OR_DIGITS = rf'("{_STRING_BODY}"\s*:)|("){_STRING_BODY}(")|([1-9])\d++'
@@ -27,20 +37,42 @@ def order_json(product_id: Column, quantity: Column, price: Column, time_text: C
     )
 
 
+def has_usual_form(value: Column) -> Column:
+    """Whether message bytes are in the usual form. Never null."""
+    return value.isNotNull() & value.cast("string").rlike(_USUAL_FORM)
+
+
+def usual_order(value: Column) -> Column:
+    """The order item in message bytes of the usual form, as a struct."""
+    text = value.cast("string")
+
+    def number(place: int) -> Column:
+        return F.substring_index(F.substring_index(text, ",", place), " ", -1)
+
+    return F.struct(
+        number(1).try_cast("bigint").alias("product_id"),
+        number(2).try_cast("int").alias("quantity"),
+        number(3).try_cast("float").alias("price_per_unit"),
+        value.substr(-21, 19).cast("string").alias("timestamp"),
+    )
+
+
 def parse_framed(value: Column, object_type: str) -> Column:
     """Parse any message into an array that :func:`framed_object` takes apart.
 
     ``from_json`` stops reading after the first value and so overlooks whatever follows it. Parsing
-    ``[<value>,null]`` instead makes it read to the end of the message.
+    ``[<value>, <seal>]`` instead makes it read to the end of the message. The seal is an object
+    with the message's hash, which the message cannot supply itself.
     """
     text = F.try_validate_utf8(value.cast("string"))
-    framed = F.concat(F.lit("["), text, F.lit(",null]"))
+    framed = F.concat(F.lit("["), text, F.lit(',{"product_id":'), _seal(value), F.lit("}]"))
     return F.from_json(framed, f"ARRAY<{object_type}>", _STRICT_JSON)
 
 
-def framed_object(framed: Column) -> Column:
-    """The object in a result of :func:`parse_framed`; null unless the value was exactly one."""
-    return F.when((F.size(framed) == 2) & F.get(framed, 1).isNull(), F.get(framed, 0))
+def framed_object(framed: Column, value: Column) -> Column:
+    """The object in a result of :func:`parse_framed`; null unless ``value`` was exactly one."""
+    is_sealed = F.get(framed, 1)["product_id"].cast("string") == _seal(value)
+    return F.when(is_sealed, F.get(framed, 0))
 
 
 def with_checked_price(order: Column, value: Column) -> Column:
@@ -61,7 +93,8 @@ def outline(value: Column) -> Column:
     messages share one outline.
     """
     text = F.try_validate_utf8(value.cast("string"))
-    return F.regexp_replace(text, _NAME_STRING_OR_DIGITS, "$1$2$3$4")
+    shortened = F.regexp_replace(text, _NAME_STRING_OR_DIGITS, "$1$2$3$4")
+    return F.when(has_usual_form(value), _USUAL_OUTLINE).otherwise(shortened)
 
 
 def json_type(field_text: Column) -> Column:
@@ -74,3 +107,7 @@ def json_type(field_text: Column) -> Column:
         .when(field_text.startswith("["), "array")
         .otherwise("number")
     )
+
+
+def _seal(value: Column) -> Column:
+    return F.xxhash64(value).cast("string")

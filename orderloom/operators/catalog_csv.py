@@ -22,14 +22,12 @@ _INFERRED_TYPES = ("empty", "integer", "decimal", "text")
 def split_records(records: DataFrame) -> DataFrame:
     """Add ``well_formed`` and the five ``fields``, which are all null where that is false."""
     text, raw = F.col("record_text"), F.col("_raw")
-    fields = (
-        F.when(F.col("well_formed"), csv_fields.field_text(F.get(raw, index)))
-        for index in range(_FIELD_COUNT)
-    )
+    no_fields = F.array_repeat(F.lit(None), _FIELD_COUNT)
+    fields = F.when(F.col("well_formed"), F.transform(raw, csv_fields.field_text))
     return (
         records.withColumn("_raw", once(csv_fields.split_record(text)))
         .withColumn("well_formed", csv_fields.is_well_formed(text, raw, _FIELD_COUNT))
-        .withColumn("fields", F.array(*fields))
+        .withColumn("fields", once(fields.otherwise(no_fields)))
         .drop("_raw")
     )
 

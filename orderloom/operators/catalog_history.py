@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions import clock
+from orderloom.functions import clock, order_time
 from orderloom.functions.amounts import is_finite
 from orderloom.functions.evaluation import once
-from orderloom.operators.joins import lookup, lookup_for_sums
+from orderloom.operators.joins import lookup, lookup_for_sums, narrowed
 from orderloom.operators.sales import sales, summed
 from orderloom.workspace import materialize
 
@@ -68,8 +68,12 @@ def with_load_in_force(rows: DataFrame, snapshots: DataFrame, utc_micros: Column
 
 
 def with_entry_in_force(rows: DataFrame, snapshots: DataFrame, utc_time: Column) -> DataFrame:
-    """Add the load in force and the product's ``category`` and ``list_price`` in that load."""
-    entries = load_entries(snapshots).withColumnRenamed("price", "list_price")
+    """Add the load in force and the product's ``category`` and ``list_price`` in that load.
+
+    ``rows`` is read more than once, so it should be materialized.
+    """
+    needed = narrowed(snapshots, rows, "product_id")
+    entries = load_entries(needed).withColumnRenamed("price", "list_price")
     dated = with_load_in_force(rows, snapshots, clock.epoch_micros(utc_time))
     return lookup(dated, entries, _ENTRY_KEY, "left")
 
@@ -177,11 +181,11 @@ def unpriced_items(items: DataFrame, snapshots: DataFrame) -> DataFrame:
     ``list_price`` is the one in force at the item's time, and ``estimated_revenue`` what the
     reports lose at that price. Both are null where that load has no price for the product.
     """
-    text, price = F.col("timestamp"), F.col("price_per_unit")
+    price = F.col("price_per_unit")
     unpriced = (
         items.dropna(subset=["product_id", "quantity"])
-        .where((price.isNull() | ~is_finite(price)) & clock.is_order_time(text))
-        .select("product_id", clock.parse_order_time(text).alias("sold_at"), "quantity")
+        .where((price.isNull() | ~is_finite(price)) & order_time.is_real())
+        .select("product_id", order_time.parsed().alias("sold_at"), "quantity")
     )
     valued = with_entry_in_force(materialize(unpriced), snapshots, clock.to_utc(F.col("sold_at")))
     estimate = F.col("quantity") * F.col("list_price").cast("double")

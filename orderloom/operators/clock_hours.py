@@ -8,15 +8,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions import clock
+from orderloom.functions import clock, order_time
 from orderloom.operators.hour_of_day import reporting_runs, scheduled_reports
-from orderloom.operators.sales import hour_start, sales, summed, totals_by_category
+from orderloom.operators.sales import hour_start, sales, summed, totals_by_category, with_column_no
 from orderloom.schemas import REPORT_CATEGORIES, quoted
 
 
 def sales_between(items: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The sales from ``start`` up to but not including ``end``. The range reaches the scan."""
-    return sales(items.where(clock.order_time_between(F.col("timestamp"), start, end)))
+    return sales(items.where(order_time.is_between(start, end)))
 
 
 def hourly_revenue(sold: DataFrame, products: DataFrame) -> DataFrame:
@@ -54,13 +54,13 @@ def wide_hours(revenue: DataFrame, categories: Sequence[str] = REPORT_CATEGORIES
 
 def spread_categories(revenue: DataFrame, columns: Mapping[str, str | None]) -> DataFrame:
     """Like :func:`wide_hours`, with ``columns`` giving the category behind each column name."""
-    cells = [
-        F.sum(F.when(F.col("category").eqNullSafe(category), F.col("revenue")).otherwise(0))
-        .cast("float")
-        .alias(name)
-        for name, category in columns.items()
-    ]
-    return revenue.groupBy("hour_start").agg(*cells)
+    if not columns:
+        return revenue.select("hour_start").distinct()
+    cells = (
+        F.expr(f"float(sum(IF(column_no = {number}, revenue, 0))) AS {quoted(name)}")
+        for number, name in enumerate(columns, start=1)
+    )
+    return with_column_no(revenue, list(columns.values())).groupBy("hour_start").agg(*cells)
 
 
 def category_columns(categories: Iterable[str | None]) -> dict[str, str | None]:

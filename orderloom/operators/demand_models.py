@@ -34,10 +34,8 @@ def smoothed_revenue(
         return days.assign(smoothed=levels, next_forecast=np.add(levels, trends))
 
     daily = totals_by_category(sales(items), products, ["sale_date"])
-    return daily.groupBy("category").applyInPandas(
-        smooth,
-        "category STRING, sale_date DATE, revenue DOUBLE, smoothed DOUBLE, next_forecast DOUBLE",
-    )
+    schema = f"{daily.schema.toDDL()}, smoothed DOUBLE, next_forecast DOUBLE"
+    return daily.groupBy("category").applyInPandas(smooth, schema)
 
 
 def demand_baseline(items: DataFrame, products: DataFrame, iterations: int = 20) -> DataFrame:
@@ -62,11 +60,10 @@ def demand_baseline(items: DataFrame, products: DataFrame, iterations: int = 20)
             expected_sales=np.outer(date_factors, hour_factors).ravel(),
         )
 
-    hourly = totals_by_category(sales(items), products, ["sale_date", "hour_of_day"], ["sale_count"])
-    return hourly.groupBy("category").applyInPandas(
-        fit,
-        "category STRING, sale_date DATE, hour_of_day INT, sale_count BIGINT, expected_sales DOUBLE",
-    )
+    cell = ["sale_date", "hour_of_day"]
+    hourly = totals_by_category(sales(items), products, cell, ["sale_count"])
+    schema = f"{hourly.schema.toDDL()}, expected_sales DOUBLE"
+    return hourly.groupBy("category").applyInPandas(fit, schema)
 
 
 def week_forecast(
@@ -99,14 +96,15 @@ def week_forecast(
     teaches = is_past & (F.col("day_revenue") > 0)
     same_weekday = Window.partitionBy(F.weekday(day))
     same_hour = Window.partitionBy("category", F.hour("hour_start"))
-    usual_day = F.median(F.when(teaches, F.col("day_revenue")))
+    median_day = F.median(F.when(teaches, F.col("day_revenue")))
+    usual_day = F.coalesce(median_day.over(same_weekday), median_day.over(same_hour))
     usual_share = F.median(F.when(teaches, revenue / F.col("usual_day"))).over(same_hour)
     return (
         sold.unionByName(zeros)
         .groupBy("category", "hour_start")
         .agg(*summed("revenue"))
         .withColumn("day_revenue", day_revenue)
-        .withColumn("usual_day", F.coalesce(usual_day.over(same_weekday), usual_day.over(same_hour)))
+        .withColumn("usual_day", usual_day)
         .withColumn("forecast_revenue", F.greatest(usual_share * F.col("usual_day"), F.lit(0.0)))
         .where(~is_past)
         .select("category", "hour_start", revenue.alias("actual_revenue"), "forecast_revenue")

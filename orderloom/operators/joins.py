@@ -2,7 +2,8 @@
 
 The catalogue grows with the shop, and one product may hold a third of all orders. So a dimension
 is measured first. If it is small it is broadcast and the facts are not shuffled at all. If it is
-not, the facts are summed or salted so that no key overloads a task.
+not, the facts are summed or salted so that no key overloads a task. And where it is the facts that
+are few, as in one hour or one batch of a stream, they narrow the dimension before it is shuffled.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from orderloom.schemas import quoted
 from orderloom.workspace import materialize
 
 BROADCAST_SETTING = "spark.orderloom.broadcastBytes"
@@ -34,11 +36,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     limit = broadcast_limit(rows.sparkSession)
     if limit < 0 or not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
         return False
-    row_bytes = F.lit(_WORD_BYTES * (len(rows.columns) + 1)).cast("long")
-    for field in rows.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    texts = (field for field in rows.schema if isinstance(field.dataType, (StringType, BinaryType)))
+    text_bytes = (f"nvl(octet_length({quoted(field.name)}), 0)" for field in texts)
+    row_bytes = " + ".join([f"bigint({_WORD_BYTES * (len(rows.columns) + 1)})", *text_bytes])
+    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
+
+
+def narrowed(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """``dimension`` less the rows that no fact needs, if the facts' keys can be broadcast.
+
+    ``facts`` is read more than once, so it should be materialized.
+    """
+    keys = facts.select(key)
+    if fits_broadcast(keys):
+        return dimension.join(F.broadcast(keys.distinct()), key, "left_semi")
+    return dimension
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:

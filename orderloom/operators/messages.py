@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import schemas
-from orderloom.functions import clock, csv_fields, json_values
+from orderloom.functions import csv_fields, json_values, order_time
 from orderloom.functions.amounts import is_finite
 from orderloom.functions.evaluation import fields_once, once
 from orderloom.operators.sales import is_sale, sales
@@ -16,14 +16,18 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     A field that is missing, quoted, ill-typed or out of range becomes null by itself. A value that
     is not one complete UTF-8 JSON object gives four nulls. The timestamp stays unchecked text.
     """
-    value = F.col("value")
+    value, is_usual = F.col("value"), F.col("_is_usual")
     framed = json_values.parse_framed(value, f"STRUCT<{schemas.ORDER_ITEMS}>")
-    order = json_values.framed_object(F.col("_framed"))
+    parsed = json_values.framed_object(F.col("_framed"), value)
+    order = F.when(is_usual, json_values.usual_order(value)).otherwise(
+        json_values.with_checked_price(parsed, value)
+    )
     return (
-        messages.withColumn("_framed", framed)
-        .withColumn("is_object", order.isNotNull())
-        .select("*", fields_once(json_values.with_checked_price(order, value)))
-        .drop("_framed")
+        messages.withColumn("_is_usual", json_values.has_usual_form(value))
+        .withColumn("_framed", F.when(~is_usual, framed))
+        .withColumn("is_object", is_usual | parsed.isNotNull())
+        .select("*", fields_once(order))
+        .drop("_is_usual", "_framed")
     )
 
 
@@ -45,7 +49,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
         .when(F.col("product_id").isNull(), "bad_product_id")
         .when(F.col("quantity").isNull(), "bad_quantity")
         .when(~F.coalesce(is_finite(F.col("price_per_unit")), F.lit(False)), "bad_price")
-        .when(~clock.is_order_time(F.col("timestamp")), "bad_timestamp")
+        .when(~order_time.is_real(), "bad_timestamp")
     )
     return decode_messages(messages).withColumn("reason", reason)
 
@@ -57,7 +61,7 @@ def rescued_sales(quarantined: DataFrame) -> DataFrame:
     is rewritten. Nothing is guessed: a message with any other fault stays out.
     """
     numbers = "STRUCT<product_id STRING, quantity STRING, price_per_unit STRING>"
-    texts = json_values.framed_object(F.col("_texts"))
+    texts = json_values.framed_object(F.col("_texts"), F.col("value"))
 
     def unquoted(name: str, pattern: str, data_type: str) -> Column:
         return F.coalesce(name, F.when(texts[name].rlike(pattern), texts[name].try_cast(data_type)))
@@ -66,7 +70,7 @@ def rescued_sales(quarantined: DataFrame) -> DataFrame:
         "product_id": unquoted("product_id", csv_fields.INTEGER, "bigint"),
         "quantity": unquoted("quantity", csv_fields.INTEGER, "int"),
         "price_per_unit": unquoted("price_per_unit", csv_fields.PLAIN_DECIMAL, "float"),
-        "timestamp": clock.repair_order_time(F.col("timestamp")),
+        "timestamp": order_time.repaired(),
     }
     return (
         decode_messages(quarantined)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions import clock
+from orderloom.functions import clock, order_time
 from orderloom.functions.json_values import order_json
 from orderloom.operators.catalog_csv import parse_records
 from orderloom.operators.joins import lookup
@@ -44,7 +44,7 @@ def order_messages(priced: DataFrame) -> DataFrame:
     Its position is the draft's own number, so a consumer of a folder topic recognises a draft that
     is published twice.
     """
-    time_text = clock.format_order_time(clock.to_shop_time(F.col("created_at")))
+    time_text = order_time.formatted(clock.to_shop_time(F.col("created_at")))
     value = order_json(F.col("product_id"), F.col("quantity"), F.col("price"), time_text)
     return priced.where(F.col("reason").isNull()).select(
         F.lit(0).cast("bigint").alias("partition_id"),

@@ -5,19 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions import clock
+from orderloom.functions import clock, order_time
 from orderloom.functions.amounts import is_finite, line_revenue
-from orderloom.operators.joins import lookup, lookup_for_sums
+from orderloom.operators.joins import fits_broadcast, lookup, narrowed
+from orderloom.workspace import materialize
 
 
 def is_sale() -> Column:
     """Whether an order item has a product, a quantity, a finite price and a real time."""
-    return (
-        F.col("product_id").isNotNull()
-        & F.col("quantity").isNotNull()
-        & is_finite(F.col("price_per_unit"))
-        & clock.is_order_time(F.col("timestamp"))
-    )
+    is_complete = F.expr("product_id IS NOT NULL AND quantity IS NOT NULL")
+    return is_complete & is_finite(F.col("price_per_unit")) & order_time.is_real()
 
 
 def sales(items: DataFrame) -> DataFrame:
@@ -27,18 +24,17 @@ def sales(items: DataFrame) -> DataFrame:
     Spark computes only those of them that a query goes on to use. ``sold_second`` counts from 1970
     and is much cheaper to make than ``sold_at``, so aggregates use it and convert afterwards.
     """
-    text = F.col("timestamp")
-    day, second = clock.order_date(text), clock.order_epoch(text)
+    day, second = order_time.date(), order_time.epoch_seconds()
     return items.where(is_sale()).withColumns(
         {
             "sale_date": day,
-            "hour_of_day": clock.order_hour(text),
+            "hour_of_day": order_time.hour(),
             "sold_second": second,
             "sold_at": clock.from_epoch(second),
             "week_start": F.trunc(day, "week"),
             "month_start": F.trunc(day, "month"),
-            "sale_count": F.lit(1).cast("long"),
-            "units": F.col("quantity").cast("long"),
+            "sale_count": F.expr("bigint(1)"),
+            "units": F.expr("bigint(quantity)"),
             "revenue": line_revenue(),
         }
     )
@@ -59,7 +55,7 @@ def first_and_last_sale() -> list[Column]:
 
 def summed(*names: str) -> list[Column]:
     """The sum of each column, under its own name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
 def catalog_ids(products: DataFrame) -> DataFrame:
@@ -69,7 +65,7 @@ def catalog_ids(products: DataFrame) -> DataFrame:
 
 def category_listings(products: DataFrame) -> DataFrame:
     """How often the catalogue lists each product id under each category, as ``listings``."""
-    listed = products.where(F.col("product_id").isNotNull())
+    listed = products.where("product_id IS NOT NULL")
     return listed.groupBy("product_id", "category").agg(F.count("*").alias("listings"))
 
 
@@ -79,20 +75,35 @@ def totals_by_category(
     """Add up the columns ``sums`` per category and ``by``.
 
     As in a plain join, a row counts once per catalogue row with its ``product_id``, and not at all
-    without one. Repeated listings act as a weight, so they never multiply rows.
+    without one. Repeated listings act as a weight, so they never multiply rows. Before they meet a
+    large catalogue the rows are summed, which leaves a best seller one row per value of ``by``.
     """
-    listed = lookup_for_sums(rows, category_listings(products), ["product_id"], "inner", by, sums)
-    weighted = (F.sum(F.col(name) * F.col("listings")).alias(name) for name in sums)
+    entries = products.select("product_id", "category")
+    if fits_broadcast(entries):
+        listed = rows.join(F.broadcast(category_listings(entries)), "product_id")
+    else:
+        totals = materialize(rows.groupBy("product_id", *by).agg(*summed(*sums)))
+        listings = category_listings(narrowed(entries, totals, "product_id"))
+        listed = totals.join(listings, "product_id")
+    weighted = (F.expr(f"sum({name} * listings) AS {name}") for name in sums)
     return listed.groupBy("category", *by).agg(*weighted)
 
 
+def with_column_no(rows: DataFrame, categories: Sequence[str | None]) -> DataFrame:
+    """Add ``column_no``: the place, from 1, of the row's category in ``categories``; else 0."""
+    labels = F.lit(list(categories)).cast("array<string>")
+    place_of_null = categories.index(None) + 1 if None in categories else 0
+    place = F.coalesce(F.array_position(labels, F.col("category")), F.lit(place_of_null))
+    return rows.withColumn("column_no", place)
+
+
 def items_with_products(items: DataFrame, products: DataFrame) -> DataFrame:
     """One detail row for every pair of an order item and a catalogue row of its product."""
     details = items.where(F.col("product_id").isNotNull()).select(
         "product_id",
         "quantity",
         "price_per_unit",
-        clock.parse_order_time(F.col("timestamp")).alias("sold_at"),
+        order_time.parsed().alias("sold_at"),
     )
     entries = products.where(F.col("product_id").isNotNull()).select(
         "product_id", "name", "category", F.col("price").alias("list_price")

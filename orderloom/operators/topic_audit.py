@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions import clock, json_values
+from orderloom.functions import clock, json_values, order_time
 from orderloom.functions.evaluation import once
 from orderloom.operators.joins import lookup
 from orderloom.operators.messages import decode_messages, message_sales
@@ -35,7 +35,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         .count()
     )
     framed = json_values.parse_framed(F.col("text"), "MAP<STRING, STRING>")
-    members = json_values.framed_object(F.col("framed"))
+    members = json_values.framed_object(F.col("framed"), F.col("text"))
     later_names = F.slice(F.map_keys(members), F.col("index") + 2, F.size(members))
     return (
         outlines.withColumn("framed", once(framed))
@@ -66,12 +66,11 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 def arrival_delays(messages: DataFrame) -> DataFrame:
     """Messages per day by how many hours, to the nearest, after their own time they arrived."""
-    text = F.col("timestamp")
     arrived = clock.epoch_seconds(clock.to_shop_time(F.col("arrived_at")))
     delays = (
         decode_messages(messages)
-        .where(clock.is_order_time(text))
-        .select(*POSITION, _arrival_date(), (arrived - clock.order_epoch(text)).alias("delay"))
+        .where(order_time.is_real())
+        .select(*POSITION, _arrival_date(), (arrived - order_time.epoch_seconds()).alias("delay"))
         .distinct()
     )
     half_hour = clock.SECONDS_PER_HOUR // 2
@@ -129,7 +128,7 @@ def lost_order_items(messages: DataFrame, items: DataFrame) -> DataFrame:
     """The sales on the topic that ``items`` lacks, with their positions.
 
     Most sales have a single message, which counting settles. Where several carry the same values,
-    the stored rows stand for the earliest, so only those messages have to be put in order.
+    the stored rows stand for the earliest, so they have to be put in order if any is stored.
     """
     sent = materialize(_distinct_sales(messages))
     in_topic, in_table = F.col("in_topic"), F.col("in_table")
@@ -138,14 +137,18 @@ def lost_order_items(messages: DataFrame, items: DataFrame) -> DataFrame:
     shared = short.where(in_topic > 1).select(*ORDER_ITEM_COLUMNS, in_table)
     copies = materialize(lookup(sent, shared, ORDER_ITEM_COLUMNS, "inner"))
     numbered = with_running_totals(
-        cut_evenly(copies, *ORDER_ITEM_COLUMNS, *ARRIVAL_ORDER),
+        cut_evenly(copies.where(in_table > 0), *ORDER_ITEM_COLUMNS, *ARRIVAL_ORDER),
         keys=ORDER_ITEM_COLUMNS,
         order=ARRIVAL_ORDER,
         amounts={"copy_no": F.lit(1)},
     )
     columns = [*POSITION, *ORDER_ITEM_COLUMNS]
-    beyond_stored = numbered.where(F.col("copy_no") > in_table)
-    return short.where(in_topic == 1).select(columns).union(beyond_stored.select(columns))
+    return (
+        short.where(in_topic == 1)
+        .select(columns)
+        .union(copies.where(in_table == 0).select(columns))
+        .union(numbered.where(F.col("copy_no") > in_table).select(columns))
+    )
 
 
 def _count_copies(sent: DataFrame, items: DataFrame) -> DataFrame:
@@ -154,7 +157,7 @@ def _count_copies(sent: DataFrame, items: DataFrame) -> DataFrame:
     The table reaches much further back than the topic. Its sales of dates that the topic lacks
     cannot match, so their values are blanked and they are shuffled as one count per date.
     """
-    sent = sent.withColumn("sale_date", clock.order_date(F.col("timestamp")))
+    sent = sent.withColumn("sale_date", order_time.date())
     topic_dates = sent.select("sale_date", F.lit(True).alias("can_match")).distinct()
     stored = lookup(sales(items), topic_dates, ["sale_date"], "left").select(
         "sale_date",

@@ -125,6 +125,4 @@ def report_all_categories(items: DataFrame, products: DataFrame, path: str) -> D
     revenue = clock_hours.hourly_revenue(sales(items), products)
     table = wide_hours_table(spark, path, list(columns))
     table.upsert(clock_hours.spread_categories(revenue, columns), ["hour_start"])
-    return table.read().select(
-        "hour_start", *(F.coalesce(name, F.lit(0).cast("float")).alias(name) for name in columns)
-    )
+    return table.read().fillna(0.0)

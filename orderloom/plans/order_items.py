@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import schemas
-from orderloom.functions import clock
+from orderloom.functions import clock, order_time
 from orderloom.operators.messages import rescued_sales
 from orderloom.operators.quality import timestamp_repairs
 from orderloom.operators.topic_audit import lost_order_items
@@ -23,11 +23,10 @@ def repair_timestamps(items: DataFrame, repaired_path: str, unrepairable_path: s
     Each item lands in exactly one of the two tables; one without a timestamp is set aside. Returns
     each unreadable text with its number of rows and its repair.
     """
-    spark, text = items.sparkSession, F.col("timestamp")
-    repair = clock.repair_order_time(text)
-    faulty = materialize(items.where(~clock.is_order_time(text)))
-    mended = faulty.withColumn("timestamp", repair).where(text.isNotNull())
-    sound = items.where(clock.is_order_time(text))
+    spark, repair = items.sparkSession, order_time.repaired()
+    faulty = materialize(items.where(~order_time.is_real()))
+    mended = faulty.withColumn("timestamp", repair).dropna(subset="timestamp")
+    sound = items.where(order_time.is_real())
     Table(spark, repaired_path, schemas.ORDER_ITEMS).replace(sound.union(mended))
     Table(spark, unrepairable_path, schemas.ORDER_ITEMS).replace(faulty.where(repair.isNull()))
     return timestamp_repairs(faulty)
@@ -53,8 +52,7 @@ def extract_new(
     end = clock.start_of_hour(clock.wall_clock(run_at, zone))
 
     if start < end:
-        text = F.col("timestamp")
-        due = items.where(clock.order_time_between(text, start, end) & clock.is_order_time(text))
+        due = items.where(order_time.is_between(start, end) & order_time.is_real())
         extract.put_batch(due.withColumn("run_no", F.lit(run_no)), str(run_no))
         new_mark = {"run_no": F.lit(run_no), "mark": clock.time_literal(end)}
         marks.append(spark.range(1, numPartitions=1).withColumns(new_mark))
@@ -68,13 +66,13 @@ def archive(items: DataFrame, archive_path: str, quarantine_path: str) -> DataFr
     The dates in ``items`` and the quarantine are replaced. Returns a summary per date of what is
     stored, in which the quarantine has no date.
     """
-    spark, text = items.sparkSession, F.col("timestamp")
+    spark = items.sparkSession
     schema = f"{schemas.ORDER_ITEMS}, sold_at TIMESTAMP_NTZ"
     dated = PartitionedTable(spark, archive_path, schema, by_date("sold_at", "sale_date"))
-    sold_at = clock.from_epoch(clock.order_epoch(text))
-    dated.replace_partitions(items.where(clock.is_order_time(text)).withColumn("sold_at", sold_at))
+    sold_at = clock.from_epoch(order_time.epoch_seconds())
+    dated.replace_partitions(items.where(order_time.is_real()).withColumn("sold_at", sold_at))
     quarantine = Table(spark, quarantine_path, schemas.ORDER_ITEMS)
-    quarantine.replace(items.where(~clock.is_order_time(text)))
+    quarantine.replace(items.where(~order_time.is_real()))
 
     stored = dated.read().unionByName(quarantine.read(), allowMissingColumns=True)
     return stored.groupBy(F.col("sold_at").cast("date").alias("sale_date")).agg(

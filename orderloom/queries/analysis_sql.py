@@ -1,4 +1,4 @@
-"""The results of :mod:`orderloom.queries.analysis` in DuckDB SQL. Estimates have no fixed result."""
+"""The results of :mod:`orderloom.queries.analysis` in DuckDB SQL, other than the estimates."""
 
 from orderloom.queries.shared_sql import SALES_CTE
 
@@ -16,7 +16,8 @@ UNION ALL SELECT 'total', NULL, NULL, {_MEASURES} FROM listed HAVING count(*) >
 
 DAILY_TREND = f"""
 WITH {SALES_CTE},
-daily AS (SELECT category, sold_at::DATE AS sale_date, sum(revenue) AS amount FROM listed GROUP BY ALL)
+daily AS (
+    SELECT category, sold_at::DATE AS sale_date, sum(revenue) AS amount FROM listed GROUP BY ALL)
 SELECT today.category, today.sale_date, today.amount AS revenue,
     sum(past.amount) FILTER (past.sale_date >= date_trunc('month', today.sale_date))
         AS month_to_date,

@@ -47,7 +47,8 @@ SELECT allowed_minutes, count(sold_at) AS late_sales,
     count(sold_at) / nullif((SELECT count(*) FROM sold), 0) AS late_share,
     coalesce(sum(revenue), 0) AS late_revenue
 FROM allowances LEFT JOIN sold
-    ON arrived_at + INTERVAL 8 HOUR >= date_trunc('hour', sold_at) + to_minutes(60 + allowed_minutes)
+    ON arrived_at + INTERVAL 8 HOUR
+        >= date_trunc('hour', sold_at) + to_minutes(60 + allowed_minutes)
 GROUP BY allowed_minutes"""
 
 DAILY_RECONCILIATION = f"""
@@ -57,7 +58,8 @@ topic AS (
         count(DISTINCT (partition_id, msg_offset)) AS messages
     FROM sent GROUP BY ALL),
 stored AS (
-    SELECT product_id, quantity, price_per_unit, sold_at, count(*) AS copies FROM sales GROUP BY ALL),
+    SELECT product_id, quantity, price_per_unit, sold_at, count(*) AS copies
+    FROM sales GROUP BY ALL),
 sides AS (
     SELECT sold_at, coalesce(messages, 0) AS m, coalesce(copies, 0) AS t
     FROM topic FULL JOIN stored USING (product_id, quantity, price_per_unit, sold_at))
@@ -131,7 +133,8 @@ repeated AS (
 SELECT product_id, catalog_rows, category_count, count(sold_at) AS sale_count,
     coalesce(sum(sales.revenue), 0) AS revenue,
     coalesce(sum(sales.revenue), 0) * (catalog_rows - 1) AS excess_revenue
-FROM repeated LEFT JOIN sales USING (product_id) GROUP BY product_id, catalog_rows, category_count"""
+FROM repeated LEFT JOIN sales USING (product_id)
+GROUP BY product_id, catalog_rows, category_count"""
 
 # DuckDB counts edits in bytes, so each character outside ASCII is first replaced by a single one.
 LABEL_SUGGESTIONS = f"""

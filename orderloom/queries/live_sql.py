@@ -19,7 +19,8 @@ GROUP BY ALL"""
 PRODUCT_TOTALS = f"""
 WITH {MESSAGES_CTE}
 SELECT product_id, count(*) AS sale_count, sum(quantity)::BIGINT AS units, sum(revenue) AS revenue,
-    max(sold_at) AS last_sold_at, last(price_per_unit ORDER BY sold_at, price_per_unit) AS last_price
+    max(sold_at) AS last_sold_at,
+    last(price_per_unit ORDER BY sold_at, price_per_unit) AS last_price
 FROM sent GROUP BY product_id"""
 
 TRENDING_PRODUCTS = f"""
@@ -43,7 +44,8 @@ pauses AS (
         + INTERVAL 1800 SECOND AS after_pause
     FROM sent),
 runs AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY product_id ORDER BY sold_at) AS run_no
+    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY product_id ORDER BY sold_at)
+        AS run_no
     FROM pauses)
 SELECT product_id, min(sold_at) AS first_sold_at, max(sold_at) AS last_sold_at,
     count(*) AS sale_count, sum(quantity)::BIGINT AS units
@@ -68,8 +70,9 @@ QUALIFY arrived_at <= lag(arrived_at) OVER copies + INTERVAL 60 SECOND"""
 PARTITION_HEALTH = f"""
 WITH {MESSAGES_CTE}
 SELECT date_trunc('hour', arrived_at) AS arrival_hour, partition_id, count(*) AS message_count,
-    count(*) FILTER ((partition_id, msg_offset) NOT IN (SELECT (partition_id, msg_offset) FROM sent))
-        AS bad_messages,
+    count(*) FILTER (
+        (partition_id, msg_offset) NOT IN (SELECT (partition_id, msg_offset) FROM sent)
+    ) AS bad_messages,
     coalesce(sum(octet_length(value)), 0)::BIGINT AS value_bytes,
     min(msg_offset) AS first_offset, max(msg_offset) AS last_offset
 FROM order_messages GROUP BY ALL"""

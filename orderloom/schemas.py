@@ -5,6 +5,7 @@ from collections.abc import Sequence
 ORDER_ITEMS = "product_id BIGINT, quantity INT, price_per_unit FLOAT, timestamp STRING"
 ARRIVAL = "partition_id BIGINT, msg_offset BIGINT, arrived_at TIMESTAMP_NTZ"
 ORDER_MESSAGES = f"{ARRIVAL}, key BINARY, value BINARY"
+QUARANTINED_MESSAGES = f"{ORDER_MESSAGES}, reason STRING"
 POSITIONED_ITEMS = f"{ARRIVAL}, {ORDER_ITEMS}"
 ORDER_DRAFTS = "draft_id BIGINT, product_id BIGINT, quantity INT, created_at TIMESTAMP_NTZ"
 PRODUCTS = (

@@ -2,10 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -15,7 +12,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def data_names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder`` that Spark's readers don't hide; none if it's missing."""
+    """The names directly inside ``folder`` that Spark's readers see; none if it is missing."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
@@ -39,3 +36,8 @@ def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     """Set a file's modification time."""
     system, location = _locate(spark, path)
     system.setTimes(location, epoch_millis, -1)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, _PATH_CLASS)(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

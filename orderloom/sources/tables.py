@@ -1,7 +1,7 @@
 """Parquet tables with a declared schema, and the ways in which jobs change them.
 
-A table is a plain folder that any Parquet reader can open. Each table has one writer at a time, and
-is only ever changed through Spark's own append and overwrite modes.
+A table is all the plain Parquet files below a folder. Each table has one writer at a time, and is
+only ever changed through Spark's own append and overwrite modes.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -19,21 +19,17 @@ from orderloom.workspace import materialize
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
+    nulls = [f"NULL AS {quoted(name)}" for name in schema.names]
+    return spark.range(1).selectExpr(*nulls).to(schema).limit(0)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` with the columns of ``schema``, matched by name in any case, in its order."""
-    given = {name.lower(): name for name in rows.columns}
-    missing = [field.name for field in schema if field.name.lower() not in given]
+    given = {name.lower() for name in rows.columns}
+    missing = [name for name in schema.names if name.lower() not in given]
     if missing:
         raise ValueError(f"The rows lack the columns {missing}.")
-    columns = [
-        F.col(quoted(given[field.name.lower()])).cast(field.dataType).alias(field.name)
-        for field in schema
-    ]
-    return rows.select(columns)
+    return rows.to(schema)
 
 
 class Table:
@@ -131,6 +127,8 @@ class PartitionedTable:
         self.schema = StructType.fromDDL(schema)
         self.partitioning = partitioning
         self._saved_path = f"{path}/_merges/before"
+        self._started_marks = f"{self._saved_path}/_for"
+        self._done_marks = f"{path}/_merges/done"
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows stored at this moment, in all partitions or in the given ones."""
@@ -142,7 +140,7 @@ class PartitionedTable:
         fields = [field for field in self.schema if field.name != column.name]
         reader = self.spark.read.schema(StructType([*fields, column])).option("basePath", self.path)
         folders = [self.path] if wanted == stored else map(self._folder, sorted(wanted))
-        return reader.parquet(*folders).select(*map(quoted, self.schema.names))
+        return reader.parquet(*folders).to(self.schema)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions into which ``rows`` fall: one value per folder."""
@@ -197,12 +195,14 @@ class PartitionedTable:
             stored = self._saved_rows()
         elif self._stored_partitions():
             changes = materialize(changes)
-            stored = self._save(self.read(self.partitions_of(changes)), name)
+            stored = self.read(self.partitions_of(changes))
+            stored = materialize(stored) if name is None else self._save(stored)
         else:
-            stored = self._save(self.read(), name)
+            stored = no_rows(self.spark, self.schema)
+
+        self._mark(self._started_marks, name)
         self._write(combine(stored, changes), "overwrite")
-        if name is not None:
-            filesystem.touch(self.spark, f"{self.path}/_merges/done/{name}")
+        self._mark(self._done_marks, name)
 
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.partitioning.column}={partition}"
@@ -216,10 +216,14 @@ class PartitionedTable:
 
     def _stored_within(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the span of ``rows``. The scan skips the files outside of it."""
-        source = F.col(self.partitioning.source)
-        span = rows.agg(F.min(source).cast("string"), F.max(source).cast("string")).first()
-        low, high = (F.lit(end).cast(self.schema[self.partitioning.source].dataType) for end in span)
-        return self.read(self.partitions_of(rows)).where(source.between(low, high))
+        source = self.schema[self.partitioning.source]
+        partitions, *span = rows.agg(
+            F.collect_set(self.partitioning.value).cast("array<string>"),
+            F.min(source.name).cast("string"),
+            F.max(source.name).cast("string"),
+        ).first()
+        low, high = (F.lit(end).cast(source.dataType) for end in span)
+        return self.read(partitions).where(F.col(source.name).between(low, high))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
@@ -228,19 +232,20 @@ class PartitionedTable:
         writer = placed.hint("rebalance", column).write.partitionBy(column).mode(mode)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def _save(self, stored: DataFrame, name: str | None) -> DataFrame:
-        if name is None:
-            return materialize(stored)
+    def _save(self, stored: DataFrame) -> DataFrame:
         stored.write.mode("overwrite").parquet(self._saved_path)
-        filesystem.touch(self.spark, f"{self._saved_path}/_for/{name}")
         return self._saved_rows()
 
     def _saved_rows(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._saved_path)
 
+    def _mark(self, folder: str, name: str | None) -> None:
+        if name is not None:
+            filesystem.touch(self.spark, f"{folder}/{name}")
+
     def _has_merged(self, name: str) -> bool:
-        return filesystem.exists(self.spark, f"{self.path}/_merges/done/{name}")
+        return filesystem.exists(self.spark, f"{self._done_marks}/{name}")
 
     def _unfinished_merge(self) -> str | None:
-        started = filesystem.data_names_in(self.spark, f"{self._saved_path}/_for")
+        started = filesystem.data_names_in(self.spark, self._started_marks)
         return next((name for name in started if not self._has_merged(name)), None)

@@ -172,7 +172,8 @@ def _messages(dice: random.Random) -> tuple[list[tuple], list[tuple]]:
     def send(value: bytes | None) -> None:
         partition = dice.choice([0, 0, 1, 7])
         offsets[partition] += dice.choice([1] * 30 + [2, 9, 200_000])
-        messages.extend([(partition, offsets[partition], now, None, value)] * dice.choice([1] * 9 + [3]))
+        deliveries = dice.choice([1] * 9 + [3])
+        messages.extend([(partition, offsets[partition], now, None, value)] * deliveries)
 
     for number in range(900):
         now += timedelta(seconds=dice.choice([0, 0.25, 20, 60, 60.001, 200, 700]))
@@ -196,7 +197,11 @@ def _messages(dice: random.Random) -> tuple[list[tuple], list[tuple]]:
 
 
 def _drafts(dice: random.Random) -> list[tuple]:
-    times = [datetime(2024, 8, 11, 16, 0, 0, 999_999), datetime(2024, 3, 9, 18, 30), datetime(988, 7, 1)]
+    times = [
+        datetime(2024, 8, 11, 16, 0, 0, 999_999),
+        datetime(2024, 3, 9, 18, 30),
+        datetime(988, 7, 1),
+    ]
     return [
         (number, dice.choice([*IDS, None, 777]), dice.choice([None, 0, -1, 3]), dice.choice(times))
         for number in range(300)
@@ -211,7 +216,8 @@ def _products(dice: random.Random) -> list[tuple]:
         for id_ in ids
     ]
     labelled = [(100 + n, "Lamp", None, PRICES[1], label) for n, label in enumerate(CATEGORIES)]
-    return rows + rows[:3] + labelled + [(3, "Pan", "", None, "Kitchen"), (4, "", "", None, "Tools")]
+    unpriced = [(3, "Pan", "", None, "Kitchen"), (4, "", "", None, "Tools")]
+    return rows + rows[:3] + labelled + unpriced
 
 
 def _csv_records(dice: random.Random) -> list[tuple]:
@@ -255,7 +261,8 @@ def _snapshots(dice: random.Random) -> list[tuple]:
 def _runs(dice: random.Random) -> list[tuple]:
     rows = []
     for run_id in range(250):
-        due = datetime(2024, 6, 14) + timedelta(dice.randrange(45), hours=dice.choice([2, 13, 16, 17]))
+        day = datetime(2024, 6, 14) + timedelta(dice.randrange(45))
+        due = day + timedelta(hours=dice.choice([2, 13, 16, 17]))
         delay = dice.choice([None, 0, 0, 5, 3599.5, 3600])
         started = None if delay is None else due + timedelta(seconds=delay)
         rows.append((run_id, due, started, dice.choice(["success"] * 6 + ["failed", "Success"])))

@@ -3,26 +3,26 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
+from orderloom.session import session_builder
+from orderloom.sources.shop import Shop
 from tests import awkward_shop
+from tests.helpers import session_setting
+
+# Small inputs are done before the JVM's optimising compiler would pay off.
+_QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
 def spark():
     """A local session. Its zone has daylight saving time, on which no result may depend."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "4g")
-        # Small inputs spend their time on compiling and bookkeeping, so keep both short.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC")
-        .config("spark.driver.defaultJavaOptions", "-XX:ReservedCodeCacheSize=512m")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.extraJavaOptions", _QUICK_START_JVM)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -33,30 +33,30 @@ def spark():
 @pytest.fixture
 def without_broadcasts(spark):
     """Treat every dimension as too large to broadcast, as it would be on a large shop."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def sample(spark) -> Shop:
     """A shop with about 60,000 order items."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return Shop(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir() -> str:
+def large_sample(spark) -> Shop:
     """A shop with about 600,000 order items."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return Shop(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
+def awkward(spark, tmp_path_factory) -> Shop:
     """A small shop in which everything is wrong that can be."""
-    return awkward_shop.write(tmp_path_factory.mktemp("awkward"), awkward_shop.tables())
+    folder = tmp_path_factory.mktemp("awkward")
+    return Shop(spark, awkward_shop.write(folder, awkward_shop.tables()))
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
+def empty(spark, tmp_path_factory) -> Shop:
     """A shop whose tables have no rows."""
-    return awkward_shop.write(tmp_path_factory.mktemp("empty"), {})
+    return Shop(spark, awkward_shop.write(tmp_path_factory.mktemp("empty"), {}))

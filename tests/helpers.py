@@ -4,6 +4,7 @@ import json
 import math
 import os
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -12,12 +13,26 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import schemas
+from orderloom.queries.shared_sql import SALES_CTE
+from orderloom.sources.shop import Shop
 from orderloom.sources.topic import FolderTopic
 from tests.awkward_shop import COLUMNS, arrow_table
 
+CSV_HEADER = "ProductID,Name,Description,Price,Category"
+
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str):
+    """Give the session a setting that it otherwise lacks."""
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def frame(spark: SparkSession, table: str, rows: list[tuple]) -> DataFrame:
     """``rows`` with the schema of one of the shop's tables."""
     return spark.createDataFrame(arrow_table(table, rows), getattr(schemas, table.upper()))
@@ -28,6 +43,16 @@ def catalog(spark: SparkSession, *listings: tuple[int | None, str | None]) -> Da
     return frame(spark, "products", [(id_, None, None, None, name) for id_, name in listings])
 
 
+def csv_records(spark: SparkSession, *files) -> DataFrame:
+    """A catalogue export in which each of ``files`` is the records after a header."""
+    rows = [
+        (file_id, record_no, text)
+        for file_id, records in enumerate(files)
+        for record_no, text in enumerate([CSV_HEADER, *records], start=1)
+    ]
+    return frame(spark, "product_csv", rows)
+
+
 def order(product_id=1, quantity=1, price=10.0, timestamp="2024-07-15-09-00-00") -> bytes:
     """The value of an order message."""
     values = (product_id, quantity, price, timestamp)
@@ -74,6 +99,12 @@ def shop_database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(shop: Shop, query: str) -> list[tuple]:
+    """What DuckDB gets for a query that may use ``items``, ``sales`` and ``listed``."""
+    with shop_database(shop.folder) as connection:
+        return connection.sql(f"WITH {SALES_CTE} {query}").fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """``result`` has the columns, types and rows that DuckDB gets for ``sql``."""
     with shop_database(data_dir) as connection:
@@ -89,8 +120,8 @@ def assert_same_rows(actual: list, expected: list, tolerances: list[float | None
     exact_first = sorted(range(len(tolerances)), key=lambda index: -(tolerances[index] or 1))
 
     def sort_key(row):
-        values = [row[index] for index in exact_first]
-        return [(1, str(value)) if value is None or value != value else (0, value) for value in values]
+        values = (row[index] for index in exact_first)
+        return [(1, str(v)) if v is None or v != v else (0, v) for v in values]
 
     def agree(left, right, tolerance) -> bool:
         if tolerance is None or left is None or right is None:

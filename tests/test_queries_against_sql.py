@@ -98,15 +98,15 @@ each_query = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__nam
 
 
 @each_query
-def test_on_the_sample_shop(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), SQL[query], sample_dir)
+def test_on_the_sample_shop(spark, sample, query):
+    assert_matches_sql(query(spark, sample.folder), SQL[query], sample.folder)
 
 
 @each_query
-def test_on_awkward_rows_without_broadcasts(spark, awkward_dir, without_broadcasts, query):
-    assert_matches_sql(query(spark, awkward_dir), SQL[query], awkward_dir)
+def test_on_awkward_rows_without_broadcasts(spark, awkward, without_broadcasts, query):
+    assert_matches_sql(query(spark, awkward.folder), SQL[query], awkward.folder)
 
 
 @each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), SQL[query], empty_dir)
+def test_on_empty_tables(spark, empty, query):
+    assert_matches_sql(query(spark, empty.folder), SQL[query], empty.folder)
