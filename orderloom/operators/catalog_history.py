@@ -73,7 +73,7 @@ def with_entry_in_force(rows: DataFrame, snapshots: DataFrame, utc_time: Column)
     ``rows`` is read more than once, so it should be materialized.
     """
     needed = narrowed(snapshots, rows, "product_id")
-    entries = load_entries(needed).withColumnRenamed("price", "list_price")
+    entries = materialize(load_entries(needed).withColumnRenamed("price", "list_price"))
     dated = with_load_in_force(rows, snapshots, clock.epoch_micros(utc_time))
     return lookup(dated, entries, _ENTRY_KEY, "left")
 
@@ -128,7 +128,8 @@ def version_history(snapshots: DataFrame) -> DataFrame:
 
     The windows hold one row per load at most, however often a load repeats an id.
     """
-    entries = lookup(load_entries(snapshots), load_periods(snapshots), ["loaded_at"], "inner")
+    periods = materialize(load_periods(snapshots))
+    entries = lookup(load_entries(snapshots), periods, ["loaded_at"], "inner")
     over_loads = Window.partitionBy("product_id").orderBy("loaded_at")
     handed_on = F.lag(F.struct(F.col("replaced_at").alias("loaded_at"), "price", "category"))
     continues = handed_on.over(over_loads).eqNullSafe(F.struct("loaded_at", "price", "category"))
@@ -147,7 +148,7 @@ def revenue_as_sold(items: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Daily revenue by the category that each product had at the moment of its sale."""
     measures = ("sale_count", "revenue")
     sold = _sales_with_load(items, snapshots)
-    entries = load_entries(snapshots).select(*_ENTRY_KEY, "category", F.lit(True).alias("listed"))
+    entries = materialize(load_entries(snapshots).drop("price")).withColumn("listed", F.lit(True))
     matched = lookup_for_sums(sold, entries, _ENTRY_KEY, "left", ["sale_date"], measures)
     listed = F.coalesce("listed", F.lit(False)).alias("listed")
     return matched.groupBy("sale_date", listed, "category").agg(*summed(*measures))
@@ -164,7 +165,7 @@ def mispriced_sales(items: DataFrame, snapshots: DataFrame) -> DataFrame:
     list_prices = snapshots.groupBy(*_ENTRY_KEY).agg(F.max("price").alias("list_price"))
     surcharge = F.col("price_per_unit").cast("double") - F.col("list_price").cast("double")
     charges = sold.select(charge).distinct().join(list_prices, list(_ENTRY_KEY))
-    wrong = charges.where(F.abs(surcharge) > PRICE_TOLERANCE)
+    wrong = materialize(charges.where(F.abs(surcharge) > PRICE_TOLERANCE))
     return lookup(sold, wrong, charge, "inner").select(
         "product_id",
         clock.from_epoch(F.col("sold_second")).alias("sold_at"),

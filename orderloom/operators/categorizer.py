@@ -40,7 +40,7 @@ def predict_categories(
     words = materialize(identified.select("product_id", word.alias("word")).distinct())
 
     shares = _category_shares(training, len(names))
-    evidence = _word_evidence(words.join(training, "product_id"), shares)
+    evidence = materialize(_word_evidence(words.join(training, "product_id"), shares))
     columns = [name for name in evidence.columns if name != "word"]
     totals = (
         lookup(words, evidence, ["word"], "inner")

@@ -16,6 +16,7 @@ from orderloom.functions import clock
 from orderloom.operators.clock_hours import hourly_revenue, hours_between, sales_between
 from orderloom.operators.sales import sales, summed, totals_by_category
 from orderloom.schemas import REPORT_CATEGORIES
+from orderloom.workspace import materialize
 
 
 def smoothed_revenue(
@@ -75,37 +76,59 @@ def week_forecast(
 ) -> DataFrame:
     """Forecast and actual revenue of each category for the 168 hours from ``week_start``.
 
-    The forecast is the shop's factor for the weekday times the category's median revenue at that
-    hour of day, with weekdays evened out. Medians shrug off flash sales, outages and mistyped
-    prices, and they minimise the absolute error. Only sales before the week are learned from.
+    Past weeks are first scaled up by the shop's growth since. The forecast is then the shop's usual
+    revenue on that weekday times the category's usual share of a day at that hour. "Usual" is the
+    median, which shrugs off flash sales, outages and mistyped prices and minimises the absolute
+    error. Only sales before the week are learned from.
     """
-    first_hour = week_start - timedelta(weeks=history_weeks)
-    week_end = week_start + timedelta(weeks=1)
-    reported = products.where(F.col("category").isin(*categories))
-    sold = hourly_revenue(sales_between(items, first_hour, week_end), reported).drop("sale_count")
-    zeros = hours_between(items.sparkSession, first_hour, week_end - clock.HOUR).select(
-        F.explode(F.lit(list(categories))).alias("category"),
-        "hour_start",
-        F.lit(0.0).alias("revenue"),
+    first_hour, end = week_start - timedelta(weeks=history_weeks), week_start + timedelta(weeks=1)
+    day = F.col("hour_start").cast("date")
+    weeks_back = F.ceil(F.datediff(F.lit(week_start.date()), day) / 7)
+    hours = materialize(
+        _every_hour(items, products, first_hour, end, categories).withColumns(
+            {"weeks_back": weeks_back, "weekday": F.weekday(day)}
+        )
     )
-    day, revenue = F.col("hour_start").cast("date"), F.col("revenue")
     is_past = F.col("hour_start") < clock.time_literal(week_start)
+    growth = _weekly_growth(hours.where(is_past), weeks_apart=max(history_weeks // 2, 1))
+    scaled = F.when(is_past, F.col("revenue") * F.pow(growth, "weeks_back"))
 
     # Days on which nothing at all was sold, such as those before the shop opened, teach nothing.
-    day_revenue = F.sum(F.when(is_past, revenue)).over(Window.partitionBy(day))
-    teaches = is_past & (F.col("day_revenue") > 0)
-    same_weekday = Window.partitionBy(F.weekday(day))
+    day_revenue = F.sum(scaled).over(Window.partitionBy("weeks_back", "weekday"))
+    teaches = F.col("day_revenue") > 0
+    same_weekday = Window.partitionBy("weekday")
     same_hour = Window.partitionBy("category", F.hour("hour_start"))
     median_day = F.median(F.when(teaches, F.col("day_revenue")))
     usual_day = F.coalesce(median_day.over(same_weekday), median_day.over(same_hour))
-    usual_share = F.median(F.when(teaches, revenue / F.col("usual_day"))).over(same_hour)
+    usual_share = F.median(F.when(teaches, scaled / F.col("usual_day"))).over(same_hour)
+    forecast = F.greatest(usual_share * F.col("usual_day"), F.lit(0.0))
     return (
-        sold.unionByName(zeros)
-        .groupBy("category", "hour_start")
-        .agg(*summed("revenue"))
-        .withColumn("day_revenue", day_revenue)
+        hours.withColumn("day_revenue", day_revenue)
         .withColumn("usual_day", usual_day)
-        .withColumn("forecast_revenue", F.greatest(usual_share * F.col("usual_day"), F.lit(0.0)))
+        .withColumns({"actual_revenue": F.col("revenue"), "forecast_revenue": forecast})
         .where(~is_past)
-        .select("category", "hour_start", revenue.alias("actual_revenue"), "forecast_revenue")
+        .select("category", "hour_start", "actual_revenue", "forecast_revenue")
     )
+
+
+def _every_hour(
+    items: DataFrame, products: DataFrame, start: datetime, end: datetime, categories: Sequence[str]
+) -> DataFrame:
+    """Each category's revenue in each hour from ``start`` until ``end``, 0 without sales."""
+    reported = products.where(F.col("category").isin(*categories))
+    sold = hourly_revenue(sales_between(items, start, end), reported).drop("sale_count")
+    zeros = hours_between(items.sparkSession, start, end - clock.HOUR).select(
+        F.explode(F.lit(list(categories))).alias("category"),
+        "hour_start",
+        F.lit(0.0).alias("revenue"),
+    )
+    return sold.unionByName(zeros).groupBy("category", "hour_start").agg(*summed("revenue"))
+
+
+def _weekly_growth(hours: DataFrame, weeks_apart: int) -> float:
+    """The factor by which revenue grows in a week, from the median ratio of days that far apart."""
+    days = hours.groupBy("weeks_back", "weekday").agg(*summed("revenue")).where("revenue > 0")
+    same_weekday = Window.partitionBy("weekday").orderBy("weeks_back")
+    earlier = F.sum("revenue").over(same_weekday.rangeBetween(weeks_apart, weeks_apart))
+    ratios = days.select((F.col("revenue") / earlier).alias("ratio"))
+    return (ratios.agg(F.median("ratio")).first()[0] or 1.0) ** (1 / weeks_apart)

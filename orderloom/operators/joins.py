@@ -4,6 +4,8 @@ The catalogue grows with the shop, and one product may hold a third of all order
 is measured first. If it is small it is broadcast and the facts are not shuffled at all. If it is
 not, the facts are summed or salted so that no key overloads a task. And where it is the facts that
 are few, as in one hour or one batch of a stream, they narrow the dimension before it is shuffled.
+
+Whatever is measured is read twice, so callers materialize it first if it is costly to compute.
 """
 
 from collections.abc import Sequence
@@ -13,22 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from orderloom.schemas import quoted
-from orderloom.workspace import materialize
+from orderloom.workspace import materialize, shuffle_tasks
 
 BROADCAST_SETTING = "spark.orderloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _WORD_BYTES = 8
-_ROWS_PER_SALT = 100_000
-_MAX_SALTS = 4096
-_MAX_HOT_KEYS = 10_000
+_SHARES_PER_TASK = 8
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that may be broadcast; negative where the session forbids broadcasts."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    """The most bytes that may be broadcast. Unless set, none where the session forbids it."""
+    is_forbidden = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    default = -1 if is_forbidden else DEFAULT_BROADCAST_BYTES
+    return int(spark.conf.get(BROADCAST_SETTING, str(default)))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -43,10 +43,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def narrowed(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-    """``dimension`` less the rows that no fact needs, if the facts' keys can be broadcast.
-
-    ``facts`` is read more than once, so it should be materialized.
-    """
+    """``dimension`` less the rows that no fact needs, if the facts' keys can be broadcast."""
     keys = facts.select(key)
     if fits_broadcast(keys):
         return dimension.join(F.broadcast(keys.distinct()), key, "left_semi")
@@ -55,7 +52,6 @@ def narrowed(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join every fact with its rows of ``dimension``. ``how`` is inner or any left join."""
-    dimension = materialize(dimension)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
     return salted_join(facts, dimension, on, how)
@@ -74,35 +70,19 @@ def lookup_for_sums(
     Of the facts only ``on``, ``by`` and ``sums`` are kept. Before a shuffle, facts that agree in
     ``on`` and ``by`` are summed, which leaves a hot key with one row per value of ``by``.
     """
-    dimension = materialize(dimension)
     if fits_broadcast(dimension):
         return facts.select(*on, *by, *sums).join(F.broadcast(dimension), list(on), how)
     summed = facts.groupBy(*on, *by).agg(*(F.sum(name).alias(name) for name in sums))
     return summed.join(dimension, list(on), how)
 
 
-def salted_join(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: Sequence[str],
-    how: str,
-    rows_per_salt: int = _ROWS_PER_SALT,
-) -> DataFrame:
+def salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that spreads the facts of each hot key over several tasks.
 
-    Only the dimension rows of hot keys are copied, once per salt. The list of hot keys has a fixed
-    greatest length, so it can be broadcast; a key that is not on it joins unsalted.
+    Only the dimension rows of hot keys are copied, once per salt. Any other key joins unsalted.
     """
     key_hash = F.xxhash64(*on)
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_MAX_SALTS)).cast("int")
-    hot_keys = materialize(
-        facts.groupBy(key_hash.alias("_hot_key"))
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS)
-        .select("_hot_key", salts.alias("_salts"))
-    )
+    hot_keys = _salts_of_hot_keys(facts.select(key_hash.alias("_hot_key")))
 
     def with_salts(rows: DataFrame) -> DataFrame:
         marked = rows.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
@@ -114,3 +94,16 @@ def salted_join(
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     copied = with_salts(dimension).withColumn("_salt", every_salt)
     return salted.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+
+
+def _salts_of_hot_keys(keys: DataFrame) -> DataFrame:
+    """The ``n`` most frequent keys, each with enough ``_salts`` to bring it down to their mean.
+
+    That mean is at most one ``n``-th of all rows, and no other key has more. ``n`` follows from the
+    number of tasks and not from the data, so the result can always be broadcast.
+    """
+    n = _SHARES_PER_TASK * shuffle_tasks(keys.sparkSession)
+    most_frequent = materialize(keys.groupBy("_hot_key").count().orderBy(F.desc("count")).limit(n))
+    mean = most_frequent.agg(F.avg("count")).first()[0] or 1
+    salts = F.ceil(F.col("count") / mean).cast("int")
+    return most_frequent.select("_hot_key", salts.alias("_salts"))

@@ -13,18 +13,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
-from orderloom.workspace import materialize
+from orderloom.workspace import materialize, shuffle_tasks
 
 
 def cut_evenly(rows: DataFrame, *order: str | Column) -> DataFrame:
-    """Add ``piece``, which numbers ranges of about equal size along the keys and their order.
-
-    Each piece gets a task of its own, however the rows are spread over keys or time.
-    """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(*order).withColumn("piece", F.spark_partition_id())
-    return ranged.repartitionById(tasks, "piece")
+    """Add ``piece``, which numbers ranges of about equal size along the keys and their order."""
+    return rows.repartitionByRange(*order).withColumn("piece", F.spark_partition_id())
 
 
 def neighbours(
@@ -40,12 +36,11 @@ def neighbours(
     group = F.struct(*keys)
     in_piece = Window.partitionBy("piece").orderBy(*keys, *order)
     group_before, group_after = F.lag(group).over(in_piece), F.lead(group).over(in_piece)
-    candidates = rows.withColumns(
-        {
-            "previous": F.when(group_before == group, F.lag(row).over(in_piece)),
-            "_is_end": group_before.isNull() | group_after.isNull(),
-        }
-    ).where(F.col("_is_end") | where)
+    within_piece = {
+        "previous": F.when(group_before == group, F.lag(row).over(in_piece)),
+        "_is_end": group_before.isNull() | group_after.isNull(),
+    }
+    candidates = _spread_pieces(rows).withColumns(within_piece).where(F.col("_is_end") | where)
 
     # The ends of all pieces meet in one window. The other rows are settled and stay apart.
     among_ends = Window.partitionBy(*keys, F.when(~F.col("_is_end"), F.col("piece")))
@@ -61,27 +56,30 @@ def with_running_totals(
 ) -> DataFrame:
     """Add, under each name in ``amounts``, its sum over the row and all before it in its group.
 
-    Keys and pieces must not be null.
+    Each piece is given an extra row that opens it with the total of the pieces before.
     """
-    rows = materialize(rows)
+    rows = materialize(rows).withColumns(dict(amounts))
     earlier_pieces = (
         Window.partitionBy(*keys).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     )
-    carried = (
+    openings = (
         rows.groupBy(*keys, "piece")
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .agg(*(F.sum(name).alias(name) for name in amounts))
         .withColumns({name: F.sum(name).over(earlier_pieces) for name in amounts})
+        .dropna(how="all", subset=list(amounts))
+        .withColumn("_opens", F.lit(True))
     )
     so_far = (
         Window.partitionBy(*keys, "piece")
-        .orderBy(*order)
+        .orderBy(F.desc_nulls_last("_opens"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    totals = {
-        name: F.coalesce(name, F.lit(0)) + F.sum(amount).over(so_far)
-        for name, amount in amounts.items()
-    }
-    return rows.join(carried, [*keys, "piece"]).withColumns(totals)
+    return (
+        _spread_pieces(rows.unionByName(openings, allowMissingColumns=True))
+        .withColumns({name: F.sum(name).over(so_far) for name in amounts})
+        .where(F.col("_opens").isNull())
+        .drop("_opens")
+    )
 
 
 def top_places(
@@ -93,3 +91,10 @@ def top_places(
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= places)
+
+
+def _spread_pieces(rows: DataFrame) -> DataFrame:
+    """Deal the few numbered pieces of :func:`cut_evenly` out to tasks; hashing piles them up."""
+    if rows.schema["piece"].dataType != IntegerType():
+        return rows
+    return rows.repartitionById(shuffle_tasks(rows.sparkSession), "piece")

@@ -28,7 +28,7 @@ def usual_prices(
     prices = materialize(counted.withColumn("kept", F.col("sale_count")))
 
     lengths = prices.groupBy("product_id").count()
-    too_long = lengths.where(F.col("count") > longest_list).select("product_id")
+    too_long = materialize(lengths.where(F.col("count") > longest_list).select("product_id"))
     if too_long.isEmpty():
         clipped = _clip_as_lists(prices, deviations, passes)
     else:
@@ -80,7 +80,7 @@ def _clip_as_lists(prices: DataFrame, deviations: float, passes: int) -> DataFra
 def _clip_by_joins(prices: DataFrame, deviations: float, passes: int) -> DataFrame:
     def with_mean(rows: DataFrame, of: Column, name: str) -> DataFrame:
         means = rows.groupBy("product_id").agg(_mean_of_kept(of).alias(name))
-        return lookup(rows, means, ["product_id"], "inner")
+        return lookup(rows, materialize(means), ["product_id"], "inner")
 
     price, mean, kept = F.col("price"), F.col("mean"), F.col("kept")
     is_near = _is_near(price, mean, F.col("variance"), deviations)

@@ -7,6 +7,7 @@ from orderloom.functions import clock, order_time
 from orderloom.functions.json_values import order_json
 from orderloom.operators.catalog_csv import parse_records
 from orderloom.operators.joins import lookup
+from orderloom.workspace import materialize
 
 UNKNOWN_PRODUCT = "unknown_product"
 
@@ -29,7 +30,8 @@ def price_drafts(drafts: DataFrame, prices: DataFrame) -> DataFrame:
         .when(F.col("price").isNull(), "no_price")
         .when(F.col("quantity").isNull(), "no_quantity")
     )
-    priced = lookup(drafts, prices.withColumn("_known", F.lit(True)), ["product_id"], "left")
+    known = materialize(prices).withColumn("_known", F.lit(True))
+    priced = lookup(drafts, known, ["product_id"], "left")
     return priced.select(*drafts.columns, "price", reason.alias("reason"))
 
 

@@ -158,7 +158,7 @@ def _count_copies(sent: DataFrame, items: DataFrame) -> DataFrame:
     cannot match, so their values are blanked and they are shuffled as one count per date.
     """
     sent = sent.withColumn("sale_date", order_time.date())
-    topic_dates = sent.select("sale_date", F.lit(True).alias("can_match")).distinct()
+    topic_dates = materialize(sent.select("sale_date", F.lit(True).alias("can_match")).distinct())
     stored = lookup(sales(items), topic_dates, ["sale_date"], "left").select(
         "sale_date",
         *(F.when(F.col("can_match"), F.col(name)).alias(name) for name in ORDER_ITEM_COLUMNS),

@@ -1,9 +1,12 @@
 """Queries that keep a result current from the order topic, run over the retained messages."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources.shop import Shop
 from orderloom.streaming import alerts, health, products, revenue
+from orderloom.streaming.replay import replay_by_arrival
 from orderloom.streaming.runner import Progress
 from orderloom.workspace import new_folder
 
@@ -18,10 +21,12 @@ def stream_hourly_category_revenue(spark: SparkSession, data_dir: str) -> DataFr
 
 def stream_closed_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's final wide row, appended once an hour of allowed lateness has passed."""
-    shop, folder = Shop(spark, data_dir), new_folder(spark, "closed-hours")
-    return revenue.report_closed_hours(
-        _in_arrival_order(shop, folder), shop.products, folder, Progress(f"{folder}/progress")
-    )
+    shop = Shop(spark, data_dir)
+
+    def report(messages: DataFrame, folder: str, progress: Progress) -> DataFrame:
+        return revenue.report_closed_hours(messages, shop.products, folder, progress)
+
+    return _in_arrival_order(shop, report, "closed-hours")
 
 
 def stream_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,25 +50,26 @@ def stream_selling_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each order that arrives with another price than its product's previous one."""
-    shop, folder = Shop(spark, data_dir), new_folder(spark, "price-changes")
-    messages = _in_arrival_order(shop, folder)
-    return alerts.alert_price_changes(messages, folder, Progress(f"{folder}/progress"))
+    return _in_arrival_order(Shop(spark, data_dir), alerts.alert_price_changes, "price-changes")
 
 
 def stream_flag_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that a sender's retry put on the topic again under a new offset."""
-    shop, folder = Shop(spark, data_dir), new_folder(spark, "resends")
-    messages = _in_arrival_order(shop, folder)
-    return alerts.flag_resends(messages, folder, Progress(f"{folder}/progress"))
+    return _in_arrival_order(Shop(spark, data_dir), alerts.flag_resends, "resends")
 
 
 def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic partition's messages, bytes and bad messages per hour of arrival."""
-    shop, folder = Shop(spark, data_dir), new_folder(spark, "topic-health")
-    messages = _in_arrival_order(shop, folder)
-    return health.keep_topic_health(messages, f"{folder}/health", Progress(f"{folder}/progress"))
+    return _in_arrival_order(Shop(spark, data_dir), health.keep_topic_health, "topic-health")
+
+
+def _in_arrival_order(
+    shop: Shop, job: Callable[[DataFrame, str, Progress], DataFrame], label: str
+) -> DataFrame:
+    """Run ``job`` on the earlier half of the retained messages, then resume it for the later."""
+    folder = new_folder(shop.spark, label)
 
+    def run(messages: DataFrame) -> DataFrame:
+        return job(messages, f"{folder}/result", Progress(f"{folder}/progress"))
 
-def _in_arrival_order(shop: Shop, folder: str) -> DataFrame:
-    replay = shop.topic().replay_by_arrival(shop.spark, f"{folder}/topic", batches=2)
-    return replay.stream(shop.spark)
+    return replay_by_arrival(shop.order_messages(), run, f"{folder}/topic", batches=2)

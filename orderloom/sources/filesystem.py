@@ -20,24 +20,12 @@ def data_names_in(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in names if not name.startswith(("_", "."))]
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it."""
     system, location = _locate(spark, path)
     system.createNewFile(location)
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    """Set a file's modification time."""
-    system, location = _locate(spark, path)
-    system.setTimes(location, epoch_millis, -1)
-
-
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, _PATH_CLASS)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,8 +3,6 @@
 Both kinds deliver messages in the shape of ``schemas.ORDER_MESSAGES``, so jobs take either.
 """
 
-import math
-import time
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
@@ -22,7 +20,6 @@ LATEST = "latest"
 
 _LOGIN_MODULES = "org.apache.kafka.common.security"
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
-_REPLAY_FILE_BYTES = 64 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -129,27 +126,6 @@ class FolderTopic:
         """Add messages, which keep the position and arrival time that their sender gave them."""
         Table(messages.sparkSession, self.path, schemas.ORDER_MESSAGES).append(messages)
 
-    def replay_by_arrival(self, spark: SparkSession, folder: str, batches: int) -> "FolderTopic":
-        """Copy the topic into the new ``folder`` so that it streams in order of arrival.
-
-        The copy comes in ``batches`` batches of one file per core, or in more if it is large. Each
-        file covers its own range of arrival times and is dated later than the one before.
-        """
-        cores = spark.sparkContext.defaultParallelism
-        size = filesystem.total_bytes(spark, self.path)
-        file_count = max(batches * cores, math.ceil(size / _REPLAY_FILE_BYTES))
-        # The row's own number lets even the copies of one message spread over several files.
-        numbered = self.read(spark).withColumn("row_no", F.monotonically_increasing_id())
-        ordered = numbered.repartitionByRange(file_count, *schemas.ARRIVAL_ORDER, "row_no")
-        ordered.drop("row_no").write.parquet(folder)
-
-        names = filesystem.data_names_in(spark, folder)
-        first_second = int(time.time()) - file_count
-        for name in names:
-            range_number = int(name.split("-")[1])
-            filesystem.set_modified(spark, f"{folder}/{name}", (first_second + range_number) * 1000)
-        return FolderTopic(folder, files_per_batch=min(cores, math.ceil(len(names) / batches)))
-
     def _from_start(self, messages: DataFrame) -> DataFrame:
         if self.start == EARLIEST:
             return messages

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.operators import categorizer, demand_models, price_outliers, segments
 from orderloom.queries import models, models_sql
 from orderloom.schemas import REPORT_CATEGORIES
-from tests.helpers import assert_matches_sql, frame, rows_of, sql_rows
+from tests.helpers import assert_matches_sql, catalog, frame, rows_of, sql_rows
 
 WEEK_START = datetime(2024, 7, 22)
 WEEK_HOURS = 168
@@ -44,6 +44,18 @@ def test_the_forecast_beats_last_week_and_the_recent_mean(spark, shop):
     assert own < error(lambda row: means[row.category])
 
 
+def test_the_forecast_follows_growth_but_not_a_flash_sale(spark):
+    noons = (WEEK_START + timedelta(days=day, hours=12) for day in range(-56, 7))
+    sold = [
+        (1, 1, 100 * 1.1 ** (day // 7), f"{noon:%Y-%m-%d-%H-%M-%S}")
+        for day, noon in enumerate(noons)
+    ]
+    items = frame(spark, "order_items", [*sold, (1, 500, 100.0, "2024-07-20-12-30-00")])
+    rows = demand_models.week_forecast(items, catalog(spark, (1, "Home")), WEEK_START).collect()
+    actual = [row.actual_revenue for row in rows]
+    assert [row.forecast_revenue for row in rows] == pytest.approx(actual, rel=1e-4)
+
+
 @pytest.mark.parametrize("shop", ["awkward", "empty"], indirect=True)
 def test_the_forecast_covers_every_hour_and_never_looks_ahead(shop):
     items, revenue = shop.order_items(), hourly_revenue(shop)

@@ -40,14 +40,13 @@ def largest_task(rows) -> int:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(facts, dimension, without_broadcasts, how):
-    salted = joins.salted_join(facts, dimension, ["key"], how, rows_per_salt=10)
+    salted = joins.salted_join(facts, dimension, ["key"], how)
     assert rows_of(salted) == rows_of(facts.join(dimension, "key", how))
 
 
 def test_a_salted_join_spreads_even_identical_rows(facts, dimension, without_broadcasts):
-    copies = facts.where("key = 50").select("key")
-    joined = joins.salted_join(copies, dimension, ["key"], "left_semi", rows_per_salt=100)
-    assert largest_task(joined) <= copies.count() / 2
+    joined = joins.salted_join(facts.select("key"), dimension, ["key"], "left_semi")
+    assert largest_task(joined) < ROWS / 4
 
 
 def test_only_a_dimension_measured_as_small_is_broadcast(spark, facts):

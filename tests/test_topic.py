@@ -9,6 +9,7 @@ import pytest
 from orderloom.errors import SettingsError
 from orderloom.schemas import ARRIVAL_ORDER
 from orderloom.sources.topic import BrokerTopic, FolderTopic, messages_from_broker
+from orderloom.streaming.replay import replay_by_arrival
 from orderloom.streaming.runner import Progress, run_batches
 from tests.helpers import bag, deliver, frame, message, order, rows_of
 
@@ -69,10 +70,11 @@ def test_a_replay_delivers_every_message_in_order_of_arrival(spark, awkward, tmp
     def arrivals(messages) -> list[tuple]:
         return sorted(rows_of(messages, *ARRIVAL_ORDER).elements())
 
-    batches = []
-    replay = awkward.topic().replay_by_arrival(spark, f"{tmp_path}/topic", batches=3)
-    progress = Progress(f"{tmp_path}/progress")
-    run_batches(replay.stream(spark), lambda batch, _: batches.append(arrivals(batch)), progress)
+    def job(stream) -> None:
+        progress = Progress(f"{tmp_path}/progress")
+        run_batches(stream, lambda batch, _: batches.append(arrivals(batch)), progress)
 
+    batches = []
+    replay_by_arrival(awkward.order_messages(), job, f"{tmp_path}/topic", batches=3)
     assert len(batches) == 3
     assert [arrival for batch in batches for arrival in batch] == arrivals(awkward.order_messages())
