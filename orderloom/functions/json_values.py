@@ -18,6 +18,7 @@ _USUAL_FORM = (
 )
 _USUAL_OUTLINE = '{"product_id":1,"quantity":1,"price_per_unit":1,"timestamp":""}'
 _BARE_NON_FINITE_PRICE = r'"price_per_unit"\s*:\s*(?:NaN|-?Infinity)'
+_BARE_NUMBER_AS_TIME = r'"timestamp"\s*:\s*(-?\d[\d.eE+-]*)'
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _NAME_STRING_OR_DIGITS = rf'("{_STRING_BODY}"\s*:)|("){_STRING_BODY}(")|([1-9])\d++'
 
@@ -75,15 +76,19 @@ def framed_object(framed: Column, value: Column) -> Column:
     return F.when(is_sealed, F.get(framed, 0))
 
 
-def with_checked_price(order: Column, value: Column) -> Column:
-    """A parsed order whose price is null if it is non-finite without ``value`` plainly saying so.
+def as_written(order: Column, value: Column) -> Column:
+    """A parsed order without two liberties that Spark's parser takes with ``value``.
 
-    Spark reads a quoted ``"NaN"`` and a number too large for a float as non-finite too, but those
-    are an ill-typed and an out-of-range field.
+    It reads a quoted ``"NaN"`` and a number too large for a float as non-finite prices, although
+    those are an ill-typed and an out-of-range field. And it rewrites a timestamp that is a
+    fractional number, such as ``1721005200.5``, in its own notation.
     """
-    price = order["price_per_unit"]
-    is_meant = is_finite(price) | value.cast("string").rlike(_BARE_NON_FINITE_PRICE)
-    return order.withField("price_per_unit", F.when(is_meant, price))
+    price, time, text = order["price_per_unit"], order["timestamp"], value.cast("string")
+    is_meant = is_finite(price) | text.rlike(_BARE_NON_FINITE_PRICE)
+    number = F.regexp_extract(text, _BARE_NUMBER_AS_TIME, 1)
+    is_rewritten = time.contains(".") & (number.try_cast("double").cast("string") == time)
+    checked = order.withField("price_per_unit", F.when(is_meant, price))
+    return checked.withField("timestamp", F.when(is_rewritten, number).otherwise(time))
 
 
 def outline(value: Column) -> Column:

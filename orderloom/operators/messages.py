@@ -20,7 +20,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     framed = json_values.parse_framed(value, f"STRUCT<{schemas.ORDER_ITEMS}>")
     parsed = json_values.framed_object(F.col("_framed"), value)
     order = F.when(is_usual, json_values.usual_order(value)).otherwise(
-        json_values.with_checked_price(parsed, value)
+        json_values.as_written(parsed, value)
     )
     return (
         messages.withColumn("_is_usual", json_values.has_usual_form(value))

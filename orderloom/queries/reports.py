@@ -13,7 +13,7 @@ from orderloom import schemas
 from orderloom.functions.clock import SHOP_ZONE, time_literal
 from orderloom.operators import clock_hours, hour_of_day, sales
 from orderloom.plans import clock_reports, database_report, hourly_report
-from orderloom.sources.database import embedded_database
+from orderloom.sources.embedded import embedded_database
 from orderloom.sources.report_tables import wide_hours_table
 from orderloom.sources.shop import Shop
 from orderloom.workspace import materialize, new_folder

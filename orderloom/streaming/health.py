@@ -24,6 +24,7 @@ def keep_topic_health(
 
     Unlike a sender's clock, the broker's can drive a watermark. Spark forgets an hour once the
     newest arrival is ``longest_lag`` past it, so no partition may be read further behind than that.
+    The watermark starts at 1970, before which no broker dates a message.
     """
     table = PartitionedTable(messages.sparkSession, path, PARTITION_HOURS, by_month("arrival_hour"))
     arrival = F.timestamp_micros(clock.epoch_micros(F.col("arrived_at")))

@@ -10,7 +10,7 @@ from orderloom.cli import main
 from orderloom.errors import SettingsError
 from orderloom.schemas import REPORT_CATEGORIES
 from orderloom.settings import read_settings
-from orderloom.sources.database import embedded_database
+from orderloom.sources.embedded import embedded_database
 from orderloom.sources.topic import FolderTopic
 from tests.awkward_shop import arrow_table
 from tests.helpers import CSV_HEADER, bag, message, order, rows_of

@@ -49,6 +49,7 @@ CASES = [
     (order(timestamp=None), (1, 1, 10.0, None), "bad_timestamp"),
     (order(timestamp=f" {TIME}"), (1, 1, 10.0, f" {TIME}"), "bad_timestamp"),
     (order(timestamp=1721005200), (1, 1, 10.0, "1721005200"), "bad_timestamp"),
+    (order(timestamp=1721005200.25), (1, 1, 10.0, "1721005200.25"), "bad_timestamp"),
 ]
 
 
