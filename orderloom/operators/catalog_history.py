@@ -155,18 +155,12 @@ def revenue_as_sold(items: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def mispriced_sales(items: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The sales charged ``over`` or ``under`` the list price in force at their time.
-
-    Each distinct charge is checked once. A second pass fetches the sales behind the wrong ones,
-    which costs far less than shuffling all sales to their catalogue entries.
-    """
+    """The sales charged ``over`` or ``under`` the list price in force at their time."""
+    list_prices = snapshots.groupBy(*_ENTRY_KEY).agg(F.max("price").alias("list_price")).dropna()
     sold = _sales_with_load(items, snapshots)
-    charge = [*_ENTRY_KEY, "price_per_unit"]
-    list_prices = snapshots.groupBy(*_ENTRY_KEY).agg(F.max("price").alias("list_price"))
+    priced = lookup(sold, materialize(list_prices), _ENTRY_KEY, "inner")
     surcharge = F.col("price_per_unit").cast("double") - F.col("list_price").cast("double")
-    charges = sold.select(charge).distinct().join(list_prices, list(_ENTRY_KEY))
-    wrong = materialize(charges.where(F.abs(surcharge) > PRICE_TOLERANCE))
-    return lookup(sold, wrong, charge, "inner").select(
+    return priced.where(F.abs(surcharge) > PRICE_TOLERANCE).select(
         "product_id",
         clock.from_epoch(F.col("sold_second")).alias("sold_at"),
         "quantity",

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions import clock, order_time
-from orderloom.operators.hour_of_day import reporting_runs, scheduled_reports
+from orderloom.operators.hour_of_day import dated_totals, reporting_runs, scheduled_reports
 from orderloom.operators.sales import hour_start, sales, summed, totals_by_category, with_column_no
 from orderloom.schemas import REPORT_CATEGORIES, quoted
+from orderloom.workspace import materialize
 
 
 def sales_between(items: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -112,12 +113,13 @@ def report_errors(
         F.struct(F.lit(name).alias("category"), F.col(quoted(name.lower())).alias("reported"))
         for name in categories
     )
-    reported = scheduled_reports(runs, items, products, categories).select(
-        "run_id", F.inline(F.array(*figures))
-    )
+    totals = materialize(dated_totals(items, products, categories))
+    actual = totals.select(hour_start(), "category", F.col("sale_revenue").alias("revenue"))
     return (
-        reported.join(_reported_hours(runs), "run_id")
-        .join(hourly_revenue(sales(items), products), ["hour_start", "category"], "left")
+        scheduled_reports(runs, totals, categories)
+        .select("run_id", F.inline(F.array(*figures)))
+        .join(_reported_hours(runs), "run_id")
+        .join(actual, ["hour_start", "category"], "left")
         .select(
             "run_id",
             "hour_start",

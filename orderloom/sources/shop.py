@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import schemas
+from orderloom.errors import TableStateError
 from orderloom.sources import filesystem
 from orderloom.sources.csv_files import read_csv_records
 from orderloom.sources.topic import FolderTopic
@@ -37,10 +38,18 @@ class Shop:
         return self._read("order_drafts", schemas.ORDER_DRAFTS)
 
     def products(self) -> DataFrame:
-        """The current catalogue, which may list an id more than once."""
+        """The current catalogue, which may list an id more than once.
+
+        One that a load is just replacing is refused, since a join with it would quietly lose sales.
+        """
         if self._is_delivered("products"):
             return self._read("products", schemas.PRODUCTS)
-        return self._read("products", schemas.STORED_PRODUCTS).toDF(*schemas.PRODUCT_COLUMNS)
+        path = self.path("products")
+        if filesystem.exists(self.spark, f"{path}/_SUCCESS"):
+            stored = self._read("products", schemas.STORED_PRODUCTS)
+            if stored.inputFiles():
+                return stored.toDF(*schemas.PRODUCT_COLUMNS)
+        raise TableStateError(f"{path} holds no complete load of the catalogue.")
 
     def product_csv(self) -> DataFrame:
         """An export of the catalogue, one row per raw record. Its plain folder holds CSV files."""

@@ -58,7 +58,7 @@ class Table:
         """
         if not self._is_empty_or_this_table():
             raise TableStateError(f"{self.path} holds other data and will not be replaced.")
-        conform(rows, self.schema).write.mode("overwrite").parquet(self.path)
+        self._overwrite(rows, self.path)
 
     def by_position(self, rows: DataFrame) -> DataFrame:
         """``rows`` under this table's column names, matched by position."""
@@ -66,15 +66,18 @@ class Table:
 
     def put_batch(self, rows: DataFrame, name: str) -> None:
         """Store rows under a name, in place of whatever an earlier attempt stored under it."""
-        writer = conform(rows, self.schema).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/batch={name}")
+        self._overwrite(rows, f"{self.path}/batch={name}")
 
     def append_once(self, rows: DataFrame, name: str) -> None:
         """Add a named batch of rows, unless it is completely stored already."""
         if not filesystem.exists(self.spark, f"{self.path}/batch={name}/_SUCCESS"):
             self.put_batch(rows, name)
 
+    def _overwrite(self, rows: DataFrame, folder: str) -> None:
+        """Spark leaves the file ``_SUCCESS`` in the folder once all rows are there."""
+        writer = conform(rows, self.schema).write.mode("overwrite")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+
     def _is_empty_or_this_table(self) -> bool:
         names = filesystem.data_names_in(self.spark, self.path)
         if not all(name.startswith("part-") and name.endswith(".parquet") for name in names):

@@ -83,7 +83,10 @@ class BrokerTopic:
         return messages_from_broker(records)
 
     def publish(self, messages: DataFrame) -> None:
-        """Send the values without a key. The broker gives each its position and arrival time."""
+        """Send the values without a key. The broker gives each its position and arrival time.
+
+        A task that is lost and run again sends its values again, as any sender's retry does.
+        """
         writer = messages.select("value").write.format("kafka")
         writer.options(**self.connection_options(), topic=self.name).save()
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.errors import BadDataError
+from orderloom.errors import BadDataError, TableStateError
 from orderloom.operators.catalog_csv import parse_records
 from orderloom.plans import catalog
 from orderloom.schemas import PRODUCT_COLUMNS
@@ -90,6 +90,13 @@ def test_a_strict_load_fails_and_leaves_the_table(spark, shop):
     assert rows_of(shop.products(), "product_id") == bag((1,))
 
 
+def test_an_unfinished_load_is_not_taken_for_a_smaller_catalogue(spark, shop, tmp_path):
+    load(shop, csv_records(spark, ["1,a,b,2,c"]))
+    (tmp_path / "products" / "_SUCCESS").unlink()
+    with pytest.raises(TableStateError, match="no complete load"):
+        shop.products()
+
+
 def test_an_export_loads_back_unchanged(spark, shop):
     texts = [None, "", " a ", '"', '""', "a,b", "a\r", "a\r\nb\n", "\\", '\\"', "#a", "null", "杂"]
     rows = [(None, text, text, Decimal("-0.50"), text) for text in texts] + [(None,) * 5]
