@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
+
 from orderloom.commands import Commands
 from orderloom.errors import BadDataError, SettingsError, TableStateError
 from orderloom.queries import all_queries
@@ -19,8 +21,8 @@ _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 # How each parameter of a command is given. Times are on the shop's clock unless they have a zone.
 _OPTIONS = {
     "run_at": _TIME | {"help": "the time of the run, such as 2024-07-15T10:30 (default: now)"},
-    "first_hour": _TIME | {"help": "the start of the first hour that was due"},
-    "last_hour": _TIME | {"help": "the start of the last hour that was due"},
+    "first_hour": _TIME | {"help": "a time in the first hour that was due"},
+    "last_hour": _TIME | {"help": "a time in the last hour that was due"},
     "first_mark": _TIME | {"help": "where extraction starts if it has never run"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "help": "replace only these dates"},
     "interval": {"help": "keep running, a batch every '30 seconds' or so (default: catch up, end)"},
@@ -65,7 +67,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             settings = replace(settings, report=replace(settings.report, strict=True))
         spark = session_builder().config(map=dict(settings.spark)).getOrCreate()
         method(Commands(spark, settings), **options)
-    except (BadDataError, SettingsError, TableStateError) as error:
+    except (AnalysisException, BadDataError, SettingsError, TableStateError) as error:
         print(f"orderloom: {error}", file=sys.stderr)
         return 1
     return 0

@@ -74,8 +74,10 @@ def catch_up(
 ) -> DataFrame:
     """Add the due hours that neither a logged run nor the table has, and return the table.
 
-    An hour without sales gets a row of zeros, so that it doesn't stay missing.
+    Due are the hours from the one that holds ``first_hour`` through the one that holds
+    ``last_hour``. An hour without sales gets a row of zeros, so that it doesn't stay missing.
     """
+    first_hour, last_hour = map(clock.start_of_hour, map(clock.wall_clock, (first_hour, last_hour)))
     missed = clock_hours.missed_hours(runs, first_hour, last_hour)
     sold = clock_hours.sales_between(items, first_hour, last_hour + clock.HOUR)
     wide = clock_hours.wide_hours(clock_hours.hourly_revenue(sold, products), categories)

@@ -48,7 +48,7 @@ def extract_new(
     extract = Table(spark, path, f"run_no INT, {schemas.ORDER_ITEMS}")
     marks = Table(spark, f"{path}/_marks/log", "run_no INT, mark TIMESTAMP_NTZ")
     last_run, last_mark = marks.read().agg(F.max("run_no"), F.max("mark")).first()
-    run_no, start = (last_run or 0) + 1, last_mark or first_mark
+    run_no, start = (last_run or 0) + 1, last_mark or clock.wall_clock(first_mark, zone)
     end = clock.start_of_hour(clock.wall_clock(run_at, zone))
 
     if start < end:

@@ -23,7 +23,7 @@ OUTCOMES = {
     f"hourly-report {RUN_AT}": ("hourly_sales_data", "hour_of_day Kitchen", [(9, 30.0)]),
     "rebuild-scheduled-reports": ("hourly_sales_by_run", "run_id Kitchen", [(1, 30.0)]),
     f"report-previous-hour {RUN_AT}": ("clock_hour_sales", "hour_start kitchen", [(NINE, 30.0)]),
-    "catch-up --first-hour 2024-07-15T09:00 --last-hour 2024-07-15T10:00": (
+    "catch-up --first-hour 2024-07-15T09:30 --last-hour 2024-07-15T02:00Z": (
         ("clock_hour_sales", "hour_start kitchen", [(NINE.replace(hour=10), 0.0)])
     ),
     "backfill --dates 2024-07-15": ("hourly_sales_history", "kitchen", [(30.0,), (12.0,)]),
@@ -40,7 +40,9 @@ OUTCOMES = {
     "alert-price-changes": ("price_changes/alerts", "old_price new_price", [(10.0, 12.0)]),
     "flag-resends": ("retries/resends", "msg_offset", [(1,), (2,)]),
     "keep-topic-health": ("topic_health", "message_count bad_messages", [(3, 0), (2, 1)]),
-    f"extract --first-mark 2024-07-01 {RUN_AT}": ("extracted_order_items", "run_no", [(1,)] * 3),
+    f"extract --first-mark 2024-07-15T01:00Z {RUN_AT}": (
+        ("extracted_order_items", "run_no", [(1,)] * 3)
+    ),
     "archive": ("archived_order_items", "product_id", [(7,)] * 4),
     "repair-timestamps": ("repaired_order_items", "product_id", [(7,)] * 4),
     "recover-lost": ("order_items", "product_id", [(7,)] * 4),
@@ -146,6 +148,11 @@ def test_a_job_that_fails_on_purpose_says_why(filled_warehouse, capsys, command,
     assert complaint in capsys.readouterr().err
 
 
+def test_a_missing_input_is_named(spark, tmp_path, capsys):
+    assert run(tmp_path, "archive") == 1
+    assert f"{tmp_path}/order_items" in capsys.readouterr().err
+
+
 def test_the_example_settings_are_valid(monkeypatch):
     # The passwords are made up for the test.
     monkeypatch.setenv("SHOP_TOPIC_PASSWORD", "made-up-1")
