@@ -158,7 +158,7 @@ def mispriced_sales(items: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The sales charged ``over`` or ``under`` the list price in force at their time."""
     list_prices = snapshots.groupBy(*_ENTRY_KEY).agg(F.max("price").alias("list_price")).dropna()
     sold = _sales_with_load(items, snapshots)
-    priced = lookup(sold, materialize(list_prices), _ENTRY_KEY, "inner")
+    priced = lookup(sold, materialize(list_prices), _ENTRY_KEY, "inner", items.select("product_id"))
     surcharge = F.col("price_per_unit").cast("double") - F.col("list_price").cast("double")
     return priced.where(F.abs(surcharge) > PRICE_TOLERANCE).select(
         "product_id",

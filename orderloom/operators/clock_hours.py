@@ -20,10 +20,15 @@ def sales_between(items: DataFrame, start: datetime, end: datetime) -> DataFrame
     return sales(items.where(order_time.is_between(start, end)))
 
 
-def hourly_revenue(sold: DataFrame, products: DataFrame) -> DataFrame:
-    """The number of sales and their revenue per clock hour and category."""
-    measures = ["sale_count", "revenue"]
-    totals = totals_by_category(sold, products, ["sale_date", "hour_of_day"], measures)
+def hourly_revenue(
+    sold: DataFrame, products: DataFrame, *, is_increment: bool = False
+) -> DataFrame:
+    """The number of sales and their revenue per clock hour and category.
+
+    ``is_increment`` changes only the plan; see :func:`totals_by_category`.
+    """
+    by, measures = ["sale_date", "hour_of_day"], ["sale_count", "revenue"]
+    totals = totals_by_category(sold, products, by, measures, is_increment=is_increment)
     return totals.select(hour_start(), "category", *measures)
 
 

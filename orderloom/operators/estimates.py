@@ -24,9 +24,8 @@ def distinct_products(items: DataFrame, products: DataFrame) -> DataFrame:
 
     The daily sketches are merged for the longer periods.
     """
-    sold = sales(items).select("product_id", "sale_date")
     daily = (
-        lookup(sold, category_listings(products), ["product_id"], "inner")
+        _listed_sales(items, products)
         .groupBy("category", "sale_date")
         .agg(
             F.sum("listings").alias("sale_count"),
@@ -60,9 +59,8 @@ def value_percentiles(items: DataFrame, products: DataFrame) -> DataFrame:
     group = ["category", "hour_of_day"]
     ranks = ", ".join(f"{(mark + 0.5) / _RANK_MARKS}D" for mark in range(_RANK_MARKS))
     marks = F.percentile_approx("revenue", F.expr(f"array({ranks})"), _RANK_ACCURACY)
-    sold = sales(items).select("product_id", "hour_of_day", "revenue")
     weighted = (
-        lookup(sold, category_listings(products), ["product_id"], "inner")
+        _listed_sales(items, products)
         .groupBy(*group, "listings")
         .agg(F.sum("listings").alias("weight"), marks.alias("marks"))
         .withColumn("value", F.explode("marks"))
@@ -99,3 +97,9 @@ def best_sellers(items: DataFrame, share: float = 0.005, margin: float = 0.001)
         .where(F.col("estimate") >= threshold * F.col("week_sales"))
         .select("week_start", "product_id", "week_sales", F.col("estimate").alias("sales_estimate"))
     )
+
+
+def _listed_sales(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Each sale once per category of its product, with the number of ``listings`` there."""
+    listings = category_listings(products)
+    return lookup(sales(items), listings, ["product_id"], "inner", items.select("product_id"))

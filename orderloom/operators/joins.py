@@ -50,11 +50,20 @@ def narrowed(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     return dimension
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join every fact with its rows of ``dimension``. ``how`` is inner or any left join."""
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str,
+    key_spread: DataFrame | None = None,
+) -> DataFrame:
+    """Join every fact with its rows of ``dimension``. ``how`` is inner or any left join.
+
+    For ``key_spread`` see :func:`salted_join`.
+    """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
-    return salted_join(facts, dimension, on, how)
+    return salted_join(facts, dimension, on, how, key_spread)
 
 
 def lookup_for_sums(
@@ -76,13 +85,22 @@ def lookup_for_sums(
     return summed.join(dimension, list(on), how)
 
 
-def salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str,
+    key_spread: DataFrame | None = None,
+) -> DataFrame:
     """A shuffle join that spreads the facts of each hot key over several tasks.
 
     Only the dimension rows of hot keys are copied, once per salt. Any other key joins unsalted.
+    Hot keys are found by counting the facts, or else ``key_spread``: some of the columns ``on``
+    from rows that are cheaper to read, such as the facts before they are validated.
     """
-    key_hash = F.xxhash64(*on)
-    hot_keys = _salts_of_hot_keys(facts.select(key_hash.alias("_hot_key")))
+    keys = facts.select(*on) if key_spread is None else key_spread
+    key_hash = F.xxhash64(*keys.columns)
+    hot_keys = _salts_of_hot_keys(keys.select(key_hash.alias("_hot_key")))
 
     def with_salts(rows: DataFrame) -> DataFrame:
         marked = rows.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")

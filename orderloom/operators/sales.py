@@ -70,21 +70,31 @@ def category_listings(products: DataFrame) -> DataFrame:
 
 
 def totals_by_category(
-    rows: DataFrame, products: DataFrame, by: Sequence[str], sums: Sequence[str] = ("revenue",)
+    rows: DataFrame,
+    products: DataFrame,
+    by: Sequence[str],
+    sums: Sequence[str] = ("revenue",),
+    *,
+    is_increment: bool = False,
 ) -> DataFrame:
     """Add up the columns ``sums`` per category and ``by``.
 
     As in a plain join, a row counts once per catalogue row with its ``product_id``, and not at all
-    without one. Repeated listings act as a weight, so they never multiply rows. Before they meet a
-    large catalogue the rows are summed, which leaves a best seller one row per value of ``by``.
+    without one. Repeated listings act as a weight, so they never multiply rows.
+
+    Before they meet a large catalogue the rows are summed, which leaves a best seller one row per
+    value of ``by``. An increment, such as one hour or one batch of a stream, names few of its
+    products, and only those are then shuffled.
     """
     entries = products.select("product_id", "category")
     if fits_broadcast(entries):
         listed = rows.join(F.broadcast(category_listings(entries)), "product_id")
     else:
-        totals = materialize(rows.groupBy("product_id", *by).agg(*summed(*sums)))
-        listings = category_listings(narrowed(entries, totals, "product_id"))
-        listed = totals.join(listings, "product_id")
+        totals = rows.groupBy("product_id", *by).agg(*summed(*sums))
+        if is_increment:
+            totals = materialize(totals)
+            entries = narrowed(entries, totals, "product_id")
+        listed = totals.join(category_listings(entries), "product_id")
     weighted = (F.expr(f"sum({name} * listings) AS {name}") for name in sums)
     return listed.groupBy("category", *by).agg(*weighted)
 

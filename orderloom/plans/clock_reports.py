@@ -30,9 +30,9 @@ def report_previous_hour(
     """Upsert the row of the clock hour before ``run_at``, by default now; return the table."""
     end = clock.start_of_hour(clock.wall_clock(run_at, zone))
     sold = clock_hours.sales_between(items, end - clock.HOUR, end)
-    row = clock_hours.wide_hours(clock_hours.hourly_revenue(sold, products), categories)
+    revenue = clock_hours.hourly_revenue(sold, products, is_increment=True)
     table = wide_hours_table(items.sparkSession, path, categories)
-    table.upsert(row, ["hour_start"])
+    table.upsert(clock_hours.wide_hours(revenue, categories), ["hour_start"])
     return table.read()
 
 
@@ -94,7 +94,7 @@ def merge_arrivals(messages: DataFrame, products: DataFrame, path: str) -> DataF
     position_hash = F.xxhash64(*schemas.POSITION).cast("decimal(20,0)")
     count, checksum = messages.agg(F.count("*"), F.sum(position_hash)).first()
     table = hourly_revenue_table(messages.sparkSession, path)
-    arrived = clock_hours.hourly_revenue(message_sales(messages), products)
+    arrived = clock_hours.hourly_revenue(message_sales(messages), products, is_increment=True)
     table.merge(arrived, clock_hours.add_hourly_revenue, f"arrivals-{count}-{checksum}")
     return table.read()
 

@@ -39,7 +39,8 @@ def keep_hourly_revenue(
     table = hourly_revenue_table(messages.sparkSession, path)
 
     def write(sold: DataFrame, name: str) -> None:
-        table.merge(hourly_revenue(sold, read_products()), add_hourly_revenue, name)
+        arrived = hourly_revenue(sold, read_products(), is_increment=True)
+        table.merge(arrived, add_hourly_revenue, name)
 
     run_batches(message_sales(messages).select("product_id", *_SUMMED_BY_HOUR), write, progress)
     return table.read()
@@ -92,7 +93,7 @@ def report_closed_hours(
         sold = materialize(message_sales(batch).select(columns))
         # The report comes last, so a repeated batch tells late sales apart as it did at first.
         late_sales.append_once(sold.where(is_late), name)
-        on_time = hourly_revenue(sold.where(~is_late), read_products())
+        on_time = hourly_revenue(sold.where(~is_late), read_products(), is_increment=True)
         running.merge(on_time, add_hourly_revenue, name)
         closed = running.read().where(closes_at <= clock.time_literal(now))
         report.append_new(wide_hours(closed, categories), ["hour_start"])

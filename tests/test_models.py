@@ -1,4 +1,4 @@
-"""Models are judged on data that they have not seen, or against a plain recalculation."""
+"""Models are scored on data that they have not seen, or against a plain recalculation."""
 
 import math
 from collections import defaultdict

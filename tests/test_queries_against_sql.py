@@ -1,6 +1,9 @@
 """Every query with a fixed result equals its plain SQL, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from orderloom.queries import (
     analysis,
@@ -94,19 +97,32 @@ SQL = {
     models.category_price_elasticity: models_sql.PRICE_ELASTICITY,
 }
 
-each_query = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
-
 
-@each_query
-def test_on_the_sample_shop(spark, sample, query):
-    assert_matches_sql(query(spark, sample.folder), SQL[query], sample.folder)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, awkward, empty):
+    """The selected comparisons, run several at a time because one alone leaves most cores idle."""
+    cautious = spark.newSession()
+    cautious.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cases = {
+        "sample": (spark, sample.folder),
+        "awkward_without_broadcasts": (cautious, awkward.folder),
+        "empty": (spark, empty.folder),
+    }
 
+    def compare(query, case: str) -> None:
+        session, folder = cases[case]
+        assert_matches_sql(query(session, folder), SQL[query], folder)
 
-@each_query
-def test_on_awkward_rows_without_broadcasts(spark, awkward, without_broadcasts, query):
-    assert_matches_sql(query(spark, awkward.folder), SQL[query], awkward.folder)
+    # The first stream of a session sets this up, and two at once would both try.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = [(test.callspec.params["query"], test.callspec.params["case"]) for test in tests]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {pair: pool.submit(compare, *pair) for pair in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_empty_tables(spark, empty, query):
-    assert_matches_sql(query(spark, empty.folder), SQL[query], empty.folder)
+@pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("case", ["sample", "awkward_without_broadcasts", "empty"])
+def test_a_query_equals_its_sql(comparisons, query, case):
+    comparisons[query, case].result()

@@ -49,6 +49,12 @@ def test_a_salted_join_spreads_even_identical_rows(facts, dimension, without_bro
     assert largest_task(joined) < ROWS / 4
 
 
+def test_a_wrong_idea_of_the_hot_keys_changes_no_result(facts, dimension, without_broadcasts):
+    others = facts.selectExpr("int(amount) AS key")
+    salted = joins.salted_join(facts, dimension, ["key"], "left", key_spread=others)
+    assert rows_of(salted) == rows_of(facts.join(dimension, "key", "left"))
+
+
 def test_only_a_dimension_measured_as_small_is_broadcast(spark, facts):
     # The same number of rows, which compress equally well, but not the same size.
     short, long = (
@@ -76,7 +82,7 @@ def test_a_few_sales_narrow_a_large_catalogue_before_it_is_shuffled(spark):
     products = spark.range(ROWS).selectExpr("id % 1000 AS product_id", "string(id % 2) AS category")
     sold = spark.range(ROWS).selectExpr("id % 3 AS product_id", "1D AS revenue")
     with session_setting(spark, joins.BROADCAST_SETTING, "5000"):
-        totals = totals_by_category(sold, products, by=[])
+        totals = totals_by_category(sold, products, by=[], is_increment=True)
     plan = plan_of(totals)
     catalogue_shuffle = re.search(r"hashpartitioning\(product_id#\w+, category#", plan)
     assert plan.index("Join type: LeftSemi") < catalogue_shuffle.start()
