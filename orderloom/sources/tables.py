@@ -4,6 +4,7 @@ A table is all the plain Parquet files below a folder. Each table has one writer
 only ever changed through Spark's own append and overwrite modes.
 """
 
+import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from orderloom.schemas import quoted
 from orderloom.sources import filesystem
 from orderloom.workspace import materialize
 
+_UPSERT = "upsert-"
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -167,27 +170,32 @@ class PartitionedTable:
             rows = rows.join(self._stored_within(rows).select(*keys), list(keys), "left_anti")
         self._write(rows, "append")
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], name: str | None = None) -> None:
-        """Store ``rows`` in place of the stored rows with the same keys, which are never null."""
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Store ``rows`` in place of the stored rows with the same keys, which are never null.
+
+        Repeating an upsert is harmless, so one that stopped half way need not be finished first.
+        The partitions that it was rewriting are put back instead.
+        """
 
         def newer_wins(stored: DataFrame, changes: DataFrame) -> DataFrame:
             return stored.join(changes, list(keys), "left_anti").unionByName(changes)
 
-        self.merge(rows, newer_wins, name)
+        unfinished = self._unfinished_merge()
+        if unfinished is not None and unfinished.startswith(_UPSERT):
+            self._write(self._saved_rows(), "overwrite")
+            self._mark(self._done_marks, unfinished)
+        self.merge(rows, newer_wins, f"{_UPSERT}{uuid.uuid4().hex}")
 
     def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        name: str | None = None,
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], name: str
     ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes)``.
 
-        A merge with a ``name`` takes effect exactly once. It saves the stored rows beside the table
-        first, so a run that stops half way starts from the same rows again, and it leaves a mark
-        when it is done, so a repeat does nothing.
+        Each ``name`` takes effect exactly once. The stored rows are saved beside the table first,
+        so a run that stops half way starts from the same rows again. A mark is left when the merge
+        is done, so a repeat does nothing.
         """
-        if name is not None and self._has_merged(name):
+        if self._has_merged(name):
             return
         unfinished = self._unfinished_merge()
         if unfinished not in (None, name):
@@ -198,8 +206,7 @@ class PartitionedTable:
             stored = self._saved_rows()
         elif self._stored_partitions():
             changes = materialize(changes)
-            stored = self.read(self.partitions_of(changes))
-            stored = materialize(stored) if name is None else self._save(stored)
+            stored = self._save(self.read(self.partitions_of(changes)))
         else:
             stored = no_rows(self.spark, self.schema)
 
@@ -242,9 +249,8 @@ class PartitionedTable:
     def _saved_rows(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._saved_path)
 
-    def _mark(self, folder: str, name: str | None) -> None:
-        if name is not None:
-            filesystem.touch(self.spark, f"{folder}/{name}")
+    def _mark(self, folder: str, name: str) -> None:
+        filesystem.touch(self.spark, f"{folder}/{name}")
 
     def _has_merged(self, name: str) -> bool:
         return filesystem.exists(self.spark, f"{self._done_marks}/{name}")

@@ -9,7 +9,6 @@ from orderloom.functions import clock
 from orderloom.operators.messages import judge_messages
 from orderloom.sources.tables import PartitionedTable, by_month
 from orderloom.streaming.runner import Progress, run_batches
-from orderloom.workspace import materialize
 
 PARTITION_HOURS = (
     "arrival_hour TIMESTAMP_NTZ, partition_id BIGINT, message_count BIGINT, bad_messages BIGINT, "
@@ -24,15 +23,19 @@ def keep_topic_health(
 
     Unlike a sender's clock, the broker's can drive a watermark. Spark forgets an hour once the
     newest arrival is ``longest_lag`` past it, so no partition may be read further behind than that.
-    The watermark starts at 1970, before which no broker dates a message.
     """
     table = PartitionedTable(messages.sparkSession, path, PARTITION_HOURS, by_month("arrival_hour"))
-    arrival = F.timestamp_micros(clock.epoch_micros(F.col("arrived_at")))
+    second = clock.epoch_seconds(F.col("arrived_at"))
+    times = {
+        "hour": clock.slot_start(second, clock.SECONDS_PER_HOUR),
+        # A watermark starts at 1970 and would drop anything that a broker dated earlier.
+        "arrival": F.timestamp_seconds(F.greatest(second, F.lit(1))),
+    }
     counts = (
         judge_messages(messages)
-        .withColumn("arrival", arrival)
+        .withColumns(times)
         .withWatermark("arrival", f"{int(longest_lag.total_seconds())} seconds")
-        .groupBy(F.window("arrival", "1 hour"), "partition_id")
+        .groupBy(F.window("arrival", "1 hour"), "hour", "partition_id")
         .agg(
             F.count("*").alias("message_count"),
             F.count("reason").alias("bad_messages"),
@@ -40,12 +43,11 @@ def keep_topic_health(
             F.min("msg_offset").alias("first_offset"),
             F.max("msg_offset").alias("last_offset"),
         )
-        .withColumn("arrival_hour", clock.from_epoch(F.unix_seconds("window.start")))
+        .withColumn("arrival_hour", clock.from_epoch(F.col("hour")))
     )
 
-    def write(changed: DataFrame, name: str) -> None:
-        # Spark saves its state while the batch is computed, so even a repeated one must be.
-        table.upsert(materialize(changed), ["arrival_hour", "partition_id"], name)
+    def write(changed: DataFrame, _name: str) -> None:
+        table.upsert(changed, ["arrival_hour", "partition_id"])
 
     run_batches(counts.select(table.schema.names), write, progress, output_mode="update")
     return table.read()

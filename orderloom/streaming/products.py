@@ -50,9 +50,8 @@ def keep_product_totals(
         )
     )
 
-    def write(changed: DataFrame, name: str) -> None:
-        # Spark saves its state while the batch is computed, so even a repeated one must be.
-        table.upsert(materialize(changed), ["product_id"], name)
+    def write(changed: DataFrame, _name: str) -> None:
+        table.upsert(changed, ["product_id"])
 
     run_batches(totals, write, progress, output_mode="update")
     return table.read()
@@ -91,7 +90,7 @@ def keep_trending_products(
             .agg(*summed("units"))
         )
         best = top_places(units, ["window_start"], [F.desc("units"), "product_id"], places)
-        ranking.upsert(best, ["window_start", "place"], name)
+        ranking.upsert(best, ["window_start", "place"])
 
     quarter_start = clock.from_epoch(clock.slot_start(F.col("sold_second"), _QUARTER_SECONDS))
     sold = message_sales(messages).withColumn("quarter_start", quarter_start)

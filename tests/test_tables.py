@@ -79,6 +79,22 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(stock, shelves):
     assert rows_of(shelves.read()) == bag((1, 1), (2, 5), (3, 5))
 
 
+def test_an_upsert_puts_back_what_a_stopped_one_had_lost(spark, stock, tmp_path, monkeypatch):
+    table = PartitionedTable(spark, str(tmp_path), SCHEMA, by_hash("Shelf", 1))
+    table.upsert(stock((1, 1), (2, 1)), ["Shelf"])
+    write = PartitionedTable._write
+
+    def write_a_part_and_stop(self, rows, mode):
+        write(self, rows.where("shelf = 2"), mode)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedTable, "_write", write_a_part_and_stop)
+        table.upsert(stock((2, 5)), ["Shelf"])
+    table.upsert(stock((3, 1)), ["Shelf"])
+    assert rows_of(table.read()) == bag((1, 1), (2, 1), (3, 1))
+
+
 @pytest.mark.parametrize("stopped", ["first", "second"])
 def test_a_merge_that_stopped_after_its_write_counts_once(stock, shelves, monkeypatch, stopped):
     write = PartitionedTable._write
