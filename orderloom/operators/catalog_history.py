@@ -40,9 +40,9 @@ def load_periods(snapshots: DataFrame) -> DataFrame:
 def with_load_in_force(rows: DataFrame, snapshots: DataFrame, utc_micros: Column) -> DataFrame:
     """Add ``loaded_at``: the latest load at or before a row's time, null if there is none.
 
-    ``utc_micros`` is that time in microseconds since 1970. The calendar is cut into stretches that
-    lie within one day and one load, so that rows find theirs by an equality join on the day. All
-    rows after the last load share its day.
+    ``utc_micros`` is that time in microseconds since 1970. The calendar is cut into slots of a day,
+    or less if loads are more frequent, so that rows find the few loads of their slot by an equality
+    join. All rows after the last load share its slot.
     """
     periods = materialize(
         load_periods(snapshots).select(
@@ -51,18 +51,20 @@ def with_load_in_force(rows: DataFrame, snapshots: DataFrame, utc_micros: Column
             clock.epoch_micros(F.col("replaced_at")).alias("_end"),
         )
     )
-    first, last = periods.agg(F.min("_start"), F.max("_start")).first()
+    first, last, count = periods.agg(F.min("_start"), F.max("_start"), F.count("*")).first()
+    mean_gap = (last - first) // count if count else 0
+    slot_micros = min(mean_gap + 1, clock.SECONDS_PER_DAY * clock.MICROS)
     start, end, time = F.col("_start"), F.col("_end"), F.col("_time")
 
-    def day_of(micros: Column) -> Column:
-        return F.call_function("div", micros, F.lit(clock.SECONDS_PER_DAY * clock.MICROS))
+    def slot_of(micros: Column) -> Column:
+        return F.call_function("div", micros, F.lit(slot_micros))
 
-    days = F.sequence(day_of(start), day_of(F.coalesce(end, start)))
-    stretches = periods.withColumn("_day", F.explode(days))
+    slots = F.sequence(slot_of(start), slot_of(F.coalesce(end, start)))
+    stretches = periods.withColumn("_slot", F.explode(slots))
     clamped = F.greatest(F.least(time, F.lit(last)), F.lit(first))
-    timed = rows.withColumn("_time", once(utc_micros)).withColumn("_day", day_of(clamped))
+    timed = rows.withColumn("_time", once(utc_micros)).withColumn("_slot", slot_of(clamped))
     outside = (clamped < start) | (clamped >= end)
-    matched = lookup(timed, stretches, ["_day"], "left").where(~outside.eqNullSafe(True))
+    matched = lookup(timed, stretches, ["_slot"], "left").where(~outside.eqNullSafe(True))
     in_force = F.when(start <= time, F.col("loaded_at"))
     return matched.select(*rows.columns, in_force.alias("loaded_at"))
 

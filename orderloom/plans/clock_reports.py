@@ -57,7 +57,8 @@ def backfill(
 
     columns = [name.lower() for name in categories]
     schema = schemas.wide_report("hour_start TIMESTAMP_NTZ, sale_date DATE", columns)
-    table = PartitionedTable(items.sparkSession, path, schema, by_date("hour_start", "sale_date"))
+    by_sale_date = by_date("hour_start", "sale_date", is_small=True)
+    table = PartitionedTable(items.sparkSession, path, schema, by_sale_date)
     dated = rows.withColumn("sale_date", table.partitioning.value)
     table.replace_partitions(dated, covering=[day.isoformat() for day in dates])
     return table.read()

@@ -90,17 +90,21 @@ class Table:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How a table is divided into folders: their column, and how it follows from ``source``."""
+    """How a table is divided into folders: their column, and how it follows from ``source``.
+
+    ``is_small`` says that a folder's size is bounded, as that of a report with 24 rows a day is.
+    """
 
     column: str
     data_type: DataType
     source: str
     value: Column
+    is_small: bool = False
 
 
-def by_date(time_column: str, name: str) -> Partitioning:
+def by_date(time_column: str, name: str, is_small: bool = False) -> Partitioning:
     """One folder per date."""
-    return Partitioning(name, DateType(), time_column, F.col(time_column).cast("date"))
+    return Partitioning(name, DateType(), time_column, F.col(time_column).cast("date"), is_small)
 
 
 def by_month(time_column: str) -> Partitioning:
@@ -236,10 +240,15 @@ class PartitionedTable:
         return self.read(partitions).where(F.col(source.name).between(low, high))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         column = self.partitioning.column
         placed = conform(rows, self.schema).withColumn(column, self.partitioning.value)
-        writer = placed.hint("rebalance", column).write.partitionBy(column).mode(mode)
+        if self.partitioning.is_small:
+            # By their size Spark would give all of the folders to one task, to create one by one.
+            placed = placed.repartition(self.spark.sparkContext.defaultParallelism, column)
+        else:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            placed = placed.hint("rebalance", column)
+        writer = placed.write.partitionBy(column).mode(mode)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def _save(self, stored: DataFrame) -> DataFrame:

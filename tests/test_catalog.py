@@ -1,13 +1,15 @@
 """Reading, loading, exporting and merging the catalogue. Broken records are made up."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom.errors import BadDataError, TableStateError
+from orderloom.functions import clock
 from orderloom.operators.catalog_csv import parse_records
+from orderloom.operators.catalog_history import with_load_in_force
 from orderloom.plans import catalog
 from orderloom.schemas import PRODUCT_COLUMNS
 from orderloom.sources.csv_files import read_csv_records
@@ -112,6 +114,19 @@ def test_a_load_is_kept_once_per_time(spark, shop):
     assert rows_of(shop.product_snapshots()) == bag(*expected)
 
 
+@pytest.mark.parametrize("load_minutes", [[], [30], [0, 1, 2, 45, 46]], ids=["none", "one", "many"])
+def test_the_load_in_force_is_the_latest_so_far(spark, load_minutes):
+    minutes = [datetime(1969, 12, 31, 23, 30) + timedelta(minutes=n) for n in range(60)]
+    loads = [minutes[n] for n in load_minutes]
+    times = [time + timedelta(microseconds=shift) for time in minutes for shift in (-1, 0)]
+    rows = frame(spark, "order_drafts", [(0, None, None, time) for time in times])
+    snapshots = frame(spark, "product_snapshots", [(None, None, None, load) for load in loads])
+
+    dated = with_load_in_force(rows, snapshots, clock.epoch_micros(F.col("created_at")))
+    in_force = (max((load for load in loads if load <= time), default=None) for time in times)
+    assert rows_of(dated, "created_at", "loaded_at") == bag(*zip(times, in_force))
+
+
 def test_loads_merge_to_the_same_catalogue_in_any_order_and_any_number_of_times(spark, tmp_path):
     may, june, july = (datetime(2024, month, 1) for month in (5, 6, 7))
     loads = {
