@@ -117,6 +117,12 @@ class Commands:
         table = self._settings.database_tables.report
         database_report.create_report_table(self._spark, self._database(), table, self._report)
 
+    def import_order_items(self, target: str | None = None) -> None:
+        """Add the database's order items to order_items, so that every job can read them."""
+        table = self._settings.database_tables.order_items
+        path = target or self._shop.path("order_items")
+        database_report.import_order_items(self._spark, self._database(), table, path)
+
     def rebuild_scheduled_reports(self) -> None:
         """Add the row of every run in report_runs to hourly_sales_by_run."""
         runs, inputs = self._shop.report_runs(), self._sales_into("hourly_sales_by_run")

@@ -116,9 +116,13 @@ def test_an_exported_catalogue_can_be_named_as_another_shops(spark, filled_wareh
     assert rows_of(spark.read.parquet(f"{tmp_path}/products"), "ProductID") == bag((7,))
 
 
-def test_the_whole_chain_runs_in_a_database(spark, filled_warehouse):
-    report = f"report-in-database --reload {RUN_AT}"
-    commands = ["ingest-to-database", "create-report-table", report]
+def test_the_whole_chain_runs_in_a_database(spark, filled_warehouse, tmp_path):
+    commands = [
+        "ingest-to-database",
+        "create-report-table",
+        f"report-in-database --reload {RUN_AT}",
+        f"import-order-items --target {tmp_path}",
+    ]
     with embedded_database(spark) as database:
         section = f"""
             [database]
@@ -127,9 +131,10 @@ def test_the_whole_chain_runs_in_a_database(spark, filled_warehouse):
             [database_tables]
             report = "report"
         """
-        assert [run(filled_warehouse, command, section) for command in commands] == [0, 0, 0]
+        assert [run(filled_warehouse, command, section) for command in commands] == [0] * 4
         assert database.count(spark, "order_items") == 5
         assert database.count(spark, "report", '"hour_of_day" = 9 AND "Kitchen" = 30') == 1
+    assert spark.read.parquet(str(tmp_path)).count() == 5
 
 
 def test_a_query_runs_on_what_the_jobs_stored(spark, filled_warehouse, tmp_path, capsys):
