@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import clock
@@ -10,6 +10,8 @@ from orderloom.operators.ordering import cut_evenly, top_places, with_running_to
 from orderloom.operators.sales import catalog_ids, category_listings, sales, summed
 from orderloom.workspace import materialize
 
+_STRETCH_DAYS = 5
+
 
 def weekly_top_products(items: DataFrame, products: DataFrame, places: int = 5) -> DataFrame:
     """The products with the most revenue in each week and category; ties go to the smaller id."""
@@ -67,31 +69,29 @@ def idle_products(
 def peak_demand(items: DataFrame) -> DataFrame:
     """Each product's most units in any 24 hours that end with one of its sales.
 
-    Units enter the rolling total when sold and leave it at the same second of the next day. So a
-    day starts with all that will leave during it, and the rest is a running sum. A window holds
-    one product's day, two rows per second at most, and no frame is ever summed anew.
+    The rolling total is a running sum less the same sum a day earlier, so no frame is ever summed
+    anew. A window holds one row per second at most, for a few days of one product and a copy of
+    the day before them.
     """
-    enters, units, at = F.col("enters"), F.col("units"), F.col("at")
-    moves = (
+    second, day = F.col("sold_second"), clock.SECONDS_PER_DAY
+
+    def stretch_of(time: Column) -> Column:
+        return F.floor(time / (_STRETCH_DAYS * day))
+
+    in_order = Window.partitionBy("product_id", "stretch").orderBy(second)
+    until_now = F.sum("units").over(in_order)
+    until_yesterday = F.sum("units").over(in_order.rangeBetween(Window.unboundedPreceding, -day))
+    return (
         sales(items)
         .groupBy("product_id", "sold_second")
         .agg(*summed("units"))
-        .withColumn("enters", F.explode(F.lit([True, False])))
-        .withColumn("at", F.col("sold_second") + F.when(enters, 0).otherwise(clock.SECONDS_PER_DAY))
-        .withColumn("day", clock.slot_start(at, clock.SECONDS_PER_DAY))
-    )
-    day = Window.partitionBy("product_id", "day").orderBy(at, enters)
-    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    at_midnight = F.sum(F.when(enters, 0).otherwise(units)).over(whole_day)
-    since_midnight = F.sum(F.when(enters, units).otherwise(-units)).over(so_far)
-    return (
-        moves.withColumn("rolling", at_midnight + since_midnight)
-        .where(enters)
+        .withColumn("stretch", F.explode(F.sequence(stretch_of(second), stretch_of(second + day))))
+        .withColumn("rolling", until_now - F.coalesce(until_yesterday, F.lit(0)))
+        .where(F.col("stretch") == stretch_of(second))
         .groupBy("product_id")
         .agg(
             F.max("rolling").alias("peak_units"),
-            clock.from_epoch(F.max_by(at, F.struct("rolling", -at))).alias("peak_end"),
-            F.sum(units).alias("total_units"),
+            clock.from_epoch(F.max_by(second, F.struct("rolling", -second))).alias("peak_end"),
+            F.sum("units").alias("total_units"),
         )
     )
