@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
@@ -26,6 +28,13 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, and the folders above it. It must not exist yet."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, _PATH_CLASS)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
