@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from orderloom.functions.evaluation import once
 from orderloom.schemas import quoted
 
+# What separates words, as the inside of a character class.
+WHITE_SPACE = r"\x20\x09-\x0D"
+
 _FOLDS = 5
 
 
@@ -22,6 +25,11 @@ def text_in(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(named(name).cast("string")), F.lit(""))
 
 
+def has_word(text: Column) -> Column:
+    """Whether ``text`` holds anything but white space."""
+    return text.rlike(f"[^{WHITE_SPACE}]")
+
+
 def digest_of(text: Column) -> Column:
     """Sixteen bytes that stand in for ``text`` when copies are grouped."""
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))

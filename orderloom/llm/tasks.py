@@ -18,13 +18,20 @@ import orderloom
 from orderloom.sources import filesystem
 from orderloom.workspace import new_folder, shuffle_tasks
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_SIZE = 1 << 20
 _ROWS_PER_BATCH = 10_000
 _contexts_with_library = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send the library to the executors, once per application, so they need not have it installed."""
+def prepare_session(spark: SparkSession) -> None:
+    """Send the library to the executors, once per application, so they need not have it installed.
+
+    Unless the session sets a size of its own, Arrow batches are also held to 8 MiB: by Spark's
+    default a batch of documents and its results take hundreds of megabytes in each worker.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
     package = Path(orderloom.__file__).parent
     if spark.sparkContext in _contexts_with_library or not package.is_dir():
         return
@@ -51,7 +58,7 @@ def batch_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: pa.DataType
 ) -> Callable[[Column], Column]:
     """A column function that calls ``function`` on the :func:`slices` of its argument."""
-    ship_library(spark)
+    prepare_session(spark)
 
     def apply(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for part in slices(values)])
@@ -65,7 +72,7 @@ def map_batches(
     schema: pa.Schema,
 ) -> DataFrame:
     """Turn each task's stream of batches into a stream of batches of ``schema``."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(lambda batches: function(batches), from_arrow_schema(schema))
 
 
