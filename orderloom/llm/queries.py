@@ -3,8 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import language_id, pii
-from orderloom.llm.columns import is_held_out
+from orderloom.llm import (
+    byte_bpe,
+    embedding_dedup,
+    language_id,
+    minhash_dedup,
+    packing,
+    pii,
+    quality_classifier,
+)
+from orderloom.llm.columns import WHITE_SPACE, is_held_out
+from orderloom.workspace import materialize
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +49,52 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
         listed(F.col("pii_spans")).alias("spans"),
     )
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and group among those of its label, at a cosine of 0.98 or more."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    marked = embedding_dedup.mark_similar_vectors(vectors, min_cosine=0.98)
+    return marked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the text they decode to."""
+    tokenizer = byte_bpe.Tokenizer(byte_bpe.read_ranks())
+    return byte_bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer).select(
+        "doc_id",
+        F.expr("length(packed_ids) DIV 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learned from the good ones among the four fifths not held out."""
+    featured = quality_classifier.with_text_features(read_table(spark, data_dir, "documents"))
+    held_out = is_held_out(F.col("doc_id")).alias("held_out")
+    featured = materialize(featured.select("doc_id", held_out, "features"))
+    unlabelled = featured.where(~F.col("held_out"))
+    trusted = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    positives = unlabelled.join(trusted, "doc_id", "left_semi")
+    model = quality_classifier.fit_quality_model(positives, unlabelled)
+    return quality_classifier.score_quality(featured, model).drop("features")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document lies in sequences of 1,024 words that repeat no source and no text."""
+    documents = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        "source",
+        F.regexp_count("text", F.lit(f"[^{WHITE_SPACE}]+")).alias("n_words"),
+        F.xxhash64("text").alias("cluster"),
+    )
+    return packing.pack_sequences(documents, capacity=1024, length="n_words")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies: five-word shingles, and a similarity of 85% or more."""
+    documents = read_table(spark, data_dir, "documents")
+    join = minhash_dedup.MinHashJoin(min_percent=85)
+    marked = minhash_dedup.mark_near_duplicates(documents, join=join)
+    return marked.select("doc_id", "n_shingles", "component_id", "kept")
