@@ -35,6 +35,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host under which Spark finds it, escaped for other libraries."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, _PATH_CLASS)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
