@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from orderloom.llm.columns import named
+from orderloom.functions.evaluation import once
+from orderloom.llm.columns import WHITE_SPACE, named
 from orderloom.llm.groups import numbered_nodes, with_group_values
 from orderloom.llm.tasks import prepare_session
 from orderloom.workspace import shuffle_tasks
@@ -66,7 +67,7 @@ def pack_sequences(
     if capacity < 1 or max_per_source < 1:
         raise ValueError("A sequence holds at least one token and one document of a source.")
     given = (F.lit(None).cast("string") if n is None else named(n) for n in (doc_id, source, cluster))
-    described = documents.select(*given, named(length).cast("long")).toDF(*_DESCRIPTION, "size")
+    described = documents.select(*given, once(named(length).cast("long"))).toDF(*_DESCRIPTION, "size")
     items = numbered_nodes(described.where("size > 0").withColumn("row_hash", F.xxhash64("*")))
     n_shards = max(ceil(items.count() / shard_rows), 1)
 
@@ -83,6 +84,16 @@ def pack_sequences(
     )
 
 
+def pack_by_words(documents: DataFrame, capacity: int = 1024) -> DataFrame:
+    """Pack ``doc_id``, ``source`` and ``text`` by their words, with equal texts as a cluster.
+
+    This needs no tokenizer. A null or empty text has no piece.
+    """
+    n_words = F.regexp_count("text", F.lit(f"[^{WHITE_SPACE}]+")).alias("n_words")
+    measured = documents.select("doc_id", "source", n_words, F.xxhash64("text").alias("cluster"))
+    return pack_sequences(measured, capacity, length="n_words")
+
+
 def best_fit(
     lengths: Sequence[int], sources: Sequence[Hashable], clusters: Sequence[Hashable], capacity: int
 ) -> list[tuple[int, int]]:

@@ -11,9 +11,11 @@ from orderloom.llm import (
     packing,
     pii,
     quality_classifier,
+    quality_rules,
+    warc,
 )
-from orderloom.llm.columns import WHITE_SPACE, is_held_out
-from orderloom.workspace import materialize
+from orderloom.llm.columns import is_held_out
+from orderloom.workspace import materialize, new_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +33,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measures, its distances to the corpus's languages, and whether it stays."""
+    documents = read_table(spark, data_dir, "documents")
+    judged = quality_rules.judge_quality(documents, quality_rules.fit_references(documents))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    distances = ("reference_lang", "class_distance", "word_distance")
+    return judged.select("doc_id", *counts, "base_failed", "kept", *distances)
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's personal data as ``kind:start:end``, with counts and a digest for audits."""
     found = pii.find_personal_data(read_table(spark, data_dir, "documents"))
@@ -83,13 +94,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document lies in sequences of 1,024 words that repeat no source and no text."""
-    documents = read_table(spark, data_dir, "documents").select(
-        "doc_id",
-        "source",
-        F.regexp_count("text", F.lit(f"[^{WHITE_SPACE}]+")).alias("n_words"),
-        F.xxhash64("text").alias("cluster"),
-    )
-    return packing.pack_sequences(documents, capacity=1024, length="n_words")
+    return packing.pack_by_words(read_table(spark, data_dir, "documents"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +103,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     join = minhash_dedup.MinHashJoin(min_percent=85)
     marked = minhash_dedup.mark_near_duplicates(documents, join=join)
     return marked.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages to a new web archive, and list the records as they are read back from it."""
+    archive = warc.WebArchive(spark, new_folder(spark, "web-archive"))
+    archive.write(read_table(spark, data_dir, "pages"), min_revisit_bytes=0)
+    return archive.read().select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
