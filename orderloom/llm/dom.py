@@ -1,8 +1,12 @@
-"""The block structure of a web page, from HTML that need not be well formed."""
+"""The block structure of a web page, from HTML that need not be well formed.
+
+Tags are found by a pattern that reads each character once. Depending on its version, Python's own
+HTML parser raises an error on some broken markup and takes quadratic time on other.
+"""
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 ROOT, TEXT = "#document", "#text"
@@ -37,6 +41,17 @@ _ENDED_BY = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(?P<slash>/?)(?P<tag>[A-Za-z][^\s/>]*+)"""
+    r"""(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+)>?""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+# Inside these elements nothing is markup but their own end tag.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "title", "textarea", "noscript", "iframe")
+}
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read an integer of thousands of digits, and no character has such a number.
@@ -67,36 +82,47 @@ def parse_blocks(html: str) -> list[Node]:
 
     Character references are decoded and white space is collapsed. A line break ends a run of text.
     """
-    builder = _TreeBuilder()
-    builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\ufeff")))
-    builder.close()
+    html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\ufeff"))
+    builder, position = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, position):
+        builder.add_text(html[position : markup.start()])
+        position, tag = markup.end(), (markup["tag"] or "").lower()
+        if markup["slash"]:
+            builder.end_tag(tag)
+        elif tag in _NEVER_TEXT and markup["attributes"].endswith("/"):
+            continue
+        elif tag in _RAW_TEXT_ENDS:
+            position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+        elif tag:
+            builder.start_tag(tag, markup["attributes"])
+    builder.add_text(html[position:])
+    builder.end_text()
     return builder.nodes
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self.nodes = [Node(ROOT, parent=0, depth=0)]
         self._open = [_OpenElement(ROOT, block=0)]
         self._n_open = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
 
-    def handle_starttag(self, tag, attrs):
+    def start_tag(self, tag: str, written: str) -> None:
         if tag in _BREAKS or tag in _BLOCKS:
             self._end_text_unless_hidden()
         if tag in _BREAKS or tag in _IGNORED:
             return
-        attributes = dict(attrs)
+        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
         is_hidden = tag in _NEVER_TEXT or bool(attributes) and _is_invisible(attributes)
         if tag in _BLOCKS:
             self._open_block(tag, attributes, is_hidden)
         elif is_hidden or tag in _TRACKED:
             if tag == "a" and self._open[-1].tag == "a":
-                self.handle_endtag("a")
+                self.end_tag("a")
             self._push(tag, self._open[-1].block, is_hidden)
 
-    def handle_endtag(self, tag):
+    def end_tag(self, tag: str) -> None:
         while self._n_open[tag]:
             if self._open[-1].tag in _BLOCKS:
                 self._end_text_unless_hidden()
@@ -105,22 +131,28 @@ class _TreeBuilder(HTMLParser):
             if closed == tag:
                 return
 
-    def handle_data(self, data):
-        if not self._open[-1].is_hidden:
-            self._pieces.append(data)
+    def add_text(self, written: str) -> None:
+        if written and not self._open[-1].is_hidden:
+            self._pieces.append(text := unescape(written))
             if self._open[-1].is_link:
-                self._link_chars += len(data.strip())
+                self._link_chars += len(text.strip())
 
-    def close(self):
-        super().close()
-        self._end_text()
+    def end_text(self) -> None:
+        if text := " ".join("".join(self._pieces).split()):
+            block = self._open[-1].block
+            parent = self.nodes[block]
+            link_chars = min(self._link_chars, len(text))
+            self.nodes.append(
+                Node(TEXT, block, parent.depth + 1, parent.is_labelled_main, "", text, link_chars)
+            )
+        self._pieces, self._link_chars = [], 0
 
     def _open_block(self, tag: str, attributes: dict, is_hidden: bool) -> None:
         while True:
             parent = self.nodes[self._open[-1].block]
             if parent.tag not in _ENDED_BY_ANY_BLOCK and parent.tag not in _ENDED_BY.get(tag, ()):
                 break
-            self.handle_endtag(parent.tag)
+            self.end_tag(parent.tag)
         label = attributes.get(LABEL_ATTRIBUTE)
         is_main = parent.is_labelled_main if label is None else label == "1"
         names = " ".join(filter(None, map(attributes.get, _NAMING_ATTRIBUTES)))
@@ -135,22 +167,12 @@ class _TreeBuilder(HTMLParser):
 
     def _end_text_unless_hidden(self) -> None:
         if self._pieces and not self._open[-1].is_hidden:
-            self._end_text()
-
-    def _end_text(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            block = self._open[-1].block
-            parent = self.nodes[block]
-            link_chars = min(self._link_chars, len(text))
-            self.nodes.append(
-                Node(TEXT, block, parent.depth + 1, parent.is_labelled_main, "", text, link_chars)
-            )
-        self._pieces, self._link_chars = [], 0
+            self.end_text()
 
 
 def _is_invisible(attributes: dict) -> bool:
     return (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
-        or _INVISIBLE_STYLE.search(attributes.get("style") or "") is not None
+        or _INVISIBLE_STYLE.search(attributes.get("style", "")) is not None
     )
