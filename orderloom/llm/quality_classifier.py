@@ -42,6 +42,9 @@ _CONFIDENCE = 0.9
 _WEIGHT_DECAY = 1e-3
 _LEAST_SPREAD = 0.01
 
+# From a matrix of features to a score per row.
+_Scores = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -93,16 +96,9 @@ def fit_quality_model(
 
     low, centre, high = np.quantile(good, [0.05, 0.5, 0.95], axis=0)
     model = QualityModel(centre, np.maximum(high - low, _LEAST_SPREAD), no_weights)
-    good, mixed = model.inputs(good), model.inputs(mixed)
-
-    def telling_apart(weights: np.ndarray) -> np.ndarray:
-        gradient = _logistic_risk(good, weights, 1)[1] + _logistic_risk(mixed, weights, -1)[1]
-        return gradient + _decay(weights)
-
-    first_model = replace(model, weights=minimise(telling_apart, no_weights))
-    prior = best_bin_prior(*(_score_histogram(rows, first_model) for rows in (positives, unlabelled)))
-    weights = minimise(_non_negative_risk_gradient(good, mixed, prior), no_weights)
-    return replace(model, weights=weights, class_prior=prior)
+    prior = best_bin_prior(*_histograms(_telling_apart(model, good, mixed), positives, unlabelled))
+    gradient = _non_negative_risk_gradient(model.inputs(good), model.inputs(mixed), prior)
+    return replace(model, weights=minimise(gradient, no_weights), class_prior=prior)
 
 
 def score_quality(featured: DataFrame, model: QualityModel, min_score: float = 0.3) -> DataFrame:
@@ -110,7 +106,7 @@ def score_quality(featured: DataFrame, model: QualityModel, min_score: float = 0
 
     Every text gets a score, an empty one too.
     """
-    score_of = _score_function(featured, model)
+    score_of = _score_function(featured, model.scores)
     scored = with_results(featured, F.struct(score_of("features").alias("score")))
     predicted = (F.col("score") >= min_score).cast("int")
     return with_results(scored, F.struct(predicted.alias("predicted")))
@@ -130,6 +126,30 @@ def best_bin_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -
     return float(np.clip(unlabelled_tail[best] / positive_tail[best], 0.01, 1))
 
 
+def _telling_apart(blank: QualityModel, good: np.ndarray, mixed: np.ndarray) -> _Scores:
+    """Scores for being one of ``good`` and not of ``mixed``, by a model that has not seen the text.
+
+    The texts fall into two halves, and each half is scored by the model fitted on the other.
+    """
+
+    def half_of(features: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(features.view(np.uint64)).sum(axis=1) % 2
+
+    def fitted_without(half: int) -> QualityModel:
+        high, low = (blank.inputs(rows[half_of(rows) != half]) for rows in (good, mixed))
+
+        def gradient(weights: np.ndarray) -> np.ndarray:
+            slope = _logistic_risk(high, weights, 1)[1] + _logistic_risk(low, weights, -1)[1]
+            return slope + _decay(weights)
+
+        if not len(high) or not len(low):
+            return blank
+        return replace(blank, weights=minimise(gradient, blank.weights))
+
+    models = [fitted_without(half) for half in (0, 1)]
+    return lambda rows: np.where(half_of(rows) == 0, *(model.scores(rows) for model in models))
+
+
 def _non_negative_risk_gradient(
     good: np.ndarray, mixed: np.ndarray, prior: float
 ) -> Callable[[np.ndarray], np.ndarray]:
@@ -163,17 +183,18 @@ def _sample(rows: DataFrame, n: int) -> np.ndarray:
     return _matrix(picked.toArrow()["features"].combine_chunks())
 
 
-def _score_histogram(rows: DataFrame, model: QualityModel) -> np.ndarray:
-    score_bin = F.floor(_score_function(rows, model)("features") * _SCORE_BINS)
-    counts = np.zeros(_SCORE_BINS + 1)
-    for place, count in rows.select(score_bin.alias("bin")).groupBy("bin").count().collect():
-        counts[place] = count
+def _histograms(scores: _Scores, *tables: DataFrame) -> np.ndarray:
+    counts = np.zeros((len(tables), _SCORE_BINS + 1))
+    for own_counts, rows in zip(counts, tables):
+        score_bin = F.floor(_score_function(rows, scores)("features") * _SCORE_BINS)
+        for place, count in rows.select(score_bin.alias("bin")).groupBy("bin").count().collect():
+            own_counts[place] = count
     return counts
 
 
-def _score_function(rows: DataFrame, model: QualityModel) -> Callable[[str], Column]:
+def _score_function(rows: DataFrame, scores: _Scores) -> Callable[[str], Column]:
     def score(features: pa.Array) -> pa.Array:
-        return pa.array(model.scores(_matrix(features)))
+        return pa.array(scores(_matrix(features)))
 
     return batch_function(rows.sparkSession, score, pa.float64())
 
