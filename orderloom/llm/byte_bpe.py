@@ -225,7 +225,7 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer, text: str = "text")
 
 
 def decode_ids(encoded: DataFrame, tokenizer: Tokenizer, token_ids: str = "token_ids") -> DataFrame:
-    """Add ``decoded``, the text of the ids. A null list is empty; a null or unknown id is U+FFFD."""
+    """Add ``decoded``, their text. A null list is empty; a null or unknown id is U+FFFD."""
 
     def decode(own: Tokenizer, lists: pa.Array) -> list:
         ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())

@@ -6,7 +6,10 @@ import numpy as np
 
 
 def minimise(
-    gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, steps: int = 400, rate: float = 0.2
+    gradient: Callable[[np.ndarray], np.ndarray],
+    start: np.ndarray,
+    steps: int = 400,
+    rate: float = 0.2,
 ) -> np.ndarray:
     """The weights after ``steps`` of Adam (Kingma and Ba 2015), with a rate that falls to zero."""
     weights, mean, square = start.astype(float), 0.0, 0.0

@@ -31,7 +31,7 @@ _NEVER_TEXT = frozenset(
     "button select textarea datalist".split()
 )
 _TRACKED = _BLOCKS | _NEVER_TEXT | {"a", "label", "span"}
-_IGNORED = frozenset("html head body meta link base img input area col embed source track wbr".split())
+_IGNORED = frozenset("html head meta link base img input area col embed source track wbr".split())
 _ENDED_BY_ANY_BLOCK = frozenset(("p", *HEADING_TAGS))
 _ENDED_BY = {
     "li": ("li",),
@@ -113,9 +113,13 @@ class _TreeBuilder:
             self._end_text_unless_hidden()
         if tag in _BREAKS or tag in _IGNORED:
             return
-        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
+        attributes = {
+            name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)
+        }
         is_hidden = tag in _NEVER_TEXT or bool(attributes) and _is_invisible(attributes)
-        if tag in _BLOCKS:
+        if tag == "body":
+            self.nodes[0] = Node(ROOT, 0, 0, attributes.get(LABEL_ATTRIBUTE) == "1")
+        elif tag in _BLOCKS:
             self._open_block(tag, attributes, is_hidden)
         elif is_hidden or tag in _TRACKED:
             if tag == "a" and self._open[-1].tag == "a":

@@ -49,7 +49,7 @@ class CapFilters:
 
 
 class ProductCode:
-    """The filters for one dimension: after a random rotation, a code word per block of coordinates."""
+    """The filters for one dimension: after a random rotation, one code word per block."""
 
     def __init__(self, filters: CapFilters, dimension: int):
         random = np.random.default_rng([filters.seed, dimension])
@@ -98,7 +98,7 @@ def mark_similar_vectors(
     min_cosine: float = 0.98,
     filters: CapFilters = CapFilters(),
 ) -> DataFrame:
-    """Link vectors of equal ``within`` and length whose cosine, as a double, is ``min_cosine`` or more.
+    """Link the vectors of equal ``within`` and length that reach ``min_cosine``, as a double.
 
     Adds ``n_links``, the other rows linked directly; ``component_id``, the smallest id that links
     lead to; and ``kept``, whether that is the row's own. No link is false. The default filters

@@ -29,17 +29,17 @@ _CONTENT_NAMES = frozenset("article body content entry main post prose story tex
 _BOILERPLATE_NAMES = re.compile(
     r"ads?|adsbygoogle|advert\w*|alert|aside|banner|breadcrumbs?|byline|comments?|commentlist"
     r"|complementary|consent|contentinfo|cookies?|copyright|cta|dialog|disclaimer|discussion|disqus"
-    r"|foot|footer|gdpr|header|legal|login|masthead|menu|meta|modal|nav|navbar|navigation|newsletter"
-    r"|notice|overlay|pager|pagination|popular|popup|promo\w*|rail|recommend\w*|related|replies|reply"
-    r"|respond|responses|search|share|sharing|side|sidebar|signup|social|sponsor\w*|subscribe|tags"
-    r"|teaser|toolbar|topbar|trending|widgets?"
+    r"|foot|footer|gdpr|header|legal|login|masthead|menu|meta|modal|nav|navbar|navigation"
+    r"|newsletter|notice|overlay|pager|pagination|popular|popup|promo\w*|rail|recommend\w*"
+    r"|related|replies|reply|respond|responses|search|share|sharing|side|sidebar|signup|social"
+    r"|sponsor\w*|subscribe|tags|teaser|toolbar|topbar|trending|widgets?"
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NAMED_CONTENT, _NAMED_BOILERPLATE = 1, 2
 _BOILERPLATE_TAGS = ("header", "footer", "nav", "aside", "menu", "form", "dialog", "address")
 
 _TAGS = {tag: n for n, tag in enumerate((dom.ROOT, dom.TEXT, *dom.PROSE_TAGS, *dom.GROUPING_TAGS))}
-_LENGTH_STEPS = (12, 30, 70, 160, 400, 1200)
+_LENGTH_STEPS = (12, 30, 70, 160, 400)
 _LINK_SHARE_STEPS = (0.01, 0.25, 0.5, 0.8)
 _PAGE_SHARE_STEPS = (0.001, 0.1, 0.3, 0.6, 0.9)
 # How much prose a headline is worth when a page's densest container is picked.
@@ -88,7 +88,9 @@ def fit_content_model(
     usable = pages.where(F.octet_length("html").between(1, max_page_bytes)).distinct()
     sample = usable.orderBy(F.xxhash64("html")).take(max_pages)
     n_states = len(_STATES)
-    blank = TreeCrf(np.zeros((_N_FEATURES, n_states)), np.zeros((_TRAITS["kind"], n_states, n_states)))
+    blank = TreeCrf(
+        np.zeros((_N_FEATURES, n_states)), np.zeros((_TRAITS["kind"], n_states, n_states))
+    )
     if not sample:
         return blank
     nodes, evidence = _observe([row.html for row in sample])
@@ -166,9 +168,10 @@ def _traits(nodes: list[dom.Node], forest: Forest) -> dict[str, np.ndarray]:
     length = forest.sum_below(chars)
     plain_chars = chars - link_chars
 
-    # A form or a "has-sidebar" around the whole page, or an article's own header, sets nothing apart.
+    # A form or a "has-sidebar" around the whole page, or an article's header, sets nothing apart.
     is_essential = (forest.sum_below(is_tag("h1", "main")) > 0) & (
-        (page_share(plain_chars) > 0.5) & ~is_tag("header") | (forest.sum_above(is_tag("article")) > 0)
+        (page_share(plain_chars) > 0.5) & ~is_tag("header")
+        | (forest.sum_above(is_tag("article")) > 0)
     )
     is_set_apart = (is_tag(*_BOILERPLATE_TAGS) | (naming >= _NAMED_BOILERPLATE)) & ~is_essential
     is_in_flow = forest.sum_above(is_set_apart) == 0
@@ -191,7 +194,9 @@ def _traits(nodes: list[dom.Node], forest: Forest) -> dict[str, np.ndarray]:
         "place": _places(forest, root, kind == 2, prose + _HEADLINE_CHARS * is_headline),
         "holds_headline": n_headlines > 0,
         "precedes_headline": (
-            (headlines_so_far == headlines_so_far[root]) & (n_headlines == 0) & (n_headlines[root] > 0)
+            (headlines_so_far == headlines_so_far[root])
+            & (n_headlines == 0)
+            & (n_headlines[root] > 0)
         ),
         "markup": np.select(markup, [3, 2, 1], 0),
     }
@@ -200,18 +205,19 @@ def _traits(nodes: list[dom.Node], forest: Forest) -> dict[str, np.ndarray]:
 def _places(
     forest: Forest, root: np.ndarray, is_container: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    """Where each node lies relative to the container that directly holds most of its page's prose."""
+    """Where each node lies relative to the container that directly holds the most prose."""
     held = weights.copy()
     for level in reversed(forest.levels):
         passing_on = level[~is_container[level]]
         np.add.at(held, forest.parents[passing_on], held[passing_on])
     densest = np.lexsort((-held * is_container, root))[root]
-    is_densest = np.arange(len(root)) == densest
+    is_densest, is_root = (np.arange(len(root)) == node for node in (densest, root))
+    is_beside = (forest.parents == forest.parents[densest]) & ~is_root
     places = [
         is_densest,
         forest.sum_above(is_densest) > 0,
         forest.sum_below(is_densest) > 0,
-        forest.sum_above((forest.parents == forest.parents[densest]) & (np.arange(len(root)) != root)) > 0,
+        forest.sum_above(is_beside) > 0,
     ]
     return np.select(places, [4, 3, 2, 1], 0)
 

@@ -88,7 +88,9 @@ class MinHashJoin:
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         """The least shingle under each permutation; empty for an empty set."""
         minima = [
-            (self._multipliers[1][:, None] * shingles[first : first + _SHINGLES_AT_ONCE]).min(axis=1)
+            (
+                self._multipliers[1][:, None] * shingles[first : first + _SHINGLES_AT_ONCE]
+            ).min(axis=1)
             for first in range(0, len(shingles), _SHINGLES_AT_ONCE)
         ]
         return (np.minimum.reduce(minima) if minima else shingles).view(np.int64)
@@ -109,7 +111,10 @@ class MinHashJoin:
 
 
 def mark_near_duplicates(
-    documents: DataFrame, doc_id: str = "doc_id", text: str = "text", join: MinHashJoin = MinHashJoin()
+    documents: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    join: MinHashJoin = MinHashJoin(),
 ) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``kept`` to every document.
 
@@ -134,7 +139,10 @@ def mark_near_duplicates(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, doc_id: str = "doc_id", text: str = "text", join: MinHashJoin = MinHashJoin()
+    documents: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    join: MinHashJoin = MinHashJoin(),
 ) -> DataFrame:
     """The documents that :func:`mark_near_duplicates` keeps, with their columns unchanged.
 
@@ -177,7 +185,9 @@ def _grouped_texts(documents: DataFrame, doc_id: str, text: str, join: MinHashJo
         present = visits.distinct().join(contents, "node")
         return map_groups(present, ["low", "high"], lambda tile: _confirm(join, tile), _LINKS)
 
-    at_home = suspects.selectExpr("home AS low", "home AS high", "explode(array(node, head)) AS node")
+    at_home = suspects.selectExpr(
+        "home AS low", "home AS high", "explode(array(node, head)) AS node"
+    )
     first_links = materialize(confirmed(at_home))
     other_links = confirmed(_visits_of_remaining_matches(suspects, first_links, nodes, join))
     return with_components(nodes.drop("signature"), first_links.union(other_links))
@@ -186,7 +196,8 @@ def _grouped_texts(documents: DataFrame, doc_id: str, text: str, join: MinHashJo
 def _prefixes(nodes: DataFrame, join: MinHashJoin) -> DataFrame:
     """The nodes that share enough lists to match at all, with the shared lists of their prefix.
 
-    ``centrality``, the total length of a node's lists, is highest for the original among its copies.
+    ``centrality``, the total length of a node's lists, is highest for the original among its
+    copies.
     """
     postings = nodes.select("node", F.posexplode("signature").alias("coordinate", "value"))
     postings = postings.select("node", F.xxhash64("coordinate", "value").alias("list"))
@@ -207,7 +218,7 @@ def _prefixes(nodes: DataFrame, join: MinHashJoin) -> DataFrame:
 
 
 def _with_home_blocks(suspects: DataFrame, join: MinHashJoin) -> DataFrame:
-    """Add the ``head``, the most central node of a prefix's lists, and a ``home`` block under it."""
+    """Add ``head``, the most central node of a prefix's lists, and a ``home`` block under it."""
     postings = suspects.select("node", "centrality", F.explode("prefix").alias("list"))
     most_central = {"best": F.max(F.struct("centrality", "node"))}
     heads = (
@@ -250,7 +261,9 @@ def _sketch(join: MinHashJoin, texts: pa.Array) -> pa.Array:
 
 def _merge(join: MinHashJoin, tile: pa.RecordBatch) -> list[np.ndarray]:
     """Send each node that has a new match to the pair of home blocks in which that match lies."""
-    nodes, homes, roots, blocks = (tile[name].to_numpy() for name in ("node", "home", "root", "block"))
+    nodes, homes, roots, blocks = (
+        tile[name].to_numpy() for name in ("node", "home", "root", "block")
+    )
     wanted = (homes[:, None] != homes) & (roots[:, None] != roots)
     if tile["low"][0] != tile["high"][0]:
         wanted &= blocks[:, None] != blocks

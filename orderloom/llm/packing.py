@@ -53,8 +53,8 @@ def pack_sequences(
 ) -> DataFrame:
     """Where each piece of each document lies.
 
-    A row has a ``sequence_id`` and the ``position`` there, the piece's ``start`` in its document and
-    its ``length``, then ``doc_id``, ``source`` and ``cluster``. Other columns are left behind.
+    A row has a ``sequence_id`` and the ``position`` there, the piece's ``start`` in its document
+    and its ``length``, then ``doc_id``, ``source`` and ``cluster``. Other columns are left behind.
 
     There are at least as many sequences as the largest source has documents. Where that wastes too
     much room, ``max_per_source`` splits every source into so many parts that do not conflict.
@@ -66,8 +66,12 @@ def pack_sequences(
     """
     if capacity < 1 or max_per_source < 1:
         raise ValueError("A sequence holds at least one token and one document of a source.")
-    given = (F.lit(None).cast("string") if n is None else named(n) for n in (doc_id, source, cluster))
-    described = documents.select(*given, once(named(length).cast("long"))).toDF(*_DESCRIPTION, "size")
+    given = (
+        F.lit(None).cast("string") if n is None else named(n) for n in (doc_id, source, cluster)
+    )
+    described = documents.select(*given, once(named(length).cast("long"))).toDF(
+        *_DESCRIPTION, "size"
+    )
     items = numbered_nodes(described.where("size > 0").withColumn("row_hash", F.xxhash64("*")))
     n_shards = max(ceil(items.count() / shard_rows), 1)
 
@@ -97,7 +101,7 @@ def pack_by_words(documents: DataFrame, capacity: int = 1024) -> DataFrame:
 def best_fit(
     lengths: Sequence[int], sources: Sequence[Hashable], clusters: Sequence[Hashable], capacity: int
 ) -> list[tuple[int, int]]:
-    """The bin and position of each item, placed in turn into the tightest bin without a conflict."""
+    """The bin and position of each item, put in turn into the tightest bin without a conflict."""
     open_bins: list[_Bin] = []
     places, n_bins = [], 0
     for length, source, cluster in zip(lengths, _bits(sources), _bits(clusters)):
@@ -117,7 +121,9 @@ def best_fit(
 
 def _bits(values: Sequence[Hashable]) -> list[int]:
     """Each value's bit in a bitmap. A null, or a value that occurs once, needs none."""
-    repeated = [value for value, count in Counter(values).items() if count > 1 and value is not None]
+    repeated = [
+        value for value, count in Counter(values).items() if count > 1 and value is not None
+    ]
     bit_of = {value: 1 << place for place, value in enumerate(repeated)}
     return [bit_of.get(value, 0) for value in values]
 

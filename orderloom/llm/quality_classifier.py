@@ -1,4 +1,4 @@
-"""A quality classifier that learns from trusted good texts and unlabelled ones, with no bad examples.
+"""A quality classifier that learns from trusted good texts and unlabelled ones alone.
 
 Unlabelled text is a mixture: a share of it, the class prior, is like the good texts. So the risk on
 bad texts can be estimated without bias as the risk on the mixture less that share of the risk on

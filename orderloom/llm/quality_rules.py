@@ -211,7 +211,9 @@ def _nearest_reference(
             reference["common_words"],
             lambda word: F.coalesce(F.try_element_at(own["words"], word), F.lit(0)) / F.size(words),
         )
-        by_word = jensen_shannon_distance(with_rest(word_shares), with_rest(reference["word_shares"]))
+        by_word = jensen_shannon_distance(
+            with_rest(word_shares), with_rest(reference["word_shares"])
+        )
         by_class = jensen_shannon_distance(own["classes"], reference["class_shares"])
         return F.struct(
             by_word.alias("word_distance"),
@@ -271,7 +273,9 @@ def _class_counts(text: Column) -> Column:
             return F.array(F.length(rest))
         return let(
             F.regexp_replace(rest, f"[{classes[0]}]+", ""),
-            lambda less: F.array_prepend(counts(less, classes[1:]), F.length(rest) - F.length(less)),
+            lambda less: F.array_prepend(
+                counts(less, classes[1:]), F.length(rest) - F.length(less)
+            ),
         )
 
     def with_spaces_apart(found: Column, n_spaces: Column) -> Column:

@@ -98,7 +98,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near copies: five-word shingles, and a similarity of 85% or more."""
+    """Every document's group of near copies: those with 85% of five-word shingles in common."""
     documents = read_table(spark, data_dir, "documents")
     join = minhash_dedup.MinHashJoin(min_percent=85)
     marked = minhash_dedup.mark_near_duplicates(documents, join=join)

@@ -44,7 +44,7 @@ class Evidence:
 
 @dataclass(frozen=True)
 class TreeCrf:
-    """Log potentials: by feature and state, and by kind of edge, parent's state and child's state."""
+    """Log potentials: by feature and state, and by kind of edge and the states at its ends."""
 
     node_weights: np.ndarray
     edge_weights: np.ndarray
@@ -72,7 +72,7 @@ class TreeCrf:
         return states, pairs
 
     def fitted(self, evidence: Evidence, labels: np.ndarray, decay: float, steps: int) -> "TreeCrf":
-        """The weights, starting from these, under which ``labels`` are likeliest, less a penalty."""
+        """The weights, from these on, under which ``labels`` are likeliest, less a penalty."""
         true_states = np.eye(self.node_weights.shape[1])[labels]
         true_pairs = true_states[evidence.forest.parents, :, None] * true_states[:, None, :]
         true_pairs[evidence.forest.roots] = 0

@@ -1,8 +1,8 @@
 """Web archives (WARC 1.1) as seekable Zstandard bundles, with an index of their records.
 
-An archive is a folder. ``bundles`` holds ``.warc.zst`` files, written by the executors. ``index`` is
-a Parquet table that maps each record's identifier to its bundle, its frame and its offset in that
-frame, so one record can be read without its neighbours.
+An archive is a folder. ``bundles`` holds ``.warc.zst`` files, written by the executors. ``index``
+is a Parquet table that maps each record's identifier to its bundle, its frame and its offset in
+that frame, so one record can be read without its neighbours.
 
 Each attempt of a task writes bundles of its own names, and Spark commits the index. So an archive
 is what its index lists, and the file of a task that was lost is never read.
@@ -80,7 +80,7 @@ class WebArchive:
         frame_bytes: int = 256 << 10,
         bundle_bytes: int = 1 << 30,
     ) -> None:
-        """Create the archive, with a record for each ``page_id``, ``url`` and ``html`` of ``pages``.
+        """Create the archive, with a record for each row of ``page_id``, ``url`` and ``html``.
 
         Of equal payloads of at least ``min_revisit_bytes``, the one with the smallest id, then the
         smallest url, is a response and the others revisit it. A null id comes after all others.
@@ -108,7 +108,7 @@ class WebArchive:
         map_batches(records, write, _INDEX).write.parquet(f"{self.folder}/index")
 
     def index(self) -> DataFrame:
-        """Each record's ``record_id`` and ``page_id``, with its ``bundle``, ``frame`` and ``offset``."""
+        """Each ``record_id`` and ``page_id``, with its ``bundle``, ``frame`` and ``offset``."""
         return self.spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{self.folder}/index")
 
     def read(self, entries: DataFrame | None = None) -> DataFrame:

@@ -16,13 +16,23 @@ from tests.llm.corpus import documents, in_order, prose, texts, with_clashes
 
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 ODD_TEXTS = [
-    *("", " ", "a  \n\n b\t", "I'LL don't 's", "<|endoftext|>", "😀👩‍👩‍👧 杂货 ٣ Ⅷ", "\x00\x1c\x85\xa0 ﻿"),
+    *(
+        "",
+        " ",
+        "a  \n\n b\t",
+        "I'LL don't 's",
+        "<|endoftext|>",
+        "😀👩‍👩‍👧 杂货 ٣ Ⅷ",
+        "\x00\x1c\x85\xa0 ﻿",
+    ),
     *("a" * 5000, "-" * 3000, " " * 3000, prose(1, 20_000, "ru")),
 ]
 
 
 def library(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +59,10 @@ def test_any_text_gets_the_ids_of_the_library(tokenizer, expected_ids, text):
 
 
 @settings(deadline=None, max_examples=200, derandomize=True)
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=20), st.text("ab", max_size=40))
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=20),
+    st.text("ab", max_size=40),
+)
 def test_any_vocabulary_is_followed_even_with_tokens_that_no_merge_reaches(tokens, text):
     ranks = {token: n for n, token in enumerate([*SINGLE_BYTES, *map(str.encode, tokens)])}
     assert Tokenizer(ranks).encode(text).tolist() == library(ranks).encode_ordinary(text)

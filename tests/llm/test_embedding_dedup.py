@@ -34,8 +34,12 @@ def test_the_links_are_those_of_all_pairs(spark, block_rows):
     for _ in range(12):
         chain.append(at_cosine(random, chain[-1], 0.985))
     crowd = at_cosine(random, np.tile(loners[1], (50, 1)), 0.99)
-    borderline = [at_cosine(random, loners[2:12], 0.98001), at_cosine(random, loners[12:22], 0.97999)]
-    vectors = np.vstack([loners, chain, crowd, crowd[:9], 3 * crowd[:3], *borderline]).astype("float32")
+    borderline = [
+        at_cosine(random, loners[2:12], 0.98001), at_cosine(random, loners[12:22], 0.97999)
+    ]
+    vectors = np.vstack(
+        [loners, chain, crowd, crowd[:9], 3 * crowd[:3], *borderline]
+    ).astype("float32")
     ids, labels = random.permutation(len(vectors)).tolist(), (random.random(len(vectors)) < 0.1) * 1
 
     units = unit(vectors.astype(float))
@@ -69,7 +73,9 @@ def test_unusable_vectors_link_with_nothing_and_repeated_rows_with_each_other(sp
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     alone = [(n, vector, 1) for n, vector in enumerate(unusable)]
     alone += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0], 2), (23, [1.0], 1)]
-    together = [(30, [1.0, 0.0], 1), (30, [1.0, 0.0], 1), (31, [3e38, 1.0], 1), (None, [1e-40, 0.0], 1)]
+    together = [
+        (30, [1.0, 0.0], 1), (30, [1.0, 0.0], 1), (31, [3e38, 1.0], 1), (None, [1e-40, 0.0], 1)
+    ]
     given = with_clashes(embeddings(spark, alone + together), "node", "vector", "n_links")
     assert rows_of(mark_similar_vectors(given), *RESULT) == bag(
         *((vec_id, 0, vec_id, True) for vec_id, *_ in alone),

@@ -53,7 +53,10 @@ def test_code_lengths_are_exact(spark, order):
     probes = [prose(50), prose(51, 20, "ru"), "", "Zebra, 12 QUIZ!\n杂货", "a"]
     fitted = fit_language_model(documents(spark, rows), max_order=order)
     expected = [
-        [plain_code_length([t for _, t, n in rows if n == name], probe, order) for name in fitted.trees]
+        [
+            plain_code_length([t for _, t, n in rows if n == name], probe, order)
+            for name in fitted.trees
+        ]
         for probe in probes
     ]
     assert fitted.code_lengths(pa.array(probes))[0] == pytest.approx(np.array(expected))
@@ -77,8 +80,12 @@ def test_the_whole_text_decides(spark, model):
 
 
 def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model):
-    *blank, foreign = in_order(identify_languages(texts(spark, [None, "", "12 €!", "杂货" * 9]), model))
-    assert {(r.lang_pred, r.score, r.bits_per_byte, r.kept) for r in blank} == {("und", 0, None, False)}
+    *blank, foreign = in_order(
+        identify_languages(texts(spark, [None, "", "12 €!", "杂货" * 9]), model)
+    )
+    assert {(r.lang_pred, r.score, r.bits_per_byte, r.kept) for r in blank} == {
+        ("und", 0, None, False)
+    }
     assert foreign.lang_pred in LANGUAGES and not foreign.kept
 
 

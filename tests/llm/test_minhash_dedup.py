@@ -53,7 +53,9 @@ def tangled_corpus() -> list[tuple]:
     return list(zip(dice.sample(range(-500, 500), len(contents)), contents))
 
 
-@pytest.mark.parametrize("join", [MinHashJoin(85), MinHashJoin(80, block_rows=4)], ids=["whole", "tiled"])
+@pytest.mark.parametrize(
+    "join", [MinHashJoin(85), MinHashJoin(80, block_rows=4)], ids=["whole", "tiled"]
+)
 def test_the_groups_are_those_of_all_pairs(spark, without_broadcasts, join):
     rows = tangled_corpus()
     marked = mark_near_duplicates(documents(spark, rows), join=join)
@@ -72,7 +74,9 @@ def test_collisions_follow_the_similarity_as_the_threshold_assumes():
     assert min(collisions) >= join.min_collisions
 
 
-ODD_IDS = [(5, "a"), (5, "a"), (5, "A"), (5, "b"), (4, "b"), (None, "b"), (None, "c"), (7, ""), (8, "")]
+ODD_IDS = [
+    (5, "a"), (5, "a"), (5, "A"), (5, "b"), (4, "b"), (None, "b"), (None, "c"), (7, ""), (8, "")
+]
 
 
 def test_repeated_and_null_ids_and_other_columns(spark):

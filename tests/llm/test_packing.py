@@ -85,13 +85,17 @@ def test_ties_do_not_depend_on_the_partitioning(spark, skewed):
 
 
 def test_a_much_repeated_row_is_packed_each_time_and_spread_over_the_shards(spark):
-    items = with_clashes(spark.createDataFrame([(None, 5, None, None)] * 600, ITEMS), "size", "node")
+    items = with_clashes(
+        spark.createDataFrame([(None, 5, None, None)] * 600, ITEMS), "size", "node"
+    )
     pieces = pack_sequences(items, 10, shard_rows=100).collect()
     assert len(pieces) == 600
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 200
 
 
-@pytest.mark.parametrize(("options", "n"), [({}, 12), ({"max_per_source": 3}, 4), ({"source": None}, 1)])
+@pytest.mark.parametrize(
+    ("options", "n"), [({}, 12), ({"max_per_source": 3}, 4), ({"source": None}, 1)]
+)
 def test_the_conflict_of_sources_can_be_eased(spark, options, n):
     items = spark.createDataFrame([(doc_id, 1, "only", doc_id) for doc_id in range(12)], ITEMS)
     assert len(sequences_of(pack_sequences(items, 100, **options).collect())) == n

@@ -36,7 +36,9 @@ def plain_spans(text: str | None) -> list[tuple]:
 
 
 def spans_in(spark, contents, **options) -> list[list]:
-    return [row.pii_spans for row in in_order(pii.find_personal_data(texts(spark, contents), **options))]
+    return [
+        row.pii_spans for row in in_order(pii.find_personal_data(texts(spark, contents), **options))
+    ]
 
 
 def redacted(spark, contents) -> list[str]:
@@ -46,7 +48,13 @@ def redacted(spark, contents) -> list[str]:
 def test_the_mandatory_kinds_equal_a_plain_search(spark):
     parts = [
         *("a@b.c", "ann.lee+x@mail.example.com", "10.0.0.255", "256.1.1.1", "0001.2.3.4"),
-        *("4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (202) 555-0143", "+49 30", "4222222222222"),
+        *(
+            "4111 1111 1111 1111",
+            "4111-1111-1111-1112",
+            "+1 (202) 555-0143",
+            "+49 30",
+            "4222222222222",
+        ),
         *"@._-+ 7é😀\n(",
     ]
     dice = random.Random(0)

@@ -22,7 +22,9 @@ def good(seed: int) -> str:
 
 def junk(seed: int) -> str:
     words = good(seed).split()
-    return ["!! ".join(words).upper(), " | ".join(words), " ".join(sorted(words[:3] * 40))][seed % 3]
+    return [
+        "!! ".join(words).upper(), " | ".join(words), " ".join(sorted(words[:3] * 40))
+    ][seed % 3]
 
 
 def featured(spark, contents):
@@ -36,7 +38,9 @@ def model(spark):
 
 
 def test_the_prior_is_the_ratio_of_the_clean_tails():
-    assert best_bin_prior(np.array([0, 4000, 6000]), np.array([7000, 1200, 1800])) == pytest.approx(0.3)
+    assert best_bin_prior(
+        np.array([0, 4000, 6000]), np.array([7000, 1200, 1800])
+    ) == pytest.approx(0.3)
 
 
 def test_the_prior_is_estimated_and_copies_count_once(model):
@@ -58,13 +62,17 @@ def test_odd_and_long_texts_get_a_score(spark, model):
 
 def test_repeated_rows_and_other_columns_stay(spark, model):
     given = with_clashes(documents(spark, [(None, good(7))] * 2), "features", "score", "bin")
-    assert rows_of(score_quality(with_text_features(given), model), "predicted", "bin") == {(1, "given"): 2}
+    assert rows_of(score_quality(with_text_features(given), model), "predicted", "bin") == {
+        (1, "given"): 2
+    }
 
 
 def test_without_examples_every_text_is_a_tie(spark):
     nothing, something = featured(spark, []), featured(spark, ["word"])
     blank = fit_quality_model(nothing, something)
-    assert rows_of(score_quality(something, blank, min_score=0.5), "score", "predicted") == {(0.5, 1): 1}
+    assert rows_of(score_quality(something, blank, min_score=0.5), "score", "predicted") == {
+        (0.5, 1): 1
+    }
     assert score_quality(nothing, blank).isEmpty()
 
 
@@ -75,7 +83,9 @@ def test_held_out_labels_are_predicted_and_never_read(spark, sample, tmp_path):
     for quality in (0, 1):
         assert np.mean([row.predicted == quality for row in rows if row.quality == quality]) > 0.9
 
-    queries.read_table(spark, sample.folder, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    queries.read_table(spark, sample.folder, "documents").write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     labels.where(~is_held_out(F.col("doc_id"))).write.parquet(f"{tmp_path}/labels.parquet")
     blind = in_order(queries.quality_scores(spark, str(tmp_path)))
     assert [row.score for row in blind] == pytest.approx([row.score for row in in_order(scores)])

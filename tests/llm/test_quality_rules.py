@@ -27,7 +27,9 @@ def plain_measures(text: str | None) -> tuple:
     lines = [line for line in text.split("\n") if line.strip(" \t\x0b\x0c\r")]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
+    repeated = {
+        n + step for n, window in enumerate(windows) if counts[window] > 1 for step in range(3)
+    }
     return (
         len(words),
         sum(map(len, words)),
@@ -46,7 +48,9 @@ def references(spark):
 
 def test_the_measures_of_odd_and_long_texts_are_exact(spark, references):
     rows = in_order(judge_quality(texts(spark, ODD_TEXTS), references))
-    assert [tuple(row[name] for name in BASE) for row in rows] == list(map(plain_measures, ODD_TEXTS))
+    assert [tuple(row[name] for name in BASE) for row in rows] == list(
+        map(plain_measures, ODD_TEXTS)
+    )
     assert not any(row.kept for row in rows if row.base_failed)
 
 
@@ -72,13 +76,17 @@ def test_junk_that_passes_the_base_rules_diverges(spark, references):
 
 def test_a_short_text_is_spared_the_word_test(spark, references):
     contents = [" ".join(f"z{word}" for word in prose(70, n).split()) for n in (55, 100)]
-    assert [row.kept for row in in_order(judge_quality(texts(spark, contents), references))] == [True, False]
+    assert [row.kept for row in in_order(judge_quality(texts(spark, contents), references))] == [
+        True, False
+    ]
 
 
 def test_a_wrong_missing_or_rare_language_does_no_harm(spark, references):
     rows = [(n, prose(80, 200, "ru"), name) for n, name in enumerate(["en", None, "rare"])]
     judged = in_order(judge_quality(documents(spark, rows), references))
-    assert [(r.kept, r.reference_lang) for r in judged] == [(True, "ru"), (True, "ru"), (True, None)]
+    assert [(r.kept, r.reference_lang) for r in judged] == [
+        (True, "ru"), (True, "ru"), (True, None)
+    ]
 
 
 def test_a_much_copied_text_does_not_become_the_norm(spark):
@@ -91,7 +99,9 @@ def test_a_much_copied_text_does_not_become_the_norm(spark):
 def test_repeated_rows_and_other_columns_stay(spark, references):
     given = with_clashes(documents(spark, [(None, prose(7))] * 2), "kept", "words")
     rows = judge_quality(given, references).collect()
-    assert [(row.kept, row.words, row["odd.name"]) for row in rows] == [(True, "given", "given")] * 2
+    assert [(row.kept, row.words, row["odd.name"]) for row in rows] == [
+        (True, "given", "given")
+    ] * 2
 
 
 def test_without_references_the_base_rules_decide(spark):
@@ -105,5 +115,7 @@ def test_the_sample_loses_its_junk_without_python_or_a_shuffle(spark, sample):
     verdicts = queries.quality_verdicts(spark, sample.folder)
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(verdicts))
     labelled = verdicts.join(queries.read_table(spark, sample.folder, "labels"), "doc_id")
-    shares = labelled.where("n_words >= 50").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
+    shares = labelled.where("n_words >= 50").groupBy("quality").agg(
+        F.avg(F.col("kept").cast("int"))
+    )
     assert dict(shares.collect()) == {0: pytest.approx(0, abs=0.1), 1: pytest.approx(1, abs=0.005)}
