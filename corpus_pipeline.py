@@ -36,11 +36,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders. Every row stays, and one without a find is unchanged."""
+    """Replace personal data by placeholders. Every row stays; one without any is unchanged."""
     changed = F.col("document").withField("text", F.col("text"))
     changed = changed.withField("n_chars", F.length("text").cast("long"))
     document = F.when(F.col("n_redacted") > 0, changed).otherwise(F.col("document"))
-    return pii.redact_personal_data(_boxed(docs)).select(document.alias("result")).select("result.*")
+    return pii.redact_personal_data(_boxed(docs)).select(
+        document.alias("result")
+    ).select("result.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,5 +74,5 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """What the operators read, beside the whole ``document``, whose columns no result can replace."""
+    """What the operators read, beside the whole ``document``, which no result can alter."""
     return docs.select("text", "lang", F.struct("*").alias("document"))
