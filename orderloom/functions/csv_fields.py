@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 INTEGER = r"^[+-]?\d+\z"
 PLAIN_DECIMAL = r"^[+-]?\d+(?:\.\d+)?\z"
 
-# One field and its comma, directly after the previous one. Possessive repeats keep the match
-# linear and off the stack for fields of any length.
-_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
+# Possessive repeats keep a match linear and off the stack for fields of any length.
+_FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
+# One field and its comma, directly after the previous one.
+_NEXT_FIELD = rf"\G({_FIELD}),"
 
 
 def split_record(record: Column) -> Column:
@@ -20,6 +21,11 @@ def split_record(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
 
 
+def has_sound_quoting(record: Column) -> Column:
+    """Whether every quote opens a field, closes it or is doubled inside it."""
+    return record.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\r?\z")
+
+
 def is_well_formed(record: Column, raw_fields: Column, field_count: int) -> Column:
     """Whether ``raw_fields`` are exactly ``field_count`` and make up the whole record."""
     whole = F.octet_length(F.array_join(raw_fields, ",")) == F.octet_length(record)

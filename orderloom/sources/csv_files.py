@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.csv_fields import has_sound_quoting
 from orderloom.operators.ordering import with_running_totals
 
 
@@ -13,8 +14,8 @@ def read_csv_records(spark: SparkSession, path: str, part_lines: int = 10_000) -
     record when the lines before it hold an even number of quotes. That is a running total, which
     lets many tasks share one large file although its fields may hold line breaks.
 
-    A quote that is never closed turns the rest of its file into one record. So a record of more
-    than ``part_lines`` lines may come as several rows, the first of which has broken quoting.
+    A soundly quoted record comes whole, however long it is. A stray quote can swallow the rest of
+    its file, so a record with broken quoting may come as several rows of ``part_lines`` lines.
     """
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_id"),
@@ -25,12 +26,18 @@ def read_csv_records(spark: SparkSession, path: str, part_lines: int = 10_000) -
     )
     lines = _counted(lines, quotes_so_far=F.col("quotes"), line_no=F.lit(1))
     starts_record = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
+    ends_inside = F.col("quotes_so_far") % 2 == 1
     lines = _counted(lines, record_no=starts_record.cast("int"))
 
-    parts = _joined(lines, F.floor(F.col("line_no") / part_lines))
-    part_count = F.count("*").over(Window.partitionBy("file_id", "record_no"))
-    runaway_part = F.when(F.col("parts") > 2, F.col("line_no"))
-    records = _joined(parts.withColumn("parts", part_count), runaway_part)
+    # Each line is judged as if a field that it continues or leaves open lay wholly on it.
+    opening, closing = (F.when(is_inside, '"') for is_inside in (~starts_record, ends_inside))
+    is_sound = has_sound_quoting(F.concat_ws("", opening, "text", closing))
+    parts = _joined(lines.withColumn("is_sound", is_sound), F.floor(F.col("line_no") / part_lines))
+    record = Window.partitionBy("file_id", "record_no")
+    is_broken = ~F.bool_and("is_sound").over(record) | (F.sum("quotes").over(record) % 2 == 1)
+    is_runaway = is_broken & (F.count("*").over(record) > 2)
+    parts = parts.withColumn("runaway_part", F.when(is_runaway, F.col("line_no")))
+    records = _joined(parts, F.col("runaway_part"))
     record_text = F.regexp_replace("text", r"\r\z", "")
     return records.select("file_id", "record_no", record_text.alias("record_text"))
 
@@ -55,5 +62,8 @@ def _joined(lines: DataFrame, part: Column) -> DataFrame:
     """Put together the lines that belong to one record and have the same ``part``."""
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
     return lines.groupBy("file_id", "record_no", part.alias("part")).agg(
-        F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("text")
+        F.min("line_no").alias("line_no"),
+        F.array_join(in_order, "\n").alias("text"),
+        F.sum("quotes").alias("quotes"),
+        F.bool_and("is_sound").alias("is_sound"),
     )

@@ -74,6 +74,19 @@ def test_an_unclosed_quote_refuses_its_file_without_gathering_it(spark, shop, tm
     assert rows_of(load(shop, records).products, "product_id") == bag((1,))
 
 
+def test_two_stray_quotes_do_not_gather_the_lines_between_them(spark, tmp_path):
+    stray = '2,12" shelf,b,2,c\n'
+    (tmp_path / "stray.csv").write_text(f"{CSV_HEADER}\n{stray}" + "3,a,b,2,c\n" * 100 + stray)
+    records = read_csv_records(spark, str(tmp_path), part_lines=10)
+    assert records.agg(F.max(F.length("record_text"))).first()[0] <= 110
+
+
+def test_a_description_of_very_many_lines_loads_back(spark, shop):
+    rows = [(1, "a", 'a "line",\r\n' * 50_000, Decimal(1), "Home")]
+    catalog.export_catalog(frame(spark, "products", rows), shop.path("product_csv"))
+    assert rows_of(load(shop, shop.product_csv(), strict=True).products) == bag(*rows)
+
+
 def test_a_load_replaces_the_table_but_not_what_an_earlier_run_works_with(spark, shop):
     first = load(shop, csv_records(spark, ["1,a,b,2,c"]))
     second = load(shop, csv_records(spark, ["2,a,b,2,c"] * 2, ["3,a,b,2,c", "broken"]))
