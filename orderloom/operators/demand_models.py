@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import clock
 from orderloom.operators.clock_hours import hourly_revenue, hours_between, sales_between
-from orderloom.operators.sales import sales, summed, totals_by_category
+from orderloom.operators.sales import hour_start, sales, summed, totals_by_category
 from orderloom.schemas import REPORT_CATEGORIES
 from orderloom.workspace import materialize
 
+# A median takes whole weights: this is the weight of a day just past.
+_RECENT_WEIGHT = 1_000_000
+# Growth compounded over the decades since a wrong clock's date would overflow.
+_MOST_GROWTH = 1e6
+
 
 def smoothed_revenue(
     items: DataFrame, products: DataFrame, level_weight: float = 0.3, trend_weight: float = 0.1
@@ -71,7 +76,7 @@ def week_forecast(
     items: DataFrame,
     products: DataFrame,
     week_start: datetime,
-    history_weeks: int = 8,
+    half_life_weeks: float = 8,
     categories: Sequence[str] = REPORT_CATEGORIES,
 ) -> DataFrame:
     """Forecast and actual revenue of each category for the 168 hours from ``week_start``.
@@ -79,28 +84,30 @@ def week_forecast(
     Past weeks are first scaled up by the shop's growth since. The forecast is then the shop's usual
     revenue on that weekday times the category's usual share of a day at that hour. "Usual" is the
     median, which shrugs off flash sales, outages and mistyped prices and minimises the absolute
-    error. Only sales before the week are learned from.
+    error. Every sale before the week is learned from, and none in it; a day's weight in the medians
+    halves every ``half_life_weeks`` but never reaches zero.
     """
-    first_hour, end = week_start - timedelta(weeks=history_weeks), week_start + timedelta(weeks=1)
     day = F.col("hour_start").cast("date")
     weeks_back = F.ceil(F.datediff(F.lit(week_start.date()), day) / 7)
     hours = materialize(
-        _every_hour(items, products, first_hour, end, categories).withColumns(
+        _every_hour(items, products, week_start, categories).withColumns(
             {"weeks_back": weeks_back, "weekday": F.weekday(day)}
         )
     )
     is_past = F.col("hour_start") < clock.time_literal(week_start)
-    growth = _weekly_growth(hours.where(is_past), weeks_apart=max(history_weeks // 2, 1))
-    scaled = F.when(is_past, F.col("revenue") * F.pow(growth, "weeks_back"))
+    growth = F.pow(_weekly_growth(hours.where(is_past), weeks_apart=4), "weeks_back")
+    scaled = F.when(is_past, F.col("revenue") * F.least(growth, F.lit(_MOST_GROWTH)))
+    weight = F.floor(_RECENT_WEIGHT * F.pow(0.5, F.col("weeks_back") / half_life_weeks)) + 1
 
     # Days on which nothing at all was sold, such as those before the shop opened, teach nothing.
     day_revenue = F.sum(scaled).over(Window.partitionBy("weeks_back", "weekday"))
     teaches = F.col("day_revenue") > 0
     same_weekday = Window.partitionBy("weekday")
     same_hour = Window.partitionBy("category", F.hour("hour_start"))
-    median_day = F.median(F.when(teaches, F.col("day_revenue")))
+    median_day = F.percentile(F.when(teaches, F.col("day_revenue")), 0.5, weight)
     usual_day = F.coalesce(median_day.over(same_weekday), median_day.over(same_hour))
-    usual_share = F.median(F.when(teaches, scaled / F.col("usual_day"))).over(same_hour)
+    share = F.when(teaches, scaled / F.col("usual_day"))
+    usual_share = F.percentile(share, 0.5, weight).over(same_hour)
     forecast = F.greatest(usual_share * F.col("usual_day"), F.lit(0.0))
     return (
         hours.withColumn("day_revenue", day_revenue)
@@ -112,12 +119,17 @@ def week_forecast(
 
 
 def _every_hour(
-    items: DataFrame, products: DataFrame, start: datetime, end: datetime, categories: Sequence[str]
+    items: DataFrame, products: DataFrame, week_start: datetime, categories: Sequence[str]
 ) -> DataFrame:
-    """Each category's revenue in each hour from ``start`` until ``end``, 0 without sales."""
+    """Each category's revenue, or 0, in each hour of the week and of all dates with sales."""
+    end = week_start + timedelta(weeks=1)
     reported = products.where(F.col("category").isin(*categories))
-    sold = hourly_revenue(sales_between(items, start, end), reported).drop("sale_count")
-    zeros = hours_between(items.sparkSession, start, end - clock.HOUR).select(
+    sold = hourly_revenue(sales_between(items, datetime.min, end), reported).drop("sale_count")
+    sold = materialize(sold)
+    dates = sold.select(F.col("hour_start").cast("date").alias("sale_date")).distinct()
+    their_hours = dates.withColumn("hour_of_day", F.explode(F.lit(list(range(24)))))
+    week = hours_between(items.sparkSession, week_start, end - clock.HOUR)
+    zeros = week.union(their_hours.select(hour_start())).select(
         F.explode(F.lit(list(categories))).alias("category"),
         "hour_start",
         F.lit(0.0).alias("revenue"),

@@ -56,6 +56,12 @@ def test_the_forecast_follows_growth_but_not_a_flash_sale(spark):
     assert [row.forecast_revenue for row in rows] == pytest.approx(actual, rel=1e-4)
 
 
+def test_the_forecast_learns_from_sales_however_old(spark):
+    items = frame(spark, "order_items", [(1, 1, 10.0, "1970-01-05-12-00-00")])
+    forecast = demand_models.week_forecast(items, catalog(spark, (1, "Home")), WEEK_START)
+    assert forecast.agg(F.sum("forecast_revenue")).first()[0] == pytest.approx(70)
+
+
 @pytest.mark.parametrize("shop", ["awkward", "empty"], indirect=True)
 def test_the_forecast_covers_every_hour_and_never_looks_ahead(shop):
     items, revenue = shop.order_items(), hourly_revenue(shop)
