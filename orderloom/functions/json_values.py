@@ -17,8 +17,8 @@ _USUAL_FORM = (
     r'"price_per_unit": (?:0|[1-9]\d{0,9}+)\.\d++, "timestamp": "[\d-]{19}"\}\z'
 )
 _USUAL_OUTLINE = '{"product_id":1,"quantity":1,"price_per_unit":1,"timestamp":""}'
-_BARE_NON_FINITE_PRICE = r'"price_per_unit"\s*:\s*(?:NaN|-?Infinity)'
-_BARE_NUMBER_AS_TIME = r'"timestamp"\s*:\s*(-?\d[\d.eE+-]*)'
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[{}\[\],:]|[^"{}\[\],:]++'
+_REWRITTEN_VALUE = r'^(?:[{\["]|-?[\d.]++(?:E-?\d++)?\z)'
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _NAME_STRING_OR_DIGITS = rf'("{_STRING_BODY}"\s*:)|("){_STRING_BODY}(")|([1-9])\d++'
 
@@ -76,19 +76,25 @@ def framed_object(framed: Column, value: Column) -> Column:
     return F.when(is_sealed, F.get(framed, 0))
 
 
-def as_written(order: Column, value: Column) -> Column:
-    """A parsed order without two liberties that Spark's parser takes with ``value``.
+def doubtful_fields(order: Column, value_column: str) -> Column:
+    """The ``price`` and ``time`` of a message as they are written, where ``order`` leaves a doubt.
 
-    It reads a quoted ``"NaN"`` and a number too large for a float as non-finite prices, although
-    those are an ill-typed and an out-of-range field. And it rewrites a timestamp that is a
-    fractional number, such as ``1721005200.5``, in its own notation.
+    Spark's parser reads a quoted ``"NaN"`` as a number, and rewrites a timestamp that is no string
+    in its own notation. Such messages are rare, and only they are searched again.
     """
-    price, time, text = order["price_per_unit"], order["timestamp"], value.cast("string")
-    is_meant = is_finite(price) | text.rlike(_BARE_NON_FINITE_PRICE)
-    number = F.regexp_extract(text, _BARE_NUMBER_AS_TIME, 1)
-    is_rewritten = time.contains(".") & (number.try_cast("double").cast("string") == time)
-    checked = order.withField("price_per_unit", F.when(is_meant, price))
-    return checked.withField("timestamp", F.when(is_rewritten, number).otherwise(time))
+    price, time = (_top_level_text(value_column, name) for name in ("price_per_unit", "timestamp"))
+    return F.struct(
+        F.when(~is_finite(order["price_per_unit"]), price).alias("price"),
+        F.when(order["timestamp"].rlike(_REWRITTEN_VALUE), time).alias("time"),
+    )
+
+
+def as_written(order: Column, written: Column, keep_overflow: bool) -> Column:
+    """A parsed order, corrected by its :func:`doubtful_fields`."""
+    is_no_price = written["price"].rlike('^"' if keep_overflow else r'^(?:"|-?\d)').eqNullSafe(True)
+    time = F.when(~written["time"].startswith('"'), written["time"]).otherwise(order["timestamp"])
+    checked = order.withField("price_per_unit", F.when(~is_no_price, order["price_per_unit"]))
+    return checked.withField("timestamp", time)
 
 
 def outline(value: Column) -> Column:
@@ -114,5 +120,25 @@ def json_type(field_text: Column) -> Column:
     )
 
 
+def _top_level_text(value_column: str, name: str) -> Column:
+    """The JSON text of the last member ``name`` of a valid object, by one walk over its tokens."""
+    spellings = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+    return F.expr(
+        rf"""transform(array(regexp_extract_all(string({value_column}), r'{_TOKEN}', 0)), tokens ->
+        aggregate(tokens, named_struct('seen', 0, 'depth', 0, 'key', '', 'colon', 0, 'end', 0),
+            (walk, token) -> named_struct(
+                'seen', walk.seen + 1,
+                'depth', walk.depth + int(token IN ('{{', '[')) - int(token IN ('}}', ']')),
+                'key', IF(startswith(token, '"'), token, walk.key),
+                'colon', IF(walk.depth = 1 AND token = ':' AND walk.key RLIKE r'^"{spellings}"',
+                    walk.seen + 1, walk.colon),
+                'end', IF(walk.depth = 1 AND token IN (',', '}}') AND walk.end < walk.colon,
+                    walk.seen, walk.end)),
+            walk -> btrim(
+                array_join(slice(tokens, walk.colon + 1, walk.end - walk.colon), ''), ' \t\r\n')
+        ))[0]"""
+    )
+
+
 def _seal(value: Column) -> Column:
     return F.xxhash64(value).cast("string")

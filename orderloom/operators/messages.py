@@ -10,30 +10,35 @@ from orderloom.functions.evaluation import fields_once, once
 from orderloom.operators.sales import is_sale, sales
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, keep_overflow: bool = False) -> DataFrame:
     """Add ``is_object`` and the four order item columns to every message.
 
     A field that is missing, quoted, ill-typed or out of range becomes null by itself. A value that
     is not one complete UTF-8 JSON object gives four nulls. The timestamp stays unchecked text.
+
+    With ``keep_overflow`` a price beyond the range of a float is infinity, which shows in a table
+    what was sent. Without it that price is null, so it cannot spoil a sum.
     """
     value, is_usual = F.col("value"), F.col("_is_usual")
     framed = json_values.parse_framed(value, f"STRUCT<{schemas.ORDER_ITEMS}>")
     parsed = json_values.framed_object(F.col("_framed"), value)
+    doubtful = json_values.doubtful_fields(parsed, "value")
     order = F.when(is_usual, json_values.usual_order(value)).otherwise(
-        json_values.as_written(parsed, value)
+        json_values.as_written(parsed, F.col("_written"), keep_overflow)
     )
     return (
         messages.withColumn("_is_usual", json_values.has_usual_form(value))
         .withColumn("_framed", F.when(~is_usual, framed))
         .withColumn("is_object", is_usual | parsed.isNotNull())
+        .withColumn("_written", F.when(parsed.isNotNull(), doubtful))
         .select("*", fields_once(order))
-        .drop("_is_usual", "_framed")
+        .drop("_is_usual", "_framed", "_written")
     )
 
 
-def decode_order_items(messages: DataFrame) -> DataFrame:
+def decode_order_items(messages: DataFrame, keep_overflow: bool = False) -> DataFrame:
     """One order item per message."""
-    return decode_messages(messages).select(*schemas.ORDER_ITEM_COLUMNS)
+    return decode_messages(messages, keep_overflow).select(*schemas.ORDER_ITEM_COLUMNS)
 
 
 def message_sales(messages: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import clock, json_values, order_time
-from orderloom.functions.evaluation import once
+from orderloom.functions.evaluation import fields_once
 from orderloom.operators.joins import lookup
 from orderloom.operators.messages import decode_messages, message_sales
 from orderloom.operators.ordering import cut_evenly, neighbours, with_running_totals
@@ -36,12 +36,13 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     )
     framed = json_values.parse_framed(F.col("text"), "MAP<STRING, STRING>")
     members = json_values.framed_object(F.col("framed"), F.col("text"))
-    later_names = F.slice(F.map_keys(members), F.col("index") + 2, F.size(members))
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    fields = F.posexplode(members).alias("index", "field_name", "field")
     return (
-        outlines.withColumn("framed", once(framed))
-        .select("*", F.posexplode(members).alias("index", "field_name", "field"))
-        .where(~F.array_contains(later_names, F.col("field_name")))
-        .withColumn("json_type", json_values.json_type(F.col("field")))
+        outlines.select("*", fields_once(F.struct(framed.alias("framed"), digest)))
+        .select("arrival_date", "digest", "count", fields)
+        .groupBy("arrival_date", "digest", "count", "field_name")
+        .agg(F.max_by(json_values.json_type(F.col("field")), "index").alias("json_type"))
         .groupBy("arrival_date", "field_name", "json_type")
         .agg(F.sum("count").alias("message_count"))
         .withColumn("declared", F.col("field_name").isin(*ORDER_ITEM_COLUMNS))

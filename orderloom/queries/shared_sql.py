@@ -9,6 +9,8 @@ from orderloom.schemas import REPORT_CATEGORIES
 
 CATEGORY_LIST = ", ".join(f"'{name}'" for name in REPORT_CATEGORIES)
 _TIME_SHAPE = "[0-9]{4}(-[0-9]{2}){2}-([01][0-9]|2[0-3])(-[0-5][0-9]){2}"
+# DuckDB would give such a value without its spaces.
+_FLAT_CONTAINER_AS_TIME = r'"timestamp"\s*:\s*([{\[][^{}\[\]]*[}\]])'
 
 
 def real_time(text: str) -> str:
@@ -77,7 +79,9 @@ fields AS (
         {_json_number("product_id", "BIGINT", "'BIGINT', 'UBIGINT'")},
         {_json_number("quantity", "INT", "'BIGINT', 'UBIGINT'")},
         {_json_number("price_per_unit", "FLOAT", "'BIGINT', 'UBIGINT', 'DOUBLE'")},
-        json_extract_string(body, '$.timestamp') AS "timestamp"
+        CASE WHEN json_type(body, '$.timestamp') IN ('OBJECT', 'ARRAY')
+            THEN regexp_extract(body, '{_FLAT_CONTAINER_AS_TIME}', 1)
+            ELSE json_extract_string(body, '$.timestamp') END AS "timestamp"
     FROM objects),
 decoded AS (SELECT *, {_TIME_AND_REVENUE} FROM fields),
 sent AS (SELECT * FROM decoded WHERE {_IS_SALE})"""

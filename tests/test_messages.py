@@ -5,12 +5,19 @@ import math
 from pyspark.sql import functions as F
 
 from orderloom.operators.messages import decode_order_items, judge_messages, rescued_sales
+from orderloom.operators.topic_audit import schema_drift
 from orderloom.schemas import ORDER_ITEM_COLUMNS
-from tests.helpers import frame, message, order
+from tests.helpers import bag, frame, message, order, rows_of
 
 TIME = "2024-07-15-09-00-00"
 NOTHING = (None, None, None, None)
 
+
+def among_nested(value: bytes) -> bytes:
+    nested = b'{"timestamp": 5, "price_per_unit": NaN, "note": "\\"timestamp\\": {"}'
+    return b'{"before": %s, %s, "after": [%s]}' % (nested, value[1:-1], nested)
+
+
 # Each value with the order item that it gives and the reason for which it is quarantined.
 CASES = [
     (order(), (1, 1, 10.0, TIME), None),
@@ -50,6 +57,21 @@ CASES = [
     (order(timestamp=f" {TIME}"), (1, 1, 10.0, f" {TIME}"), "bad_timestamp"),
     (order(timestamp=1721005200), (1, 1, 10.0, "1721005200"), "bad_timestamp"),
     (order(timestamp=1721005200.25), (1, 1, 10.0, "1721005200.25"), "bad_timestamp"),
+    (
+        order(timestamp={"s": [1721005200.25, "}"]}),
+        (1, 1, 10.0, '{"s": [1721005200.25, "}"]}'),
+        "bad_timestamp",
+    ),
+    (order(timestamp=math.nan), (1, 1, 10.0, "NaN"), "bad_timestamp"),
+    (order(timestamp='"1.5"'), (1, 1, 10.0, '"1.5"'), "bad_timestamp"),
+    (
+        b'{"timestamp": 1, "\\u0074imestamp" :\n-0.50 }',
+        (None, None, None, "-0.50"),
+        "bad_product_id",
+    ),
+    (among_nested(order(price="NaN")), (1, 1, None, TIME), "bad_price"),
+    (among_nested(order(price=1e39)), (1, 1, None, TIME), "bad_price"),
+    (among_nested(order(timestamp=1721005200.25)), (1, 1, 10.0, "1721005200.25"), "bad_timestamp"),
 ]
 
 
@@ -76,6 +98,18 @@ def test_a_bare_nan_price_stays_nan(spark):
     assert row.reason == "bad_price"
 
 
+def test_a_price_beyond_the_float_range_can_be_kept_as_infinity(spark):
+    values = [order(price=1e39), order(price=-(10**39)), among_nested(order(price="Infinity"))]
+    items = decode_order_items(as_messages(spark, values), keep_overflow=True)
+    assert rows_of(items, "price_per_unit") == bag((math.inf,), (-math.inf,), (None,))
+
+
+def test_a_message_of_very_many_fields_is_audited_by_its_last_values(spark):
+    fields = b",".join(b'"f%d": 1' % number for number in range(50_000))
+    drift = schema_drift(as_messages(spark, [b'{%s, "f0": "text"}' % fields]))
+    assert rows_of(drift, "json_type") == {("number",): 49_999, ("string",): 1}
+
+
 def test_only_plain_slips_are_rescued(spark):
     hopeless = [order(quantity=2.5), order(quantity="two"), order(price="NaN"), order()[:-1], None]
     slipped = order("7", "-2", "2.25", "2024/7/15 9:00")
