@@ -19,6 +19,11 @@ EARLIEST = "earliest"
 LATEST = "latest"
 
 _LOGIN_MODULES = "org.apache.kafka.common.security"
+_STAMPED_ON_ARRIVAL = 1
+_SENDER_CLOCK_ADVICE = (
+    "This job needs arrival times. Set the topic's message.timestamp.type to LogAppendTime,"
+    " or set trust_sender_clocks."
+)
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
@@ -28,21 +33,26 @@ class BrokerTopic:
 
     ``start`` is where a job without saved progress begins: ``"earliest"``, ``"latest"``, Spark's
     JSON form of offsets per partition, or an arrival time (UTC unless it has a zone).
+    ``security_protocol`` defaults to ``SASL_SSL`` with a login and to Kafka's own without one. For
+    ``trust_sender_clocks`` see :func:`messages_from_broker`.
     """
 
     servers: str
     name: str = "orders"
     username: str | None = None
     password: str | None = field(default=None, repr=False)
-    security_protocol: str = "SASL_SSL"
+    security_protocol: str | None = None
     sasl_mechanism: str = "SCRAM-SHA-256"
     start: str | datetime = LATEST
     messages_per_batch: int | None = None
     messages_per_task: int = 1_000_000
+    trust_sender_clocks: bool = False
 
     def connection_options(self) -> dict[str, str]:
         """The connector options that reading and writing share."""
         options = {"kafka.bootstrap.servers": self.servers}
+        if self.security_protocol is not None or self.username is not None:
+            options["kafka.security.protocol"] = self.security_protocol or "SASL_SSL"
         if self.username is None:
             return options
         if self.password is None:
@@ -51,7 +61,6 @@ class BrokerTopic:
         module = "plain.PlainLoginModule" if plain else "scram.ScramLoginModule"
         login = f"username={_jaas_text(self.username)} password={_jaas_text(self.password)}"
         return options | {
-            "kafka.security.protocol": self.security_protocol,
             "kafka.sasl.mechanism": self.sasl_mechanism,
             "kafka.sasl.jaas.config": f"{_LOGIN_MODULES}.{module} required {login};",
         }
@@ -75,12 +84,13 @@ class BrokerTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the broker retains at this moment."""
         options = replace(self, start=EARLIEST, messages_per_batch=None).read_options()
-        return messages_from_broker(spark.read.format("kafka").options(**options).load())
+        records = spark.read.format("kafka").options(**options).load()
+        return messages_from_broker(records, self.trust_sender_clocks)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic's messages as a stream."""
         records = spark.readStream.format("kafka").options(**self.read_options()).load()
-        return messages_from_broker(records)
+        return messages_from_broker(records, self.trust_sender_clocks)
 
     def publish(self, messages: DataFrame) -> None:
         """Send the values without a key. The broker gives each its position and arrival time.
@@ -138,13 +148,20 @@ class FolderTopic:
 Topic = BrokerTopic | FolderTopic
 
 
-def messages_from_broker(records: DataFrame) -> DataFrame:
-    """Records of Spark's Kafka connector as order messages, with their arrival in UTC."""
-    since_epoch = F.unix_micros("timestamp") * F.expr("INTERVAL 1 MICROSECOND")
+def messages_from_broker(records: DataFrame, trust_sender_clocks: bool = False) -> DataFrame:
+    """Records of Spark's Kafka connector as order messages, with their arrival in UTC.
+
+    Unless the topic stamps its records on arrival, their time is the sender's, and one wrong clock
+    could close hours early. So a job that reads such a time fails, unless those clocks are trusted.
+    """
+    arrived_at = time_literal(EPOCH) + F.unix_micros("timestamp") * F.expr("INTERVAL 1 MICROSECOND")
+    if not trust_sender_clocks:
+        by_broker = F.when(F.col("timestampType") == _STAMPED_ON_ARRIVAL, arrived_at)
+        arrived_at = by_broker.otherwise(F.raise_error(F.lit(_SENDER_CLOCK_ADVICE)))
     return records.select(
         F.col("partition").cast("bigint").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
-        (time_literal(EPOCH) + since_epoch).alias("arrived_at"),
+        arrived_at.alias("arrived_at"),
         "key",
         "value",
     )

@@ -5,6 +5,8 @@ from datetime import datetime
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from orderloom.errors import SettingsError
 from orderloom.schemas import ARRIVAL_ORDER
@@ -45,11 +47,25 @@ def test_broker_records_become_messages_that_arrived_in_utc(spark):
         "3 AS `partition`",
         "7L AS `offset`",
         "TIMESTAMP '2024-03-10 02:30:00.001Z' AS `timestamp`",
+        "1 AS timestampType",
     )
     expected = frame(spark, "order_messages", [message(7, b"{}", "2024-03-10 02:30:00.001", 3)])
     assert messages_from_broker(records).dtypes == expected.dtypes
     assert rows_of(messages_from_broker(records)) == rows_of(expected)
 
+    by_sender = records.withColumn("timestampType", F.lit(0))
+    assert rows_of(messages_from_broker(by_sender), "value") == bag((b"{}",))
+    assert rows_of(messages_from_broker(by_sender, trust_sender_clocks=True)) == rows_of(expected)
+    with pytest.raises(SparkRuntimeException, match="LogAppendTime"):
+        messages_from_broker(by_sender).collect()
+
+
+def test_encryption_without_a_login_is_passed_on():
+    assert BrokerTopic("example.com:9093", security_protocol="SSL").connection_options() == {
+        "kafka.bootstrap.servers": "example.com:9093",
+        "kafka.security.protocol": "SSL",
+    }
+
 
 def test_a_folder_topic_can_start_at_a_time(spark, tmp_path):
     sent = [message(0, order(), "2024-07-15 00:59:59"), message(1, order(), "2024-07-15 01:00")]
