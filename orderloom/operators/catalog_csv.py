@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import csv_fields
 from orderloom.functions.evaluation import once
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, no_larger_than
 from orderloom.schemas import PRODUCT_COLUMNS
 
 HEADER_RECORD = 1
@@ -72,8 +72,8 @@ def refused_files(parsed: DataFrame) -> DataFrame:
 
 def loadable_products(parsed: DataFrame, refused: DataFrame) -> DataFrame:
     """The products of all files but the refused ones: a file loads completely or not at all."""
-    loadable = lookup(parsed, refused.select("file_id"), ["file_id"], "left_anti")
-    return loadable.select(*PRODUCT_COLUMNS)
+    refused_ids = no_larger_than(refused.select("file_id"), refused)
+    return lookup(parsed, refused_ids, ["file_id"], "left_anti").select(*PRODUCT_COLUMNS)
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:

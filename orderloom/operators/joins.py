@@ -8,9 +8,11 @@ are few, as in one hour or one batch of a stream, they narrow the dimension befo
 Whatever is measured is read twice, so callers materialize it first if it is costly to compute.
 """
 
+import math
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -23,6 +25,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _WORD_BYTES = 8
 _SHARES_PER_TASK = 8
 
+# Only materialized rows are entered, since they cannot change after they were measured.
+_known_sizes: WeakKeyDictionary[DataFrame, float] = WeakKeyDictionary()
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that may be broadcast. Unless set, none where the session forbids it."""
@@ -31,15 +36,31 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(default)))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the measured size of ``rows`` is within :func:`broadcast_limit`."""
+def fits_broadcast(rows: DataFrame, part_of: DataFrame | None = None) -> bool:
+    """Whether the measured size of ``rows`` is within :func:`broadcast_limit`.
+
+    Nothing is read if ``rows``, or the table that it is ``part_of``, is known to be small enough.
+    """
     limit = broadcast_limit(rows.sparkSession)
     if limit < 0 or not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
         return False
-    texts = (field for field in rows.schema if isinstance(field.dataType, (StringType, BinaryType)))
-    text_bytes = (f"nvl(octet_length({quoted(field.name)}), 0)" for field in texts)
-    row_bytes = " + ".join([f"bigint({_WORD_BYTES * (len(rows.columns) + 1)})", *text_bytes])
-    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
+    if _known_sizes.get(rows if part_of is None else part_of, math.inf) <= limit:
+        return True
+    return rows.agg(_size_of(rows)).first()[0] <= limit
+
+
+def materialize_measured(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows`` and measure them on the way, so that no join needs to do it again."""
+    observed = Observation()
+    stored = materialize(rows.observe(observed, _size_of(rows).alias("size")))
+    _known_sizes[stored] = observed.get.get("size", math.inf)
+    return stored
+
+
+def no_larger_than(part: DataFrame, whole: DataFrame) -> DataFrame:
+    """``part``, which holds some rows or columns of ``whole``, with that size as its bound."""
+    _known_sizes[part] = _known_sizes.get(whole, math.inf)
+    return part
 
 
 def narrowed(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
@@ -114,6 +135,13 @@ def salted_join(
     return salted.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
+def _size_of(rows: DataFrame) -> Column:
+    texts = (field for field in rows.schema if isinstance(field.dataType, (StringType, BinaryType)))
+    text_bytes = (f"nvl(octet_length({quoted(field.name)}), 0)" for field in texts)
+    row_bytes = " + ".join([f"bigint({_WORD_BYTES * (len(rows.columns) + 1)})", *text_bytes])
+    return F.expr(f"nvl(sum({row_bytes}), 0)")
+
+
 def _salts_of_hot_keys(keys: DataFrame) -> DataFrame:
     """The ``n`` most frequent keys, each with enough ``_salts`` to bring it down to their mean.
 

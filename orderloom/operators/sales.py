@@ -87,7 +87,7 @@ def totals_by_category(
     products, and only those are then shuffled.
     """
     entries = products.select("product_id", "category")
-    if fits_broadcast(entries):
+    if fits_broadcast(entries, part_of=products):
         listed = rows.join(F.broadcast(category_listings(entries)), "product_id")
     else:
         totals = rows.groupBy("product_id", *by).agg(*summed(*sums))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom import schemas
 from orderloom.functions import clock
 from orderloom.operators import catalog_csv, catalog_history
+from orderloom.operators.joins import materialize_measured, no_larger_than
 from orderloom.plans.findings import set_aside
 from orderloom.sources.csv_files import write_csv
 from orderloom.sources.tables import PartitionedTable, Table, by_hash
@@ -38,10 +39,10 @@ def load_catalog(
     The other files are listed at ``refused_path``. With ``strict`` any such file fails the load,
     and the products table stays as it was.
     """
-    parsed = materialize(catalog_csv.parse_records(records))
-    refused = materialize(catalog_csv.refused_files(parsed))
+    parsed = materialize_measured(catalog_csv.parse_records(records))
+    refused = materialize_measured(catalog_csv.refused_files(parsed))
     set_aside(refused, refused_path, "catalogue files with bad records", strict)
-    products = catalog_csv.loadable_products(parsed, refused)
+    products = no_larger_than(catalog_csv.loadable_products(parsed, refused), parsed)
     table = products_table(records.sparkSession, products_path)
     table.replace(table.by_position(products))
     return CatalogLoad(products, refused)

@@ -68,3 +68,11 @@ def test_large_joins_need_no_nested_loop_or_python(spark, awkward, without_broad
 def test_rankings_are_cut_to_their_places_before_the_shuffle(spark, awkward):
     plan = plan_of(analysis.top_products_by_category(spark, awkward.folder))
     assert steps(plan, "WindowGroupLimit") == 2
+
+
+def test_the_hourly_job_measures_and_counts_on_the_way(spark, awkward):
+    context = spark.sparkContext
+    context.setJobGroup("hourly-job", "counted")
+    reports.hourly_sales_report(spark, awkward.folder)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("hourly-job")) <= 14
