@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators import catalog_csv, catalog_history
+from orderloom.operators import catalog_csv, catalog_effects, catalog_history
 from orderloom.plans import catalog
 from orderloom.sources.shop import Shop
 from orderloom.workspace import new_folder
@@ -72,3 +72,15 @@ def fill_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that lack only a usable price, valued at the list price in force at their time."""
     shop = Shop(spark, data_dir)
     return catalog_history.unpriced_items(shop.order_items(), shop.product_snapshots())
+
+
+def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each change of a list price did to the product's sales, against the rest of the shop."""
+    shop = Shop(spark, data_dir)
+    return catalog_effects.price_change_impact(shop.order_items(), shop.product_snapshots())
+
+
+def product_launch_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the products that each load introduced start selling, week by week."""
+    shop = Shop(spark, data_dir)
+    return catalog_effects.launch_cohorts(shop.order_items(), shop.product_snapshots())

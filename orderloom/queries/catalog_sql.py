@@ -93,3 +93,54 @@ FROM unpriced
 ASOF LEFT JOIN loads ON sold_at >= loads.loaded_at + INTERVAL 8 HOUR
 LEFT JOIN entries
     ON entries.product_id = unpriced.product_id AND entries.loaded_at = loads.loaded_at"""
+
+PRICE_CHANGE_IMPACT = f"""
+WITH {SALES_CTE}, {LOADS_CTE},
+changes AS (
+    SELECT new.product_id, new.loaded_at, old.price AS old_price, new.price AS new_price
+    FROM entries old JOIN loads USING (loaded_at)
+    JOIN entries new ON new.product_id = old.product_id AND new.loaded_at = next_load
+    WHERE old.price <> new.price),
+around AS (
+    SELECT loaded_at, product_id, quantity, revenue,
+        sold_at >= loaded_at + INTERVAL 8 HOUR AS is_after
+    FROM loads JOIN sales
+    ON sold_at >= loaded_at - INTERVAL 160 HOUR AND sold_at < loaded_at + INTERVAL 176 HOUR),
+own AS (
+    SELECT loaded_at, product_id,
+        sum(quantity) FILTER (NOT is_after) AS own_before,
+        sum(quantity) FILTER (is_after) AS own_after,
+        sum(revenue) FILTER (NOT is_after) AS earned_before,
+        sum(revenue) FILTER (is_after) AS earned_after
+    FROM around GROUP BY ALL),
+shop AS (
+    SELECT loaded_at, sum(own_before) AS shop_before, sum(own_after) AS shop_after
+    FROM own GROUP BY ALL)
+SELECT product_id, loaded_at, old_price, new_price,
+    coalesce(own_before, 0)::BIGINT AS units_before, coalesce(own_after, 0)::BIGINT AS units_after,
+    coalesce(earned_before, 0) AS revenue_before, coalesce(earned_after, 0) AS revenue_after,
+    CASE WHEN units_before > 0 AND shop_before > units_before AND shop_after > units_after
+        THEN units_after / units_before
+            / ((shop_after - units_after) / (shop_before - units_before))
+        END AS uplift
+FROM changes LEFT JOIN own USING (product_id, loaded_at) LEFT JOIN shop USING (loaded_at)"""
+
+LAUNCH_COHORTS = f"""
+WITH {SALES_CTE},
+launches AS (
+    SELECT product_id, min(loaded_at) AS launched_at FROM product_snapshots
+    WHERE product_id IS NOT NULL GROUP BY product_id
+    HAVING launched_at > (SELECT min(loaded_at) FROM product_snapshots)),
+sizes AS (SELECT launched_at, count(*) AS cohort_size FROM launches GROUP BY launched_at),
+sold AS (
+    SELECT *, (epoch_us(sold_at) - epoch_us(launched_at + INTERVAL 8 HOUR)) // 604800000000 AS week
+    FROM sales JOIN launches USING (product_id) WHERE sold_at >= launched_at + INTERVAL 8 HOUR),
+weeks AS (
+    SELECT launched_at, week::INT AS week_no, cohort_size,
+        count(DISTINCT product_id) AS selling_products, sum(quantity)::BIGINT AS units,
+        sum(revenue) AS revenue
+    FROM sold JOIN sizes USING (launched_at) GROUP BY ALL)
+SELECT *, (
+    SELECT count(DISTINCT product_id) FROM sold
+    WHERE sold.launched_at = weeks.launched_at AND week <= week_no) / cohort_size AS sold_share
+FROM weeks"""
