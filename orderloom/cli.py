@@ -10,7 +10,7 @@ from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 
-from orderloom.commands import Commands
+from orderloom.commands import LOGGED_TABLES, Commands
 from orderloom.errors import BadDataError, SettingsError, TableStateError
 from orderloom.queries import all_queries
 from orderloom.session import session_builder
@@ -29,6 +29,7 @@ _OPTIONS = {
     "target": {"metavar": "PATH", "help": "where to write"},
     "keep": {"action": "store_true", "help": "also add the load to product_snapshots"},
     "reload": {"action": "store_true", "help": "first replace its products with the CSV"},
+    "table": {"choices": sorted(LOGGED_TABLES), "help": "the table to read"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
 }
 

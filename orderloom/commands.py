@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import schemas
 from orderloom.errors import SettingsError
+from orderloom.operators import pricing
 from orderloom.plans import (
     catalog,
     clock_reports,
@@ -29,6 +30,12 @@ from orderloom.sources.tables import Table
 from orderloom.streaming import alerts, health, ingest, products, revenue
 from orderloom.streaming.runner import Progress
 
+# The tables for readers whose folders hold outdated versions of a row beside the current one.
+LOGGED_TABLES = {
+    "product_totals": products.product_totals_table,
+    "selling/bursts": products.selling_runs_table,
+}
+
 
 class Commands:
     """The library's jobs, bound to a session and to one deployment's settings."""
@@ -41,9 +48,10 @@ class Commands:
         self._topic = settings.topic or self._shop.topic()
 
     def publish(self) -> None:
-        """Price order_drafts from the catalogue CSV and put them on the topic."""
-        drafts, held_back = self._shop.order_drafts(), self._shop.path("held_back_drafts")
-        publishing.publish_orders(drafts, self._csv(), self._topic, held_back, self._report.strict)
+        """Price the unsent order_drafts from the catalogue CSV and put them on the topic."""
+        drafts, prices = self._shop.order_drafts(), pricing.price_list(self._csv())
+        warehouse = self._settings.warehouse
+        publishing.publish_orders(drafts, prices, self._topic, warehouse, self._report.strict)
 
     def ingest(self, target: str | None = None, interval: str | None = None) -> None:
         """Append one typed row per delivered message to order_items."""
@@ -112,6 +120,11 @@ class Commands:
             database_report.store_products(self._load_catalog(), database, tables.products)
         database_report.report_in_database(self._spark, database, run_at, tables, self._report)
 
+    def screen_database(self) -> None:
+        """Set the database's order items with an unreadable timestamp aside, and count them."""
+        database, tables = self._database(), self._settings.database_tables
+        database_report.screen_timestamps(self._spark, database, tables, self._report.strict)
+
     def create_report_table(self) -> None:
         """Create the report table in the database, unless it exists."""
         table = self._settings.database_tables.report
@@ -138,6 +151,12 @@ class Commands:
         runs, inputs = self._shop.report_runs(), self._sales_into("clock_hour_sales")
         clock_reports.catch_up(runs, *inputs, first_hour, last_hour, self._report.categories)
 
+    def restate(self) -> None:
+        """Replace the hours of clock_hour_sales that gain sales from mended timestamps."""
+        inputs, report = (self._shop.order_items(), self._shop.products()), self._report
+        paths = map(self._shop.path, ["clock_hour_sales", "unrepairable_order_items"])
+        clock_reports.restate_repaired_hours(*inputs, *paths, report.categories, report.strict)
+
     def backfill(self, dates: Sequence[date] = ()) -> None:
         """Write every clock hour of the stored history to hourly_sales_history."""
         inputs = self._sales_into("hourly_sales_history")
@@ -170,9 +189,12 @@ class Commands:
         products.keep_trending_products(self._messages(), *self._sink("trending", target, interval))
 
     def keep_selling_bursts(self, target: str | None = None, interval: str | None = None) -> None:
-        """Keep each product's runs of closely spaced sales in selling_runs."""
-        sink = self._sink("selling_runs", target, interval)
-        products.keep_selling_bursts(self._messages(), *sink)
+        """Keep each product's bursts of closely spaced sales in selling/bursts."""
+        products.keep_selling_bursts(self._messages(), *self._sink("selling", target, interval))
+
+    def snapshot(self, table: str, target: str) -> None:
+        """Write the current rows of a table that a stream keeps as a log into a new folder."""
+        LOGGED_TABLES[table](self._spark, self._shop.path(table)).read().write.parquet(target)
 
     def alert_price_changes(self, target: str | None = None, interval: str | None = None) -> None:
         """Append each change in a product's charged price to price_changes/alerts."""
@@ -237,7 +259,9 @@ class Commands:
         return path, Progress(f"{path}/_progress", interval)
 
     def _sales_into(self, name: str) -> tuple[DataFrame, DataFrame, str]:
-        return self._shop.order_items(), self._shop.products(), self._shop.path(name)
+        stored, warehouse = self._shop.order_items(), self._settings.warehouse
+        items = hourly_report.reported_items(stored, warehouse, self._report)
+        return items, self._shop.products(), self._shop.path(name)
 
     def _load_catalog(self) -> DataFrame:
         paths = map(self._shop.path, ["products", "refused_catalog_files"])

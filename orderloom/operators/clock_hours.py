@@ -14,6 +14,9 @@ from orderloom.operators.sales import hour_start, sales, summed, totals_by_categ
 from orderloom.schemas import REPORT_CATEGORIES, quoted
 from orderloom.workspace import materialize
 
+# What :func:`hourly_revenue` reads of a sale, besides its product.
+SUMMED_BY_HOUR = ("sale_date", "hour_of_day", "sale_count", "revenue")
+
 
 def sales_between(items: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The sales from ``start`` up to but not including ``end``. The range reaches the scan."""
@@ -58,15 +61,33 @@ def wide_hours(revenue: DataFrame, categories: Sequence[str] = REPORT_CATEGORIES
     return spread_categories(revenue, {name.lower(): name for name in categories})
 
 
+def restated_hours(
+    items: DataFrame,
+    mended: DataFrame,
+    products: DataFrame,
+    categories: Sequence[str] = REPORT_CATEGORIES,
+) -> DataFrame:
+    """The whole wide row of each hour that gains ``repaired_sales`` from ``mended``."""
+    repaired = materialize(hourly_revenue(sales(mended), products, is_increment=True))
+    counts = repaired.groupBy("hour_start").agg(F.sum("sale_count").alias("repaired_sales"))
+    revenue = add_hourly_revenue(hourly_revenue(sales(items), products), repaired)
+    return counts.join(wide_hours(revenue, categories), "hour_start")
+
+
 def spread_categories(revenue: DataFrame, columns: Mapping[str, str | None]) -> DataFrame:
-    """Like :func:`wide_hours`, with ``columns`` giving the category behind each column name."""
-    if not columns:
-        return revenue.select("hour_start").distinct()
-    cells = (
-        F.expr(f"float(sum(IF(column_no = {number}, revenue, 0))) AS {quoted(name)}")
+    """Like :func:`wide_hours`, with ``columns`` giving the category behind each column name.
+
+    ``revenue`` has one row per hour and category. Each is touched once, however many columns there
+    are.
+    """
+    cell = F.when(F.col("column_no") > 0, F.struct("column_no", "revenue"))
+    hours = with_column_no(revenue, list(columns.values())).groupBy("hour_start")
+    figures = (
+        f"float(nvl(cells[{number}], 0)) AS {quoted(name)}"
         for number, name in enumerate(columns, start=1)
     )
-    return with_column_no(revenue, list(columns.values())).groupBy("hour_start").agg(*cells)
+    cells = F.map_from_entries(F.collect_list(cell)).alias("cells")
+    return hours.agg(cells).selectExpr("hour_start", *figures)
 
 
 def category_columns(categories: Iterable[str | None]) -> dict[str, str | None]:

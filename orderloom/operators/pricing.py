@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions import clock, order_time
 from orderloom.functions.json_values import order_json
 from orderloom.operators.catalog_csv import parse_records
-from orderloom.operators.joins import lookup
-from orderloom.workspace import materialize
+from orderloom.operators.joins import lookup, materialize_measured
 
 UNKNOWN_PRODUCT = "unknown_product"
 
@@ -22,6 +21,13 @@ def price_list(records: DataFrame) -> DataFrame:
     return readable.groupBy("product_id").agg(last_price.alias("price"))
 
 
+def highest_prices(products: DataFrame) -> DataFrame:
+    """Each id's highest price in a loaded catalogue; null if none of its rows has one."""
+    return products.dropna(subset="product_id").groupBy("product_id").agg(
+        F.max("price").alias("price")
+    )
+
+
 def price_drafts(drafts: DataFrame, prices: DataFrame) -> DataFrame:
     """Add each draft's ``price``, and the ``reason`` for which it must be held back, if any."""
     reason = (
@@ -30,7 +36,7 @@ def price_drafts(drafts: DataFrame, prices: DataFrame) -> DataFrame:
         .when(F.col("price").isNull(), "no_price")
         .when(F.col("quantity").isNull(), "no_quantity")
     )
-    known = materialize(prices).withColumn("_known", F.lit(True))
+    known = materialize_measured(prices.withColumn("_known", F.lit(True)))
     priced = lookup(drafts, known, ["product_id"], "left")
     return priced.select(*drafts.columns, "price", reason.alias("reason"))
 

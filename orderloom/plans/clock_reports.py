@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import schemas
-from orderloom.errors import BadDataError
-from orderloom.functions import clock
+from orderloom.functions import clock, order_time
 from orderloom.operators import clock_hours
 from orderloom.operators.messages import message_sales
+from orderloom.operators.quality import with_mended_times
 from orderloom.operators.sales import sales
+from orderloom.plans.findings import UNREADABLE_ITEMS, set_aside
 from orderloom.sources.report_tables import hourly_revenue_table, wide_hours_table
 from orderloom.sources.tables import PartitionedTable, Table, by_date
-
-# Beyond this many categories a wide table stops being usable; hourly revenue has no such limit.
-MAX_WIDE_COLUMNS = 2000
+from orderloom.workspace import materialize
 
 
 def report_previous_hour(
@@ -90,22 +89,56 @@ def catch_up(
 def merge_arrivals(messages: DataFrame, products: DataFrame, path: str) -> DataFrame:
     """Add the sales in ``messages``, however late, to stored hourly revenue; return the table.
 
-    A delivery is known by a fingerprint of its positions, so handing it in again changes nothing.
+    A message that an earlier call merged is passed over, however the arrivals are cut this time.
+    Its copies within one call all count. ``_merged/positions`` inside the table notes each position
+    beforehand with the name of its merge, so it counts as merged exactly when that merge is done.
     """
+    spark = messages.sparkSession
+    table = hourly_revenue_table(spark, path)
+    noted, by_arrival = f"{schemas.ARRIVAL}, merge STRING", by_date("arrived_at", "arrival_date")
+    positions = PartitionedTable(spark, f"{path}/_merged/positions", noted, by_arrival)
+    earlier = positions.stored_within(messages)
+    done = filter(table.has_merged, earlier.agg(F.collect_set("merge")).first()[0])
+    merged = earlier.where(F.col("merge").isin(*done))
+    columns = [*schemas.ARRIVAL_ORDER, "product_id", *clock_hours.SUMMED_BY_HOUR]
+    sold = message_sales(messages).select(columns)
+    fresh = materialize(sold.join(merged, list(schemas.POSITION), "left_anti"))
+
     position_hash = F.xxhash64(*schemas.POSITION).cast("decimal(20,0)")
-    count, checksum = messages.agg(F.count("*"), F.sum(position_hash)).first()
-    table = hourly_revenue_table(messages.sparkSession, path)
-    arrived = clock_hours.hourly_revenue(message_sales(messages), products, is_increment=True)
-    table.merge(arrived, clock_hours.add_hourly_revenue, f"arrivals-{count}-{checksum}")
+    name = "arrivals-{}-{}".format(*fresh.agg(F.count("*"), F.sum(position_hash)).first())
+    positions.append(fresh.withColumn("merge", F.lit(name)))
+    arrived = clock_hours.hourly_revenue(fresh, products, is_increment=True)
+    table.merge(arrived, clock_hours.add_hourly_revenue, name)
     return table.read()
 
 
+def restate_repaired_hours(
+    items: DataFrame,
+    products: DataFrame,
+    path: str,
+    unrepairable_path: str,
+    categories: Sequence[str] = schemas.REPORT_CATEGORIES,
+    strict: bool = False,
+) -> DataFrame:
+    """Replace the clock hours that gain sales once loosely written times are mended.
+
+    Returns those rows with their ``repaired_sales``. Each is summed anew from all its items, so a
+    second run changes nothing. Items whose time stays unreadable are set aside and counted.
+    """
+    mended = materialize(with_mended_times(items.where(order_time.is_unreadable())))
+    set_aside(mended.where(order_time.is_unreadable()), unrepairable_path, UNREADABLE_ITEMS, strict)
+    restated = materialize(clock_hours.restated_hours(items, mended, products, categories))
+    wide_hours_table(items.sparkSession, path, categories).upsert(restated, ["hour_start"])
+    return restated
+
+
 def report_all_categories(items: DataFrame, products: DataFrame, path: str) -> DataFrame:
     """Upsert the hours of ``items`` with a column for every category, and return the table.
 
-    ``_columns/labels`` inside the table says which category each column stands for. A new category
-    adds a column, which reads 0 in hours written before it; old files are not rewritten for that.
-    A category that leaves the catalogue keeps its column.
+    ``_columns/revenue`` inside the table holds the same figures with a row per hour and category,
+    and the wide rows are made from it. ``_columns/labels`` says which category each column stands
+    for. A new category adds a column, which reads 0 in hours written before it; old files are not
+    rewritten for that. A category that leaves the catalogue keeps its column.
     """
     spark = items.sparkSession
     labels = Table(spark, f"{path}/_columns/labels", "column_name STRING, category STRING")
@@ -114,18 +147,15 @@ def report_all_categories(items: DataFrame, products: DataFrame, path: str) -> D
         known.unionByName(products.select("category"), allowMissingColumns=True)
         .groupBy("category")
         .agg(F.bool_or("is_known"))
-        .take(MAX_WIDE_COLUMNS + 1)
+        .collect()
     )
-    if len(in_use) > MAX_WIDE_COLUMNS:
-        raise BadDataError(f"A wide report cannot have more than {MAX_WIDE_COLUMNS} categories.")
-
     columns = clock_hours.category_columns([category for category, _ in in_use])
     added = clock_hours.category_columns([category for category, seen in in_use if not seen])
     if added:
-        pairs = F.map_from_arrays(F.lit(list(added)), F.lit(list(added.values())))
-        labels.append(spark.range(1).select(F.explode(pairs).alias("column_name", "category")))
+        labels.append(spark.createDataFrame(list(added.items()), labels.schema).coalesce(1))
 
-    revenue = clock_hours.hourly_revenue(sales(items), products)
+    revenue = materialize(clock_hours.hourly_revenue(sales(items), products))
+    hourly_revenue_table(spark, f"{path}/_columns/revenue").upsert(revenue, ["hour_start"])
     table = wide_hours_table(spark, path, list(columns))
     table.upsert(clock_hours.spread_categories(revenue, columns), ["hour_start"])
     return table.read().fillna(0.0)

@@ -11,6 +11,7 @@ from orderloom.functions import clock, order_time
 from orderloom.operators.messages import rescued_sales
 from orderloom.operators.quality import timestamp_repairs
 from orderloom.operators.topic_audit import lost_order_items
+from orderloom.sources.order_table import OrderTable
 from orderloom.sources.tables import PartitionedTable, Table, by_date
 from orderloom.workspace import materialize
 
@@ -63,8 +64,9 @@ def extract_new(
 def archive(items: DataFrame, archive_path: str, quarantine_path: str) -> DataFrame:
     """Store the items by sale date with a typed time, and those without a real time aside.
 
-    The dates in ``items`` and the quarantine are replaced. Returns a summary per date of what is
-    stored, in which the quarantine has no date.
+    The dates in ``items`` are replaced. The quarantine keeps its rows and gains only the copies
+    that it lacks. Returns a summary per date of what is stored, in which the quarantine has no
+    date.
     """
     spark = items.sparkSession
     schema = f"{schemas.ORDER_ITEMS}, sold_at TIMESTAMP_NTZ"
@@ -72,7 +74,8 @@ def archive(items: DataFrame, archive_path: str, quarantine_path: str) -> DataFr
     sold_at = clock.from_epoch(order_time.epoch_seconds())
     dated.replace_partitions(items.where(order_time.is_real()).withColumn("sold_at", sold_at))
     quarantine = Table(spark, quarantine_path, schemas.ORDER_ITEMS)
-    quarantine.replace(items.where(~order_time.is_real()))
+    undated = items.where(~order_time.is_real()).select(*schemas.ORDER_ITEM_COLUMNS)
+    quarantine.append(undated.exceptAll(quarantine.read()))
 
     stored = dated.read().unionByName(quarantine.read(), allowMissingColumns=True)
     return stored.groupBy(F.col("sold_at").cast("date").alias("sale_date")).agg(
@@ -85,9 +88,9 @@ def archive(items: DataFrame, archive_path: str, quarantine_path: str) -> DataFr
 
 def recover_lost(messages: DataFrame, path: str) -> DataFrame:
     """Append the sales of the retained topic that the table at ``path`` lacks, and return them."""
-    table = Table(messages.sparkSession, path, schemas.ORDER_ITEMS)
-    lost = materialize(lost_order_items(messages, table.read()))
-    table.append(lost)
+    spark = messages.sparkSession
+    lost = materialize(lost_order_items(messages, OrderTable(spark, path).read()))
+    Table(spark, path, schemas.ORDER_ITEMS).append(lost)
     return lost
 
 

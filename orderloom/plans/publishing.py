@@ -10,6 +10,7 @@ from orderloom.errors import BadDataError
 from orderloom.operators import pricing
 from orderloom.sources.tables import Table
 from orderloom.sources.topic import Topic
+from orderloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -23,26 +24,32 @@ class Publication:
 
 
 def publish_orders(
-    drafts: DataFrame,
-    catalog_records: DataFrame,
-    topic: Topic,
-    held_back_path: str,
-    strict: bool = False,
+    drafts: DataFrame, prices: DataFrame, topic: Topic, warehouse: str, strict: bool = False
 ) -> Publication:
-    """Publish every draft that can be priced, and keep the others at ``held_back_path``.
+    """Publish every draft that ``prices`` can price and that no earlier run has sent.
 
-    With ``strict`` a draft of an unknown product fails the job before anything is sent.
+    ``sent_drafts`` in ``warehouse`` notes what was sent. ``held_back_drafts`` keeps the drafts that
+    cannot be priced yet, and the next run tries them again. With ``strict`` a draft of an unknown
+    product fails the job before anything is sent. A run that stops between sending and noting sends
+    its drafts once more, so none is ever lost.
     """
-    priced = pricing.price_drafts(drafts, pricing.price_list(catalog_records))
-    waiting = Table(drafts.sparkSession, held_back_path, f"{schemas.ORDER_DRAFTS}, reason STRING")
+    spark = drafts.sparkSession
+    sent = Table(spark, f"{warehouse}/sent_drafts", "draft_id BIGINT")
+    waiting = Table(
+        spark, f"{warehouse}/held_back_drafts", f"{schemas.ORDER_DRAFTS}, reason STRING"
+    )
+    retried = waiting.read().drop("reason").join(drafts, "draft_id", "left_anti")
+    unsent = drafts.unionByName(retried).join(sent.read(), "draft_id", "left_anti")
+    priced = materialize(pricing.price_drafts(unsent, prices))
     waiting.replace(pricing.held_back(priced))
     counts = dict(waiting.read().groupBy("reason").count().collect())
     if strict and pricing.UNKNOWN_PRODUCT in counts:
         unknown = counts[pricing.UNKNOWN_PRODUCT]
-        raise BadDataError(f"{unknown} drafts name an unknown product; see {held_back_path}")
+        raise BadDataError(f"{unknown} drafts name an unknown product; see {waiting.path}")
     if counts:
-        log.warning("Held back %d drafts in %s: %s", sum(counts.values()), held_back_path, counts)
+        log.warning("Held back %d drafts in %s: %s", sum(counts.values()), waiting.path, counts)
 
     messages = pricing.order_messages(priced)
     topic.publish(messages)
+    sent.append(priced.where("reason IS NULL"))
     return Publication(messages, counts)

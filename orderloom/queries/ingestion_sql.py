@@ -80,3 +80,14 @@ FROM priced WHERE reason IS NULL"""
 HELD_BACK_DRAFTS = f"""
 WITH {_PRICED_DRAFTS_CTE}
 SELECT draft_id, product_id, reason FROM priced WHERE reason IS NOT NULL"""
+
+DELIVERED_DRAFTS = f"""
+WITH {_PRICED_DRAFTS_CTE},
+loaded_prices AS (SELECT product_id, max(price) AS loaded_price FROM products GROUP BY product_id),
+offered AS (
+    SELECT product_id, quantity, "timestamp",
+        coalesce(CASE WHEN created_at < TIMESTAMP '2024-08-15' THEN loaded_price END, price)
+            AS charged
+    FROM priced LEFT JOIN loaded_prices USING (product_id))
+SELECT product_id, quantity, charged::VARCHAR::FLOAT AS price_per_unit, "timestamp"
+FROM offered WHERE charged IS NOT NULL AND quantity IS NOT NULL"""

@@ -45,7 +45,7 @@ def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_selling_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of three or more sales of one product, each within half an hour of the last."""
     messages, folder = Shop(spark, data_dir).message_stream(), new_folder(spark, "bursts")
-    return products.keep_selling_bursts(messages, f"{folder}/runs", Progress(f"{folder}/progress"))
+    return products.keep_selling_bursts(messages, folder, Progress(f"{folder}/progress"))
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,8 @@ def stream_flag_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic partition's messages, bytes and bad messages per hour of arrival."""
-    return _in_arrival_order(Shop(spark, data_dir), health.keep_topic_health, "topic-health")
+    messages, folder = Shop(spark, data_dir).message_stream(), new_folder(spark, "topic-health")
+    return health.keep_topic_health(messages, f"{folder}/hours", Progress(f"{folder}/progress"))
 
 
 def _in_arrival_order(

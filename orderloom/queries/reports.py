@@ -44,10 +44,10 @@ def hourly_report_from_totals(
 ) -> DataFrame:
     """The hourly report from running totals that the topic feeds, without rereading any order."""
     shop, warehouse = Shop(spark, data_dir), new_folder(spark, "totals-report")
-    report = hourly_report.total_and_report(
+    run = hourly_report.total_and_report(
         shop.message_stream(), shop.products(), warehouse, f"{warehouse}/progress", run_at
     )
-    return _lower_case_columns(report)
+    return _lower_case_columns(run.report)
 
 
 def hourly_report_in_database(
@@ -63,6 +63,16 @@ def hourly_report_in_database(
         return materialize(_lower_case_columns(report))
 
 
+def screen_database_timestamps(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """The items of an embedded database that repeated checks set aside for an unreadable time."""
+    items, tables = Shop(spark, data_dir).order_items(), database_report.DatabaseTables()
+    with embedded_database(spark) as database:
+        database_report.store_order_items(items, database, tables.order_items)
+        for _ in range(runs):
+            unreadable = database_report.screen_timestamps(spark, database, tables)
+        return materialize(unreadable)
+
+
 def hourly_report_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report table as the logged runs filled it, with their delays, reruns and silences."""
     shop = Shop(spark, data_dir)
@@ -157,6 +167,15 @@ def upsert_late_hourly_revenue(
     return clock_hours.describe_merge(before, after)
 
 
+def restate_report_after_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report every clock hour, then restate the hours that gain sales with a mended timestamp."""
+    shop, folder = Shop(spark, data_dir), new_folder(spark, "restated")
+    items, products, path = shop.order_items(), shop.products(), f"{folder}/report"
+    exact = clock_hours.wide_hours(clock_hours.hourly_revenue(sales.sales(items), products))
+    wide_hours_table(spark, path).upsert(exact, ["hour_start"])
+    return clock_reports.restate_repaired_hours(items, products, path, f"{folder}/unrepairable")
+
+
 def hourly_sales_all_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide report for every clock hour, with a column for each category of the catalogue."""
     shop, path = Shop(spark, data_dir), new_folder(spark, "all-categories")

@@ -7,6 +7,8 @@ from orderloom.queries.shared_sql import (
     REVENUE_COLUMNS,
     SALES_CTE,
     best_day_report,
+    real_time,
+    repaired_time,
 )
 
 MORNING_REPORT_FROM_CSV = f"""
@@ -101,3 +103,18 @@ SELECT date_trunc('hour', sold_at) AS hour_start, category, count(*) AS sale_cou
     CASE WHEN bool_and(early) THEN 'kept' WHEN bool_or(early) THEN 'updated' ELSE 'inserted' END
         AS outcome
 FROM arrivals JOIN products USING (product_id) GROUP BY ALL"""
+
+UNREADABLE_ITEMS = f"""
+WITH {SALES_CTE}
+SELECT product_id, quantity, price_per_unit, "timestamp"
+FROM items WHERE "timestamp" IS NOT NULL AND sold_at IS NULL"""
+
+RESTATED_HOURS = f"""
+WITH {SALES_CTE},
+rewritten AS (SELECT *, {repaired_time('"timestamp"')} AS exact_text FROM items),
+counted AS (
+    SELECT date_trunc('hour', {real_time("exact_text")}) AS hour_start, category, revenue, sold_at
+    FROM rewritten JOIN products USING (product_id)
+    WHERE exact_text IS NOT NULL AND quantity IS NOT NULL AND isfinite(price_per_unit))
+SELECT hour_start, count(*) FILTER (sold_at IS NULL) AS repaired_sales, {REVENUE_COLUMNS}
+FROM counted GROUP BY hour_start HAVING repaired_sales > 0"""

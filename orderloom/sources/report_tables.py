@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from orderloom import schemas
-from orderloom.sources.tables import PartitionedTable, by_month, by_number
+from orderloom.operators.hour_of_day import product_totals
+from orderloom.sources.batch_log import BatchLog
+from orderloom.sources.tables import PartitionedTable, by_month
 
 
 def wide_hours_table(
@@ -21,7 +23,7 @@ def hourly_revenue_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, schemas.HOURLY_REVENUE, by_month("hour_start"))
 
 
-def product_hours_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """Revenue per product, day of month and hour of day, with a folder for each hour of day."""
+def product_hours_table(spark: SparkSession, path: str) -> BatchLog:
+    """Revenue per product, day of month and hour of day."""
     schema = "product_id BIGINT, day_of_month INT, hour_of_day INT, revenue DOUBLE"
-    return PartitionedTable(spark, path, schema, by_number("hour_of_day"))
+    return BatchLog(spark, path, schema, product_totals, ordered_by=["hour_of_day", "product_id"])

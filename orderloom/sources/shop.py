@@ -8,6 +8,7 @@ from orderloom import schemas
 from orderloom.errors import TableStateError
 from orderloom.sources import filesystem
 from orderloom.sources.csv_files import read_csv_records
+from orderloom.sources.order_table import OrderTable
 from orderloom.sources.topic import FolderTopic
 
 _DELIVERED = ".parquet"
@@ -27,6 +28,9 @@ class Shop:
 
     def order_items(self) -> DataFrame:
         """The stored orders: append-only and without a key."""
+        path = self._plain_path("order_items")
+        if filesystem.exists(self.spark, path) and not self._is_delivered("order_items"):
+            return OrderTable(self.spark, path).read()
         return self._read("order_items", schemas.ORDER_ITEMS)
 
     def order_messages(self) -> DataFrame:

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegerType, StructField, StructType
 
@@ -36,12 +36,18 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 class Table:
-    """An undivided table. It comes into being with the first write."""
+    """A table that is read whole. It comes into being with the first write.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    ``divided_by`` splits each named batch into folders.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, divided_by: "Partitioning | None" = None
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self._divided_by = divided_by
 
     def read(self) -> DataFrame:
         """All rows stored at this moment."""
@@ -78,8 +84,10 @@ class Table:
 
     def _overwrite(self, rows: DataFrame, folder: str) -> None:
         """Spark leaves the file ``_SUCCESS`` in the folder once all rows are there."""
-        writer = conform(rows, self.schema).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        rows = conform(rows, self.schema)
+        writer = rows.write if self._divided_by is None else self._divided_by.writer_of(rows)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
 
     def _is_empty_or_this_table(self) -> bool:
         names = filesystem.data_names_in(self.spark, self.path)
@@ -101,6 +109,18 @@ class Partitioning:
     value: Column
     is_small: bool = False
 
+    def writer_of(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer that divides ``rows`` into these folders."""
+        placed = rows.withColumn(self.column, self.value)
+        if self.is_small:
+            # By their size Spark would give all of the folders to one task, to create one by one.
+            n_tasks = rows.sparkSession.sparkContext.defaultParallelism
+            placed = placed.repartition(n_tasks, self.column)
+        else:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            placed = placed.hint("rebalance", self.column)
+        return placed.write.partitionBy(self.column)
+
 
 def by_date(time_column: str, name: str, is_small: bool = False) -> Partitioning:
     """One folder per date."""
@@ -110,7 +130,7 @@ def by_date(time_column: str, name: str, is_small: bool = False) -> Partitioning
 def by_month(time_column: str) -> Partitioning:
     """One folder per month, for tables that hold few rows per day."""
     month = F.trunc(F.col(time_column).cast("date"), "month")
-    return Partitioning("month", DateType(), time_column, month)
+    return Partitioning("month_start", DateType(), time_column, month)
 
 
 def by_number(column: str) -> Partitioning:
@@ -152,6 +172,17 @@ class PartitionedTable:
         folders = [self.path] if wanted == stored else map(self._folder, sorted(wanted))
         return reader.parquet(*folders).to(self.schema)
 
+    def stored_within(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the span of ``rows``. The scan skips the files outside of it."""
+        source = self.schema[self.partitioning.source]
+        partitions, *span = rows.agg(
+            F.collect_set(self.partitioning.value).cast("array<string>"),
+            F.min(source.name).cast("string"),
+            F.max(source.name).cast("string"),
+        ).first()
+        low, high = (F.lit(end).cast(source.dataType) for end in span)
+        return self.read(partitions).where(F.col(source.name).between(low, high))
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions into which ``rows`` fall: one value per folder."""
         values = rows.select(self.partitioning.value.alias("value")).distinct()
@@ -167,12 +198,16 @@ class PartitionedTable:
                 nothing.write.mode("overwrite").parquet(self._folder(partition))
         self._write(rows, "overwrite")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows."""
+        self._write(rows, "append")
+
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys are not stored yet. Repeating it adds nothing."""
         if self._stored_partitions():
             rows = materialize(rows)
-            rows = rows.join(self._stored_within(rows).select(*keys), list(keys), "left_anti")
-        self._write(rows, "append")
+            rows = rows.join(self.stored_within(rows).select(*keys), list(keys), "left_anti")
+        self.append(rows)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store ``rows`` in place of the stored rows with the same keys, which are never null.
@@ -191,15 +226,20 @@ class PartitionedTable:
         self.merge(rows, newer_wins, f"{_UPSERT}{uuid.uuid4().hex}")
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], name: str
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        name: str,
+        may_empty: bool = False,
     ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes)``.
 
         Each ``name`` takes effect exactly once. The stored rows are saved beside the table first,
         so a run that stops half way starts from the same rows again. A mark is left when the merge
-        is done, so a repeat does nothing.
+        is done, so a repeat does nothing. ``may_empty`` says that a partition can lose all its
+        rows.
         """
-        if self._has_merged(name):
+        if self.has_merged(name):
             return
         unfinished = self._unfinished_merge()
         if unfinished not in (None, name):
@@ -215,9 +255,14 @@ class PartitionedTable:
             stored = no_rows(self.spark, self.schema)
 
         self._mark(self._started_marks, name)
-        self._write(combine(stored, changes), "overwrite")
+        touched = self.partitions_of(stored) if may_empty else ()
+        self.replace_partitions(combine(stored, changes), covering=touched)
         self._mark(self._done_marks, name)
 
+    def has_merged(self, name: str) -> bool:
+        """Whether the :meth:`merge` of that name is done."""
+        return filesystem.exists(self.spark, f"{self._done_marks}/{name}")
+
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.partitioning.column}={partition}"
 
@@ -228,27 +273,8 @@ class PartitionedTable:
             raise TableStateError(f"{self.path} is not divided by {self.partitioning.column}.")
         return {name.removeprefix(prefix) for name in names}
 
-    def _stored_within(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in the span of ``rows``. The scan skips the files outside of it."""
-        source = self.schema[self.partitioning.source]
-        partitions, *span = rows.agg(
-            F.collect_set(self.partitioning.value).cast("array<string>"),
-            F.min(source.name).cast("string"),
-            F.max(source.name).cast("string"),
-        ).first()
-        low, high = (F.lit(end).cast(source.dataType) for end in span)
-        return self.read(partitions).where(F.col(source.name).between(low, high))
-
     def _write(self, rows: DataFrame, mode: str) -> None:
-        column = self.partitioning.column
-        placed = conform(rows, self.schema).withColumn(column, self.partitioning.value)
-        if self.partitioning.is_small:
-            # By their size Spark would give all of the folders to one task, to create one by one.
-            placed = placed.repartition(self.spark.sparkContext.defaultParallelism, column)
-        else:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            placed = placed.hint("rebalance", column)
-        writer = placed.write.partitionBy(column).mode(mode)
+        writer = self.partitioning.writer_of(conform(rows, self.schema)).mode(mode)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def _save(self, stored: DataFrame) -> DataFrame:
@@ -261,9 +287,6 @@ class PartitionedTable:
     def _mark(self, folder: str, name: str) -> None:
         filesystem.touch(self.spark, f"{folder}/{name}")
 
-    def _has_merged(self, name: str) -> bool:
-        return filesystem.exists(self.spark, f"{self._done_marks}/{name}")
-
     def _unfinished_merge(self) -> str | None:
         started = filesystem.data_names_in(self.spark, self._started_marks)
-        return next((name for name in started if not self._has_merged(name)), None)
+        return next((name for name in started if not self.has_merged(name)), None)

@@ -7,15 +7,17 @@ key's last message from batch to batch, in a table.
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import clock
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, narrowed
 from orderloom.operators.messages import message_sales
 from orderloom.operators.ordering import cut_evenly, neighbours
 from orderloom.schemas import ARRIVAL, ARRIVAL_ORDER, POSITION
+from orderloom.sources.batch_log import BatchLog
 from orderloom.sources.tables import PartitionedTable, Table, by_date, by_hash
 from orderloom.streaming.runner import Progress, run_batches
 from orderloom.workspace import materialize
@@ -24,38 +26,36 @@ PRICE_CHANGES = (
     "partition_id BIGINT, msg_offset BIGINT, product_id BIGINT, arrived_at TIMESTAMP_NTZ, "
     "old_price FLOAT, new_price FLOAT"
 )
+PRICED_ARRIVALS = f"product_id BIGINT, {ARRIVAL}, price_per_unit FLOAT"
 RESENDS = f"{ARRIVAL}, previous_partition_id BIGINT, previous_offset BIGINT"
 
 
-def alert_price_changes(
-    messages: DataFrame, folder: str, progress: Progress, buckets: int = 8
-) -> DataFrame:
+def alert_price_changes(messages: DataFrame, folder: str, progress: Progress) -> DataFrame:
     """Append an alert for each sale whose price differs from its product's previous sale.
 
-    ``folder`` gets the tables ``alerts``, which is returned, and ``last_sales``. A sale that is not
-    later than its product's remembered one is a redelivery and is passed over.
+    ``folder`` gets the tables ``alerts``, which is returned, ``last_sales`` and ``out_of_order``.
+    That one takes each sale that arrived before its product's remembered one and so cannot be
+    judged: one from a lagging partition, or an old one that is delivered again.
     """
     spark = messages.sparkSession
     alerts = Table(spark, f"{folder}/alerts", PRICE_CHANGES)
-    last_sales = PartitionedTable(
-        spark,
-        f"{folder}/last_sales",
-        f"product_id BIGINT, {ARRIVAL}, price_per_unit FLOAT",
-        by_hash("product_id", buckets),
-    )
+    out_of_order = Table(spark, f"{folder}/out_of_order", PRICED_ARRIVALS)
+    latest = partial(_last_arrivals, keys=["product_id"])
+    last_sales = BatchLog(spark, f"{folder}/last_sales", PRICED_ARRIVALS, latest, ["product_id"])
     arrival, price = F.struct(*ARRIVAL_ORDER), F.col("price_per_unit")
     last_arrival = F.struct(*(F.col(f"last_{name}").alias(name) for name in ARRIVAL_ORDER))
     old_price = F.coalesce("previous.price_per_unit", "last_price_per_unit")
+    as_last = {column: f"last_{column}" for column in [*ARRIVAL_ORDER, "price_per_unit"]}
 
     def write(batch: DataFrame, name: str) -> None:
-        remembered = last_sales.read().withColumnsRenamed(
-            {column: f"last_{column}" for column in [*ARRIVAL_ORDER, "price_per_unit"]}
-        )
         sold = materialize(batch.distinct())
-        unseen = lookup(sold, remembered, ["product_id"], "left").where(arrival > last_arrival)
+        remembered = materialize(latest(narrowed(last_sales.changes(), sold, "product_id")))
+        compared = lookup(sold, remembered.withColumnsRenamed(as_last), ["product_id"], "left")
+        unseen = compared.where(arrival > last_arrival)
         changes = _after_previous(unseen, "product_id", where=price != old_price)
         alerts.append_once(changes.withColumns({"old_price": old_price, "new_price": price}), name)
-        _remember_last(last_sales, sold, ["product_id"], name)
+        out_of_order.append_once(compared.where(arrival < last_arrival), name)
+        last_sales.append_once(latest(sold), name)
 
     run_batches(message_sales(messages).select(last_sales.schema.names), write, progress)
     return alerts.read()
@@ -108,12 +108,3 @@ def _last_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each key, the row that arrived last."""
     last = F.max_by(F.struct(*rows.columns), F.struct(*ARRIVAL_ORDER))
     return rows.groupBy(*keys).agg(last.alias("last")).select("last.*")
-
-
-def _remember_last(
-    table: PartitionedTable, rows: DataFrame, keys: Sequence[str], name: str
-) -> None:
-    def later_wins(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return _last_arrivals(stored.union(arrived), keys)
-
-    table.merge(_last_arrivals(rows, keys), later_wins, name)

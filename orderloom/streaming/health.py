@@ -1,13 +1,12 @@
 """The load and soundness of the order topic, kept current for dashboards and alarms."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions import clock
 from orderloom.operators.messages import judge_messages
-from orderloom.sources.tables import PartitionedTable, by_month
+from orderloom.operators.sales import summed
+from orderloom.sources.tables import PartitionedTable, by_date
 from orderloom.streaming.runner import Progress, run_batches
 
 PARTITION_HOURS = (
@@ -16,38 +15,34 @@ PARTITION_HOURS = (
 )
 
 
-def keep_topic_health(
-    messages: DataFrame, path: str, progress: Progress, longest_lag: timedelta = timedelta(days=7)
-) -> DataFrame:
+def keep_topic_health(messages: DataFrame, path: str, progress: Progress) -> DataFrame:
     """Count each partition's deliveries, bytes and bad messages per UTC hour; return the table.
 
-    Unlike a sender's clock, the broker's can drive a watermark. Spark forgets an hour once the
-    newest arrival is ``longest_lag`` past it, so no partition may be read further behind than that.
+    Each batch is added to the stored hours, so a partition counts however far behind it is read.
     """
-    table = PartitionedTable(messages.sparkSession, path, PARTITION_HOURS, by_month("arrival_hour"))
-    second = clock.epoch_seconds(F.col("arrived_at"))
-    times = {
-        "hour": clock.slot_start(second, clock.SECONDS_PER_HOUR),
-        # A watermark starts at 1970 and would drop anything that a broker dated earlier.
-        "arrival": F.timestamp_seconds(F.greatest(second, F.lit(1))),
-    }
-    counts = (
-        judge_messages(messages)
-        .withColumns(times)
-        .withWatermark("arrival", f"{int(longest_lag.total_seconds())} seconds")
-        .groupBy(F.window("arrival", "1 hour"), "hour", "partition_id")
-        .agg(
-            F.count("*").alias("message_count"),
-            F.count("reason").alias("bad_messages"),
-            F.coalesce(F.sum(F.length("value")), F.lit(0)).alias("value_bytes"),
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
-        )
-        .withColumn("arrival_hour", clock.from_epoch(F.col("hour")))
+    by_arrival = by_date("arrival_hour", "arrival_date", is_small=True)
+    table = PartitionedTable(messages.sparkSession, path, PARTITION_HOURS, by_arrival)
+    arrived_at = F.col("arrived_at")
+    single_messages = judge_messages(messages).select(
+        clock.hour_on(arrived_at.cast("date"), F.hour(arrived_at)).alias("arrival_hour"),
+        "partition_id",
+        F.lit(1).alias("message_count"),
+        F.col("reason").isNotNull().cast("int").alias("bad_messages"),
+        F.coalesce(F.length("value"), F.lit(0)).alias("value_bytes"),
+        F.col("msg_offset").alias("first_offset"),
+        F.col("msg_offset").alias("last_offset"),
     )
 
-    def write(changed: DataFrame, _name: str) -> None:
-        table.upsert(changed, ["arrival_hour", "partition_id"])
+    def write(batch: DataFrame, name: str) -> None:
+        table.merge(_added_up(batch), lambda stored, new: _added_up(stored.union(new)), name)
 
-    run_batches(counts.select(table.schema.names), write, progress, output_mode="update")
+    run_batches(single_messages, write, progress)
     return table.read()
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("arrival_hour", "partition_id").agg(
+        *summed("message_count", "bad_messages", "value_bytes"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+    )

@@ -1,16 +1,23 @@
-"""Per-product figures from the stream of order messages. No sale is too late for any of them."""
+"""Per-product figures from the stream of order messages. No sale is too late for any of them.
+
+What grows with the catalogue lies in batch logs, so a batch writes only rows of its own products.
+"""
 
 from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import clock
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, narrowed
 from orderloom.operators.messages import message_sales
 from orderloom.operators.ordering import top_places
 from orderloom.operators.sales import first_and_last_sale, summed
-from orderloom.sources.tables import PartitionedTable, by_date, by_hash, by_month
+from orderloom.sources.batch_log import BatchLog
+from orderloom.sources.tables import PartitionedTable, by_date
 from orderloom.streaming.runner import Progress, run_batches
 from orderloom.workspace import materialize
 
@@ -25,20 +32,39 @@ SELLING_RUNS = (
     "sale_count BIGINT, units BIGINT"
 )
 
-_QUARTER_SECONDS = 900
+_QUARTER = timedelta(minutes=15)
 _QUARTERS_PER_WINDOW = 4
+_MAX_DATE_RANGES = 8
 
 
-def keep_product_totals(
-    messages: DataFrame, path: str, progress: Progress, buckets: int = 8
-) -> DataFrame:
+def product_totals_table(spark: SparkSession, path: str) -> BatchLog:
+    """A row per product. Of the versions that batches stored, that with the most sales holds."""
+
+    def latest(versions: DataFrame) -> DataFrame:
+        fullest = F.max_by(F.struct(*versions.columns), "sale_count")
+        return versions.groupBy("product_id").agg(fullest.alias("totals")).select("totals.*")
+
+    return BatchLog(spark, path, PRODUCT_TOTALS, latest, ordered_by=["product_id"])
+
+
+def selling_runs_table(spark: SparkSession, path: str) -> BatchLog:
+    """A row per run of sales. A run only ever grows, so a version inside another is outdated."""
+
+    def outermost(versions: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("product_id").orderBy("first_sold_at", F.desc("sale_count"))
+        reached = F.max("last_sold_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        is_inside = (F.col("first_sold_at") <= reached).eqNullSafe(True)
+        return versions.withColumn("is_inside", is_inside).where("NOT is_inside").drop("is_inside")
+
+    return BatchLog(spark, path, SELLING_RUNS, outermost, ordered_by=["first_sold_at"])
+
+
+def keep_product_totals(messages: DataFrame, path: str, progress: Progress) -> DataFrame:
     """Upsert each product's running totals and the price of its latest sale; return the table.
 
     Spark keeps the totals as state, one row per product, and hands over only those that changed.
     """
-    table = PartitionedTable(
-        messages.sparkSession, path, PRODUCT_TOTALS, by_hash("product_id", buckets)
-    )
+    table = product_totals_table(messages.sparkSession, path)
     latest = F.max(F.struct("sold_second", "price_per_unit"))
     totals = (
         message_sales(messages)
@@ -50,8 +76,9 @@ def keep_product_totals(
         )
     )
 
-    def write(changed: DataFrame, _name: str) -> None:
-        table.upsert(changed, ["product_id"])
+    def write(changed: DataFrame, name: str) -> None:
+        # Spark saves its state only for a batch that is read, also if that is stored already.
+        table.append_once(materialize(changed), name)
 
     run_batches(totals, write, progress, output_mode="update")
     return table.read()
@@ -60,97 +87,122 @@ def keep_product_totals(
 def keep_trending_products(
     messages: DataFrame, folder: str, progress: Progress, places: int = 3
 ) -> DataFrame:
-    """Rank the products with the most units in every hour that starts on a quarter hour.
+    """Rank the products with positive units in every hour that starts on a quarter hour.
 
     A late sale or a return can lift any product into the ranking, so ``quarter_units`` in
-    ``folder`` keeps all of them. Only the windows that a batch touches are ranked again into
-    ``ranking``. Returns its places with positive units.
+    ``folder`` keeps all of them. The windows that a batch touches are ranked again and replaced
+    whole in the plain table ``ranking``, which is returned.
     """
-    spark = messages.sparkSession
-    quarters = PartitionedTable(
-        spark, f"{folder}/quarter_units", QUARTER_UNITS, by_date("quarter_start", "sale_date")
-    )
-    ranking = PartitionedTable(spark, f"{folder}/ranking", RANKING, by_month("window_start"))
-    window_starts = _quarters_from("quarter_start", step=-1).alias("window_start")
 
     def units_per_quarter(rows: DataFrame) -> DataFrame:
         return rows.groupBy("quarter_start", "product_id").agg(*summed("units"))
 
+    spark, start = messages.sparkSession, F.col("quarter_start")
+    quarters = BatchLog(
+        spark, f"{folder}/quarter_units", QUARTER_UNITS, units_per_quarter, ["quarter_start"]
+    )
+    by_window_date = by_date("window_start", "window_date", is_small=True)
+    ranking = PartitionedTable(spark, f"{folder}/ranking", RANKING, by_window_date)
+    starts = (start - clock.interval(n * _QUARTER) for n in range(_QUARTERS_PER_WINDOW))
+    window_starts = F.explode(F.array(*starts)).alias("window_start")
+
+    def with_windows_replaced(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = stored.join(changes, "window_start", "left_anti")
+        return untouched.unionByName(changes.dropna(subset="place"))
+
     def write(batch: DataFrame, name: str) -> None:
         arrived = materialize(units_per_quarter(batch))
-        quarters.merge(arrived, lambda stored, new: units_per_quarter(stored.union(new)), name)
+        quarters.append_once(arrived, name)
 
         touched = materialize(arrived.select(window_starts).distinct())
-        needed = touched.select(_quarters_from("window_start", step=1).alias("quarter_start"))
-        nearby = quarters.read(quarters.partitions_of(needed))
+        nearby = quarters.changes().where(_near_dates_of(arrived, start, start, clock.HOUR))
         spread = nearby.select(window_starts, "product_id", "units")
         units = (
             lookup(spread, touched, ["window_start"], "left_semi")
             .groupBy("window_start", "product_id")
             .agg(*summed("units"))
+            .where("units > 0")
         )
         best = top_places(units, ["window_start"], [F.desc("units"), "product_id"], places)
-        ranking.upsert(best, ["window_start", "place"])
+        # A row without a place stands for each touched window, since returns may have emptied it.
+        changes = best.unionByName(touched, allowMissingColumns=True)
+        ranking.merge(changes, with_windows_replaced, name, may_empty=True)
 
-    quarter_start = clock.from_epoch(clock.slot_start(F.col("sold_second"), _QUARTER_SECONDS))
-    sold = message_sales(messages).withColumn("quarter_start", quarter_start)
+    quarter = clock.slot_start(F.col("sold_second"), int(_QUARTER.total_seconds()))
+    sold = message_sales(messages).withColumn("quarter_start", clock.from_epoch(quarter))
     run_batches(sold.select(quarters.schema.names), write, progress)
-    return ranking.read().where(F.col("units") > 0)
+    return ranking.read()
 
 
 def keep_selling_bursts(
     messages: DataFrame,
-    path: str,
+    folder: str,
     progress: Progress,
     longest_pause: timedelta = timedelta(minutes=30),
     least_sales: int = 3,
 ) -> DataFrame:
     """Keep each product's runs of closely spaced sales, and return those with enough sales.
 
-    Runs are stored cut at midnight, so that a batch rewrites only the dates it touches, and are
-    joined up again on reading. Sales within one slot of ``longest_pause`` always share a run and
-    are summed first, which leaves even a best seller with a few dozen rows a day.
+    ``folder`` gets two tables of the kind :func:`selling_runs_table`: all ``runs``, and the
+    ``bursts`` among them. Sales within one slot of ``longest_pause`` always share a run and are
+    summed first, which leaves even a best seller with a few dozen rows a day.
     """
-    table = PartitionedTable(
-        messages.sparkSession, path, SELLING_RUNS, by_date("first_sold_at", "sale_date")
-    )
+    runs = selling_runs_table(messages.sparkSession, f"{folder}/runs")
+    bursts = selling_runs_table(messages.sparkSession, f"{folder}/bursts")
     slot = clock.slot_start(F.col("sold_second"), int(longest_pause.total_seconds()))
-
-    def extend(stored: DataFrame, slots: DataFrame) -> DataFrame:
-        return _join_runs(stored.union(slots), longest_pause, scope=table.partitioning.value)
+    span = (F.col("first_sold_at"), F.col("last_sold_at"))
 
     def write(sold: DataFrame, name: str) -> None:
-        slots = sold.groupBy("product_id", "sale_date", slot).agg(
-            *first_and_last_sale(), *summed("sale_count", "units")
-        )
-        table.merge(slots, extend, name)
+        totals = (*first_and_last_sale(), *summed("sale_count", "units"))
+        slots = sold.groupBy("product_id", "sale_date", slot).agg(*totals)
+        slots = materialize(slots.select(runs.schema.names))
+        nearby = runs.changes().where(_near_dates_of(slots, *span, longest_pause))
+        stored = runs.resolve(narrowed(nearby, slots, "product_id"))
+        grown = materialize(_grown_runs(stored, slots, longest_pause))
+        # The runs come last: a batch that is repeated after that would count its sales twice.
+        bursts.append_once(grown.where(F.col("sale_count") >= least_sales), name)
+        runs.append_once(grown, name)
 
     columns = ["product_id", "sale_date", "sold_second", "sale_count", "units"]
     run_batches(message_sales(messages).select(columns), write, progress)
-    whole_runs = _join_runs(table.read(), longest_pause, scope=F.lit("all dates"))
-    return whole_runs.where(F.col("sale_count") >= least_sales)
+    return bursts.read()
 
 
-def _quarters_from(time_column: str, step: int) -> Column:
-    """One row for each quarter hour of a window, counting forward or back from a time."""
-    offsets = (timedelta(seconds=step * n * _QUARTER_SECONDS) for n in range(_QUARTERS_PER_WINDOW))
-    return F.explode(F.array(*(F.col(time_column) + clock.interval(offset) for offset in offsets)))
-
-
-def _join_runs(runs: DataFrame, longest_pause: timedelta, scope: Column) -> DataFrame:
-    """Merge a product's runs of one ``scope`` that overlap or lie at most the pause apart."""
-    in_order = Window.partitionBy("product_id", "scope").orderBy("first_sold_at", "last_sold_at")
+def _grown_runs(stored: DataFrame, arrived: DataFrame, longest_pause: timedelta) -> DataFrame:
+    """Merge the runs that overlap or lie at most the pause apart; keep those with a new sale."""
+    in_order = Window.partitionBy("product_id").orderBy("first_sold_at", "last_sold_at")
     reached = F.max("last_sold_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    is_apart = F.col("first_sold_at") > reached + clock.interval(longest_pause)
     return (
-        runs.withColumn("scope", scope)
-        .withColumn("is_apart", is_apart)
+        stored.unionByName(arrived.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        .withColumn("is_apart", F.col("first_sold_at") > reached + clock.interval(longest_pause))
         .withColumn("run_no", F.count_if("is_apart").over(in_order))
-        .groupBy("product_id", "scope", "run_no")
+        .groupBy("product_id", "run_no")
         .agg(
             F.min("first_sold_at").alias("first_sold_at"),
             F.max("last_sold_at").alias("last_sold_at"),
             *summed("sale_count", "units"),
+            F.bool_or("is_new").alias("is_new"),
         )
-        .select(runs.columns)
+        .where("is_new")
+        .select(arrived.columns)
+    )
+
+
+def _near_dates_of(batch: DataFrame, first: Column, last: Column, reach: timedelta) -> Column:
+    """A condition that a scan can use, true at least within ``reach`` of any date of ``batch``.
+
+    The dates are covered by a few ranges, split at the widest gaps, such as a wrong clock leaves.
+    """
+    days = sorted(batch.agg(F.collect_set(F.unix_date(first.cast("date")))).first()[0])
+    gaps = sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: _MAX_DATE_RANGES - 1]
+    ends = sorted([*days[:1], *(day for gap in gaps for day in gap), *days[-1:]])
+
+    def midnight(day: int) -> Column:
+        return clock.from_epoch(F.lit(day * clock.SECONDS_PER_DAY))
+
+    margin = clock.interval(reach)
+    ranges = (
+        (last >= midnight(low) - margin) & (first <= midnight(high + 1) + margin)
+        for low, high in zip(ends[::2], ends[1::2])
     )
+    return reduce(or_, ranges, F.lit(False))

@@ -11,12 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import schemas
-from orderloom.functions import clock
+from orderloom.functions import clock, order_time
 from orderloom.functions.amounts import line_revenue
-from orderloom.operators.clock_hours import add_hourly_revenue, hourly_revenue, wide_hours
+from orderloom.operators.clock_hours import (
+    SUMMED_BY_HOUR,
+    add_hourly_revenue,
+    hourly_revenue,
+    wide_hours,
+)
 from orderloom.operators.hour_of_day import product_totals, with_day_and_hour
 from orderloom.operators.messages import decode_order_items, message_sales
 from orderloom.operators.sales import hour_start
+from orderloom.sources.batch_log import BatchLog
 from orderloom.sources.report_tables import (
     hourly_revenue_table,
     product_hours_table,
@@ -26,8 +32,6 @@ from orderloom.sources.tables import Table
 from orderloom.streaming.runner import Progress, run_batches
 from orderloom.workspace import materialize
 
-_SUMMED_BY_HOUR = ("sale_date", "hour_of_day", "sale_count", "revenue")
-
 
 def keep_hourly_revenue(
     messages: DataFrame, read_products: Callable[[], DataFrame], path: str, progress: Progress
@@ -42,23 +46,27 @@ def keep_hourly_revenue(
         arrived = hourly_revenue(sold, read_products(), is_increment=True)
         table.merge(arrived, add_hourly_revenue, name)
 
-    run_batches(message_sales(messages).select("product_id", *_SUMMED_BY_HOUR), write, progress)
+    run_batches(message_sales(messages).select("product_id", *SUMMED_BY_HOUR), write, progress)
     return table.read()
 
 
 def keep_product_hours(messages: DataFrame, path: str, progress: Progress) -> DataFrame:
-    """Keep the totals behind the hour-of-day report up to date, and return the table.
+    """Keep the totals behind the hour-of-day report up to date in a :func:`product_hours_table`.
 
     They are kept per product, so that a report can still go by the catalogue of its own moment.
+    Returns all the items so far that were set aside because their timestamp is unreadable.
     """
     table = product_hours_table(messages.sparkSession, path)
+    unreadable = BatchLog(messages.sparkSession, f"{path}/_unreadable", schemas.ORDER_ITEMS)
 
-    def write(dated: DataFrame, name: str) -> None:
-        arrived = product_totals(dated.withColumn("revenue", line_revenue()))
-        table.merge(arrived, lambda stored, new: product_totals(stored.union(new)), name)
+    def write(batch: DataFrame, name: str) -> None:
+        items = materialize(batch)
+        unreadable.append_once(items.where(order_time.is_unreadable()), name)
+        dated = with_day_and_hour(items).withColumn("revenue", line_revenue())
+        table.append_once(product_totals(dated), name)
 
-    run_batches(with_day_and_hour(decode_order_items(messages)), write, progress)
-    return table.read()
+    run_batches(decode_order_items(messages), write, progress)
+    return unreadable.read()
 
 
 def report_closed_hours(
@@ -85,17 +93,18 @@ def report_closed_hours(
         now = batch.agg(F.max("arrived_at")).first()[0]
         if now is None:
             return
-        is_late = F.col("arrived_at") >= closes_at
+        is_reported = F.lit(False)
         if (last_reported := report.read().agg(F.max("hour_start")).first()[0]) is not None:
-            is_late |= F.col("hour_start") <= clock.time_literal(last_reported)
+            is_reported = F.col("hour_start") <= clock.time_literal(last_reported)
+        is_late = is_reported | (F.col("arrived_at") >= closes_at)
 
-        columns = [*late_sales.schema.names, *_SUMMED_BY_HOUR, hour_start()]
+        columns = [*late_sales.schema.names, *SUMMED_BY_HOUR, hour_start()]
         sold = materialize(message_sales(batch).select(columns))
         # The report comes last, so a repeated batch tells late sales apart as it did at first.
         late_sales.append_once(sold.where(is_late), name)
         on_time = hourly_revenue(sold.where(~is_late), read_products(), is_increment=True)
         running.merge(on_time, add_hourly_revenue, name)
-        closed = running.read().where(closes_at <= clock.time_literal(now))
+        closed = running.read().where(~is_reported & (closes_at <= clock.time_literal(now)))
         report.append_new(wide_hours(closed, categories), ["hour_start"])
 
     run_batches(messages, write, progress)

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from orderloom.operators.clock_hours import column_name_for
 from orderloom.plans import clock_reports
@@ -62,6 +63,49 @@ def test_the_same_arrivals_are_merged_once(spark, products, tmp_path):
     assert rows_of(table) == bag((MORNING, "Kitchen", 2, 20.0), (LATE, "Kitchen", 1, 10.0))
 
 
+def test_arrivals_that_are_cut_anew_count_once_but_their_copies_count(spark, products, tmp_path):
+    for offsets in ([0, 1], [1], [1, 2, 2], [], [0, 2]):
+        messages = frame(spark, "order_messages", [message(offset, order()) for offset in offsets])
+        table = clock_reports.merge_arrivals(messages, products, str(tmp_path))
+    assert rows_of(table) == bag((MORNING, "Kitchen", 4, 40.0))
+
+
+def test_arrivals_whose_merge_never_began_are_not_taken_for_merged(spark, products, tmp_path):
+    messages = frame(spark, "order_messages", [message(0, order()), message(1, order())])
+    with pytest.raises(AnalysisException):
+        clock_reports.merge_arrivals(messages.limit(1), products.drop("category"), str(tmp_path))
+    table = clock_reports.merge_arrivals(messages, products, str(tmp_path))
+    assert rows_of(table) == bag((MORNING, "Kitchen", 2, 20.0))
+
+
+def test_restating_changes_only_the_hours_with_mended_sales_and_only_once(
+    spark, products, tmp_path
+):
+    exact, path = items_at(spark, (LATE, 3.0), (MORNING, 1.0)), f"{tmp_path}/report"
+    clock_reports.report_previous_hour(
+        items_at(spark, (LATE, 99.0)), products, path, datetime(2024, 7, 15)
+    )
+    loose = frame(spark, "order_items", [(1, 1, 2.0, " 2024/7/15 9"), (1, 1, 2.0, "soon")])
+    for _ in range(2):
+        restated = clock_reports.restate_repaired_hours(
+            exact.union(loose), products, path, f"{tmp_path}/bad"
+        )
+    assert rows_of(restated, "hour_start", "repaired_sales", "kitchen") == bag((MORNING, 1, 3.0))
+    assert rows_of(spark.read.parquet(path), "hour_start", "kitchen") == bag(
+        (LATE, 99.0), (MORNING, 3.0)
+    )
+    assert rows_of(spark.read.parquet(f"{tmp_path}/bad"), "timestamp") == bag(("soon",))
+
+
+def test_thousands_of_categories_and_one_called_month_get_their_columns(spark, tmp_path):
+    products = catalog(spark, (1, "Month"), *((2, f"Shelf {number}") for number in range(2499)))
+    table = clock_reports.report_all_categories(
+        items_at(spark, (LATE, 5.0)), products, str(tmp_path)
+    )
+    assert len(table.columns) == 1 + 2500
+    assert rows_of(table, "month", column_name_for("Shelf 7")) == bag((5.0, 0.0))
+
+
 def test_a_new_category_widens_the_table_and_an_old_one_keeps_its_column(spark, tmp_path):
     june = datetime(2024, 6, 1)
     for time, category in [(june, "Kitchen"), (MORNING, "Garden")]:

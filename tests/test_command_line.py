@@ -13,7 +13,7 @@ from orderloom.settings import read_settings
 from orderloom.sources.embedded import embedded_database
 from orderloom.sources.topic import FolderTopic
 from tests.awkward_shop import arrow_table
-from tests.helpers import CSV_HEADER, bag, message, order, rows_of
+from tests.helpers import CSV_HEADER, bag, deliver, message, order, rows_of
 
 RUN_AT = "--run-at 2024-07-15T02:30Z"
 NINE = datetime(2024, 7, 15, 9)
@@ -27,6 +27,7 @@ OUTCOMES = {
         ("clock_hour_sales", "hour_start kitchen", [(NINE.replace(hour=10), 0.0)])
     ),
     "backfill --dates 2024-07-15": ("hourly_sales_history", "kitchen", [(30.0,), (12.0,)]),
+    "restate": ("unrepairable_order_items", "product_id", []),
     "report-all-categories": ("all_category_sales", "kitchen", [(30.0,), (12.0,)]),
     f"ingest-and-report {RUN_AT}": ("hourly_sales_data", "Kitchen", [(30.0,)]),
     f"total-and-report {RUN_AT}": ("hourly_sales_data", "Kitchen", [(30.0,)]),
@@ -36,7 +37,7 @@ OUTCOMES = {
     "report-closed-hours": ("closed_hours/report", "hour_start kitchen", [(NINE, 30.0)]),
     "keep-product-totals": ("product_totals", "units last_price", [(4, 12.0)]),
     "keep-trending-products": ("trending/ranking", "units", [(3,), (1,)] * 4),
-    "keep-selling-bursts": ("selling_runs", "sale_count", [(3,), (1,)]),
+    "keep-selling-bursts": ("selling/bursts", "sale_count", [(3,)]),
     "alert-price-changes": ("price_changes/alerts", "old_price new_price", [(10.0, 12.0)]),
     "flag-resends": ("retries/resends", "msg_offset", [(1,), (2,)]),
     "keep-topic-health": ("topic_health", "message_count bad_messages", [(3, 0), (2, 1)]),
@@ -110,6 +111,14 @@ def test_source_start_and_target_are_settings(spark, filled_warehouse, tmp_path)
     assert rows_of(spark.read.parquet(f"{tmp_path}/elsewhere"), "quantity") == bag((1,), (None,))
 
 
+def test_a_snapshot_holds_only_the_current_rows_of_a_log(spark, tmp_path):
+    for offset in range(2):
+        deliver(tmp_path / "order_messages", [message(offset, order())])
+        assert run(tmp_path, "keep-product-totals") == 0
+    assert run(tmp_path, f"snapshot --table product_totals --target {tmp_path}/copy") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/copy"), "sale_count") == bag((2,))
+
+
 def test_an_exported_catalogue_can_be_named_as_another_shops(spark, filled_warehouse, tmp_path):
     assert run(filled_warehouse, f"export-catalog --target {tmp_path}/export") == 0
     assert run(tmp_path, "--strict load-catalog", f'catalog_csv = "{tmp_path}/export"') == 0
@@ -120,6 +129,7 @@ def test_the_whole_chain_runs_in_a_database(spark, filled_warehouse, tmp_path):
     commands = [
         "ingest-to-database",
         "create-report-table",
+        "--strict screen-database",
         f"report-in-database --reload {RUN_AT}",
         f"import-order-items --target {tmp_path}",
     ]
@@ -131,7 +141,7 @@ def test_the_whole_chain_runs_in_a_database(spark, filled_warehouse, tmp_path):
             [database_tables]
             report = "report"
         """
-        assert [run(filled_warehouse, command, section) for command in commands] == [0] * 4
+        assert [run(filled_warehouse, command, section) for command in commands] == [0] * 5
         assert database.count(spark, "order_items") == 5
         assert database.count(spark, "report", '"hour_of_day" = 9 AND "Kitchen" = 30') == 1
     assert spark.read.parquet(str(tmp_path)).count() == 5

@@ -7,6 +7,7 @@ import pytest
 from orderloom import schemas
 from orderloom.errors import BadDataError
 from orderloom.operators.messages import decode_order_items, judge_messages
+from orderloom.operators.pricing import price_list
 from orderloom.plans import order_items
 from orderloom.plans.publishing import publish_orders
 from orderloom.sources.tables import Table
@@ -33,8 +34,9 @@ def drafts(spark):
 
 
 def test_published_orders_can_be_ingested_and_the_rest_are_kept(spark, drafts, tmp_path):
-    topic, held_back = FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/held_back"
-    publication = publish_orders(drafts, csv_records(spark, *PRICE_FILES), topic, held_back)
+    topic, held_back = FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/held_back_drafts"
+    prices = price_list(csv_records(spark, *PRICE_FILES))
+    publication = publish_orders(drafts, prices, topic, str(tmp_path))
 
     item = (7, 2, 10.5, "2024-08-12-09-05-00")
     assert rows_of(topic.read(spark), "key", "value") == bag(*[(None, order(*item))] * 2)
@@ -45,10 +47,18 @@ def test_published_orders_can_be_ingested_and_the_rest_are_kept(spark, drafts, t
     assert rows_of(kept, "draft_id", "reason") == bag(*enumerate(reasons, start=2))
 
 
+def test_a_later_run_sends_only_what_was_held_back_or_is_new(spark, drafts, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/topic")
+    new = frame(spark, "order_drafts", [(0, 7, 2, PLACED_AT), (6, 7, 2, PLACED_AT)])
+    for offered, price_files in [(drafts, PRICE_FILES), *[(new, [["7,,,1,", "9,,,1,"]])] * 2]:
+        publish_orders(offered, price_list(csv_records(spark, *price_files)), topic, str(tmp_path))
+    assert rows_of(topic.read(spark), "msg_offset") == bag((0,), (1,), (4,), (6,))
+
+
 def test_strict_publishing_sends_nothing_if_a_product_is_unknown(spark, drafts, tmp_path):
     records, topic = csv_records(spark, *PRICE_FILES), FolderTopic(f"{tmp_path}/topic")
     with pytest.raises(BadDataError, match="unknown product"):
-        publish_orders(drafts, records, topic, f"{tmp_path}/held_back", strict=True)
+        publish_orders(drafts, price_list(records), topic, str(tmp_path), strict=True)
     assert not (tmp_path / "topic").exists()
 
 
@@ -87,6 +97,13 @@ def test_archiving_again_doubles_nothing(spark, items, tmp_path):
     assert rows_of(summary, "item_rows", "units") == bag((2, 2), (1, 0), (3, 3))
 
 
+def test_archiving_later_items_keeps_the_earlier_quarantine(spark, tmp_path):
+    for rows in ([SOUND, LOOSE, LOOSE], [LATER, *HOPELESS], [LOOSE]):
+        items = frame(spark, "order_items", rows)
+        order_items.archive(items, f"{tmp_path}/archive", f"{tmp_path}/quarantine")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine")) == bag(LOOSE, LOOSE, *HOPELESS)
+
+
 def test_recovery_appends_the_latest_copies_and_then_nothing(spark, tmp_path):
     table = Table(spark, str(tmp_path), schemas.ORDER_ITEMS)
     table.append_once(frame(spark, "order_items", [SOUND, LOOSE]), "ingested")

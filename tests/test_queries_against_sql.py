@@ -33,11 +33,13 @@ SQL = {
     ingestion.rescue_quarantined_messages: ingestion_sql.RESCUED_SALES,
     ingestion.stream_enrich_orders: ingestion_sql.ENRICHED_SALES,
     ingestion.publish_order_messages: ingestion_sql.PUBLISHED_MESSAGES,
+    ingestion.deliver_drafts_once: ingestion_sql.DELIVERED_DRAFTS,
     ingestion.unpriced_order_drafts: ingestion_sql.HELD_BACK_DRAFTS,
     reports.hourly_sales_report: reports_sql.MORNING_REPORT_FROM_CSV,
     reports.topic_to_hourly_report: reports_sql.EVENING_REPORT_FROM_TOPIC,
     reports.hourly_report_from_totals: reports_sql.EVENING_REPORT_FROM_TOPIC,
     reports.hourly_report_in_database: reports_sql.EVENING_REPORT,
+    reports.screen_database_timestamps: reports_sql.UNREADABLE_ITEMS,
     reports.hourly_report_scheduled_runs: reports_sql.REPORT_PER_RUN,
     reports.hourly_report_errors: reports_sql.REPORTED_AGAINST_ACTUAL,
     reports.latest_order_items: reports_sql.ITEMS_OF_PREVIOUS_HOUR,
@@ -48,6 +50,7 @@ SQL = {
     reports.backfill_hourly_sales: reports_sql.ALL_CLOCK_HOURS,
     reports.catch_up_missed_hours: reports_sql.MISSED_CLOCK_HOURS,
     reports.upsert_late_hourly_revenue: reports_sql.MERGED_HOURLY_REVENUE,
+    reports.restate_report_after_repairs: reports_sql.RESTATED_HOURS,
     upkeep.normalize_order_timestamps: upkeep_sql.TIMESTAMP_REPAIRS,
     upkeep.extract_new_order_items: upkeep_sql.EXTRACTED_ITEMS,
     upkeep.archive_order_items_by_date: upkeep_sql.ARCHIVE_SUMMARY,
@@ -62,6 +65,8 @@ SQL = {
     catalog.category_revenue_as_sold: catalog_sql.REVENUE_AS_SOLD,
     catalog.audit_charged_prices: catalog_sql.MISPRICED_SALES,
     catalog.fill_missing_prices: catalog_sql.VALUED_UNPRICED_ITEMS,
+    catalog.price_change_impact: catalog_sql.PRICE_CHANGE_IMPACT,
+    catalog.product_launch_cohorts: catalog_sql.LAUNCH_COHORTS,
     audits.message_schema_drift: audits_sql.FIELDS_PER_DAY,
     audits.topic_offset_gaps: audits_sql.OFFSET_GAPS,
     audits.message_arrival_delays: audits_sql.ARRIVAL_DELAYS,

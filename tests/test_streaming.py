@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderloom import schemas
+from orderloom.errors import BadDataError
+from orderloom.plans.hourly_report import ReportSettings, ingest_and_report, total_and_report
 from orderloom.queries import ingestion_sql, live_sql
 from orderloom.sources.tables import PartitionedTable, Table
 from orderloom.streaming import alerts, health, ingest, products, revenue
@@ -57,12 +59,12 @@ IN_ANY_ORDER = {
     on_messages_alone(products.keep_product_totals): live_sql.PRODUCT_TOTALS,
     on_messages_alone(products.keep_trending_products): live_sql.TRENDING_PRODUCTS,
     on_messages_alone(products.keep_selling_bursts): live_sql.SELLING_BURSTS,
+    on_messages_alone(health.keep_topic_health): live_sql.PARTITION_HEALTH,
 }
 IN_ARRIVAL_ORDER = {
     closed_hours: live_sql.CLOSED_HOURS,
     on_messages_alone(alerts.alert_price_changes): live_sql.PRICE_CHANGES,
     on_messages_alone(alerts.flag_resends): live_sql.RESENT_MESSAGES,
-    on_messages_alone(health.keep_topic_health): live_sql.PARTITION_HEALTH,
 }
 SQL = IN_ANY_ORDER | IN_ARRIVAL_ORDER
 
@@ -130,7 +132,7 @@ def test_an_ingest_resumes_logs_each_batch_and_idles_without_input(
         messages = deliver(tmp_path / "topic", *batches).stream(spark)
         table = ingest.ingest_order_items(messages, f"{tmp_path}/items", progress)
     assert rows_of(table, "product_id") == bag((1,), (2,))
-    assert len(list((tmp_path / "items").iterdir())) == 2
+    assert len(list((tmp_path / "items").rglob("batch=*"))) == 2
     assert caplog.text.count("Wrote batch") == 2
 
 
@@ -194,3 +196,54 @@ def test_resends_are_recognised_across_batches_and_redeliveries(spark, tmp_path,
     topic = deliver(tmp_path / "topic", [first], [second], [first, second, third, much_later])
     resends = alerts.flag_resends(topic.stream(spark), str(tmp_path), progress)
     assert rows_of(resends.drop("arrived_at")) == bag((1, 0, 0, 0), (0, 1, 1, 0))
+
+
+def test_a_partition_that_is_read_a_month_behind_is_counted(spark, tmp_path, progress):
+    batches = [[message(0, order())], [message(1, None)], [message(7, order(), "2024-06-15", 1)]]
+    topic = deliver(tmp_path / "topic", *batches)
+    hours = health.keep_topic_health(topic.stream(spark), f"{tmp_path}/hours", progress)
+    assert rows_of(hours, "partition_id", "message_count", "bad_messages") == bag(
+        (0, 2, 1), (1, 1, 0)
+    )
+
+
+def test_returns_take_products_and_whole_windows_out_of_the_stored_ranking(
+    spark, tmp_path, progress
+):
+    june = "2024-06-01-09-00-00"
+    sales = [order(1, 5), order(2, 2), order(3, 1), order(4, 0), order(1, 1, timestamp=june)]
+    returns = [order(1, -5), order(2, -4), order(1, -1, timestamp=june)]
+    topic = deliver(
+        tmp_path / "topic", *([message(0, v) for v in part] for part in (sales, returns))
+    )
+    products.keep_trending_products(topic.stream(spark), str(tmp_path), progress)
+    stored = spark.read.parquet(f"{tmp_path}/ranking")
+    assert rows_of(stored, "place", "product_id", "units") == bag(*[(1, 3, 1)] * 4)
+
+
+def test_a_sale_behind_its_products_last_one_is_kept_aside(spark, tmp_path, progress):
+    first, behind = message(0, order()), message(0, order(price=7), "2024-07-15 00:59:59", 1)
+    topic = deliver(tmp_path / "topic", [first], [first, behind])
+    assert alerts.alert_price_changes(topic.stream(spark), str(tmp_path), progress).isEmpty()
+    kept = spark.read.parquet(f"{tmp_path}/out_of_order")
+    assert rows_of(kept, "partition_id", "price_per_unit") == bag((1, 7.0))
+
+
+@pytest.mark.parametrize("job", [ingest_and_report, total_and_report], ids=lambda job: job.__name__)
+def test_a_report_from_the_topic_counts_mends_or_fails_on_bad_times(spark, tmp_path, job):
+    values = [order(), order(timestamp="junk"), order(quantity=2, timestamp="2024/7/15 9:30")]
+    topic = deliver(tmp_path / "topic", [message(*pair) for pair in enumerate(values)])
+    rescued = frame(spark, "order_items", [(1, 4, 10.0, "2024-07-15-09-00-00")])
+    rescued.write.parquet(f"{tmp_path}/rescued_order_items")
+
+    def run(**settings):
+        inputs = (topic.stream(spark), catalog(spark, (1, "Home")), str(tmp_path))
+        return job(
+            *inputs, f"{tmp_path}/progress", datetime(2024, 7, 15, 10), ReportSettings(**settings)
+        )
+
+    with pytest.raises(BadDataError, match="2 order items"):
+        run(strict=True)
+    plain, mended = run(), run(include_mended=True)
+    assert (plain.unreadable_items, mended.unreadable_items) == (2, 1)
+    assert rows_of(mended.report, "Home") == bag((10.0,), (70.0,))
