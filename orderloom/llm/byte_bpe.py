@@ -179,8 +179,9 @@ class Tokenizer:
     def decode_stream(self, chunks: Iterable[Sequence[int]]) -> Iterator[str]:
         """The text that each chunk of ids completes, and at the end whatever is left open.
 
-        A token may end inside a character, so the UTF-8 decoder's state carries over from chunk to
-        chunk. Unknown ids and bytes that are no UTF-8 become U+FFFD.
+        A token may end inside a character, so the bytes pass through the incremental UTF-8 decoder,
+        a state machine that carries an open character from chunk to chunk. Unknown ids and bytes
+        that are no UTF-8 become U+FFFD.
         """
         decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
         for chunk in chunks:

@@ -66,12 +66,9 @@ def pack_sequences(
     """
     if capacity < 1 or max_per_source < 1:
         raise ValueError("A sequence holds at least one token and one document of a source.")
-    given = (
-        F.lit(None).cast("string") if n is None else named(n) for n in (doc_id, source, cluster)
-    )
-    described = documents.select(*given, once(named(length).cast("long"))).toDF(
-        *_DESCRIPTION, "size"
-    )
+    given = [named(name) if name else F.expr("string(NULL)") for name in (doc_id, source, cluster)]
+    size = once(named(length).cast("long"))
+    described = documents.select(*given, size).toDF(*_DESCRIPTION, "size")
     items = numbered_nodes(described.where("size > 0").withColumn("row_hash", F.xxhash64("*")))
     n_shards = max(ceil(items.count() / shard_rows), 1)
 
