@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import schemas
 from orderloom.errors import SettingsError
-from orderloom.operators import pricing
+from orderloom.functions.clock import wall_clock
+from orderloom.operators import hour_of_day, pricing
 from orderloom.plans import (
     catalog,
     clock_reports,
@@ -102,7 +103,8 @@ class Commands:
 
     def hourly_report(self, run_at: datetime | None = None) -> None:
         """Reload the catalogue and append the previous hour of day to hourly_sales_data."""
-        items, warehouse = self._shop.order_items(), self._settings.warehouse
+        run_at, warehouse = wall_clock(run_at, self._report.zone), self._settings.warehouse
+        items = self._shop.order_items(for_hour=hour_of_day.reported_hour(run_at))
         hourly_report.run_hourly_job(items, self._csv(), warehouse, run_at, self._report)
 
     def ingest_and_report(self, run_at: datetime | None = None) -> None:

@@ -26,12 +26,16 @@ class Shop:
     spark: SparkSession
     folder: str
 
-    def order_items(self) -> DataFrame:
-        """The stored orders: append-only and without a key."""
+    def order_items(self, for_hour: int | None = None) -> DataFrame:
+        """The stored orders: append-only and without a key.
+
+        With ``for_hour``, items that a report of that hour of day does not need may be left out.
+        """
         path = self._plain_path("order_items")
-        if filesystem.exists(self.spark, path) and not self._is_delivered("order_items"):
-            return OrderTable(self.spark, path).read()
-        return self._read("order_items", schemas.ORDER_ITEMS)
+        if self._is_delivered("order_items") or not filesystem.exists(self.spark, path):
+            return self._read("order_items", schemas.ORDER_ITEMS)
+        table = OrderTable(self.spark, path)
+        return table.read() if for_hour is None else table.read_for_report(for_hour)
 
     def order_messages(self) -> DataFrame:
         """The retained messages of the order topic."""

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from orderloom.operators import clock_hours, messages
+from orderloom.plans import hourly_report
 from orderloom.queries import analysis, audits, catalog, reports
 from tests.helpers import plan_of
 
@@ -76,3 +77,15 @@ def test_the_hourly_job_measures_and_counts_on_the_way(spark, awkward):
     reports.hourly_sales_report(spark, awkward.folder)
     context.setLocalProperty("spark.jobGroup.id", None)
     assert len(context.statusTracker().getJobIdsForGroup("hourly-job")) <= 14
+
+
+def test_the_report_from_the_topic_scans_only_two_parts_of_its_table(spark, awkward, monkeypatch):
+    scanned, append = [], hourly_report.append_hourly_report
+
+    def note_files(items, *arguments):
+        scanned.extend(items.inputFiles())
+        return append(items, *arguments)
+
+    monkeypatch.setattr(hourly_report, "append_hourly_report", note_files)
+    reports.topic_to_hourly_report(spark, awkward.folder)
+    assert {path.split("/")[-2] for path in scanned} == {"sale_hour=20", "sale_hour=unreadable"}
