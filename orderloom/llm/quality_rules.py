@@ -35,6 +35,8 @@ _CLASSES = (
 )
 _N_CLASSES = len(_CLASSES) + 2
 _MOST_COPIED_TEXTS = 1000
+# The words that mark a language are short. All longer ones are counted together.
+_LONGEST_COMMON_WORD = 5
 _REFERENCES_TYPE = (
     "array<struct<language string, class_shares array<double>,"
     " common_words array<string>, word_shares array<double>>>"
@@ -89,9 +91,9 @@ def fit_references(
     """The reference of each language that has at least ``min_texts`` different texts with a word.
 
     All documents are read. A class's share is its median over the different texts, which junk
-    does not move. Words are summed, and each of the most copied texts counts once in all, so that
-    a text which fills a third of the table does not become its language's norm. Rows with a null
-    language or text add nothing. More than :data:`MAX_LANGUAGES` references are refused.
+    does not move. Words are summed, but a text whose copies make up a thousandth of the corpus
+    counts only once, so that it cannot become its language's norm. Rows with a null language or
+    text add nothing. More than :data:`MAX_LANGUAGES` references are refused.
     """
     labelled = (
         documents.select(named(language).cast("string").alias("language"), once(text_in(text)))
@@ -105,12 +107,10 @@ def fit_references(
     )
     class_shares = _median_class_shares(texts, min_texts)
 
-    most_copied = (
-        texts.where(F.col("copies") > 1)
-        .orderBy(F.desc(F.col("copies") * total(F.col("counts"))), "text_hash")
-        .limit(_MOST_COPIED_TEXTS)
-        .select("text_hash", "copies")
-    )
+    # No more texts than that can each make up such a share of the characters.
+    n_chars = F.col("copies") * total(F.col("counts"))
+    least_chars = (texts.agg(F.sum(n_chars)).first()[0] or 0) / _MOST_COPIED_TEXTS
+    most_copied = texts.where(n_chars >= least_chars).select("text_hash", "copies")
     weighted = (
         labelled.where(F.col("language").isin(list(class_shares)))
         .join(F.broadcast(most_copied), "text_hash", "left")
@@ -192,9 +192,10 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
     """The distance between two arrays of shares that each add up to 1."""
 
     def divergence(p: Column, q: Column) -> Column:
-        return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
+        both = p * F.log2(2 * p / (p + q)) + q * F.log2(2 * q / (p + q))
+        return F.when((p > 0) & (q > 0), both).otherwise(p + q)
 
-    bits = total(F.zip_with(left, right, lambda p, q: divergence(p, q) + divergence(q, p))) / 2
+    bits = total(F.zip_with(left, right, divergence)) / 2
     return F.sqrt(F.greatest(bits, F.lit(0.0)))
 
 
@@ -244,16 +245,17 @@ def _median_class_shares(texts: DataFrame, min_texts: int) -> dict[str, list[flo
 
 
 def _common_words(weighted: DataFrame, n: int) -> DataFrame:
-    """Each language's ``n`` most frequent words of letters, with their share of all its words."""
+    """Each language's ``n`` most frequent short words, with their share of all its words."""
     words = weighted.select("language", "weight", F.explode(_words(F.col("text"))).alias("word"))
+    short_word = F.when(F.length("word") <= _LONGEST_COMMON_WORD, F.col("word")).alias("word")
     counts = materialize(
-        words.groupBy("language", "word").agg(F.round(F.sum("weight")).alias("count"))
+        words.groupBy("language", short_word).agg(F.round(F.sum("weight")).alias("count"))
     )
     sizes = counts.groupBy("language").agg(F.sum("count").alias("size"))
     # Spark keeps only each task's best words of a language before it shuffles for the rank.
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
     return (
-        counts.where(F.col("word").rlike(r"\A[\p{L}\p{M}]{1,40}\z"))
+        counts.where(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
         .withColumn("rank", rank)
         .where(F.col("rank") <= n)
         .join(sizes, "language")
