@@ -73,12 +73,16 @@ class QualityLimits:
 
     A histogram of few characters or words is far from any reference by chance alone. So each
     distance counts only from a minimum length on, and its limit is wider for a shorter text.
+
+    Boilerplate can make a word common that sound texts lack. So the distance of the words is not
+    held against a text whose total of common words is within ``usual_factor`` of the reference's.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     classes: DistanceLimit = DistanceLimit(min_length=200, long_run=0.15, noise=25)
     words: DistanceLimit = DistanceLimit(min_length=60, long_run=0.22, noise=3.5)
+    usual_factor: float = 3
 
 
 def fit_references(
@@ -178,6 +182,8 @@ def _verdict(found: Column, limits: QualityLimits) -> Column:
     )
     classes_diverge = limits.classes.is_exceeded(nearest["class_distance"], found["n_chars"])
     words_diverge = limits.words.is_exceeded(nearest["word_distance"], count["n_words"])
+    is_usual = nearest["common_ratio"].between(1 / limits.usual_factor, limits.usual_factor)
+    words_diverge &= ~is_usual.eqNullSafe(True)
     return F.struct(
         *(value.alias(name) for name, value in count.items()),
         base_failed.alias("base_failed"),
@@ -205,22 +211,24 @@ def _nearest_reference(
     vocabulary = sorted({word for reference in references for word in reference.common_words})
 
     def with_rest(shares: Column) -> Column:
-        return let(shares, lambda s: F.array_append(s, F.greatest(1 - total(s), F.lit(0.0))))
+        return F.array_append(shares, F.greatest(1 - total(shares), F.lit(0.0)))
 
     def distances(own: Column, reference: Column) -> Column:
-        word_shares = F.transform(
-            reference["common_words"],
-            lambda word: F.coalesce(F.try_element_at(own["words"], word), F.lit(0)) / F.size(words),
-        )
-        by_word = jensen_shannon_distance(
-            with_rest(word_shares), with_rest(reference["word_shares"])
-        )
-        by_class = jensen_shannon_distance(own["classes"], reference["class_shares"])
-        return F.struct(
-            by_word.alias("word_distance"),
-            by_class.alias("class_distance"),
-            reference["language"].alias("language"),
-        )
+        def compared(word_shares: Column) -> Column:
+            usual = reference["word_shares"]
+            by_word = jensen_shannon_distance(with_rest(word_shares), with_rest(usual))
+            by_class = jensen_shannon_distance(own["classes"], reference["class_shares"])
+            return F.struct(
+                by_word.alias("word_distance"),
+                by_class.alias("class_distance"),
+                reference["language"].alias("language"),
+                F.try_divide(total(word_shares), total(usual)).alias("common_ratio"),
+            )
+
+        def share_of(word: Column) -> Column:
+            return F.coalesce(F.try_element_at(own["words"], word), F.lit(0)) / F.size(words)
+
+        return let(F.transform(reference["common_words"], share_of), compared)
 
     histograms = F.struct(
         _shares(_class_counts(text)).alias("classes"),

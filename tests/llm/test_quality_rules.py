@@ -96,6 +96,13 @@ def test_a_much_copied_text_does_not_become_the_norm(spark):
     assert [row.doc_id for row in in_order(kept)] == [row[0] for row in clean_rows()]
 
 
+def test_a_text_is_not_blamed_for_lacking_a_word_that_boilerplate_made_common(spark):
+    rows = [(n, prose(n, 200) + " Menu" * (150 if n else 0), "en") for n in range(20)]
+    corpus = documents(spark, rows)
+    without = in_order(judge_quality(corpus, fit_references(corpus)))[0]
+    assert without.word_distance > 0.4 and without.kept
+
+
 def test_repeated_rows_and_other_columns_stay(spark, references):
     given = with_clashes(documents(spark, [(None, prose(7))] * 2), "kept", "words")
     rows = judge_quality(given, references).collect()
