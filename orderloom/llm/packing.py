@@ -5,7 +5,8 @@ source or belong to the same cluster of duplicates, and conflicting documents ne
 sequence: one keeps sequences varied, the other keeps a model from learning to copy.
 
 Documents are dealt into shards at random, so that each shard has the mix of the whole corpus and a
-hot source or cluster is spread over all of them. Each shard is packed by itself.
+hot source or cluster is spread over all of them. Each shard is packed by itself: first its largest
+source or cluster, then the rest, both from the longest piece to the shortest.
 """
 
 from bisect import bisect_left, insort
@@ -132,9 +133,9 @@ def _pack_shard(shard: pa.Table, capacity: int, max_per_source: int) -> pa.Table
     starts = (np.arange(len(rows)) - np.searchsorted(rows, rows)) * capacity
     lengths = np.minimum(sizes[rows] - starts, capacity)
 
-    longest_first = np.argsort(-lengths, kind="stable")
-    starts, lengths = starts[longest_first], lengths[longest_first]
-    pieces = shard.select(_DESCRIPTION).take(rows[longest_first])
+    order = np.lexsort((-lengths, ~_in_largest_conflict(shard)[rows]))
+    starts, lengths = starts[order], lengths[order]
+    pieces = shard.select(_DESCRIPTION).take(rows[order])
     source_parts = [
         None if source is None else (source, turn % max_per_source)
         for turn, source in enumerate(pieces["source"].to_pylist())
@@ -144,3 +145,14 @@ def _pack_shard(shard: pa.Table, capacity: int, max_per_source: int) -> pa.Table
     sequence_ids = bins + (shard["shard"][0].as_py() << _SEQUENCE_BITS)
     columns = [sequence_ids, positions, starts, lengths, *pieces.columns]
     return pa.table(columns, names=[*_PLACEMENT, *_DESCRIPTION])
+
+
+def _in_largest_conflict(shard: pa.Table) -> np.ndarray:
+    """The rows of the largest source or cluster. Each needs a bin of its own, so they go first."""
+    largest = np.zeros(len(shard), dtype=bool)
+    for name in ("source", "cluster"):
+        values = shard[name].to_pylist()
+        for commonest, count in Counter(shard[name].drop_null().to_pylist()).most_common(1):
+            if count > largest.sum():
+                largest = np.array([value == commonest for value in values])
+    return largest

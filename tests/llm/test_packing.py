@@ -72,6 +72,11 @@ def test_sequences_are_full_free_of_conflicts_and_hold_every_token(spark, skewed
     assert sum(piece.length for piece in pieces) > 0.9 * 100 * len(sequences)
 
 
+def test_the_short_documents_of_a_hot_source_are_not_left_over(spark):
+    rows = [(n, 2, "hot", None) for n in range(10)] + [(n, 4, None, None) for n in range(10, 30)]
+    assert len(sequences_of(pack_sequences(spark.createDataFrame(rows, ITEMS), 12).collect())) == 10
+
+
 def test_without_conflicts_hardly_any_room_is_wasted(spark, skewed):
     items = spark.createDataFrame(skewed, ITEMS)
     pieces = pack_sequences(items, 100, source=None, cluster=None, shard_rows=500).collect()
