@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.evaluation import once
 from orderloom.llm.columns import with_results
 from orderloom.workspace import new_folder
 
@@ -61,10 +62,12 @@ def with_content_results(
     results: Callable[[Column], Column],
 ) -> DataFrame:
     """``rows`` with the fields of ``results``, a function of their row among ``contents``."""
-    content, salt = (f"{label}_{uuid.uuid4().hex}" for label in ("content", "salt"))
+    content, salt, key = (f"{label}_{uuid.uuid4().hex}" for label in ("content", "salt", "key"))
     copies = contents.select(F.struct("*").alias(content), _each_salt(F.col("salts")).alias(salt))
-    joined = rows.join(copies, [digest == F.col(content)["digest"], _salt(row_id) == F.col(salt)])
-    return with_results(joined, results(F.col(content))).drop(content, salt)
+    # With the digest as a column, a content that nobody selects stays out of the shuffle.
+    same_group = [F.col(key) == F.col(content)["digest"], _salt(row_id) == F.col(salt)]
+    joined = rows.withColumn(key, once(digest)).join(copies, same_group)
+    return with_results(joined, results(F.col(content))).drop(content, salt, key)
 
 
 def numbered_nodes(rows: DataFrame) -> DataFrame:
