@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import dom
 from orderloom.llm.columns import text_in, with_results
+from orderloom.llm.sampling import bounded_sample
 from orderloom.llm.tasks import batch_function
 from orderloom.llm.tree_crf import Evidence, Forest, TreeCrf
 
@@ -85,8 +86,8 @@ def fit_content_model(
     a model that has learned nothing keeps no text.
     """
     pages = labelled.select(text_in(html).alias("html"))
-    usable = pages.where(F.octet_length("html").between(1, max_page_bytes)).distinct()
-    sample = usable.orderBy(F.xxhash64("html")).take(max_pages)
+    usable = pages.where(F.octet_length("html").between(1, max_page_bytes))
+    sample = bounded_sample(usable, max_pages).collect()
     n_states = len(_STATES)
     blank = TreeCrf(
         np.zeros((_N_FEATURES, n_states)), np.zeros((_TRAITS["kind"], n_states, n_states))

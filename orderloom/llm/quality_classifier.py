@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.columns import text_in, with_results
 from orderloom.llm.descent import minimise
+from orderloom.llm.sampling import bounded_sample
 from orderloom.llm.tasks import batch_function
 
 _BYTE_CLASSES = (
@@ -86,9 +87,9 @@ def fit_quality_model(
 
     The weights are fitted on at most ``max_examples`` of each, picked by a hash of the features;
     the class prior is estimated from all of them. Copies count once. Without a positive or without
-    an unlabelled text, the model gives every text the score 0.5. Both inputs are read twice.
+    an unlabelled text, the model gives every text the score 0.5. Both inputs are read several
+    times.
     """
-    positives, unlabelled = (rows.select("features").distinct() for rows in (positives, unlabelled))
     good, mixed = _sample(positives, max_examples), _sample(unlabelled, max_examples)
     no_weights = np.zeros(2 * _N_FEATURES + 1)
     if not len(good) or not len(mixed):
@@ -179,7 +180,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _sample(rows: DataFrame, n: int) -> np.ndarray:
-    picked = rows.orderBy(F.xxhash64("features")).limit(n)
+    picked = bounded_sample(rows.select("features"), n)
     return _matrix(picked.toArrow()["features"].combine_chunks())
 
 
@@ -187,7 +188,8 @@ def _histograms(scores: _Scores, *tables: DataFrame) -> np.ndarray:
     counts = np.zeros((len(tables), _SCORE_BINS + 1))
     for own_counts, rows in zip(counts, tables):
         score_bin = F.floor(_score_function(rows, scores)("features") * _SCORE_BINS)
-        for place, count in rows.select(score_bin.alias("bin")).groupBy("bin").count().collect():
+        binned = rows.select("features").distinct().select(score_bin.alias("bin"))
+        for place, count in binned.groupBy("bin").count().collect():
             own_counts[place] = count
     return counts
 
