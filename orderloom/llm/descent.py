@@ -1,5 +1,6 @@
-"""Gradient descent for the small models that are fitted on a bounded sample."""
+"""Optimisers for the small models that are fitted on a bounded sample."""
 
+from collections import deque
 from collections.abc import Callable
 
 import numpy as np
@@ -19,3 +20,38 @@ def minimise(
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         weights -= rate * (1 - step / steps) * direction
     return weights
+
+
+def minimise_smooth(
+    loss_and_gradient: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    start: np.ndarray,
+    steps: int,
+) -> np.ndarray:
+    """The weights after ``steps`` of L-BFGS, for a smooth loss."""
+    weights, history = start.astype(float), deque(maxlen=30)
+    loss, slope = loss_and_gradient(weights)
+    for _ in range(steps):
+        if np.abs(slope).max() < 1e-4:
+            break
+        move = -_by_inverse_curvature(slope, history)
+        while (trial := loss_and_gradient(weights + move))[0] > loss + 1e-4 * slope @ move:
+            move /= 2
+        if move @ (trial[1] - slope) > 0:
+            history.append((move, trial[1] - slope))
+        weights, (loss, slope) = weights + move, trial
+    return weights
+
+
+def _by_inverse_curvature(slope: np.ndarray, history: deque) -> np.ndarray:
+    """``slope`` divided by the curvature that the past moves and their changes of slope show."""
+    if not history:
+        return slope / np.linalg.norm(slope)
+    direction, shares = slope.copy(), []
+    for move, change in reversed(history):
+        shares.append(move @ direction / (move @ change))
+        direction -= shares[-1] * change
+    move, change = history[-1]
+    direction *= move @ change / (change @ change)
+    for (move, change), share in zip(history, reversed(shares)):
+        direction += (share - change @ direction / (move @ change)) * move
+    return direction

@@ -24,6 +24,7 @@ from orderloom.llm.tasks import batch_function
 from orderloom.llm.tree_crf import Evidence, Forest, TreeCrf
 
 BOILERPLATE, FRAME, CONTENT = _STATES = range(3)
+_TEXT, _PROSE, _CONTAINER = _KINDS = range(3)
 
 # Words that sites commonly use in the classes, ids and roles of their elements.
 _CONTENT_NAMES = frozenset("article body content entry main post prose story text".split())
@@ -45,10 +46,11 @@ _LINK_SHARE_STEPS = (0.01, 0.25, 0.5, 0.8)
 _PAGE_SHARE_STEPS = (0.001, 0.1, 0.3, 0.6, 0.9)
 # How much prose a headline is worth when a page's densest container is picked.
 _HEADLINE_CHARS = 300
+_MAX_VOTES = 4
 
 # The traits of a node, with how many values each has.
 _TRAITS = {
-    "kind": 3,
+    "kind": len(_KINDS),
     "tag": len(_TAGS),
     "naming": 4,
     "is_set_apart": 2,
@@ -65,11 +67,13 @@ _TEMPLATES = (
     ("kind", "tag"),
     ("kind", "naming", "holds_headline"),
     ("is_set_apart",),
+    ("is_set_apart", "place"),
     ("kind", "length", "links"),
     ("kind", "links"),
     ("kind", "share", "holds_headline"),
     ("kind", "place", "precedes_headline"),
     ("kind", "markup", "is_set_apart"),
+    ("markup", "place"),
 )
 _SHAPES = [tuple(_TRAITS[trait] for trait in template) for template in _TEMPLATES]
 *_OFFSETS, _N_FEATURES = accumulate(map(prod, _SHAPES), initial=0)
@@ -89,16 +93,15 @@ def fit_content_model(
     usable = pages.where(F.octet_length("html").between(1, max_page_bytes))
     sample = bounded_sample(usable, max_pages).collect()
     n_states = len(_STATES)
-    blank = TreeCrf(
-        np.zeros((_N_FEATURES, n_states)), np.zeros((_TRAITS["kind"], n_states, n_states))
-    )
+    shapes = ((_N_FEATURES, n_states), (_TRAITS["kind"], n_states, n_states))
+    blank = TreeCrf(*map(np.zeros, shapes), _MAX_VOTES)
     if not sample:
         return blank
     nodes, evidence = _observe([row.html for row in sample])
     is_main = np.array([node.is_labelled_main for node in nodes])
     holds_main = evidence.forest.sum_below(is_main) > 0
     labels = np.select([is_main, holds_main], [CONTENT, FRAME], BOILERPLATE)
-    return blank.fitted(evidence, labels, decay=1.0, steps=120)
+    return blank.fitted(evidence, labels, decay=1.0, steps=100)
 
 
 def extract_main_text(
@@ -165,7 +168,7 @@ def _traits(nodes: list[dom.Node], forest: Forest) -> dict[str, np.ndarray]:
         sums = forest.sum_below(values)
         return sums / np.maximum(sums[root], 1)
 
-    kind = np.select([is_tag(dom.TEXT), is_tag(*dom.PROSE_TAGS)], [0, 1], 2)
+    kind = np.select([is_tag(dom.TEXT), is_tag(*dom.PROSE_TAGS)], [_TEXT, _PROSE], _CONTAINER)
     length = forest.sum_below(chars)
     plain_chars = chars - link_chars
 
@@ -186,13 +189,13 @@ def _traits(nodes: list[dom.Node], forest: Forest) -> dict[str, np.ndarray]:
     markup = [forest.sum_above(is_article) > 0, n_articles > 0, n_articles[root] > 0]
     return {
         "kind": kind,
-        "tag": np.where(kind == 0, tags[forest.parents], tags),
+        "tag": np.where(kind == _TEXT, tags[forest.parents], tags),
         "naming": naming,
-        "is_set_apart": is_set_apart,
+        "is_set_apart": ~is_in_flow,
         "length": np.digitize(length, _LENGTH_STEPS),
         "links": np.digitize(forest.sum_below(link_chars) / length.clip(min=1), _LINK_SHARE_STEPS),
-        "share": np.digitize(page_share(prose), _PAGE_SHARE_STEPS),
-        "place": _places(forest, root, kind == 2, prose + _HEADLINE_CHARS * is_headline),
+        "share": np.digitize(page_share(prose), _PAGE_SHARE_STEPS) * (kind == _CONTAINER),
+        "place": _places(forest, root, kind == _CONTAINER, prose + _HEADLINE_CHARS * is_headline),
         "holds_headline": n_headlines > 0,
         "precedes_headline": (
             (headlines_so_far == headlines_so_far[root])

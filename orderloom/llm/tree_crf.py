@@ -3,11 +3,14 @@
 Many trees are handled at once, as one forest that is swept level by level.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-from orderloom.llm.descent import minimise
+from orderloom.llm.descent import minimise_smooth
+
+# Edge weights are few and well observed, so they are hardly held back.
+_EDGE_DECAY = 0.01
 
 
 class Forest:
@@ -44,54 +47,90 @@ class Evidence:
 
 @dataclass(frozen=True)
 class TreeCrf:
-    """Log potentials: by feature and state, and by kind of edge and the states at its ends."""
+    """Log potentials: by feature and state, and by kind of edge and the states at its ends.
+
+    Siblings are much alike, so a slight bias in each of a thousand would overrule everything else.
+    Beyond ``max_votes`` of them, their messages to the parent are scaled to weigh as that many.
+    """
 
     node_weights: np.ndarray
     edge_weights: np.ndarray
+    max_votes: float = np.inf
 
     def marginals(self, evidence: Evidence) -> tuple[np.ndarray, np.ndarray]:
         """The probabilities of each node's states, and of each pair of states with its parent."""
-        forest = evidence.forest
-        beliefs = sum(self.node_weights[column] for column in evidence.features.T)
-        pairs = self.edge_weights[evidence.edge_kinds]
-        # Upward, each node tells its parent how well its subtree fits each of the parent's states.
-        for level in reversed(forest.levels):
-            joint = pairs[level] + beliefs[level, None, :]
-            messages = np.logaddexp.reduce(joint, axis=2)
-            np.add.at(beliefs, forest.parents[level], messages)
-            pairs[level] = np.exp(joint - messages[:, :, None])
-
-        # Downward, a parent's marginal carries everything that lies outside the subtree.
-        states = np.zeros_like(beliefs)
-        at_roots = beliefs[forest.roots]
-        states[forest.roots] = np.exp(at_roots - np.logaddexp.reduce(at_roots, axis=1)[:, None])
-        pairs[forest.roots] = 0
-        for level in forest.levels:
-            pairs[level] *= states[forest.parents[level], :, None]
-            states[level] = pairs[level].sum(axis=1)
-        return states, pairs
+        return _downward(evidence.forest, np.exp(self._upward(evidence)))
 
     def fitted(self, evidence: Evidence, labels: np.ndarray, decay: float, steps: int) -> "TreeCrf":
         """The weights, from these on, under which ``labels`` are likeliest, less a penalty."""
-        true_states = np.eye(self.node_weights.shape[1])[labels]
-        true_pairs = true_states[evidence.forest.parents, :, None] * true_states[:, None, :]
-        true_pairs[evidence.forest.roots] = 0
-
-        def unpacked(weights: np.ndarray) -> TreeCrf:
-            nodes, edges = np.split(weights, [self.node_weights.size])
-            return TreeCrf(
-                nodes.reshape(self.node_weights.shape), edges.reshape(self.edge_weights.shape)
-            )
-
-        def gradient(weights: np.ndarray) -> np.ndarray:
-            states, pairs = unpacked(weights).marginals(evidence)
-            excess = states - true_states
-            n_features = len(self.node_weights)
-            by_feature = sum(_sums(column, excess, n_features) for column in evidence.features.T)
-            by_edge = _sums(evidence.edge_kinds, pairs - true_pairs, len(self.edge_weights))
-            return np.append(by_feature, by_edge) + decay * weights
-
-        return unpacked(minimise(gradient, np.append(self.node_weights, self.edge_weights), steps))
+        decays = np.repeat([decay, _EDGE_DECAY], [self.node_weights.size, self.edge_weights.size])
+
+        def penalised(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            loss, gradient = self.with_weights(weights).loss_and_gradient(evidence, labels)
+            return loss + decays @ weights**2 / 2, gradient + decays * weights
+
+        start = np.append(self.node_weights, self.edge_weights)
+        return self.with_weights(minimise_smooth(penalised, start, steps))
+
+    def with_weights(self, weights: np.ndarray) -> "TreeCrf":
+        """This model with the node weights and then the edge weights of one flat array."""
+        nodes, edges = np.split(weights, [self.node_weights.size])
+        return replace(
+            self,
+            node_weights=nodes.reshape(self.node_weights.shape),
+            edge_weights=edges.reshape(self.edge_weights.shape),
+        )
+
+    def loss_and_gradient(self, evidence: Evidence, labels: np.ndarray) -> tuple[float, np.ndarray]:
+        """The negative log-likelihood of ``labels``, and its slope: expected less true counts."""
+        forest, log_conditionals = evidence.forest, self._upward(evidence)
+        loss = -log_conditionals[range(len(labels)), labels[forest.parents], labels].sum()
+        truth = np.eye(self.node_weights.shape[1])[labels]
+        states, pairs = _downward(forest, np.exp(log_conditionals), (truth, self._votes(forest)))
+        pairs -= truth[forest.parents, :, None] * truth[:, None, :]
+        pairs[forest.roots] = 0
+        n_features = len(self.node_weights)
+        by_feature = sum(_sums(each, states - truth, n_features) for each in evidence.features.T)
+        by_edge = _sums(evidence.edge_kinds, pairs, len(self.edge_weights))
+        return loss, np.append(by_feature, by_edge)
+
+    def _upward(self, evidence: Evidence) -> np.ndarray:
+        """Each node tells its parent how well its subtree fits each of the parent's states.
+
+        Returns the log probability of each state of a node, given each state of its parent.
+        """
+        forest, votes = evidence.forest, self._votes(evidence.forest)
+        beliefs = sum(self.node_weights[column] for column in evidence.features.T)
+        scores = self.edge_weights[evidence.edge_kinds]
+        scores[forest.roots] = 0
+        for level in reversed([forest.roots, *forest.levels]):
+            joint = scores[level] + beliefs[level, None, :]
+            messages = np.logaddexp.reduce(joint, axis=2)
+            np.add.at(beliefs, forest.parents[level], votes[level] * messages)
+            scores[level] = joint - messages[:, :, None]
+        return scores
+
+    def _votes(self, forest: Forest) -> np.ndarray:
+        return np.minimum(self.max_votes / np.bincount(forest.parents)[forest.parents], 1)[:, None]
+
+
+def _downward(
+    forest: Forest, conditionals: np.ndarray, taught: tuple[np.ndarray, np.ndarray] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each parent hands down its marginal, which carries all that lies outside the subtree.
+
+    In training, with the true states and the votes, a child answers for its parent's error only by
+    the share of its vote.
+    """
+    states, pairs = conditionals[:, 0].copy(), np.zeros_like(conditionals)
+    for level in forest.levels:
+        above = states[forest.parents[level]]
+        if taught is not None:
+            truth, votes = taught[0][forest.parents[level]], taught[1][level]
+            above = truth + votes * (above - truth)
+        pairs[level] = above[:, :, None] * conditionals[level]
+        states[level] = pairs[level].sum(axis=1)
+    return states, pairs
 
 
 def _sums(keys: np.ndarray, values: np.ndarray, n_keys: int) -> np.ndarray:
