@@ -173,10 +173,9 @@ def _traits(nodes: list[dom.Node], forest: Forest) -> dict[str, np.ndarray]:
     plain_chars = chars - link_chars
 
     # A form or a "has-sidebar" around the whole page, or an article's header, sets nothing apart.
-    is_essential = (forest.sum_below(is_tag("h1", "main")) > 0) & (
-        (page_share(plain_chars) > 0.5) & ~is_tag("header")
-        | (forest.sum_above(is_tag("article")) > 0)
-    )
+    holds_start, share = forest.sum_below(is_tag("h1", "main")) > 0, page_share(plain_chars)
+    wraps_page = is_tag("form", "div") & (holds_start & (share > 0.5) | (page_share(chars) > 0.99))
+    is_essential = wraps_page | holds_start & (forest.sum_above(is_tag("article", "main")) > 0)
     is_set_apart = (is_tag(*_BOILERPLATE_TAGS) | (naming >= _NAMED_BOILERPLATE)) & ~is_essential
     is_in_flow = forest.sum_above(is_set_apart) == 0
     prose = plain_chars * is_in_flow
