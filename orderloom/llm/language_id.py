@@ -8,6 +8,7 @@ Texts are read in lower case, with every run of ASCII characters other than lett
 so that digits and markup say nothing about the language.
 """
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,11 +16,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.errors import BadDataError
-from orderloom.llm.columns import named, text_in, with_results
+from orderloom.llm.columns import named, text_in, total, with_results
+from orderloom.llm.groups import numbered_nodes
 from orderloom.llm.tasks import batch_function, map_batches, slices
 from orderloom.workspace import materialize
 
@@ -33,6 +35,7 @@ _BEFORE_TEXT = 0xFF
 _LETTER_OR_SPACE = bytes(b if b > 0x7F or chr(b).isalpha() else _SPACE for b in range(_BYTE_VALUES))
 
 _COUNTS = pa.schema({"language": pa.string(), "gram": pa.int64(), "count": pa.int64()})
+_USES = pa.schema({"node": pa.int64(), "gram": pa.int64(), "uses": pa.int64()})
 _VERDICT = pa.struct(
     {
         "lang_pred": pa.string(),
@@ -110,18 +113,73 @@ class LanguageModel:
         return bits, n_bytes
 
 
+@dataclass(frozen=True)
+class GramTable:
+    """Trees too large to broadcast, as rows of ``language``, ``order``, ``gram`` and ``count``."""
+
+    max_order: int
+    counts: DataFrame
+
+    def bits(self, grams: DataFrame) -> DataFrame:
+        """What :meth:`ContextTree.bits` gives for each ``gram`` under each ``language``."""
+
+        def level(order: int, count: str) -> DataFrame:
+            rows = self.counts.where(F.col("order") == order)
+            return rows.select("language", "gram", "count").toDF("language", "suffix", count)
+
+        context = F.shiftright("suffix", 8).alias("context")
+        start = {"probability": 1.0, "is_pending": True, "excluded_count": 0, "excluded_bytes": 0}
+        coded = grams.crossJoin(F.broadcast(level(0, "count").select("language").distinct()))
+        coded = coded.withColumns({name: F.lit(value) for name, value in start.items()})
+        escape = F.col("n_bytes") - F.col("excluded_bytes")
+        weight = F.col("all_count") - F.col("excluded_count") + escape
+        share = F.when(F.col("is_pending") & (escape > 0), F.coalesce("count", escape) / weight)
+        for order in reversed(range(self.max_order + 1)):
+            summaries = (
+                level(order, "count")
+                .select("language", "count", context, _suffix("suffix", order))
+                .join(level(order - 1, "in_parent"), ["language", "suffix"], "left")
+                .groupBy("language", "context")
+                .agg(F.sum("count"), F.count("*"), F.sum("in_parent"))
+                .toDF("language", "context", "all_count", "n_bytes", "in_parent")
+            )
+            if not order:
+                summaries = F.broadcast(summaries)
+            coded = materialize(
+                coded.select("*", _suffix("gram", order + 1))
+                .join(level(order, "count"), ["language", "suffix"], "left")
+                .select("*", context)
+                .join(summaries, ["language", "context"], "left")
+                .select(
+                    "language",
+                    "gram",
+                    (F.col("probability") * share.otherwise(1.0)).alias("probability"),
+                    (F.col("is_pending") & F.isnull("count")).alias("is_pending"),
+                    F.zeroifnull("in_parent").alias("excluded_count"),
+                    F.zeroifnull("n_bytes").alias("excluded_bytes"),
+                )
+            )
+        n_unseen = F.when(F.col("is_pending"), _BYTE_VALUES - F.col("excluded_bytes")).otherwise(1)
+        bits = -F.log2(F.col("probability") / n_unseen)
+        return coded.select("language", "gram", bits.alias("bits"))
+
+
 def fit_language_model(
     examples: DataFrame,
     text: str = "text",
     language: str = "lang",
     max_order: int = 3,
-    max_grams_per_order: int = 1_000_000,
-) -> LanguageModel:
+    max_grams_per_order: int | None = None,
+    max_broadcast_grams: int = 3_000_000,
+) -> LanguageModel | GramTable:
     """Count the contexts of every whole text that has a language. Repeated rows count again.
 
-    The languages share ``max_grams_per_order`` evenly: with an allowance of n, a tree keeps the
-    grams that make up at least one n-th of its language's bytes, and every single byte. So frequent
-    contexts grow deep, rare ones stay shallow, and the model's size is bounded for any corpus.
+    Every counted gram is kept. More than ``max_broadcast_grams`` stay in a :class:`GramTable`,
+    which gives the same code lengths by joins.
+
+    For a smaller, inexact model, give ``max_grams_per_order``. The languages share it evenly: with
+    an allowance of n, a tree keeps every single byte and the grams that make up at least one n-th
+    of its language's bytes, and codes the others as if it had never seen them.
 
     Rows with a null language or a null or empty text teach nothing. A column with more than
     :data:`MAX_LANGUAGES` values is refused.
@@ -140,15 +198,19 @@ def fit_language_model(
 
     orders = longest.withColumn("order", F.explode(F.sequence(F.lit(0), F.lit(max_order))))
     suffix = F.expr("gram & (shiftleft(1L, 8 * (`order` + 1)) - 1)").alias("gram")
-    allowance = max_grams_per_order / max(n_languages, 1)
-    nodes = (
-        orders.groupBy("language", "order", suffix)
-        .agg(F.sum("count").alias("count"))
-        .join(F.broadcast(sizes), "language")
-        .where((F.col("order") == 0) | (F.col("count") * allowance >= F.col("size")))
-        .drop("size")
-        .toArrow()
-    )
+    counts = orders.groupBy("language", "order", suffix).agg(F.sum("count").alias("count"))
+    if max_grams_per_order is not None:
+        allowance = max_grams_per_order / max(n_languages, 1)
+        counts = (
+            counts.join(F.broadcast(sizes), "language")
+            .where((F.col("order") == 0) | (F.col("count") * allowance >= F.col("size")))
+            .drop("size")
+        )
+    counts = materialize(counts)
+    if counts.count() > max_broadcast_grams:
+        return GramTable(max_order, counts)
+
+    nodes = counts.toArrow()
     trees = {}
     for name in sorted(nodes["language"].unique().to_pylist()):
         own = nodes.filter(pc.equal(nodes["language"], name))
@@ -158,12 +220,12 @@ def fit_language_model(
 
 def identify_languages(
     documents: DataFrame,
-    model: LanguageModel,
+    model: LanguageModel | GramTable,
     text: str = "text",
     min_score: float = 0.65,
     max_bits_per_byte: float = 8.0,
 ) -> DataFrame:
-    """Add the language of each whole text, without a shuffle.
+    """Add the language of each whole text. Only a :class:`GramTable` needs a shuffle.
 
     - ``lang_pred``: the language with the shortest code; of equals, the first by name.
     - ``score``: its probability, with all languages equally likely beforehand.
@@ -173,6 +235,8 @@ def identify_languages(
     A text that is null or has no letter is ``und``, with score 0 and null bits, and is rejected.
     Under a model without languages every text is ``und``, and those with a letter are kept.
     """
+    if isinstance(model, GramTable):
+        return _identify_by_join(documents, model, text, min_score, max_bits_per_byte)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def judge(texts: pa.Array) -> pa.Array:
@@ -194,6 +258,35 @@ def identify_languages(
     return with_results(documents, verdict_of(text_in(text)))
 
 
+def _identify_by_join(
+    documents: DataFrame, model: GramTable, text: str, min_score: float, max_bits_per_byte: float
+) -> DataFrame:
+    rows = numbered_nodes(documents.select(F.struct("*").alias("row"), text_in(text).alias("text")))
+    texts = rows.select("node", "text")
+    uses = materialize(map_batches(texts, partial(_grams_per_text, model.max_order), _USES))
+    # Decimals add up to the same in any order, so equal codes stay equal.
+    length = F.sum((F.col("uses") * F.col("bits")).cast("decimal(28,12)")).cast("double")
+    codes = (
+        uses.join(model.bits(uses.select("gram").distinct()), "gram")
+        .groupBy("node", "language")
+        .agg(length.alias("bits"), F.sum("uses").alias("n_bytes"))
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_list(F.struct("bits", "language", "n_bytes"))).alias("codes"))
+    )
+    best = F.col("codes")[0]
+    score = 1 / total(F.transform("codes", lambda code: F.pow(2.0, best["bits"] - code["bits"])))
+    rate = best["bits"] / best["n_bytes"]
+    verdict = F.struct(
+        F.coalesce(best["language"], F.lit(UNDETERMINED)).alias("lang_pred"),
+        F.coalesce(score, F.lit(0.0)).alias("score"),
+        rate.alias("bits_per_byte"),
+        ((score >= min_score) & (rate <= max_bits_per_byte)).eqNullSafe(True).alias("kept"),
+    )
+    holder = f"verdict_{uuid.uuid4().hex}"
+    judged = rows.join(codes, "node", "left").select("row.*", verdict.alias(holder))
+    return with_results(judged, F.col(holder)).drop(holder)
+
+
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Every byte of the texts packed with the ``order`` bytes before it, and how many each has."""
     # One marker more than the contexts need keeps the texts apart even at order 0.
@@ -221,6 +314,23 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 yield pa.record_batch([languages, grams, counts], schema=_COUNTS)
 
 
+def _grams_per_text(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lettered = batch.filter(pc.match_substring_regex(batch["text"], r"\pL"))
+        nodes = lettered["node"].to_numpy()
+        for texts in filter(len, slices(lettered["text"])):
+            grams, n_bytes = _grams(texts, order)
+            own, nodes = np.split(nodes, [len(texts)])
+            pairs = pa.table({"node": np.repeat(own, n_bytes), "gram": grams})
+            grouped = pairs.group_by(["node", "gram"], use_threads=False)
+            uses = grouped.aggregate([([], "count_all")])
+            yield from uses.rename_columns({"count_all": "uses"}).cast(_USES).to_batches()
+
+
+def _suffix(name: str, n_bytes: int) -> Column:
+    return F.col(name).bitwiseAND((1 << 8 * n_bytes) - 1).alias("suffix")
+
+
 def _last_bytes(grams: np.ndarray, n: int) -> np.ndarray:
     return grams & ((1 << 8 * n) - 1)
 

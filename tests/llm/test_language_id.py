@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from orderloom.llm import queries
-from orderloom.llm.language_id import fit_language_model, identify_languages
+from orderloom.llm.language_id import GramTable, fit_language_model, identify_languages
 from tests.llm.corpus import LANGUAGES, clean_rows, documents, in_order, prose, texts, with_clashes
 
 
@@ -62,6 +62,31 @@ def test_code_lengths_are_exact(spark, order):
     assert fitted.code_lengths(pa.array(probes))[0] == pytest.approx(np.array(expected))
 
 
+def test_rare_grams_count_however_large_the_corpus_is(spark):
+    rare, training = "杂货店", [prose(1, 3000), "杂货店"]
+    rows = [(0, content, "en") for content in training] + [(n, "x", f"x{n}") for n in range(99)]
+    corpus = documents(spark, rows)
+    small = fit_language_model(corpus)
+    large = fit_language_model(corpus.selectExpr("*", "explode(sequence(1, 1000))"))
+    bits = small.code_lengths(pa.array([rare]))[0][0, 0]
+    assert bits == pytest.approx(plain_code_length(training, rare, 3))
+    for fitted in (small, large):
+        judged = identify_languages(texts(spark, [rare, prose(2)]), fitted).collect()
+        assert [(row.lang_pred, row.kept) for row in judged] == [("en", True)] * 2
+
+
+@pytest.mark.parametrize("order", [0, 3])
+def test_a_model_too_large_to_broadcast_gives_the_same_verdicts(spark, order):
+    corpus = documents(spark, clean_rows(2) + [(8, "same words", "b"), (9, "same words", "a")])
+    contents = [prose(50), prose(51, 20, "ru"), None, "", "12 €!", "Zebra\n杂货", "same words"]
+    given = with_clashes(documents(spark, list(enumerate(contents)) * 2), "SCORE", "node", "row")
+    trees = fit_language_model(corpus, max_order=order)
+    table = fit_language_model(corpus, max_order=order, max_broadcast_grams=10)
+    assert isinstance(table, GramTable)
+    expected, found = (in_order(identify_languages(given, each)) for each in (trees, table))
+    assert [row.asDict() for row in found] == [pytest.approx(row.asDict()) for row in expected]
+
+
 def test_a_pruned_tree_is_small_and_still_gives_a_distribution(spark):
     pruned = fit_language_model(documents(spark, clean_rows()), max_grams_per_order=300)
     for tree in pruned.trees.values():
