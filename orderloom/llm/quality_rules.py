@@ -35,8 +35,6 @@ _CLASSES = (
 )
 _N_CLASSES = len(_CLASSES) + 2
 _MOST_COPIED_TEXTS = 1000
-# The words that mark a language are short. All longer ones are counted together.
-_LONGEST_COMMON_WORD = 5
 _REFERENCES_TYPE = (
     "array<struct<language string, class_shares array<double>,"
     " common_words array<string>, word_shares array<double>>>"
@@ -253,11 +251,10 @@ def _median_class_shares(texts: DataFrame, min_texts: int) -> dict[str, list[flo
 
 
 def _common_words(weighted: DataFrame, n: int) -> DataFrame:
-    """Each language's ``n`` most frequent short words, with their share of all its words."""
+    """Each language's ``n`` most frequent words, with their share of all its words."""
     words = weighted.select("language", "weight", F.explode(_words(F.col("text"))).alias("word"))
-    short_word = F.when(F.length("word") <= _LONGEST_COMMON_WORD, F.col("word")).alias("word")
     counts = materialize(
-        words.groupBy("language", short_word).agg(F.round(F.sum("weight")).alias("count"))
+        words.groupBy("language", "word").agg(F.round(F.sum("weight")).alias("count"))
     )
     sizes = counts.groupBy("language").agg(F.sum("count").alias("size"))
     # Spark keeps only each task's best words of a language before it shuffles for the rank.

@@ -89,6 +89,13 @@ def test_a_wrong_missing_or_rare_language_does_no_harm(spark, references):
     ]
 
 
+def test_a_long_word_can_be_the_commonest(spark):
+    rows = [(n, prose(n).replace(". ", ". nevertheless "), "en") for n in range(10)]
+    (reference,) = fit_references(documents(spark, rows))
+    assert reference.common_words[0] == "nevertheless"
+    assert reference.word_shares[0] == pytest.approx(11 / 131, rel=0.02)
+
+
 def test_a_much_copied_text_does_not_become_the_norm(spark):
     spam = [(100 + n, prose(5, 300).upper(), "en") for n in range(300)]
     corpus = documents(spark, clean_rows() + spam)
