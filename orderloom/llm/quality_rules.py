@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from orderloom.errors import BadDataError
 from orderloom.functions.evaluation import once
 from orderloom.llm.columns import WHITE_SPACE, has_word, let, named, text_in, total, with_results
+from orderloom.operators.joins import lookup
 from orderloom.workspace import materialize
 
 MAX_LANGUAGES = 1000
@@ -34,7 +35,6 @@ _CLASSES = (
     r"\p{Lo}\p{Lm}\p{M}",
 )
 _N_CLASSES = len(_CLASSES) + 2
-_MOST_COPIED_TEXTS = 1000
 _REFERENCES_TYPE = (
     "array<struct<language string, class_shares array<double>,"
     " common_words array<string>, word_shares array<double>>>"
@@ -93,9 +93,9 @@ def fit_references(
     """The reference of each language that has at least ``min_texts`` different texts with a word.
 
     All documents are read. A class's share is its median over the different texts, which junk
-    does not move. Words are summed, but a text whose copies make up a thousandth of the corpus
-    counts only once, so that it cannot become its language's norm. Rows with a null language or
-    text add nothing. More than :data:`MAX_LANGUAGES` references are refused.
+    does not move. Words are summed over the different texts too, so that a much copied one cannot
+    become its language's norm. Rows with a null language or text add nothing. More than
+    :data:`MAX_LANGUAGES` references are refused.
     """
     labelled = (
         documents.select(named(language).cast("string").alias("language"), once(text_in(text)))
@@ -109,15 +109,10 @@ def fit_references(
     )
     class_shares = _median_class_shares(texts, min_texts)
 
-    # No more texts than that can each make up such a share of the characters.
-    n_chars = F.col("copies") * total(F.col("counts"))
-    least_chars = (texts.agg(F.sum(n_chars)).first()[0] or 0) / _MOST_COPIED_TEXTS
-    most_copied = texts.where(n_chars >= least_chars).select("text_hash", "copies")
-    weighted = (
-        labelled.where(F.col("language").isin(list(class_shares)))
-        .join(F.broadcast(most_copied), "text_hash", "left")
-        .withColumn("weight", 1 / F.coalesce("copies", F.lit(1)))
-    )
+    copied = texts.where(F.col("copies") > 1).select("text_hash", "copies")
+    referenced = labelled.where(F.col("language").isin(list(class_shares)))
+    weight = 1 / F.coalesce("copies", F.lit(1))
+    weighted = lookup(referenced, copied, ["text_hash"], "left").withColumn("weight", weight)
     word_shares = {name: {} for name in class_shares}
     for row in sorted(_common_words(weighted, n_common_words).collect()):
         word_shares[row.language][row.word] = row.share

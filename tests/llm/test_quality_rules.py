@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import queries
 from orderloom.llm.quality_rules import fit_references, jensen_shannon_distance, judge_quality
-from tests.helpers import plan_of
+from tests.helpers import plan_of, session_setting
 from tests.llm.corpus import clean_rows, documents, in_order, prose, texts, with_clashes
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -103,6 +103,14 @@ def test_a_much_copied_text_does_not_become_the_norm(spark):
     assert [row.doc_id for row in in_order(kept)] == [row[0] for row in clean_rows()]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_copies_count_once_however_small_their_share_of_the_corpus(spark, broadcast_limit):
+    rows = [(0, "one two three", "en"), *[(1, "buy", "en")] * 9, (2, prose(1, 9000, "de"), "de")]
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        _, english = fit_references(documents(spark, rows), min_texts=1)
+    assert english.word_shares == [0.25] * 4
+
+
 def test_a_text_is_not_blamed_for_lacking_a_word_that_boilerplate_made_common(spark):
     rows = [(n, prose(n, 200) + " Menu" * (150 if n else 0), "en") for n in range(20)]
     corpus = documents(spark, rows)
