@@ -71,16 +71,12 @@ class QualityLimits:
 
     A histogram of few characters or words is far from any reference by chance alone. So each
     distance counts only from a minimum length on, and its limit is wider for a shorter text.
-
-    Boilerplate can make a word common that sound texts lack. So the distance of the words is not
-    held against a text whose total of common words is within ``usual_factor`` of the reference's.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     classes: DistanceLimit = DistanceLimit(min_length=200, long_run=0.15, noise=25)
     words: DistanceLimit = DistanceLimit(min_length=60, long_run=0.22, noise=3.5)
-    usual_factor: float = 3
 
 
 def fit_references(
@@ -94,7 +90,8 @@ def fit_references(
 
     All documents are read. A class's share is its median over the different texts, which junk
     does not move. Words are summed over the different texts too, so that a much copied one cannot
-    become its language's norm. Rows with a null language or text add nothing. More than
+    become its language's norm. Likewise, a line that a text repeats, or a word that it repeats in a
+    row, counts once. Rows with a null language or text add nothing. More than
     :data:`MAX_LANGUAGES` references are refused.
     """
     labelled = (
@@ -175,8 +172,6 @@ def _verdict(found: Column, limits: QualityLimits) -> Column:
     )
     classes_diverge = limits.classes.is_exceeded(nearest["class_distance"], found["n_chars"])
     words_diverge = limits.words.is_exceeded(nearest["word_distance"], count["n_words"])
-    is_usual = nearest["common_ratio"].between(1 / limits.usual_factor, limits.usual_factor)
-    words_diverge &= ~is_usual.eqNullSafe(True)
     return F.struct(
         *(value.alias(name) for name, value in count.items()),
         base_failed.alias("base_failed"),
@@ -215,7 +210,6 @@ def _nearest_reference(
                 by_word.alias("word_distance"),
                 by_class.alias("class_distance"),
                 reference["language"].alias("language"),
-                F.try_divide(total(word_shares), total(usual)).alias("common_ratio"),
             )
 
         def share_of(word: Column) -> Column:
@@ -247,7 +241,8 @@ def _median_class_shares(texts: DataFrame, min_texts: int) -> dict[str, list[flo
 
 def _common_words(weighted: DataFrame, n: int) -> DataFrame:
     """Each language's ``n`` most frequent words, with their share of all its words."""
-    words = weighted.select("language", "weight", F.explode(_words(F.col("text"))).alias("word"))
+    word = F.explode(_unrepeated_words(F.col("text"))).alias("word")
+    words = weighted.select("language", "weight", word)
     counts = materialize(
         words.groupBy("language", "word").agg(F.round(F.sum("weight")).alias("count"))
     )
@@ -267,6 +262,15 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, f"[{WHITE_SPACE}]"), "")
 
 
+def _unrepeated_words(text: Column) -> Column:
+    """The words of the different lines, with a run of equal words as one."""
+    lines = F.concat_ws(" ", F.array_distinct(F.split(text, "\n")))
+    return let(
+        _words(lines),
+        lambda words: F.filter(words, lambda word, at: ~word.eqNullSafe(F.get(words, at - 1))),
+    )
+
+
 def _class_counts(text: Column) -> Column:
     """The characters per class. Each class is taken out in turn, so only the first reads it all."""
 

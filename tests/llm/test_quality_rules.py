@@ -115,7 +115,20 @@ def test_a_text_is_not_blamed_for_lacking_a_word_that_boilerplate_made_common(sp
     rows = [(n, prose(n, 200) + " Menu" * (150 if n else 0), "en") for n in range(20)]
     corpus = documents(spark, rows)
     without = in_order(judge_quality(corpus, fit_references(corpus)))[0]
-    assert without.word_distance > 0.4 and without.kept
+    assert without.word_distance < 0.22 and without.kept
+
+
+def test_a_line_that_a_text_repeats_counts_once(spark):
+    corpus = documents(spark, [(0, "one two" + "\nhome menu" * 9, "en")])
+    assert fit_references(corpus, min_texts=1)[0].word_shares == [0.25] * 4
+
+
+def test_one_common_word_does_not_save_gibberish(spark, references):
+    # Gibberish that is made up for the test.
+    words = [f"z{word}" if n % 5 else "the" for n, word in enumerate(prose(70, 1000).split())]
+    row = judge_quality(texts(spark, [" ".join(words)]), references).first()
+    assert row.class_distance < 0.15 and not row.base_failed
+    assert not row.kept
 
 
 def test_repeated_rows_and_other_columns_stay(spark, references):
