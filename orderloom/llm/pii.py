@@ -218,12 +218,13 @@ def _spans_of(text: Column, recognizer: Recognizer, min_score: float) -> Column:
     """The text is cut into matches and the gaps around them, whose lengths give the offsets."""
 
     def span(pieces: Column, end: Column, index: Column) -> Column:
-        match, gaps = pieces["matches"][index], pieces["gaps"]
-        reach = F.lit(_CONTEXT_CHARS)
-        nearby = F.concat_ws(" ", F.right(gaps[index], reach), F.left(gaps[index + 1], reach))
+        match, wide = pieces["matches"][index], pieces["wide"]
+        start = end - F.length(match)
+        before = _between(wide, F.greatest(start - _CONTEXT_CHARS, F.lit(0)), start)
+        nearby = F.concat_ws(" ", before, _between(wide, end, end + _CONTEXT_CHARS))
         found = F.struct(
             F.lit(recognizer.kind).alias("kind"),
-            (end - F.length(match)).alias("start"),
+            start.alias("start"),
             end.alias("end"),
             _score(nearby, recognizer).alias("score"),
         )
@@ -236,12 +237,23 @@ def _spans_of(text: Column, recognizer: Recognizer, min_score: float) -> Column:
         ends = let(steps, _running_sums)
         return F.transform(ends, lambda end, index: span(pieces, end, index))
 
-    pieces = F.struct(
-        F.regexp_extract_all(text, F.lit(recognizer.pattern), 0).alias("matches"),
-        F.split(text, recognizer.pattern).alias("gaps"),
-    )
+    def from_matches(matches: Column) -> Column:
+        pieces = F.struct(
+            matches.alias("matches"),
+            F.split(text, recognizer.pattern).alias("gaps"),
+            F.encode(text, "UTF-32").alias("wide"),
+        )
+        return F.when(F.size(matches) > 0, let(pieces, from_pieces)).otherwise(F.array())
+
+    matches = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
     needed = 0.0 if recognizer.mandatory else min_score
-    return F.filter(let(pieces, from_pieces), lambda found: found["score"] >= needed)
+    return F.filter(let(matches, from_matches), lambda found: found["score"] >= needed)
+
+
+def _between(wide: Column, start: Column, end: Column) -> Column:
+    """A piece of UTF-32 text. At four bytes a code point, the text before it need not be read."""
+    piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(F.lit(_UTF32_BYTE_ORDER_MARK), piece), "UTF-32")
 
 
 def _score(nearby: Column, recognizer: Recognizer) -> Column:
@@ -277,14 +289,10 @@ def _redacted(text: Column, spans: Column) -> Column:
     def rebuild(parts: Column) -> Column:
         ends = parts["ends"]
 
-        def between(start: Column, end: Column) -> Column:
-            piece = F.substring(parts["wide"], 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(_UTF32_BYTE_ORDER_MARK), piece), "UTF-32")
-
         def up_to_placeholder(span: Column, index: Column) -> Column:
             clear_from = F.coalesce(F.get(ends, index - 1), F.lit(0))
             placeholder = F.format_string("[%S]", span["kind"])
-            replaced = F.concat(between(clear_from, span["start"]), placeholder)
+            replaced = F.concat(_between(parts["wide"], clear_from, span["start"]), placeholder)
             return F.when(span["start"] >= clear_from, replaced)
 
         tail = F.substr(text, F.element_at(ends, -1) + 1)
@@ -294,7 +302,6 @@ def _redacted(text: Column, spans: Column) -> Column:
         return F.struct(*(span[name].alias(name) for name in ("start", "end", "kind")))
 
     parts = F.struct(
-        # At four bytes a code point, a piece is found without reading the text before it.
         F.encode(text, "UTF-32").alias("wide"),
         F.sort_array(F.transform(spans, start_first)).alias("spans"),
         F.sort_array(spans["end"]).alias("ends"),

@@ -82,6 +82,17 @@ def test_checksums_and_context_decide_the_other_kinds(spark):
     assert [[span.kind for span in spans] for spans in found] == list(expected.values())
 
 
+def test_a_context_word_reaches_past_neighbouring_matches(spark):
+    expected = {
+        "SSN: 219-09-9999, 219-09-9998": "SSN: [SSN], [SSN]",
+        "219-09-9999, 219-09-9998 (SSN)": "[SSN], [SSN] (SSN)",
+        "call 202-555-0143 or 202-555-0144": "call [LOCAL_PHONE] or [LOCAL_PHONE]",
+        f"SSN 219-09-9999{'😀' * 25}219-09-9998": f"SSN [SSN]{'😀' * 25}[SSN]",
+        f"SSN 219-09-9999{'😀' * 26}219-09-9998": f"SSN [SSN]{'😀' * 26}219-09-9998",
+    }
+    assert redacted(spark, list(expected)) == list(expected.values())
+
+
 def test_context_moves_the_score_but_a_mandatory_span_stays(spark):
     found = spans_in(spark, ["server 1.2.3.4", "see 1.2.3.4", "version 1.2.3.4"])
     assert [spans[0].score for spans in found] == [0.95, 0.6, 0.25]
