@@ -25,6 +25,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from orderloom.functions.evaluation import once
 from orderloom.llm.columns import WHITE_SPACE, named
 from orderloom.llm.groups import numbered_nodes, with_group_values
+from orderloom.llm.minhash_dedup import MinHashJoin, mark_near_duplicates
 from orderloom.llm.tasks import prepare_session
 from orderloom.workspace import shuffle_tasks
 
@@ -86,14 +87,26 @@ def pack_sequences(
     )
 
 
-def pack_by_words(documents: DataFrame, capacity: int = 1024) -> DataFrame:
-    """Pack ``doc_id``, ``source`` and ``text`` by their words, with equal texts as a cluster.
+def pack_by_words(
+    documents: DataFrame, capacity: int = 1024, near_copies: MinHashJoin | None = None
+) -> DataFrame:
+    """Pack ``doc_id``, ``source`` and ``text`` by their words.
+
+    A cluster is a group that the search ``near_copies`` finds. Without one it is a group of equal
+    texts, which is enough once near copies have been removed.
 
     This needs no tokenizer. A null or empty text has no piece.
     """
     n_words = F.regexp_count("text", F.lit(f"[^{WHITE_SPACE}]+")).alias("n_words")
-    measured = documents.select("doc_id", "source", n_words, F.xxhash64("text").alias("cluster"))
-    return pack_sequences(measured, capacity, length="n_words")
+    measured = documents.select("doc_id", "source", "text", n_words)
+    cluster = F.xxhash64("text")
+    if near_copies is not None:
+        # A group is named by its smallest id, so copies that all lack an id need a stand-in.
+        member = F.coalesce("doc_id", F.hash("text").cast(measured.schema[0].dataType))
+        measured = measured.withColumn("member", member)
+        measured = mark_near_duplicates(measured, doc_id="member", join=near_copies)
+        cluster = F.col("component_id")
+    return pack_sequences(measured.withColumn("cluster", cluster), capacity, length="n_words")
 
 
 def best_fit(

@@ -93,8 +93,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every document lies in sequences of 1,024 words that repeat no source and no text."""
-    return packing.pack_by_words(read_table(spark, data_dir, "documents"))
+    """Where every document lies in sequences of 1,024 words that keep sources and copies apart.
+
+    Copies are the documents linked by 80% of their five-word shingles.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    return packing.pack_by_words(documents, near_copies=minhash_dedup.MinHashJoin())
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from orderloom.llm import queries
 from orderloom.llm.packing import best_fit, pack_by_words, pack_sequences
 from tests.helpers import bag, rows_of
-from tests.llm.corpus import texts, with_clashes
+from tests.llm.corpus import documents, prose, texts, with_clashes
 
 ITEMS = "doc_id BIGINT, n_tokens INT, source STRING, cluster INT"
 
@@ -106,6 +107,16 @@ def test_the_conflict_of_sources_can_be_eased(spark, options, n):
     assert len(sequences_of(pack_sequences(items, 100, **options).collect())) == n
 
 
+def test_near_copies_from_different_sources_share_no_sequence(spark, tmp_path):
+    first, second = prose(1, 200), prose(2, 100)
+    rows = [(1, first), (2, f"{first} more"), (None, second), (None, f"{second} more")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = queries.packed_sequences(spark, str(tmp_path)).collect()
+    place = {piece.length: piece.sequence_id for piece in pieces}
+    assert len(pieces) == 4 and len(sequences_of(pieces)) == 2
+    assert place[200] != place[201] and place[100] != place[101]
+
+
 def test_texts_without_words_have_no_piece_and_long_ones_many(spark):
     pieces = pack_by_words(texts(spark, [None, "", " \n", "word " * 200_001]), 100_000)
     expected = bag((3, 0, 100_000), (3, 100_000, 100_000), (3, 200_000, 1))
