@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderloom.operators import joins, ordering
+from orderloom.operators import joins, ordering, quality
 from orderloom.operators.sales import totals_by_category
 from tests.helpers import bag, plan_of, rows_of, session_setting
 
@@ -110,3 +110,33 @@ def test_running_totals_across_pieces_equal_a_plain_window(facts, keys):
     pieces = ordering.cut_evenly(keyed, *keys, order)
     found = ordering.with_running_totals(pieces, keys, [order], {"total": F.col("amount")})
     assert rows_of(found, "place", "total") == rows_of(keyed.select("place", total))
+
+
+def sales_of(spark, n_rows: int, product: str, price: str = "2.5"):
+    return spark.range(n_rows, numPartitions=8).selectExpr(
+        f"{product} AS product_id",
+        "2 AS quantity",
+        f"float({price}) AS price_per_unit",
+        "'2024-07-15-09-00-00' AS timestamp",
+    )
+
+
+@pytest.mark.parametrize("n_rows", [ROWS, 5 * ROWS])
+def test_a_task_counts_no_more_repeated_sales_in_a_larger_table(spark, n_rows):
+    with session_setting(spark, "spark.orderloom.rowsPerTask", "200"):
+        repeated = quality.repeated_items(sales_of(spark, n_rows, "id DIV 2"))
+    assert rows_of(repeated, "copies", "excess_revenue") == {(2, 5.0): n_rows // 2}
+    assert largest_task(repeated) < 150
+    steps = re.findall(r"^\(\d+\) (Exchange|HashAggregate)", plan_of(repeated), re.MULTILINE)
+    assert steps == ["Exchange", "HashAggregate", "HashAggregate"]
+
+
+def test_a_much_repeated_sale_is_counted_before_the_shuffle(spark):
+    signed_zero = "if(id % 2 = 0, '0.0', '-0.0')"
+    items = sales_of(spark, ROWS, "if(id % 3 = 0, -1, id DIV 3)", signed_zero)
+    with session_setting(spark, "spark.orderloom.rowsPerTask", "200"):
+        repeated = quality.repeated_items(items)
+    pairs = [(product, 2) for product in range(ROWS // 3)]
+    assert rows_of(repeated, "product_id", "copies") == bag((-1, ROWS // 3), *pairs)
+    steps = re.findall(r"^\(\d+\) (Exchange|HashAggregate)", plan_of(repeated), re.MULTILINE)
+    assert steps[-3:] == ["HashAggregate", "Exchange", "HashAggregate"]
