@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderloom.errors import BadDataError
 from orderloom.functions.evaluation import once
-from orderloom.llm.columns import WHITE_SPACE, has_word, let, named, text_in, total, with_results
+from orderloom.llm.columns import has_word, let, named, text_in, total, with_results
 from orderloom.operators.joins import lookup
 from orderloom.workspace import materialize
 
@@ -146,20 +146,23 @@ def judge_quality(
     declared = named(language).cast("string")
     is_comparable = declared.isNull() | declared.isin([each.language for each in references])
 
-    def measures(content: Column, words: Column) -> Column:
+    def measures(content: Column, pieces: Column, words: Column) -> Column:
         n_symbols = F.length(F.regexp_replace(content, f"[^{_SYMBOLS}]+", ""))
         nearest = _nearest_reference(content, words, known, references)
         return F.struct(
             F.length(content).alias("n_chars"),
             F.size(words).alias("n_words"),
-            F.length(F.concat_ws("", words)).alias("word_chars"),
+            (F.length(content) - F.size(pieces) + 1).alias("word_chars"),
             n_symbols.alias("n_symbols"),
             _n_duplicate_lines(content).alias("n_dup_lines"),
             _n_repeated_words(words).alias("n_repeat_words"),
             F.when(is_comparable & (F.size(words) > 0), nearest).alias("nearest"),
         )
 
-    measured = let(text_in(text), lambda body: let(_words(body), lambda w: measures(body, w)))
+    def measure(content: Column) -> Column:
+        return let(_pieces(content), lambda p: let(_words(p), lambda w: measures(content, p, w)))
+
+    measured = let(text_in(text), measure)
     return with_results(documents, let(measured, lambda found: _verdict(found, limits)))
 
 
@@ -241,8 +244,7 @@ def _median_class_shares(texts: DataFrame, min_texts: int) -> dict[str, list[flo
 
 def _common_words(weighted: DataFrame, n: int) -> DataFrame:
     """Each language's ``n`` most frequent words, with their share of all its words."""
-    word = F.explode(_unrepeated_words(F.col("text"))).alias("word")
-    words = weighted.select("language", "weight", word)
+    words = _unrepeated_words(weighted)
     counts = materialize(
         words.groupBy("language", "word").agg(F.round(F.sum("weight")).alias("count"))
     )
@@ -258,16 +260,27 @@ def _common_words(weighted: DataFrame, n: int) -> DataFrame:
     )
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[{WHITE_SPACE}]"), "")
+def _pieces(text: Column) -> Column:
+    """The text cut at each character of white space, so some pieces may be empty."""
+    # Splitting at one plain character is much cheaper than splitting at a class of them.
+    return F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ")
+
+
+def _words(pieces: Column) -> Column:
+    return F.array_remove(pieces, "")
 
 
-def _unrepeated_words(text: Column) -> Column:
-    """The words of the different lines, with a run of equal words as one."""
-    lines = F.concat_ws(" ", F.array_distinct(F.split(text, "\n")))
-    return let(
-        _words(lines),
-        lambda words: F.filter(words, lambda word, at: ~word.eqNullSafe(F.get(words, at - 1))),
+def _unrepeated_words(weighted: DataFrame) -> DataFrame:
+    """A row per ``word`` of each text's different lines, with a run of equal words as one.
+
+    No lambda is used, so that Spark compiles these steps and the count after them into one loop.
+    """
+    lines = F.concat_ws(" ", F.array_distinct(F.split("text", "\n")))
+    pairs = F.arrays_zip("words", F.array_prepend("words", ""))
+    return (
+        weighted.select("language", "weight", _words(_pieces(lines)).alias("words"))
+        .select("language", "weight", F.inline(pairs).alias("word", "previous"))
+        .where(F.col("word") != F.col("previous"))
     )
 
 

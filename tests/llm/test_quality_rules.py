@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.llm import queries
+from orderloom.llm import queries, quality_rules
 from orderloom.llm.quality_rules import fit_references, jensen_shannon_distance, judge_quality
 from tests.helpers import plan_of, session_setting
 from tests.llm.corpus import clean_rows, documents, in_order, prose, texts, with_clashes
@@ -123,6 +123,22 @@ def test_a_line_that_a_text_repeats_counts_once(spark):
     assert fit_references(corpus, min_texts=1)[0].word_shares == [0.25] * 4
 
 
+def test_words_are_listed_and_counted_in_compiled_code(spark, monkeypatch):
+    plans, materialize = [], quality_rules.materialize
+
+    def note_plan(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(quality_rules, "materialize", note_plan)
+    corpus = documents(spark, [(0, " a\ta  b\r\nb\x0bc\x0ca a", "en")])
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        (reference,) = fit_references(corpus, min_texts=1)
+    assert (reference.common_words, reference.word_shares) == (["a", "b", "c"], [0.5, 0.25, 0.25])
+    assert "lambdafunction" not in plans[-1]
+    assert set(re.findall(r"(\S) Generate \(\d+\)", plans[-1])) == {"*"}
+
+
 def test_one_common_word_does_not_save_gibberish(spark, references):
     # Gibberish that is made up for the test.
     words = [f"z{word}" if n % 5 else "the" for n, word in enumerate(prose(70, 1000).split())]
