@@ -92,9 +92,9 @@ def plan_of(result: DataFrame) -> str:
 
 
 def shop_database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection in which the shop's tables are views."""
+    """A DuckDB connection in which the shop's tables, and any others beside them, are views."""
     connection = duckdb.connect()
-    for name in COLUMNS:
+    for name in {*COLUMNS, *(path.stem for path in Path(data_dir).glob("*.parquet"))}:
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection
 
