@@ -16,29 +16,35 @@ Texts are read with A-Z in lower case, as words between spaces and U+0009 to U+0
 represented by a 64-bit hash.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
-from math import comb
+from itertools import accumulate, pairwise
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from orderloom.functions.evaluation import fields_once
+from orderloom.functions.evaluation import fields_once, once
 from orderloom.llm import groups
 from orderloom.llm.columns import digest_of, has_word, named, text_in
 from orderloom.llm.links import first_reachable, intersection_sizes, with_components
-from orderloom.llm.tasks import batch_function, map_groups
+from orderloom.llm.tasks import batch_function, map_batches, map_groups, slices
+from orderloom.llm.words import hashed_words
 from orderloom.operators.joins import narrowed
-from orderloom.workspace import materialize
+from orderloom.workspace import materialize, shuffle_tasks
 
 _SHINGLES_AT_ONCE = 1024
 _COORDINATES_AT_ONCE = 8
+_POSTINGS_PER_SHARD = 1 << 20
+_SHARDS_PER_TASK = 4
 
-_SKETCH = pa.struct({"n_shingles": pa.int64(), "signature": pa.list_(pa.int64())})
+_LONGS = pa.list_(pa.int64())
+_SKETCH = pa.struct({"n_words": pa.int64(), "n_shingles": pa.int64(), "signature": _LONGS})
+_PARCELS = pa.schema({"shard": pa.int64(), "nodes": _LONGS, "lists": _LONGS})
+_POSTINGS = pa.schema({"node": pa.int64(), "list": pa.int64()})
 _VISITS = pa.schema({"low": pa.int64(), "high": pa.int64(), "node": pa.int64()})
 _LINKS = pa.schema({"node": pa.int64(), "parent": pa.int64()})
 
@@ -74,26 +80,45 @@ class MinHashJoin:
         return np.split(drawn | 1, [self.shingle_words])
 
     def shingles(self, text: bytes) -> np.ndarray:
-        """The distinct shingles. Too few words for one make a single, shorter shingle."""
-        words = text.lower().split()
-        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-        if not words:
-            return hashes
-        windows = np.zeros(max(len(words) - self.shingle_words + 1, 1), dtype=np.uint64)
-        for place, multiplier in enumerate(self._multipliers[0][: len(words)]):
-            windows += hashes[place : place + len(windows)] * multiplier
-        windows.sort()
-        return windows[np.append(True, windows[1:] != windows[:-1])]
+        """The distinct shingles, in order. Too few words for one make a single, shorter shingle."""
+        return self.shingle_sets([text])[0][0]
+
+    def shingle_sets(self, texts: Sequence[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
+        """The :meth:`shingles` of each text, and its number of words."""
+        words, bounds = hashed_words(texts)
+        weights = self._multipliers[0]
+        windows = np.zeros(max(len(words) - self.shingle_words + 1, 0), dtype=np.uint64)
+        for place, weight in enumerate(weights):
+            windows += words[place : place + len(windows)] * weight
+
+        def distinct(first: int, end: int) -> np.ndarray:
+            if end - first < self.shingle_words:
+                return np.cumsum(words[first:end] * weights[: end - first])[-1:]
+            own = windows[first : end - self.shingle_words + 1]
+            own.sort()
+            repeats = (own[1:] == own[:-1]).nonzero()[0]
+            return np.delete(own, repeats) if len(repeats) else own
+
+        return [distinct(*span) for span in pairwise(bounds.tolist())], np.diff(bounds)
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
-        """The least shingle under each permutation; empty for an empty set."""
-        minima = [
-            (
-                self._multipliers[1][:, None] * shingles[first : first + _SHINGLES_AT_ONCE]
-            ).min(axis=1)
-            for first in range(0, len(shingles), _SHINGLES_AT_ONCE)
-        ]
-        return (np.minimum.reduce(minima) if minima else shingles).view(np.int64)
+        """A hash of each coordinate and its least shingle; empty for an empty set.
+
+        A permutation orders the shingles by a 32-bit product, which is cheap, and ties by their own
+        order. The hash is of the whole shingle, so that unrelated texts still share no value.
+        """
+        if not len(shingles):
+            return shingles.view(np.int64)
+        if len(shingles) > _SHINGLES_AT_ONCE:
+            firsts = range(0, len(shingles), _SHINGLES_AT_ONCE)
+            winners = [self._least(shingles[first : first + _SHINGLES_AT_ONCE]) for first in firsts]
+            shingles = np.concatenate(winners)
+        return (self._least(shingles) * self._multipliers[1]).view(np.int64)
+
+    def _least(self, shingles: np.ndarray) -> np.ndarray:
+        # With odd factors no product is zero, which would be the least under every permutation.
+        ranks = self._multipliers[1].astype(np.uint32)[:, None] * (shingles.astype(np.uint32) | 1)
+        return shingles[ranks.argmin(axis=1)]
 
     def matches(self, signatures: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """Which ``wanted`` pairs collide often enough. Counting stops once none of them can."""
@@ -115,6 +140,7 @@ def mark_near_duplicates(
     doc_id: str = "doc_id",
     text: str = "text",
     join: MinHashJoin = MinHashJoin(),
+    count_words: bool = False,
 ) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``kept`` to every document.
 
@@ -122,13 +148,16 @@ def mark_near_duplicates(
     own. A text that is null or has no word links with nothing, not even with its copies. Rows are
     linked by their text alone, so a repeated row gets the same answer each time, and rows that
     share only an id are separate documents. A null id comes after all others.
+
+    ``count_words`` also adds ``n_words``, which the search knows without reading the texts again.
     """
+    sizes = ("n_words", "n_shingles") if count_words else ("n_shingles",)
 
     def results(content: Column) -> Column:
         linked = F.when(content["n_shingles"] > 0, content["component_id"])
         component_id = linked.otherwise(named(doc_id))
         return F.struct(
-            content["n_shingles"].alias("n_shingles"),
+            *(content[name].alias(name) for name in sizes),
             component_id.alias("component_id"),
             component_id.eqNullSafe(named(doc_id)).alias("kept"),
         )
@@ -166,20 +195,15 @@ def drop_near_duplicates(
 
 def _grouped_texts(documents: DataFrame, doc_id: str, text: str, join: MinHashJoin) -> DataFrame:
     """Each distinct text's digest, size and component."""
-    texts = documents.select(named(doc_id).alias("id"), text_in(text).alias("text"))
-    texts = texts.withColumn("digest", digest_of(F.col("text")))
+    texts = documents.select(named(doc_id).alias("id"), named(text).alias("text"))
     sketch_of = batch_function(documents.sparkSession, lambda part: _sketch(join, part), _SKETCH)
-    sketched = texts.select(
+    sketched = _with_digests(texts).select(
         "id", "digest", F.octet_length("text").alias("n_bytes"), fields_once(sketch_of("text"))
     )
     nodes = groups.numbered_nodes(groups.distinct_contents(sketched))
 
     suspects = materialize(_with_home_blocks(materialize(_prefixes(nodes, join)), join))
-    named_suspects = materialize(
-        suspects.select("node", "centrality").join(nodes.select("node", "digest"), "node")
-    )
-    their_texts = narrowed(texts.drop("id"), named_suspects, "digest").dropDuplicates(["digest"])
-    contents = materialize(their_texts.join(named_suspects, "digest").drop("digest"))
+    contents = materialize(_texts_of(suspects, nodes, texts))
 
     def confirmed(visits: DataFrame) -> DataFrame:
         present = visits.distinct().join(contents, "node")
@@ -193,14 +217,27 @@ def _grouped_texts(documents: DataFrame, doc_id: str, text: str, join: MinHashJo
     return with_components(nodes.drop("signature"), first_links.union(other_links))
 
 
+def _with_digests(texts: DataFrame) -> DataFrame:
+    valid = texts.select("id", once(text_in("text")).alias("text"))
+    return valid.withColumn("digest", once(digest_of(F.col("text"))))
+
+
+def _texts_of(suspects: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each suspect's text. Ids may repeat, so they only narrow the search; the digest decides."""
+    names = nodes.select("node", "digest", F.xxhash64("first_id").alias("id_hash"))
+    wanted = materialize(suspects.select("node", "centrality").join(names, "node"))
+    likely = narrowed(texts.withColumn("id_hash", F.xxhash64("id")), wanted, "id_hash")
+    distinct = _with_digests(likely).drop("id").dropDuplicates(["digest"])
+    return distinct.join(wanted, "digest").select("node", "centrality", "text")
+
+
 def _prefixes(nodes: DataFrame, join: MinHashJoin) -> DataFrame:
     """The nodes that share enough lists to match at all, with the shared lists of their prefix.
 
     ``centrality``, the total length of a node's lists, is highest for the original among its
     copies.
     """
-    postings = nodes.select("node", F.posexplode("signature").alias("coordinate", "value"))
-    postings = postings.select("node", F.xxhash64("coordinate", "value").alias("list"))
+    postings = materialize(_shared_postings(nodes, join))
     shared = groups.with_group_values(
         postings, ["list"], "node", {"length": F.count("*")}, having=F.col("length") > 1
     )
@@ -217,6 +254,19 @@ def _prefixes(nodes: DataFrame, join: MinHashJoin) -> DataFrame:
     )
 
 
+def _shared_postings(nodes: DataFrame, join: MinHashJoin) -> DataFrame:
+    """The ``node`` and ``list`` of each posting that is not alone in its list.
+
+    Most postings are alone, and a row for each is costly. So they are shuffled as arrays, to shards
+    whose number grows with the table, and only the shared ones become rows.
+    """
+    n_full_shards = ceil(nodes.count() * join.n_coordinates / _POSTINGS_PER_SHARD)
+    n_shards = max(n_full_shards, _SHARDS_PER_TASK * shuffle_tasks(nodes.sparkSession))
+    signed = nodes.select("node", "signature").where("n_shingles > 0")
+    parcels = map_batches(signed, lambda batches: _parcels(batches, n_shards), _PARCELS)
+    return map_groups(parcels, ["shard"], _without_lone_postings, _POSTINGS)
+
+
 def _with_home_blocks(suspects: DataFrame, join: MinHashJoin) -> DataFrame:
     """Add ``head``, the most central node of a prefix's lists, and a ``home`` block under it."""
     postings = suspects.select("node", "centrality", F.explode("prefix").alias("list"))
@@ -253,10 +303,41 @@ def _visits_of_remaining_matches(
 
 
 def _sketch(join: MinHashJoin, texts: pa.Array) -> pa.Array:
-    sets = _shingle_sets(join, texts)
-    signatures = pa.array(map(join.signature, sets), _SKETCH["signature"].type)
-    sizes = pa.array(map(len, sets), pa.int64())
-    return pa.StructArray.from_arrays([sizes, signatures], fields=list(_SKETCH))
+    sets, n_words = join.shingle_sets(_as_bytes(texts))
+    signatures = pa.array(map(join.signature, sets), _LONGS)
+    sizes = (pa.array(counts, pa.int64()) for counts in (n_words, map(len, sets)))
+    return pa.StructArray.from_arrays([*sizes, signatures], fields=list(_SKETCH))
+
+
+def _parcels(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+    """Each batch's postings, in one row per shard.
+
+    Two postings are enough to show that a list is shared. Where a batch has at least two more,
+    those go to another shard together, so that no shard gets the whole of a long list.
+    """
+    for batch in filter(len, batches):
+        lists = batch["signature"].flatten().to_numpy()
+        order = np.argsort(lists)
+        lists, nodes = lists[order], batch["node"].to_numpy()[order // (len(lists) // len(batch))]
+        starts = np.flatnonzero(np.append(True, lists[1:] != lists[:-1]))
+        lengths = np.diff(starts, append=len(lists))
+        firsts = np.repeat(starts, lengths)
+        is_spare = (np.arange(len(lists)) - firsts >= 2) & np.repeat(lengths >= 4, lengths)
+        shards = (lists + is_spare * (nodes[firsts] + 1)) % n_shards
+
+        order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
+        sizes = np.bincount(shards)
+        used = np.flatnonzero(sizes)
+        offsets = np.append(0, np.cumsum(sizes[used]))
+        columns = (pa.ListArray.from_arrays(offsets, values[order]) for values in (nodes, lists))
+        yield pa.record_batch([used, *columns], schema=_PARCELS)
+
+
+def _without_lone_postings(shard: pa.RecordBatch) -> list[np.ndarray]:
+    nodes, lists = (shard[name].flatten().to_numpy() for name in ("nodes", "lists"))
+    _, places, lengths = np.unique(lists, return_inverse=True, return_counts=True)
+    is_shared = lengths[places] > 1
+    return [nodes[is_shared], lists[is_shared]]
 
 
 def _merge(join: MinHashJoin, tile: pa.RecordBatch) -> list[np.ndarray]:
@@ -277,7 +358,7 @@ def _merge(join: MinHashJoin, tile: pa.RecordBatch) -> list[np.ndarray]:
 def _confirm(join: MinHashJoin, tile: pa.RecordBatch) -> list[np.ndarray]:
     """Link each node to the most central one that it reaches by matches which the sets bear out."""
     tile = tile.sort_by([("centrality", "descending"), ("node", "descending")])
-    sets = _shingle_sets(join, tile["text"])
+    sets = [each for part in slices(tile["text"]) for each in join.shingle_sets(_as_bytes(part))[0]]
     linked = join.matches(np.array(list(map(join.signature, sets))), ~np.eye(len(tile), dtype=bool))
     if linked.any():
         shared = intersection_sizes(sets).astype(np.int64)
@@ -288,5 +369,5 @@ def _confirm(join: MinHashJoin, tile: pa.RecordBatch) -> list[np.ndarray]:
     return [nodes[nodes != parents], parents[nodes != parents]]
 
 
-def _shingle_sets(join: MinHashJoin, texts: pa.Array) -> list[np.ndarray]:
-    return [join.shingles(text) for text in texts.cast(pa.large_binary()).to_pylist()]
+def _as_bytes(texts: pa.Array) -> list[bytes]:
+    return texts.cast(pa.large_binary()).to_pylist()

@@ -97,14 +97,16 @@ def pack_by_words(
 
     This needs no tokenizer. A null or empty text has no piece.
     """
-    n_words = F.regexp_count("text", F.lit(f"[^{WHITE_SPACE}]+")).alias("n_words")
-    measured = documents.select("doc_id", "source", "text", n_words)
-    cluster = F.xxhash64("text")
-    if near_copies is not None:
+    texts = documents.select("doc_id", "source", "text")
+    if near_copies is None:
+        measured = texts.withColumn("n_words", F.regexp_count("text", F.lit(f"[^{WHITE_SPACE}]+")))
+        cluster = F.xxhash64("text")
+    else:
         # A group is named by its smallest id, so copies that all lack an id need a stand-in.
-        member = F.coalesce("doc_id", F.hash("text").cast(measured.schema[0].dataType))
-        measured = measured.withColumn("member", member)
-        measured = mark_near_duplicates(measured, doc_id="member", join=near_copies)
+        member = F.coalesce("doc_id", F.hash("text").cast(texts.schema[0].dataType))
+        measured = mark_near_duplicates(
+            texts.withColumn("member", member), doc_id="member", join=near_copies, count_words=True
+        )
         cluster = F.col("component_id")
     return pack_sequences(measured.withColumn("cluster", cluster), capacity, length="n_words")
 

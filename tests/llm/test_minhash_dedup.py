@@ -1,11 +1,14 @@
 """The inverted join finds the groups that comparing all pairs finds."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from orderloom.llm import minhash_dedup
 from orderloom.llm.minhash_dedup import MinHashJoin, drop_near_duplicates, mark_near_duplicates
 from tests.helpers import bag, rows_of
 from tests.llm.corpus import documents, prose, smallest_reachable, texts, with_clashes
@@ -74,6 +77,43 @@ def test_collisions_follow_the_similarity_as_the_threshold_assumes():
     assert min(collisions) >= join.min_collisions
 
 
+def test_no_shingle_reaches_into_the_next_text_of_a_batch():
+    join, contents = MinHashJoin(), [(text or "").encode() for _, text in tangled_corpus()]
+    sets, n_words = join.shingle_sets(contents)
+    assert n_words.tolist() == [len(text.split()) for text in contents]
+    for text, found in zip(contents, sets, strict=True):
+        assert len(found) == len(shingles(text.decode()))
+        assert np.array_equal(found, join.shingles(text))
+
+
+def test_a_long_text_has_the_same_signature_in_pieces_as_whole(monkeypatch):
+    join = MinHashJoin()
+    long_set = join.shingles(numbered(0, 5000).encode())
+    in_pieces = join.signature(long_set)
+    monkeypatch.setattr(minhash_dedup, "_SHINGLES_AT_ONCE", len(long_set))
+    assert np.array_equal(in_pieces, join.signature(long_set))
+
+
+@pytest.mark.parametrize("n_tasks", [1, 7])
+def test_exactly_the_postings_of_shared_lists_become_rows(spark, n_tasks):
+    sizes = (1, 2, 3, 4, 5, 120)
+    rows = [(node, 9, [node // size - 1000 * size for size in sizes]) for node in range(120)]
+    nodes = spark.createDataFrame(
+        [*rows, (120, 0, [])], "node BIGINT, n_shingles BIGINT, signature ARRAY<BIGINT>"
+    )
+    join = MinHashJoin(n_coordinates=len(sizes))
+    found = minhash_dedup._shared_postings(nodes.repartition(n_tasks), join)
+    assert rows_of(found) == Counter((node, each) for node, _, lists in rows for each in lists[1:])
+
+
+def test_no_shard_gets_the_whole_of_a_long_list():
+    nodes = pa.table({"node": range(5000), "signature": [[7]] * 5000})
+    load = Counter()
+    for batch in minhash_dedup._parcels(nodes.to_batches(100), n_shards=101):
+        load.update({parcel["shard"]: len(parcel["nodes"]) for parcel in batch.to_pylist()})
+    assert load.total() == 5000 and max(load.values()) < 500
+
+
 ODD_IDS = [
     (5, "a"), (5, "a"), (5, "A"), (5, "b"), (4, "b"), (None, "b"), (None, "c"), (7, ""), (8, "")
 ]

@@ -9,8 +9,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from orderloom.llm import queries
+from orderloom.llm.minhash_dedup import MinHashJoin
 from orderloom.llm.packing import best_fit, pack_by_words, pack_sequences
-from tests.helpers import bag, rows_of
+from tests.helpers import bag, plan_of, rows_of
 from tests.llm.corpus import documents, prose, texts, with_clashes
 
 ITEMS = "doc_id BIGINT, n_tokens INT, source STRING, cluster INT"
@@ -117,6 +118,19 @@ def test_near_copies_from_different_sources_share_no_sequence(spark, tmp_path):
     assert place[200] != place[201] and place[100] != place[101]
 
 
+def test_the_search_for_near_copies_also_supplies_the_word_counts(spark):
+    given = texts(spark, [None, " \n", "a\tb\x0bc\x0cd\re ", "a\xa0b\x1cc\x00 d", *["a " * 30] * 2])
+    pieces = pack_by_words(given, near_copies=MinHashJoin())
+    assert rows_of(pieces, "doc_id", "length") == bag((2, 5), (3, 2), (4, 30), (5, 30))
+
+
+def test_texts_that_the_search_has_split_are_not_split_again(spark, monkeypatch):
+    monkeypatch.setattr("orderloom.llm.packing.pack_sequences", lambda items, *_, **__: items)
+    items = pack_by_words(texts(spark, ["a b c"]), near_copies=MinHashJoin())
+    assert "regexp" not in plan_of(items)
+    assert rows_of(items, "n_words") == bag((3,))
+
+
 def test_texts_without_words_have_no_piece_and_long_ones_many(spark):
     pieces = pack_by_words(texts(spark, [None, "", " \n", "word " * 200_001]), 100_000)
     expected = bag((3, 0, 100_000), (3, 100_000, 100_000), (3, 200_000, 1))
