product_peak_demand: shuffle most sales once

Symptom: The query shuffled 175 MB for 37 MB of order items.
Evidence: Summing per product and second moved 72 MB and still left 5.8 of 6.1 million rows; the windows moved them again with a copied day (86 MB), and the last grouping 16 MB.
Fix: Shuffle an ordinary product's sales once, into one window, and keep the per-second sums and five-day stretches for the products that would overload a task.
Effect: at 1 GB of input CPU 556 -> 429 s, shuffle 1.83 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.97 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 2226 -> 1378 s, shuffle 11.34 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 5.81 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 526 -> 442 s, shuffle 1.69 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.93 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 570 -> 268 MB.

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from orderloom.functions import clock
 from orderloom.operators.ordering import cut_evenly, top_places, with_running_totals
 from orderloom.operators.sales import catalog_ids, category_listings, sales, summed
-from orderloom.workspace import materialize
+from orderloom.workspace import materialize, shuffle_tasks
 
 _STRETCH_DAYS = 5
+_SAMPLED_PER_TASK = 200
+_HOT_IN_SAMPLE = 40
 
 
 def weekly_top_products(items: DataFrame, products: DataFrame, places: int = 5) -> DataFrame:
@@ -70,28 +72,47 @@ def peak_demand(items: DataFrame) -> DataFrame:
     """Each product's most units in any 24 hours that end with one of its sales.
 
     The rolling total is a running sum less the same sum a day earlier, so no frame is ever summed
-    anew. A window holds one row per second at most, for a few days of one product and a copy of
-    the day before them.
+    anew. Most products' sales are shuffled once, into one window per product. Those of a hot
+    product would overload a task, so its windows hold one row per second at most, for a few days
+    and a copy of the day before them.
     """
     second, day = F.col("sold_second"), clock.SECONDS_PER_DAY
 
     def stretch_of(time: Column) -> Column:
         return F.floor(time / (_STRETCH_DAYS * day))
 
-    in_order = Window.partitionBy("product_id", "stretch").orderBy(second)
-    until_now = F.sum("units").over(in_order)
-    until_yesterday = F.sum("units").over(in_order.rangeBetween(Window.unboundedPreceding, -day))
-    return (
-        sales(items)
-        .groupBy("product_id", "sold_second")
-        .agg(*summed("units"))
-        .withColumn("stretch", F.explode(F.sequence(stretch_of(second), stretch_of(second + day))))
-        .withColumn("rolling", until_now - F.coalesce(until_yesterday, F.lit(0)))
-        .where(F.col("stretch") == stretch_of(second))
-        .groupBy("product_id")
-        .agg(
+    def rolling_within(*keys: str) -> Column:
+        until_now = Window.partitionBy(*keys).orderBy(second)
+        until_yesterday = until_now.rangeBetween(Window.unboundedPreceding, -day)
+        units = F.sum("units")
+        return units.over(until_now) - F.coalesce(units.over(until_yesterday), F.lit(0))
+
+    def peaks(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("product_id").agg(
             F.max("rolling").alias("peak_units"),
             clock.from_epoch(F.max_by(second, F.struct("rolling", -second))).alias("peak_end"),
             F.sum("units").alias("total_units"),
         )
+
+    is_hot = F.col("product_id").isin(_hot_products(items))
+    whole = sales(items.where(~is_hot)).withColumn("rolling", rolling_within("product_id"))
+    in_stretches = (
+        sales(items.where(is_hot))
+        .groupBy("product_id", "sold_second")
+        .agg(*summed("units"))
+        .withColumn("stretch", F.explode(F.sequence(stretch_of(second), stretch_of(second + day))))
+        .withColumn("rolling", rolling_within("product_id", "stretch"))
+        .where(F.col("stretch") == stretch_of(second))
     )
+    return peaks(whole).unionByName(peaks(in_stretches))
+
+
+def _hot_products(items: DataFrame) -> list[int]:
+    """The products that seem to fill a fifth of a task or more. A wrong guess changes no result.
+
+    How many there can be follows from the number of tasks and not from the size of the table.
+    """
+    n_sampled = _SAMPLED_PER_TASK * shuffle_tasks(items.sparkSession)
+    sample = items.select("product_id").sample(n_sampled / max(items.count(), n_sampled), seed=0)
+    hot = sample.dropna().groupBy("product_id").count().where(F.col("count") >= _HOT_IN_SAMPLE)
+    return [row.product_id for row in hot.collect()]

@@ -1,14 +1,17 @@
 """Joins and ordered calculations stay exact, and spread out, when one key holds a third of all."""
 
+import random
 import re
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderloom.operators import joins, ordering, quality
+from orderloom.operators.product_analysis import peak_demand
 from orderloom.operators.sales import totals_by_category
-from tests.helpers import bag, plan_of, rows_of, session_setting
+from tests.helpers import bag, frame, plan_of, rows_of, session_setting
 
 ROWS = 3000
 
@@ -140,3 +143,47 @@ def test_a_much_repeated_sale_is_counted_before_the_shuffle(spark):
     assert rows_of(repeated, "product_id", "copies") == bag((-1, ROWS // 3), *pairs)
     steps = re.findall(r"^\(\d+\) (Exchange|HashAggregate)", plan_of(repeated), re.MULTILINE)
     assert steps[-3:] == ["HashAggregate", "Exchange", "HashAggregate"]
+
+
+def test_the_sales_of_ordinary_products_are_shuffled_once_for_their_peaks(spark):
+    peaks = peak_demand(sales_of(spark, ROWS, "id DIV 3"))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(peaks), re.MULTILINE)) == 1
+    assert rows_of(peaks, "peak_units", "total_units") == {(6, 6): ROWS // 3}
+
+
+def test_only_a_hot_product_is_summed_per_second_and_cut_into_stretches(spark):
+    rows = [(n if n % 3 else -1, 2, 2.5, "2024-07-15-09-00-00") for n in range(ROWS)]
+    plan = plan_of(peak_demand(frame(spark, "order_items", rows)))
+    shuffle_keys = re.findall(r"hashpartitioning\((.*), \d+\)", re.sub(r"#\w+", "", plan))
+    assert shuffle_keys == [
+        "product_id", "product_id, sold_second", "product_id, stretch", "product_id"
+    ]
+
+
+def test_the_peaks_of_hot_and_ordinary_products_equal_a_plain_sum(spark):
+    dice, day = random.Random(0), timedelta(days=1)
+    # Many sales share a second, or lie a day apart give or take a second, also before 1970.
+    times = [
+        datetime(1969, 12, 25) + timedelta(hours=hours, seconds=seconds)
+        for hours in range(0, 14 * 24, 12)
+        for seconds in (-1, 0, 1)
+    ]
+    sold = {
+        product: [(dice.choice(times), dice.randint(-4, 5)) for _ in range(n_sales)]
+        for product, n_sales in enumerate([600, 300, *range(1, 30)])
+    }
+    # Broken rows that are made up for the test. The null id is as frequent as a hot product.
+    nine = "1970-01-02-09-00-00"
+    rows = [(None, 9, 1.0, nine)] * 600 + [(None, None, None, None)]
+    for product in (0, 5, 99):
+        rows += [(product, None, 1.0, nine), (product, 9, None, nine), (product, 9, 1.0, None)]
+        rows += [(product, 9, float("nan"), nine), (product, 9, 1.0, "")]
+
+    expected = []
+    for product, own in sold.items():
+        rows += [(product, units, 1.0, f"{at:%Y-%m-%d-%H-%M-%S}") for at, units in own]
+        rolling = {end: sum(units for at, units in own if end - day < at <= end) for end, _ in own}
+        peak_end = max(sorted(rolling), key=rolling.get)
+        expected.append((product, rolling[peak_end], peak_end, sum(units for _, units in own)))
+    assert rows_of(peak_demand(frame(spark, "order_items", rows))) == bag(*expected)
+    assert peak_demand(frame(spark, "order_items", [])).isEmpty()
