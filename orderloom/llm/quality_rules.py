quality_verdicts: stop shuffling the whole vocabulary

Symptom: Finding each language's 20 common words made the query shuffle 324 MB for 0.51 GB of documents.
Evidence: 315 MB of that were 17.4 million partial word counts, nearly all of rare words.
Fix: Count likely common words one by one and the rest in a fixed number of buckets, and recount only the buckets that could hide a common word, so the references stay exact.
Effect: at 0.6 GB of input CPU 619 -> 666 s, shuffle 0.26 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 136 -> 69 MB; at 6 GB of input CPU 6220 -> 4788 s, shuffle 3.25 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 22.91 -> 18.12 GB, longest task 61 -> 68 s, peak JVM execution memory of a task 251 -> 84 MB; with hot keys, at 0.6 GB of input CPU 424 -> 560 s, shuffle 0.12 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 85 -> 69 MB.

@@ -19,6 +19,7 @@ from orderloom.errors import BadDataError
 from orderloom.functions.evaluation import once
 from orderloom.llm.columns import has_word, let, named, text_in, total, with_results
 from orderloom.operators.joins import lookup
+from orderloom.operators.ordering import top_places
 from orderloom.workspace import materialize
 
 MAX_LANGUAGES = 1000
@@ -35,6 +36,9 @@ _CLASSES = (
     r"\p{Lo}\p{Lm}\p{M}",
 )
 _N_CLASSES = len(_CLASSES) + 2
+# By Zipf's law a bucket of rare words then holds about a tenth of the last common word's count.
+_BUCKETS_PER_COMMON_WORD = 100
+_EXCERPT_BYTES = 200
 _REFERENCES_TYPE = (
     "array<struct<language string, class_shares array<double>,"
     " common_words array<string>, word_shares array<double>>>"
@@ -100,18 +104,27 @@ def fit_references(
         .where(F.col("language").isNotNull() & has_word(F.col("text")))
         .withColumn("text_hash", F.xxhash64("language", "text"))
     )
-    profiles = labelled.withColumn("counts", _class_counts(F.col("text")))
+    profile = (
+        _class_counts(F.col("text")).alias("counts"),
+        _drawn_word(F.col("text"), F.col("text_hash")).alias("word"),
+    )
     texts = materialize(
-        profiles.groupBy("language", "text_hash", "counts").agg(F.count("*").alias("copies"))
+        labelled.select("language", "text_hash", *profile)
+        .groupBy("language", "text_hash", "counts", "word")
+        .agg(F.count("*").alias("copies"))
     )
     class_shares = _median_class_shares(texts, min_texts)
 
     copied = texts.where(F.col("copies") > 1).select("text_hash", "copies")
-    referenced = labelled.where(F.col("language").isin(list(class_shares)))
     weight = 1 / F.coalesce("copies", F.lit(1))
-    weighted = lookup(referenced, copied, ["text_hash"], "left").withColumn("weight", weight)
+
+    def words_in(languages: list[str]) -> DataFrame:
+        referenced = labelled.where(F.col("language").isin(languages))
+        weighted = lookup(referenced, copied, ["text_hash"], "left").withColumn("weight", weight)
+        return _unrepeated_words(weighted)
+
     word_shares = {name: {} for name in class_shares}
-    for row in sorted(_common_words(weighted, n_common_words).collect()):
+    for row in sorted(_common_words(words_in, list(class_shares), texts, n_common_words).collect()):
         word_shares[row.language][row.word] = row.share
     return [
         LanguageReference(name, class_shares[name], list(shares), list(shares.values()))
@@ -242,21 +255,54 @@ def _median_class_shares(texts: DataFrame, min_texts: int) -> dict[str, list[flo
     return {row.language: [share / sum(row.medians) for share in row.medians] for row in rows}
 
 
-def _common_words(weighted: DataFrame, n: int) -> DataFrame:
-    """Each language's ``n`` most frequent words, with their share of all its words."""
-    words = _unrepeated_words(weighted)
-    counts = materialize(
-        words.groupBy("language", "word").agg(F.round(F.sum("weight")).alias("count"))
-    )
+def _drawn_word(text: Column, draw: Column) -> Column:
+    """The next whole word from the place in ``text`` that ``draw`` picks; empty if none is near."""
+    # Cutting bytes spares Spark from counting the text's characters.
+    start = F.pmod(draw, F.octet_length(text)).cast("int")
+    excerpt = F.substring(text.cast("binary"), start, _EXCERPT_BYTES).cast("string")
+    return F.regexp_extract(excerpt, r"\s(\S+)\s", 1)
+
+
+def _candidate_words(texts: DataFrame, n_buckets: int) -> list[str]:
+    """The words drawn from so many of a language's texts that each might fill a bucket alone."""
+    sizes = texts.groupBy("language").agg(F.count("*").alias("size"))
+    drawn = texts.groupBy("language", "word").count().join(F.broadcast(sizes), "language")
+    often = drawn.where((F.col("count") > 1) & (F.col("count") * n_buckets > F.col("size")))
+    return sorted({row.word for row in often.collect()})
+
+
+def _common_words(
+    words_in: Callable[[list[str]], DataFrame], languages: list[str], texts: DataFrame, n: int
+) -> DataFrame:
+    """Each language's ``n`` most frequent words, with their share of all its words.
+
+    So that the vocabulary is not shuffled, only candidates drawn from ``texts`` are counted one by
+    one, and all other words in a fixed number of buckets. No word is more frequent than its bucket.
+    The buckets that reach the ``n``-th candidate's count are read again word by word, so the result
+    is exact whatever was drawn.
+    """
+    word, n_buckets = F.col("word"), _BUCKETS_PER_COMMON_WORD * max(n, 1)
+    candidates = _candidate_words(texts.where(F.col("language").isin(languages)), n_buckets)
+    is_candidate, is_of_letters = word.isin(candidates), word.rlike(r"\A[\p{L}\p{M}]+\z")
+    bucket = F.pmod(F.hash(word), n_buckets)
+    count = F.round(F.sum("weight")).alias("count")
+
+    keys = ("language", bucket.alias("bucket"), F.when(is_candidate, word).alias("word"))
+    counts = materialize(words_in(languages).groupBy(*keys).agg(count))
     sizes = counts.groupBy("language").agg(F.sum("count").alias("size"))
-    # Spark keeps only each task's best words of a language before it shuffles for the rank.
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
+
+    # A bucket's word is null. It comes before an equal count, since it may hide the tie's winner.
+    by_frequency = [F.desc("count"), F.asc_nulls_first("word")]
+    n_ahead = F.count_if(is_of_letters).over(Window.partitionBy("language").orderBy(*by_frequency))
+    doubtful = counts.withColumn("n_ahead", n_ahead).where(word.isNull() & (F.col("n_ahead") < n))
+    if unsettled := [row.language for row in doubtful.select("language").distinct().collect()]:
+        others = words_in(unsettled).where(~is_candidate).withColumn("bucket", bucket)
+        reread = others.join(F.broadcast(doubtful), ["language", "bucket"], "left_semi")
+        counts = counts.unionByName(reread.groupBy("language", "bucket", "word").agg(count))
     return (
-        counts.where(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= n)
+        top_places(counts.where(is_of_letters), ["language"], by_frequency, n)
         .join(sizes, "language")
-        .select("language", "rank", "word", (F.col("count") / F.col("size")).alias("share"))
+        .select("language", "place", "word", (F.col("count") / F.col("size")).alias("share"))
     )
 
 

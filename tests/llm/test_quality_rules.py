@@ -3,6 +3,8 @@
 import math
 import re
 from collections import Counter
+from itertools import groupby, product
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,6 +141,59 @@ def test_words_are_listed_and_counted_in_compiled_code(spark, monkeypatch):
     assert set(re.findall(r"(\S) Generate \(\d+\)", plans[-1])) == {"*"}
 
 
+def plain_common_words(contents: set[str | None], n: int) -> tuple[list[str], list[float]]:
+    counts = Counter()
+    for text in filter(None, contents):
+        lines = " ".join(dict.fromkeys(text.split("\n")))
+        counts.update(word for word, _ in groupby(re.findall(r"[^\x20\x09-\x0D]+", lines)))
+    best = sorted(filter(str.isalpha, counts), key=lambda word: (-counts[word], word))[:n]
+    return best, [counts[word] / counts.total() for word in best]
+
+
+def test_rare_words_are_neither_shuffled_one_by_one_nor_read_again(spark, monkeypatch):
+    sizes, passes = [], []
+    materialize, unrepeated_words = quality_rules.materialize, quality_rules._unrepeated_words
+
+    def note_size(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    def note_pass(rows):
+        passes.append(rows)
+        return unrepeated_words(rows)
+
+    monkeypatch.setattr(quality_rules, "materialize", note_size)
+    monkeypatch.setattr(quality_rules, "_unrepeated_words", note_pass)
+    # Gibberish that is made up for the test: 17,576 rare words between three frequent ones.
+    rare = ["z" + "".join(letters) for letters in product(ascii_lowercase, repeat=3)]
+    rows = [(n, " the | of ".join(rare[n::100]), "en") for n in range(100)]
+    (reference,) = fit_references(documents(spark, rows), n_common_words=2)
+    expected = plain_common_words({text for _, text, _ in rows}, 2)
+    assert (reference.common_words, reference.word_shares) == expected
+    assert max(sizes) < len(rare) / 50
+    assert len(passes) == 1
+
+
+@pytest.mark.parametrize(("n", "broadcast_limit"), [(0, "10m"), (1, "10m"), (20, "-1")])
+def test_the_common_words_equal_a_plain_count(spark, n, broadcast_limit):
+    # The languages and their texts are made up for the test.
+    contents = {
+        "bare": ["| 12 !", "3 4"],
+        "en": [*map(prose, range(200)), *[prose(1)] * 2, *[prose(2)] * 6, None, ""],
+        "long": [f"{'w' * 500} and {'w' * 500} {number}" for number in range(9)],
+        "odd": ODD_TEXTS[:15],
+        # The first word of a text is never drawn, yet it wins the tie.
+        "tied": [f"aaaaaaaa zz {number}" for number in range(9)],
+    }
+    rows = [(7, text, name) for name, own in contents.items() for text in own] + [(7, "a b", None)]
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        found = fit_references(documents(spark, rows), n_common_words=n, min_texts=1)
+    assert {each.language: (each.common_words, each.word_shares) for each in found} == {
+        name: plain_common_words(set(own), n) for name, own in contents.items()
+    }
+
+
 def test_one_common_word_does_not_save_gibberish(spark, references):
     # Gibberish that is made up for the test.
     words = [f"z{word}" if n % 5 else "the" for n, word in enumerate(prose(70, 1000).split())]
