@@ -25,6 +25,7 @@ from orderloom.llm.columns import text_in, with_results
 from orderloom.llm.descent import minimise
 from orderloom.llm.sampling import bounded_sample
 from orderloom.llm.tasks import batch_function
+from orderloom.workspace import materialize
 
 _BYTE_CLASSES = (
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -87,9 +88,10 @@ def fit_quality_model(
 
     The weights are fitted on at most ``max_examples`` of each, picked by a hash of the features;
     the class prior is estimated from all of them. Copies count once. Without a positive or without
-    an unlabelled text, the model gives every text the score 0.5. Both inputs are read several
-    times.
+    an unlabelled text, the model gives every text the score 0.5. ``positives``, often a join with
+    labels, is computed once; ``unlabelled`` is read several times.
     """
+    positives = materialize(positives.select("features"))
     good, mixed = _sample(positives, max_examples), _sample(unlabelled, max_examples)
     no_weights = np.zeros(2 * _N_FEATURES + 1)
     if not len(good) or not len(mixed):

@@ -76,6 +76,44 @@ def test_without_examples_every_text_is_a_tie(spark):
     assert score_quality(nothing, blank).isEmpty()
 
 
+def test_the_positives_are_computed_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def is_trusted(doc_id):
+        reads.add(1)
+        return doc_id < 10
+
+    rows = featured(spark, map(good, range(30)))
+    fit_quality_model(rows.where(is_trusted("doc_id")), rows)
+    assert reads.value == 30
+
+
+def test_null_and_repeated_ids_add_no_positive_and_lose_no_row(spark, tmp_path):
+    trusted = [*((n, good(n)) for n in range(40)), (1, good(99)), (2, None), (3, ""), (4, "x")]
+    others = [*((n, junk(n)) for n in range(40, 60)), (None, junk(0)), (None, None)]
+    corpus = documents(spark, trusted * 2 + others)
+    labels = [*((n, int(n < 40)) for n in range(50)), (1, 1), (2, 0), (None, 1), (50, None)]
+    corpus.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id BIGINT, quality INT").write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
+
+    def for_training(rows):
+        return with_text_features(documents(spark, rows).where(~is_held_out(F.col("doc_id"))))
+
+    plain = fit_quality_model(for_training(trusted), for_training(trusted + others))
+    expected, found = (
+        rows.orderBy("doc_id", "score").collect()
+        for rows in (
+            score_quality(with_text_features(corpus), plain),
+            queries.quality_scores(spark, str(tmp_path)),
+        )
+    )
+    assert [row.doc_id for row in found] == [row.doc_id for row in expected]
+    assert [row.score for row in found] == pytest.approx([row.score for row in expected])
+
+
 def test_held_out_labels_are_predicted_and_never_read(spark, sample, tmp_path):
     labels = queries.read_table(spark, sample.folder, "labels")
     scores = queries.quality_scores(spark, sample.folder)
